@@ -22,7 +22,7 @@ def _clicked_pairs(tracking: Tracking) -> Column:
             lambda sku: F.struct(record.search.alias("search"), sku.alias("sku")),
         )
 
-    return F.flatten(F.transform(term_records(F.col("hits"), tracking), pairs))
+    return F.flatten(F.transform(term_records(tracking), pairs))
 
 
 def term_product_revenue(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
@@ -37,7 +37,7 @@ def term_product_revenue(sessions: DataFrame, tracking: Tracking = STANDARD_TRAC
         )
 
     return (
-        sessions.select(F.inline(let(bought_lines(F.col("hits"), tracking), with_sales)))
+        sessions.select(F.inline(let(bought_lines(tracking), with_sales)))
         .groupBy("search", "sku")
         .agg(
             F.count("*").alias("click_sessions"),
@@ -65,9 +65,9 @@ def last_click_attribution(
             )
             return line.withField("search", F.array_max(earlier).search)
 
-        return F.transform(bought_lines(F.col("hits"), tracking), credit)
+        return F.transform(bought_lines(tracking), credit)
 
-    all_clicks = F.flatten(F.transform(segment_outcomes(F.col("hits"), tracking), termed_clicks))
+    all_clicks = F.flatten(F.transform(segment_outcomes(tracking), termed_clicks))
     return (
         sessions.where(F.exists("hits", lambda hit: has_action(hit, tracking.purchase_action)))
         .select("date", F.inline(let(all_clicks, credited_lines)))
@@ -81,7 +81,7 @@ def _clicks_and_purchases(sessions: DataFrame, tracking: Tracking) -> DataFrame:
     no_term, no_amount = F.lit(None).cast("string"), F.lit(None).cast("double")
     clicks = F.transform(_clicked_pairs(tracking), lambda pair: pair.withField("micros", no_amount))
     purchases = F.transform(
-        F.filter(bought_products(F.col("hits"), tracking), lambda p: p.micros.isNotNull()),
+        F.filter(bought_products(tracking), lambda p: p.micros.isNotNull()),
         lambda p: F.struct(no_term.alias("search"), p.sku.alias("sku"), p.micros.alias("micros")),
     )
     return (

@@ -104,7 +104,7 @@ def revenue_reconciliation(
     )
     amounts = (
         sessions.where(declared_micros().isNotNull() | has_lines)
-        .withColumn("lines", bought_lines(F.col("hits"), tracking).micros)
+        .withColumn("lines", bought_lines(tracking).micros)
         .select(
             *VISIT_KEY,
             to_units(declared_micros()).alias("declared_revenue"),

@@ -74,7 +74,7 @@ def _keep_frequent(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def co_purchased_products(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """The pairs of parent products bought in the same session, with confidence and lift."""
-    baskets, total = _weighted_baskets(sessions, bought_lines(F.col("hits"), tracking).sku)
+    baskets, total = _weighted_baskets(sessions, bought_lines(tracking).sku)
     singles = _support(baskets).select("item", "baskets")
     pairs = _support(_choose_one_more(baskets)).select(F.col("chosen")[0], "item", "baskets")
     confidence = F.col("baskets") / F.col("baskets_a")
@@ -101,7 +101,7 @@ def frequent_term_sets(
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    baskets, total = _weighted_baskets(sessions, journey(F.col("hits"), tracking))
+    baskets, total = _weighted_baskets(sessions, journey(tracking))
     is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(total * min_support))
     levels = [_support(baskets).where(is_frequent)]
     while len(levels) < max_size:

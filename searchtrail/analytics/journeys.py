@@ -32,7 +32,7 @@ def query_reformulations(sessions: DataFrame, tracking: Tracking = STANDARD_TRAC
 
         return F.transform(outcomes, step)
 
-    named = F.filter(segment_outcomes(F.col("hits"), tracking), lambda outcome: outcome.search != "")
+    named = F.filter(segment_outcomes(tracking), lambda outcome: outcome.search != "")
     rewrites = materialize(
         sessions.where(count_where("hits", lambda hit: is_search(hit, tracking)) > 1)
         .select(F.inline(let(named, transitions)))
@@ -95,7 +95,7 @@ def term_purchase_probability(
             ),
         )
 
-    named = F.array_remove(journey(F.col("hits"), tracking), "")
+    named = F.array_remove(journey(tracking), "")
     counts = materialize(
         sessions.select(F.inline(let(named, moves))).groupBy("search", "next").count()
     )

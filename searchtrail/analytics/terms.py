@@ -45,7 +45,7 @@ def top_terms_per_day(
 ) -> DataFrame:
     """Each date's most searched terms, with their share and their most used spelling."""
     spelled = F.transform(
-        segment_openers(F.col("hits"), tracking).phrase,
+        segment_openers(tracking).phrase,
         lambda phrase: F.struct(slug(phrase).alias("search"), phrase.alias("phrase")),
     )
     per_term = map_groups(

@@ -48,7 +48,7 @@ def search_funnel(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -
     clicks = F.flatten("outcomes.clicks")
     first_cart = first_after(F.array_min(clicks.hit_number), tracking.cart_action)
     return (
-        sessions.withColumn("outcomes", segment_outcomes(F.col("hits"), tracking))
+        sessions.withColumn("outcomes", segment_outcomes(tracking))
         .withColumn("first_cart", first_cart)
         .groupBy("date")
         .agg(

@@ -1,4 +1,4 @@
-"""What one session bought."""
+"""What one session bought, computed from its `hits` column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.config import Tracking
 from searchtrail.functions.arrays import map_groups, total
 from searchtrail.functions.hits import has_action
+from searchtrail.functions.reuse import built_once
 
 # A variant SKU is its parent plus a size, and has one or three hyphens in all.
 VARIANT_PATTERN = r"(?d)(.*)-[0-9A-Z]+"
@@ -22,7 +23,8 @@ def parent_sku(sku: Column) -> Column:
     return F.when(is_variant, parent).otherwise(sku)
 
 
-def bought_lines(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def bought_lines(tracking: Tracking) -> Column:
     """`(sku, micros, hit_number, product_sku, quantity)` for each product of each purchase hit."""
 
     def lines(hit: Column) -> Column:
@@ -38,15 +40,16 @@ def bought_lines(hits: Column, tracking: Tracking) -> Column:
         )
 
     orders = F.filter(
-        hits, lambda hit: has_action(hit, tracking.purchase_action) & hit.product.isNotNull()
+        "hits", lambda hit: has_action(hit, tracking.purchase_action) & hit.product.isNotNull()
     )
     return F.flatten(F.transform(orders, lines))
 
 
-def bought_products(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def bought_products(tracking: Tracking) -> Column:
     """`(sku, micros)` for each parent SKU bought; lines without a parent share the null SKU."""
     return map_groups(
-        bought_lines(hits, tracking),
+        bought_lines(tracking),
         "sku",
         lambda lines: F.struct(lines[0].sku.alias("sku"), total(lines.micros).alias("micros")),
     )

@@ -1,4 +1,4 @@
-"""Search segments and term records, computed inside each session's row.
+"""Search segments and term records, computed from the `hits` column of each session's row.
 
 A segment is a search event and every hit up to the next one. Working on the row's own array
 needs no session key, which exports do not have, and no shuffle of hits: however many sessions
@@ -14,18 +14,20 @@ from searchtrail.config import Tracking
 from searchtrail.functions.arrays import any_where, let, map_groups, map_runs, total
 from searchtrail.functions.hits import credited_sku, has_click, is_search, search_label
 from searchtrail.functions.purchases import bought_lines
+from searchtrail.functions.reuse import built_once
 from searchtrail.functions.text import slug
 from searchtrail.functions.urls import is_results_page
 
 
-def segment_openers(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def segment_openers(tracking: Tracking) -> Column:
     """`(segment, phrase)` of each segment, in visit order, from the search events alone.
 
     A segment's number counts the search events up to its hit number. Events with the same hit
     number open one segment, whose phrase is that of the earliest in the array.
     """
     events = F.transform(
-        F.filter(hits, lambda hit: is_search(hit, tracking)),
+        F.filter("hits", lambda hit: is_search(hit, tracking)),
         lambda hit, index: F.struct(
             hit.hitNumber.alias("number"),
             (-index).alias("earliest_last"),
@@ -46,9 +48,10 @@ def segment_openers(hits: Column, tracking: Tracking) -> Column:
     return let(F.sort_array(events), last_of_each_number)
 
 
-def journey(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def journey(tracking: Tracking) -> Column:
     """The slug of each segment that has a phrase, in visit order and with repeats."""
-    return F.transform(F.array_compact(segment_openers(hits, tracking).phrase), slug)
+    return F.transform(F.array_compact(segment_openers(tracking).phrase), slug)
 
 
 def map_segments(hits: Column, tracking: Tracking, summarize: Callable[[Column], Column]) -> Column:
@@ -73,7 +76,8 @@ def map_segments(hits: Column, tracking: Tracking, summarize: Callable[[Column],
     )
 
 
-def segment_outcomes(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def segment_outcomes(tracking: Tracking) -> Column:
     """`(search, clicks, exited)` of each segment that has a phrase, in visit order.
 
     `clicks` holds `(hit_number, sku)` for each click on a results page, and `exited` says
@@ -91,12 +95,12 @@ def segment_outcomes(hits: Column, tracking: Tracking) -> Column:
             )
 
         telling = F.filter(
-            hits, lambda hit: is_search(hit, tracking) | is_last(hit) | has_click(hit.product)
+            "hits", lambda hit: is_search(hit, tracking) | is_last(hit) | has_click(hit.product)
         )
         return F.array_compact(map_segments(telling, tracking, outcome_or_null))
 
-    searched = F.exists(hits, lambda hit: is_search(hit, tracking))
-    return F.when(searched, let(F.array_max(hits.hitNumber), outcomes))
+    searched = F.exists("hits", lambda hit: is_search(hit, tracking))
+    return F.when(searched, let(F.array_max("hits.hitNumber"), outcomes))
 
 
 def _outcome(phrase: Column, segment: Column, is_last: Callable[[Column], Column]) -> Column:
@@ -119,10 +123,11 @@ def _outcome(phrase: Column, segment: Column, is_last: Callable[[Column], Column
     )
 
 
-def term_records(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def term_records(tracking: Tracking) -> Column:
     """`(search, clicked_skus, exited)` for each distinct slug that the session searched for."""
     return map_groups(
-        segment_outcomes(hits, tracking),
+        segment_outcomes(tracking),
         "search",
         lambda outcomes: F.struct(
             outcomes[0].search.alias("search"),
@@ -138,7 +143,8 @@ def attributed_micros(clicked_skus: Column, lines: Column) -> Column:
     return total(bought.micros)
 
 
-def attributed_records(hits: Column, tracking: Tracking) -> Column:
+@built_once
+def attributed_records(tracking: Tracking) -> Column:
     """`term_records` with `net_micros`, what the session spent on each term's clicked products.
 
     Order plays no role, and a product clicked under two terms gives its full value to both.
@@ -146,10 +152,10 @@ def attributed_records(hits: Column, tracking: Tracking) -> Column:
 
     def attribute(lines: Column) -> Column:
         return F.transform(
-            term_records(hits, tracking),
+            term_records(tracking),
             lambda record: record.withField(
                 "net_micros", attributed_micros(record.clicked_skus, lines)
             ),
         )
 
-    return let(bought_lines(hits, tracking), attribute)
+    return let(bought_lines(tracking), attribute)

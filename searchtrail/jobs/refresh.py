@@ -19,6 +19,8 @@ from searchtrail.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_STEP = 31
+
 
 def source_sessions(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """Read a deployment's sessions, with the hit fields that its report can use."""
@@ -73,7 +75,7 @@ def backfill_days(
     first: str,
     last: str,
     *,
-    days_per_step: int = 31,
+    days_per_step: int = DAYS_PER_STEP,
     rebuild: bool = False,
 ) -> list[str]:
     """Store the reports from `first` to `last`, without expiry, and return the days built.

@@ -43,7 +43,7 @@ def term_contexts(
 
         return F.transform(searches, contexts)
 
-    named = F.filter(segment_outcomes(F.col("hits"), tracking), lambda search: search.search != "")
+    named = F.filter(segment_outcomes(tracking), lambda search: search.search != "")
     return (
         sessions.select(F.inline(let(named, described)))
         .select("search", F.explode("contexts").alias("context"))

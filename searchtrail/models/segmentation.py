@@ -20,7 +20,7 @@ def visitor_profiles(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING
     """Per known visitor: their sessions, their records, those with a click, and their revenue."""
     return (
         sessions.where(F.col("fullvisitorid").isNotNull())
-        .withColumn("clicks", term_records(F.col("hits"), tracking).clicked_skus)
+        .withColumn("clicks", term_records(tracking).clicked_skus)
         .groupBy("fullvisitorid")
         .agg(
             F.count("*").alias("sessions"),

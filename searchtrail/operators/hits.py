@@ -41,10 +41,12 @@ def flatten_hits(rows: DataFrame) -> DataFrame:
 
 def project_products(hits: DataFrame) -> DataFrame:
     """Narrow `products` to SKU, click flag, quantity and price; a null list becomes empty."""
-    narrowed = F.transform(
-        "products", lambda product: F.struct(*[product[name].alias(name) for name in PRODUCT.names])
-    )
-    return hits.withColumn("products", F.coalesce(narrowed, F.array()))
+    wanted = {name.lower() for name in PRODUCT.names}
+    fields = hits.schema["products"].dataType.elementType.names
+    products = F.col("products")
+    if others := [name for name in fields if name.lower() not in wanted]:
+        products = F.transform(products, lambda product: product.dropFields(*others))
+    return hits.withColumn("products", F.coalesce(products, F.array()))
 
 
 def tag_searches(hits: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:

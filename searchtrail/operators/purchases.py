@@ -15,9 +15,9 @@ def _unnest(sessions: DataFrame, purchases: Column) -> DataFrame:
 
 def purchase_lines(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """One row per product of each purchase hit, with its parent `sku` and its `revenue`."""
-    return _unnest(sessions, bought_lines(F.col("hits"), tracking))
+    return _unnest(sessions, bought_lines(tracking))
 
 
 def purchases_by_sku(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """One row per session and parent `sku` bought, with the `revenue` of all its lines."""
-    return _unnest(sessions, bought_products(F.col("hits"), tracking))
+    return _unnest(sessions, bought_products(tracking))

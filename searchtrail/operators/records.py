@@ -26,13 +26,13 @@ def record_measures() -> dict[str, Column]:
 
 def searched_terms(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """Records with `search` alone. Needs `SEARCH_FIELDS`."""
-    terms = F.array_distinct(journey(F.col("hits"), tracking))
+    terms = F.array_distinct(journey(tracking))
     return sessions.select("*", F.explode(terms).alias("search")).drop("hits")
 
 
 def clicked_skus(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """Records with `clicked_skus`, `freq`, `click` and `bounce`. Needs `CLICK_FIELDS`."""
-    records = sessions.select("*", F.inline(term_records(F.col("hits"), tracking)))
+    records = sessions.select("*", F.inline(term_records(tracking)))
     return records.drop("hits").withColumns(record_measures())
 
 
@@ -41,6 +41,6 @@ def session_term_stats(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKI
 
     Needs `REPORT_FIELDS`.
     """
-    records = sessions.select("*", F.inline(attributed_records(F.col("hits"), tracking)))
+    records = sessions.select("*", F.inline(attributed_records(tracking)))
     revenue = {"net_revenue": to_units(F.col("net_micros"))}
     return records.drop("hits").withColumns(record_measures() | revenue)

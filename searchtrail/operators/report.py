@@ -36,7 +36,7 @@ def summarize_sessions(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKI
 
     The session's revenue, `user_micros`, stands on its first row only.
     """
-    records = attributed_records(F.col("hits"), tracking)
+    records = attributed_records(tracking)
     is_first = F.coalesce(F.col("place"), F.lit(0)) == 0
     return (
         sessions.select("*", F.posexplode_outer(records).alias("place", "record"))
@@ -154,7 +154,7 @@ def flatten_report(report: DataFrame) -> DataFrame:
 
 def visitor_activity(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """`user_revenue` and `search_flg` per visitor and date, from `SEARCH_FIELDS` alone."""
-    phrases = segment_openers(F.col("hits"), tracking).phrase
+    phrases = segment_openers(tracking).phrase
     searched = _flag(any_where(phrases, lambda phrase: phrase.isNotNull()))
     return sessions.groupBy(*VISITOR_DAY).agg(
         sum_in_units(declared_micros()).alias("user_revenue"), F.max(searched).alias("search_flg")

@@ -21,7 +21,7 @@ def segment_searches(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING
     # Paired from the end, because only the leading segment can lack a search event.
     segments = F.zip_with(
         F.reverse(map_segments(indexed, tracking, lambda hits: hits)),
-        F.reverse(segment_openers(F.col("hits"), tracking).segment),
+        F.reverse(segment_openers(tracking).segment),
         lambda hits, number: F.struct(
             F.coalesce(number, F.lit(0)).alias("segment"), hits.alias("hits")
         ),

@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from searchtrail.functions.dates import to_day
 from searchtrail.schemas import session_schema
 
+# JSON names are case-sensitive; these differ from the session's column names.
+JSON_NAMES = {"fullvisitorid": "fullVisitorId", "visitid": "visitId", "geonetwork": "geoNetwork"}
+
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
     "allowSingleQuotes": "false",
@@ -22,9 +25,10 @@ def _parse_whole(text: Column) -> tuple[Column, Column]:
     """
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+    fields = [StructField(JSON_NAMES.get(f.name, f.name), f.dataType) for f in session_schema()]
     schema = (
         StructType()
-        .add("values", ArrayType(session_schema()))
+        .add("values", ArrayType(StructType(fields)))
         .add("seal", StringType())
         .add("fault", StringType())
     )
@@ -56,6 +60,6 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("parsed", envelope)
         .withColumn("status", status)
-        .withColumn("session", F.when(F.col("status") == "loaded", session))
+        .withColumn("session", F.when(F.col("status") == "loaded", session.cast(session_schema())))
         .drop("parsed")
     )

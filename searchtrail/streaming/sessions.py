@@ -66,7 +66,7 @@ class AssembledSessions(StreamJob):
             self.sessions.upsert(assemble_sessions(touched, self.tracking), batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.current()
+        return self.sessions.current().select(*session_schema().names)
 
 
 class LiveTermKpis(StreamJob):
@@ -131,7 +131,7 @@ class LiveTermKpis(StreamJob):
             self.figures.current()
             .where(F.col("sessions") > 0)
             .withColumn("net_revenue", to_units(earned))
-            .drop("earning_sessions", "net_micros")
+            .select("date", "search", "sessions", "click_sessions", "exit_sessions", "net_revenue")
         )
 
 
