@@ -12,9 +12,8 @@ from searchtrail.functions.urls import is_results_page, refinements
 from searchtrail.workspace import broadcast_if_small, materialize
 
 
-def _with_results_pages(searches: DataFrame) -> DataFrame:
-    pages = F.filter("hits", lambda hit: is_results_page(F.col("phrase"), hit.page.pagePath))
-    return searches.withColumn("pages", pages).drop("hits")
+def _is_on_results(hit: Column) -> Column:
+    return is_results_page(F.col("phrase"), hit.page.pagePath)
 
 
 def _shows_products(hit: Column) -> Column:
@@ -24,7 +23,7 @@ def _shows_products(hit: Column) -> Column:
 def zero_result_terms(searches: DataFrame) -> DataFrame:
     """The terms that got results pages without any product, and how often people left there."""
     served = F.size("pages") > 0
-    outcomes = _with_results_pages(searches).select(
+    outcomes = searches.withColumn("pages", F.filter("hits", _is_on_results)).select(
         "search",
         served.alias("served"),
         (served & ~any_where("pages", _shows_products)).alias("empty"),
@@ -49,16 +48,18 @@ def result_listings(searches: DataFrame) -> DataFrame:
     The listing is the first results page with products and no click. Unlike in the report, a
     click goes to the very product that carries it, on any results page of the search.
     """
-    listings = F.transform(
-        F.filter("pages", lambda hit: _shows_products(hit) & ~has_click(hit.product)),
-        lambda hit: F.struct(hit.hitNumber, hit["index"], hit.product.productSku.alias("skus")),
-    )
-    products = F.flatten(F.array_compact("pages.product"))
+
+    def listing_or_null(hit: Column, index: Column) -> Column:
+        lists = _shows_products(hit) & ~has_click(hit.product) & _is_on_results(hit)
+        return F.when(lists, F.struct(hit.hitNumber, index, hit.product.productSku.alias("skus")))
+
+    listings = F.sort_array(F.array_compact(F.zip_with("hits", "indexes", listing_or_null)))
+    clicks = F.filter("hits", lambda hit: has_click(hit.product) & _is_on_results(hit))
+    chosen = F.filter(F.flatten(clicks.product), lambda product: product.isClick)
     return (
-        _with_results_pages(searches)
-        .withColumn("chosen", F.filter(products, lambda product: product.isClick).productSku)
-        .withColumn("shown", F.explode(F.slice(F.sort_array(listings), 1, 1).skus))
-        .drop("pages")
+        searches.withColumn("chosen", chosen.productSku)
+        .withColumn("shown", F.explode(F.slice(listings, 1, 1).skus))
+        .drop("hits", "indexes")
     )
 
 

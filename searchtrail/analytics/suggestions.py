@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.analytics.terms import term_demand
 from searchtrail.operators.graphs import connected_components
 from searchtrail.operators.ranking import top_per_group
-from searchtrail.workspace import materialize
+from searchtrail.workspace import materialize, spread
 
 # Stands for any one character. No slug holds it.
 _ANY = "*"
@@ -34,33 +34,46 @@ def _splice(removed: int, inserted: Column | str) -> Column:
 
 
 def _patterns(terms: DataFrame, *edits: Column) -> DataFrame:
-    """One row per `pattern` that an edit at any position makes of each term."""
-    positions = F.sequence(F.lit(1), F.length("search") + 1)
-    placed = terms.withColumn("at", F.explode(positions))
+    """One row per `pattern` that an edit at any position, or after the end, makes of each term."""
+    placed = terms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("search") + 1)))
     return placed.select("search", "sessions", F.explode(F.array(*edits)).alias("pattern"))
 
 
+def _plausible_typos(demand: DataFrame, dominance: int) -> DataFrame:
+    """The terms that share a half with a far more or far less common term of about their length.
+
+    One edit always leaves a half intact, so the others need no patterns, however long they are.
+    """
+    half = ((F.col("shorter") - 1) / 2).cast("int")
+    ends = F.array(F.left("search", half), F.right("search", half))
+    halves = demand.withColumn(
+        "shorter", F.explode(F.array(F.length("search"), F.length("search") - 1))
+    ).select("*", F.posexplode(ends).alias("side", "half"))
+    key = ["shorter", "side", "half"]
+    contrast = (F.max("sessions") >= dominance * F.min("sessions")).alias("contrast")
+    shared = halves.groupBy(*key).agg(contrast).where("contrast")
+    return spread(halves.join(shared, key).select("search", "sessions"), "search").distinct()
+
+
 def spelling_corrections(records: DataFrame, dominance: int = 5) -> DataFrame:
     """Link each rare term to the most common term one typing error away.
 
     The correction must have at least `dominance` times the term's sessions. Terms meet on
-    patterns with a wildcard where they differ. Only the most common term of a pattern can win,
-    so the join has one match per pattern and still misses nothing.
+    patterns, with a wildcard for a wrong or extra character. Only the most common term of a
+    pattern can win, so the join has one match per pattern and still misses nothing.
     """
     if dominance <= 1:
         raise ValueError("dominance must be above 1")
-    demand = materialize(term_demand(records))
-    common = demand.where(F.col("sessions") >= dominance)
+    terms = materialize(_plausible_typos(materialize(term_demand(records)), dominance))
+    wrong, extra, missing = _splice(1, _ANY), _splice(0, _ANY), _splice(1, "")
+    swapped = _splice(2, F.reverse(F.substring("search", F.col("at"), 2)))
     preference = F.struct((-F.col("sessions")).alias("negated"), F.col("search").alias("term"))
     offered = (
-        _patterns(common, _splice(1, _ANY))
-        .select("pattern", preference.alias("best"))
-        .union(common.select("search", preference))
+        _patterns(terms.where(F.col("sessions") >= dominance), wrong, extra, missing, swapped)
         .groupBy("pattern")
-        .agg(F.min("best").alias("best"))
+        .agg(F.min(preference).alias("best"))
     )
-    swapped = _splice(2, F.reverse(F.substring("search", F.col("at"), 2)))
-    sought = _patterns(demand, _splice(0, _ANY), _splice(1, _ANY), _splice(1, ""), swapped)
+    sought = _patterns(terms, wrong).union(terms.withColumn("pattern", F.col("search")))
     return (
         sought.join(offered, "pattern")
         .where(-F.col("best.negated") >= dominance * F.col("sessions"))

@@ -36,6 +36,11 @@ def total(amounts: Column | str) -> Column:
     return F.aggregate(amounts, nothing, lambda so_far, x: F.coalesce(so_far + x, so_far, x))
 
 
+def pick(items: Column, indexes: Column) -> Column:
+    """The elements at `indexes`, which count from 0."""
+    return F.transform(indexes, lambda index: items[index])
+
+
 def map_runs(
     items: Column,
     starts_run: Callable[[Column, Column], Column],
@@ -47,17 +52,20 @@ def map_runs(
     """
 
     def cut(array: Column) -> Column:
-        def start_or_null(item: Column, index: Column) -> Column:
-            return F.when((index == 0) | starts_run(item, F.get(array, index - 1)), index)
+        size = F.array_size(array)
+
+        def is_bound(index: Column) -> Column:
+            return (index == 0) | (index == size) | starts_run(array[index], array[index - 1])
 
-        def summaries(starts: Column) -> Column:
-            def summary(start: Column, index: Column) -> Column:
-                end = F.coalesce(F.get(starts, index + 1), F.size(array))
-                return let(F.slice(array, start + 1, end - start), summarize)
+        def summaries(bounds: Column) -> Column:
+            def summary(place: Column) -> Column:
+                # Not `slice`, which walks the whole array each time it is called in a lambda.
+                return let(pick(array, F.sequence(bounds[place - 1], bounds[place] - 1)), summarize)
 
-            return F.transform(starts, summary)
+            return F.transform(F.sequence(F.lit(1), F.size(bounds) - 1), summary)
 
-        return let(F.array_compact(F.transform(array, start_or_null)), summaries)
+        bounds = F.filter(F.sequence(F.lit(0), size), is_bound)
+        return F.when(size > 0, let(bounds, summaries)).when(size == 0, F.array())
 
     return let(items, cut)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from searchtrail.config import Tracking
-from searchtrail.functions.arrays import any_where, let, map_groups, map_runs, total
+from searchtrail.functions.arrays import any_where, let, map_groups, map_runs, pick, total
 from searchtrail.functions.hits import credited_sku, has_click, is_search, search_label
 from searchtrail.functions.purchases import bought_lines
 from searchtrail.functions.reuse import built_once
@@ -54,8 +54,8 @@ def journey(tracking: Tracking) -> Column:
     return F.transform(F.array_compact(segment_openers(tracking).phrase), slug)
 
 
-def map_segments(hits: Column, tracking: Tracking, summarize: Callable[[Column], Column]) -> Column:
-    """`summarize(hits of the segment)` for each segment, in visit order.
+def segment_indexes(hits: Column, tracking: Tracking) -> Column:
+    """For each segment, in visit order, the indexes that its hits have in `hits`.
 
     The opening event comes first in its segment. Hits before the first search, if there are any,
     form a leading segment without one. Null hit numbers sort first and equal each other.
@@ -66,13 +66,28 @@ def map_segments(hits: Column, tracking: Tracking, summarize: Callable[[Column],
             hit.hitNumber.alias("number"),
             (~is_search(hit, tracking)).alias("follows"),
             index.alias("index"),
-            hit.alias("hit"),
         ),
     )
     return map_runs(
         F.sort_array(steps),
         lambda step, previous: ~step.follows & ~step.number.eqNullSafe(previous.number),
-        lambda run: let(run.hit, summarize),
+        lambda run: run["index"],
+    )
+
+
+@built_once
+def session_segments(tracking: Tracking) -> Column:
+    """`(segment, hits, indexes)` of each segment; 0 is the one before the first search."""
+    hits = F.col("hits")
+    # Paired from the end, because only the leading segment can lack a search event.
+    return F.zip_with(
+        F.reverse(segment_indexes(hits, tracking)),
+        F.reverse(segment_openers(tracking).segment),
+        lambda indexes, number: F.struct(
+            F.zeroifnull(number).alias("segment"),
+            pick(hits, indexes).alias("hits"),
+            indexes.alias("indexes"),
+        ),
     )
 
 
@@ -94,10 +109,16 @@ def segment_outcomes(tracking: Tracking) -> Column:
                 lambda phrase: F.when(phrase.isNotNull(), _outcome(phrase, segment, is_last)),
             )
 
+        def per_segment(hits: Column) -> Column:
+            return F.transform(
+                segment_indexes(hits, tracking),
+                lambda indexes: let(pick(hits, indexes), outcome_or_null),
+            )
+
         telling = F.filter(
             "hits", lambda hit: is_search(hit, tracking) | is_last(hit) | has_click(hit.product)
         )
-        return F.array_compact(map_segments(telling, tracking, outcome_or_null))
+        return F.array_compact(let(telling, per_segment))
 
     searched = F.exists("hits", lambda hit: is_search(hit, tracking))
     return F.when(searched, let(F.array_max("hits.hitNumber"), outcomes))
@@ -150,12 +171,13 @@ def attributed_records(tracking: Tracking) -> Column:
     Order plays no role, and a product clicked under two terms gives its full value to both.
     """
 
-    def attribute(lines: Column) -> Column:
-        return F.transform(
-            term_records(tracking),
-            lambda record: record.withField(
-                "net_micros", attributed_micros(record.clicked_skus, lines)
-            ),
-        )
+    def attribute(records: Column) -> Column:
+        def with_revenue(lines: Column) -> Column:
+            return F.transform(
+                records,
+                lambda r: r.withField("net_micros", attributed_micros(r.clicked_skus, lines)),
+            )
+
+        return let(F.when(F.size(records) > 0, bought_lines(tracking)), with_revenue)
 
-    return let(bought_lines(tracking), attribute)
+    return let(term_records(tracking), attribute)

@@ -42,7 +42,7 @@ class CurrentSessions:
 
         fingerprint = F.sha2(F.to_json(F.struct("*")), 256)
         unkeyed = versions.where(~has_key).withColumn("fingerprint", fingerprint)
-        self.quarantine.append_new(unkeyed, ["fingerprint"])
+        self.quarantine.append_new(unkeyed.hint("rebalance"), ["fingerprint"])
 
         day = F.when(to_day(date).isNotNull(), date).otherwise("undated")
         arrivals = versions.where(has_key).withColumn("day", day)

@@ -29,9 +29,10 @@ class ExportLoader:
     def load(self, lines: DataFrame) -> None:
         """Load rows of `file_name`, `line_no` and `json_text`; a redelivered line counts once."""
         is_loaded = F.col("status") == "loaded"
-        parsed = parse_export_lines(lines).withColumn(
-            "json_text", F.when(~is_loaded, F.col("json_text"))
+        parsed = materialize(
+            parse_export_lines(lines.dropDuplicates(ORIGIN)).withColumn(
+                "json_text", F.when(~is_loaded, F.col("json_text"))
+            )
         )
-        distinct = materialize(parsed.dropDuplicates(ORIGIN))
-        self.sessions.append_new(distinct.where(is_loaded).select(*ORIGIN, "session.*"), ORIGIN)
-        self.quarantine.append_new(distinct.where(~is_loaded), ORIGIN)
+        self.sessions.append_new(parsed.where(is_loaded).select(*ORIGIN, "session.*"), ORIGIN)
+        self.quarantine.append_new(parsed.where(~is_loaded).hint("rebalance"), ORIGIN)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.config import STANDARD_TRACKING, Tracking
 from searchtrail.functions.hits import credited_sku, search_label
-from searchtrail.functions.segments import map_segments, segment_openers
+from searchtrail.functions.segments import session_segments
 from searchtrail.functions.urls import is_results_page
 from searchtrail.operators.enrich import normalize_terms
 from searchtrail.operators.hits import flatten_hits
@@ -14,20 +14,12 @@ from searchtrail.operators.hits import flatten_hits
 def segment_searches(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """One row per `segment` of each session, segment 0 being the hits before the first search.
 
-    `hits` then holds the segment's hits, its search event first, each with the `index` it had in
+    `hits` then holds the segment's hits, its search event first, and `indexes` where they stood in
     the session's array. `last_hit` is the highest hit number of the whole session.
     """
-    indexed = F.transform("hits", lambda hit, index: hit.withField("index", index))
-    # Paired from the end, because only the leading segment can lack a search event.
-    segments = F.zip_with(
-        F.reverse(map_segments(indexed, tracking, lambda hits: hits)),
-        F.reverse(segment_openers(tracking).segment),
-        lambda hits, number: F.struct(
-            F.coalesce(number, F.lit(0)).alias("segment"), hits.alias("hits")
-        ),
-    )
     marked = sessions.withColumn("last_hit", F.array_max("hits.hitNumber"))
-    return marked.select(*marked.drop("hits").columns, F.inline(segments))
+    carried = [column for column in marked.columns if column != "hits"]
+    return marked.select(*carried, F.inline(session_segments(tracking)))
 
 
 def carry_search_phrase(segments: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:

@@ -59,9 +59,8 @@ def scan_days(sessions: DataFrame, days: Collection[str]) -> DataFrame:
     """Keep the shards of `days` and add `report_day`. Other shards are skipped at the scan."""
     for day in days:
         parse_day(day)
-    if len(days) <= _PUSHED_DAYS:
-        named = [F.col("table_suffix").contains(f"_{day}") for day in days]
-        sessions = sessions.where(reduce(lambda a, b: a | b, named, F.lit(False)))
+    if 0 < len(days) <= _PUSHED_DAYS:
+        sessions = sessions.where(" OR ".join(f"contains(table_suffix, '_{day}')" for day in days))
     dated = sessions.withColumn("report_day", shard_day("table_suffix"))
     return dated.where(F.col("report_day").isin(list(days)))
 

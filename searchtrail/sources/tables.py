@@ -85,10 +85,7 @@ class Table:
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files, and split large ones over many tasks."""
-        return rows.select(*[F.col(f"`{name}`") for name in self.columns]).hint(
-            "rebalance", *self.partition_by
-        )
+        return rows.select(*[f"`{name}`" for name in self.columns])
 
     def partitions(self) -> list[Partition]:
         """List the partitions' values, from the catalog alone."""
@@ -131,6 +128,9 @@ class DayTable(Table):
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Store `rows` as the whole result of `days`; a day without rows becomes empty."""
+        if len(days) > 1:
+            # Gathers a small day into one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", "report_day")
         stored = set(self.days()).intersection(days)
         emptied = set()
         if stored:

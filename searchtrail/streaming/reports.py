@@ -52,7 +52,8 @@ class IncrementalReports(StreamJob):
         today = self.today or current_day()
         expired = last_expired_day(today, self.config.total_days)
         retained = rows.where(F.col("report_day") > expired)
-        self.summaries.write(summarize_sessions(retained, self.config.tracking), batch)
+        summaries = summarize_sessions(retained, self.config.tracking)
+        self.summaries.write(summaries.hint("rebalance", "report_day"), batch)
         if touched := self.summaries.days_of(batch):
             self.reports.overwrite(build_report(self.summaries.rows(touched), by=["report_day"]))
         expire_days(self.reports, today, self.config.total_days)

@@ -43,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a table of fixed-width rows and mark it for broadcast only if it is small enough."""
     stored = materialize(rows)
