@@ -84,9 +84,10 @@ def _clicks_and_purchases(sessions: DataFrame, tracking: Tracking) -> DataFrame:
         F.filter(bought_products(tracking), lambda p: p.micros.isNotNull()),
         lambda p: F.struct(no_term.alias("search"), p.sku.alias("sku"), p.micros.alias("micros")),
     )
+    events = F.concat(F.coalesce(clicks, F.array()), purchases)
     return (
         keep_dated(sessions.where(F.col("fullvisitorid").isNotNull()))
-        .select("fullvisitorid", "day", F.inline(F.concat(F.coalesce(clicks, F.array()), purchases)))
+        .select("fullvisitorid", "day", F.inline(events))
         .where(F.col("sku").isNotNull())
         .groupBy("fullvisitorid", "sku", "day", "search")
         .agg(F.count("micros").alias("purchases"), F.sum("micros").alias("micros"))

@@ -146,13 +146,16 @@ def untracked_searches(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKI
     )
 
 
+def _on_dates_of(rows: DataFrame) -> Column:
+    return F.col("date").isin([row.date for row in rows.select("date").distinct().collect()])
+
+
 def feed_export_reconciliation(feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Compare each visit's hit numbers in the raw feed and in the export, on their common dates."""
     fed = feed.withColumn("date", to_day_key("hit_time")).dropna(subset=list(VISIT_KEY))
     exported = sessions.dropna(subset=list(VISIT_KEY))
-    # The feed's dates come from timestamps, so the calendar bounds this list.
-    shared_dates = fed.select("date").distinct().intersect(exported.select("date").distinct())
-    on_shared_date = F.col("date").isin([row.date for row in shared_dates.collect()])
+    # The feed's dates come from timestamps, so the calendar bounds both lists.
+    on_shared_date = _on_dates_of(exported.where(_on_dates_of(fed)))
 
     sightings = fed.select(*VISIT_KEY, "hitnumber", F.lit(True).alias("is_fed")).union(
         exported.select(*VISIT_KEY, F.explode_outer("hits.hitNumber"), F.lit(False))

@@ -9,6 +9,7 @@ from searchtrail.functions.hits import is_search
 from searchtrail.functions.money import declared_micros
 from searchtrail.functions.segments import journey, segment_outcomes
 from searchtrail.operators.graphs import propagate
+from searchtrail.operators.joins import join_aggregate, with_group_totals
 from searchtrail.workspace import materialize
 
 # Nodes that are not terms. No slug holds angle brackets.
@@ -40,12 +41,16 @@ def query_reformulations(sessions: DataFrame, tracking: Tracking = STANDARD_TRAC
         .groupBy("from_search", "to_search")
         .agg(F.count("*").alias("transitions"), F.count_if("rescues").alias("rescued"))
     )
-    leaving = rewrites.groupBy("from_search").agg(F.sum("transitions").alias("leaving"))
-    share = F.col("transitions") / F.col("leaving")
-    return rewrites.join(leaving, "from_search").withColumn("transition_share", share).drop("leaving")
+    return (
+        with_group_totals(rewrites, ["from_search"], leaving=F.sum("transitions"))
+        .withColumn("transition_share", F.col("transitions") / F.col("leaving"))
+        .drop("leaving")
+    )
 
 
-def _edges(rows: DataFrame, source: Column | str, target: Column | str, weight: Column) -> DataFrame:
+def _edges(
+    rows: DataFrame, source: Column | str, target: Column | str, weight: Column
+) -> DataFrame:
     return rows.select(source, target, weight).toDF("source", "target", "weight")
 
 
@@ -106,7 +111,7 @@ def term_purchase_probability(
     )
 
     # Probability flows backwards, from the purchase to the terms that lead to it.
-    onward = counts.where(F.col("next") != _LEFT).join(terms, "search")
+    onward = join_aggregate(counts.where(F.col("next") != _LEFT), terms, ["search"])
     bought = sessions.sparkSession.sql("VALUES (:node, 1D) AS t(node, value)", {"node": _BOUGHT})
     edges = _edges(onward, "next", "search", F.col("count") / F.col("occurrences")).union(
         _edges(bought, "node", "node", F.col("value"))

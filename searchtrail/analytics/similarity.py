@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import slug_trigrams
-from searchtrail.workspace import materialize
+from searchtrail.workspace import materialize, spread
 
 HASHES_PER_BAND = 4
 
@@ -33,8 +33,10 @@ def _band_hashes(trigrams: Column, bands: int) -> Column:
 def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     """One row per trigram set and `bucket`: each of its bands with each of its rarest trigrams."""
     grams = shapes.select("shape", F.explode("trigrams").alias("gram"))
+    # Words are made of 37 characters and padded with a 38th, so there are under 55,000 trigrams.
+    frequencies = F.broadcast(grams.groupBy("gram").count())
     by_rarity = (
-        grams.join(grams.groupBy("gram").count(), "gram")
+        grams.join(frequencies, "gram")
         .groupBy("shape")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("trigrams"))
     )
@@ -86,7 +88,7 @@ def approx_similar_terms(
         .withColumn("trigrams", slug_trigrams(F.col("search")))
         .withColumn("shape", F.unhex(F.md5(F.array_join("trigrams", ""))))
     )
-    shapes = terms.select("shape", "trigrams").distinct()
+    shapes = spread(terms.select("shape", "trigrams"), "shape").distinct()
     twins = terms.groupBy("shape").count().where(F.col("count") > 1)
     matches = _similar_shapes(shapes, threshold, bands).union(
         twins.select("shape", "shape", F.lit(1.0))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.terms import term_demand
 from searchtrail.operators.graphs import connected_components
+from searchtrail.operators.joins import join_aggregate, with_group_totals
 from searchtrail.operators.ranking import top_per_group
 from searchtrail.workspace import materialize, spread
 
@@ -24,7 +25,8 @@ def term_autocomplete(records: DataFrame, count: int = 5, max_typed: int = 10) -
     offers = terms.withColumn("keys", F.explode(keystrokes)).withColumn(
         "typed", F.left("search", "keys")
     )
-    best = top_per_group(offers, ["typed"], [F.desc("visitors"), "search"], count, "suggestion_rank")
+    order = [F.desc("visitors"), "search"]
+    best = top_per_group(offers, ["typed"], order, count, "suggestion_rank")
     return best.select("typed", "suggestion_rank", "search", "visitors")
 
 
@@ -52,7 +54,8 @@ def _plausible_typos(demand: DataFrame, dominance: int) -> DataFrame:
     key = ["shorter", "side", "half"]
     contrast = (F.max("sessions") >= dominance * F.min("sessions")).alias("contrast")
     shared = halves.groupBy(*key).agg(contrast).where("contrast")
-    return spread(halves.join(shared, key).select("search", "sessions"), "search").distinct()
+    plausible = join_aggregate(halves, shared, key).select("search", "sessions")
+    return spread(plausible, "search").distinct()
 
 
 def spelling_corrections(records: DataFrame, dominance: int = 5) -> DataFrame:
@@ -101,7 +104,7 @@ def term_clusters(records: DataFrame) -> DataFrame:
     links = pairs.where(F.col("is_shared") & (F.col("sku") != ""))
     # A product's first term stands in for it, which leaves a graph of terms alone.
     owners = links.groupBy("sku").agg(F.min("search").alias("owner"))
-    roots = connected_components(links.join(owners, "sku").select("search", "owner"))
+    roots = connected_components(join_aggregate(links, owners, ["sku"]).select("search", "owner"))
 
     owned = pairs.select("search", F.lit(0).alias("skus")).union(owners.select("owner", F.lit(1)))
     members = materialize(
@@ -110,8 +113,7 @@ def term_clusters(records: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "search"), "search", "left")
         .select("search", F.coalesce("root", "search").alias("cluster_term"), "skus")
     )
-    sizes = members.groupBy("cluster_term").agg(
-        F.count("*").alias("cluster_size"), F.sum("skus").alias("cluster_skus")
+    clustered = with_group_totals(
+        members, ["cluster_term"], cluster_size=F.count("*"), cluster_skus=F.sum("skus")
     )
-    clustered = members.join(sizes, "cluster_term")
     return clustered.select("search", "cluster_term", "cluster_size", "cluster_skus")

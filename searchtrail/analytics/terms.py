@@ -23,7 +23,8 @@ from searchtrail.workspace import materialize
 
 def term_demand(records: DataFrame) -> DataFrame:
     """The number of `sessions` that searched for each non-empty term."""
-    return records.where(F.col("search") != "").groupBy("search").agg(F.count("*").alias("sessions"))
+    named = records.where(F.col("search") != "")
+    return named.groupBy("search").agg(F.count("*").alias("sessions"))
 
 
 def term_daily_kpis(records: DataFrame) -> DataFrame:
@@ -135,13 +136,14 @@ def rolling_week_term_kpis(records: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("search").orderBy(F.unix_date("day"))
     week = so_far.rangeBetween(-6, 0)
+    weekly_sessions = F.sum("sessions").over(week)
     return daily.select(
         "search",
         "day",
         "sessions",
-        F.sum("sessions").over(week).alias("sessions_7d"),
+        weekly_sessions.alias("sessions_7d"),
         F.sum(F.col("entered") - F.col("left")).over(so_far).alias("visitors_7d"),
-        F.try_divide(F.sum("clicks").over(week), F.sum("sessions").over(week)).alias("click_rate_7d"),
+        F.try_divide(F.sum("clicks").over(week), weekly_sessions).alias("click_rate_7d"),
         to_units(F.sum("micros").over(week)).alias("net_revenue_7d"),
     ).where(F.col("sessions").isNotNull())
 

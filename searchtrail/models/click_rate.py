@@ -11,7 +11,8 @@ from searchtrail.workspace import materialize
 # Each factor's key, and the expected clicks that a key needs before its own record counts half.
 FACTORS = {("position",): 5.0, ("search",): 20.0, ("sku",): 5.0, ("search", "sku"): 5.0}
 
-_MIN_PROBABILITY, _MAX_PROBABILITY = 1e-6, 0.99
+# A product of factors can leave the range of probabilities.
+_LOWEST, _HIGHEST = 1e-6, 0.99
 
 
 class ClickModel:
@@ -46,7 +47,7 @@ class ClickModel:
         scored = self._with_base_rate(impressions)
         for key in FACTORS:
             scored = self._apply(scored, key)
-        bounded = F.greatest(F.lit(_MIN_PROBABILITY), F.least("probability", F.lit(_MAX_PROBABILITY)))
+        bounded = F.greatest(F.lit(_LOWEST), F.least("probability", F.lit(_HIGHEST)))
         return scored.select(*impressions.columns, bounded.alias("probability"))
 
     def _path(self, key: tuple[str, ...]) -> str:

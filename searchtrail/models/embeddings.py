@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.config import STANDARD_TRACKING, Tracking
 from searchtrail.functions.arrays import let
 from searchtrail.functions.segments import segment_outcomes
+from searchtrail.operators.joins import join_aggregate, with_group_totals
 from searchtrail.operators.ranking import top_per_group
 from searchtrail.workspace import materialize
 
@@ -56,12 +57,11 @@ def weigh_contexts(counts: DataFrame) -> DataFrame:
     """Keep the contexts that a term has more often than chance, with a `weight` for how much."""
     counts = materialize(counts)
     overall = float(counts.agg(F.sum("times")).first()[0] or 0)
-    by_term = counts.groupBy("search").agg(F.sum("times").alias("of_term"))
+    by_term = with_group_totals(counts, ["search"], of_term=F.sum("times"))
     by_context = counts.groupBy("context").agg(F.sum("times").alias("of_context"))
     information = F.log(F.col("times") * overall / F.col("of_term") / F.col("of_context"))
     return (
-        counts.join(by_term, "search")
-        .join(by_context, "context")
+        join_aggregate(by_term, by_context, ["context"])
         .select("search", "context", (information * F.log1p("times")).alias("weight"))
         .where(F.col("weight") > 0)
     )
@@ -82,8 +82,8 @@ def term_vectors(weights: DataFrame, dimensions: int = 128) -> DataFrame:
     vector = F.transform(
         F.sequence(F.lit(0), F.lit(dimensions - 1)),
         lambda axis: F.coalesce(F.try_element_at("values", axis) / F.col("norm"), F.lit(0.0)),
-    )
-    return sparse.where(F.col("norm") > 0).select("search", vector.cast("array<float>").alias("vector"))
+    ).cast("array<float>")
+    return sparse.where(F.col("norm") > 0).select("search", vector.alias("vector"))
 
 
 def nearest_terms(weights: DataFrame, vectors: DataFrame, count: int = 5) -> DataFrame:
@@ -110,7 +110,7 @@ def nearest_terms(weights: DataFrame, vectors: DataFrame, count: int = 5) -> Dat
     block = F.pmod(F.xxhash64("context", "search"), F.ceil(F.col("count") / BLOCK_SIZE))
     members = F.sort_array(F.collect_list(F.struct("search", "vector")))
     pairs = (
-        weights.join(sizes, "context")
+        join_aggregate(weights, sizes, ["context"])
         .join(vectors, "search")
         .groupBy("context", block)
         .agg(members.alias("members"))

@@ -18,7 +18,8 @@ def _with_examples(sessions: DataFrame, tracking: Tracking) -> DataFrame:
     """Add `converted` and `features`. Checkout and purchase hits would give the answer away."""
 
     def is_browsing(hit: Column) -> Column:
-        return ~has_action(hit, tracking.checkout_action) & ~has_action(hit, tracking.purchase_action)
+        checks_out = has_action(hit, tracking.checkout_action)
+        return ~checks_out & ~has_action(hit, tracking.purchase_action)
 
     counts = F.array(
         length("browsing"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import slug_words
+from searchtrail.operators.joins import join_aggregate
 from searchtrail.operators.ranking import top_per_group, with_running_totals
 from searchtrail.workspace import materialize
 
@@ -24,12 +25,11 @@ def _topics(pairs: DataFrame) -> DataFrame:
 def _ranked_products(pairs: DataFrame, topics: DataFrame) -> DataFrame:
     """Each topic's products by `place`, scored by their mean log clicks over the topic's terms."""
     sizes = topics.groupBy("topic").agg(F.count("*").alias("terms"))
-    scores = (
-        pairs.join(topics, "search")
-        .groupBy("topic", "sku")
-        .agg(F.sum(F.log1p("clicks").cast("decimal(12,9)")).cast("double").alias("interest"))
-        .join(sizes, "topic")
-        .select("topic", "sku", (F.col("interest") / (F.col("terms") + 1)).alias("score"))
+    # Summed as decimals, so that equal scores tie whatever the order of rows.
+    interest = F.sum(F.log1p("clicks").cast("decimal(12,9)")).cast("double").alias("interest")
+    products = pairs.join(topics, "search").groupBy("topic", "sku").agg(interest)
+    scores = join_aggregate(products, sizes, ["topic"]).select(
+        "topic", "sku", (F.col("interest") / (F.col("terms") + 1)).alias("score")
     )
     return with_running_totals(scores, [F.desc("score"), "sku"], ["topic"], place=F.lit(1))
 

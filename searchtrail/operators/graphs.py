@@ -7,6 +7,7 @@ and adaptive execution splits the join on what flows out of it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import join_aggregate
 from searchtrail.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -23,7 +24,7 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     edges = materialize(edges)
     for step in range(1, steps + 1):
         values = (
-            edges.join(values.withColumnRenamed("node", "source"), "source")
+            join_aggregate(edges, values.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
@@ -56,14 +57,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _link_larger_neighbours(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest one."""
     above = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(above, "root", "left")
+    moved = join_aggregate(links, above, ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_smallest_neighbours(links), "node")
+    moved = join_aggregate(links, _smallest_neighbours(links), ["node"])
     return moved.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

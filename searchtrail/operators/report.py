@@ -147,7 +147,8 @@ def search_kpis(
 
 def flatten_report(report: DataFrame) -> DataFrame:
     """Turn nested report rows back into the columns of `visitor_day_rollup`."""
-    sums = {name: total(f"search_data.{name}").cast("long") for name in ("freq", "clicks", "bounce")}
+    counts = ("freq", "clicks", "bounce")
+    sums = {name: total(f"search_data.{name}").cast("long") for name in counts}
     flat = report.select("*", "results.*").drop("results")
     return flat.withColumns({"terms": length("search_data")} | sums)
 

@@ -23,7 +23,7 @@ def stitch_midnight_visits(sessions: DataFrame) -> DataFrame:
     """
     visit = ["fullvisitorid", "visitid"]
     parts = (
-        keep_dated(sessions.where(F.col("fullvisitorid").isNotNull() & F.col("visitid").isNotNull()))
+        keep_dated(sessions.dropna(subset=visit))
         .groupBy(*visit, "day")
         .agg(F.max(completeness()).alias("part"))
     )

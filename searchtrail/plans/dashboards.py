@@ -88,7 +88,8 @@ def approx_rolling_searchers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The terms with a noticeable share of all search events, in all traffic."""
-    return sketches.approx_heavy_terms(shop.sessions(spark, folder, {"eventCategory", "eventLabel"}))
+    sessions = shop.sessions(spark, folder, {"eventCategory", "eventLabel"})
+    return sketches.approx_heavy_terms(sessions)
 
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:

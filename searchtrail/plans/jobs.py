@@ -46,7 +46,8 @@ def _totals(reports: DataFrame, *keys: str) -> DataFrame:
 
 def _day_totals(table: DayTable) -> DataFrame:
     """The totals of every stored day; a blank row per day keeps the empty ones in."""
-    blanks = table.spark.createDataFrame(pa.table({"report_day": pa.array(table.days(), pa.string())}))
+    days = pa.array(table.days(), pa.string())
+    blanks = table.spark.createDataFrame(pa.table({"report_day": days}))
     return _totals(table.read().unionByName(blanks, allowMissingColumns=True), "report_day")
 
 
@@ -113,7 +114,8 @@ def rerun_late_days(spark: SparkSession, folder: str) -> DataFrame:
 def replay_refresh_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the queued requests; the days left at the end, each with its last writer."""
     config = shop.report_config(spark, folder)
-    writers = requests.replay_refresh_requests(shop.table(spark, folder, "refresh_requests"), config)
+    queued = shop.table(spark, folder, "refresh_requests")
+    writers = requests.replay_refresh_requests(queued, config)
     return (
         _day_totals(refresh.report_table(spark, config))
         .join(_by_day(spark, "request_id", writers), "report_day", "left")

@@ -52,11 +52,9 @@ def keep_search_hits(spark: SparkSession, folder: str) -> DataFrame:
 def search_segments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per search event and the hits up to the next one."""
     first_hit = F.col("hits")[0].hitNumber.alias("first_hit")
-    return (
-        _segments(spark, folder)
-        .where(F.col("segment") > 0)
-        .select(*VISIT_KEY, "segment", "phrase", "search", first_hit, length("hits").alias("hit_count"))
-    )
+    hit_count = length("hits").alias("hit_count")
+    opened = _segments(spark, folder).where(F.col("segment") > 0)
+    return opened.select(*VISIT_KEY, "segment", "phrase", "search", first_hit, hit_count)
 
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:

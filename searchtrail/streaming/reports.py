@@ -36,7 +36,9 @@ class IncrementalReports(StreamJob):
     brought back. `today` follows the clock unless it is given.
     """
 
-    def __init__(self, spark: SparkSession, config: ReportConfig, today: date | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, config: ReportConfig, today: date | None = None
+    ) -> None:
         if config.query_path:
             raise ValueError("a SQL template cannot be refreshed incrementally")
         self.config, self.today = config, today

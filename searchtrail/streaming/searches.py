@@ -60,10 +60,9 @@ class SearchWindows(StreamJob):
         nearby = self.hits.rows().where(_is_near(days, self.length, self.length))
         windowed = in_windows(nearby, self.length, self.slide)
         touched = windowed.where(F.col("batch") == batch).select(*key).distinct()
-        counts = (
-            windowed.join(touched, key, "left_semi")
-            .groupBy(*key)
-            .agg(F.count("*").alias("searches"), F.count_distinct("fullvisitorid").alias("visitors"))
+        recounted = windowed.join(touched, key, "left_semi").groupBy(*key)
+        counts = recounted.agg(
+            F.count("*").alias("searches"), F.count_distinct("fullvisitorid").alias("visitors")
         )
         self.windows.upsert(counts.withColumn("window_day", F.to_date("window_start")), batch)
 
@@ -77,7 +76,9 @@ class SearchClicks(StreamJob):
     A search is stored as soon as it arrives, unmatched, and updated when its clicks come in.
     """
 
-    _COLUMNS = "hit_id bigint, search string, click_count bigint, first_click_ms bigint, hit_day date"
+    _COLUMNS = """
+        hit_id bigint, search string, click_count bigint, first_click_ms bigint, hit_day date
+    """
 
     def __init__(
         self,

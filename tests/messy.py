@@ -11,7 +11,8 @@ LABELS = [
 ]
 PATHS = [
     *("/?q=red+shoes", "/?q=shoe%20red&sort=Price&Sort=Price&page", "/?q=TENIS#x=1", "/?q=tênis"),
-    *("/?q=a&b&=1&c=d=e", "/?q=t%C3%AAnis", "/?q=50%+red", "/?q=%FFring", "/x#?q=rde+shoe", "/", None),
+    *("/?q=a&b&=1&c=d=e", "/?q=t%C3%AAnis", "/?q=50%+red", "/?q=%FFring", "/x#?q=rde+shoe"),
+    *("/", None),
 ]
 SKUS = ["A", "B", "A-1", "A-M", "B-38", "A-xs", "B-D-7", "B-D-7-M", "B-D-7-xs", "-7", "", None]
 DATES = ["20240212", "20240219", "20240225", "20240226", "20240229", "20240301", "20240303"]

@@ -81,7 +81,7 @@ def test_frequent_term_sets_count_long_sessions_in_full(spark, journeys, journey
     common = [f"t{n}" for n in range(12)]
     robot = frame(spark, [searching(*[f"rare{n}" for n in range(2_000)], *common)] * 2)
     baskets = [sorted(set(terms)) for terms, _ in journeys if terms] + [sorted(common)] * 2
-    counts = Counter(s for terms in baskets for size in (2, 3, 4) for s in combinations(terms, size))
+    counts = Counter(s for terms in baskets for k in (2, 3, 4) for s in combinations(terms, k))
     expected = [(" ".join(s), len(s), n, n / len(baskets)) for s, n in counts.items() if n >= 3]
     assert {size for _, size, _, _ in expected} == {2, 3, 4}
     assert_rows(frequent_term_sets(journey_sessions.union(robot)), expected)
@@ -101,7 +101,8 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     edges = list(pairwise(draw.sample(range(200), 200)))
     edges += [(599, spoke) for spoke in range(500, 600)]
     edges += [(draw.randrange(700, 800), draw.randrange(700, 800)) for _ in range(60)]
-    expected = [(node, min(group)) for node, group in components(edges).items() if node > min(group)]
+    roots = {node: min(group) for node, group in components(edges).items()}
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert_rows(connected_components(frame(spark, edges, "a int, b int")), expected)
 
 

@@ -112,7 +112,8 @@ def test_refinements(spark):
     check(spark, refinements, cases)
 
 
-BAD_KEYS = ["", "2024-02-12", "20240230", "2024212", "20240229 ", "20240229\n", "00000101", "２０２４０２２９"]
+BAD_KEYS = ["", "2024-02-12", "20240230", "2024212", "20240229 ", "20240229\n"]
+BAD_KEYS += ["00000101", "２０２４０２２９"]
 
 
 def test_only_eight_digits_of_a_real_day_are_a_day_key(spark):

@@ -4,7 +4,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import with_group_totals
 from searchtrail.plans.catalog import named_queries
 from searchtrail.sources.sessions import scan_day, scan_sessions
 from searchtrail.workspace import broadcast_if_small, shared_folder
@@ -79,6 +81,18 @@ def test_only_a_counted_table_is_marked_for_broadcast(spark, explain):
         assert join in nodes(explain(joined))
 
 
+def test_a_hot_group_is_split_when_it_gets_its_total(spark, explain):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    other.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    other.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    rows = other.range(0, 20_000, numPartitions=8).withColumn("k", F.greatest("id", F.lit(19_000)))
+    totals = with_group_totals(rows, ["k"], size=F.count("*"))
+    assert max(row.size for row in totals.collect()) == 19_001
+    assert "skew=true" in explain(totals)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

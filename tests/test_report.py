@@ -138,7 +138,8 @@ def test_record_rule(rule_records, rule):
 def test_revenue_is_never_attributed_across_sessions(spark):
     sessions = [session(search("red"), click("red", "A")), session(buy("A-1", 10), total=10)]
     results = search_kpis(frame(spark, sessions)).first().results
-    assert (results.search_rvn, results.u_search_conversion, results.net_search_rvn) == (10, 1, None)
+    assert (results.search_rvn, results.u_search_conversion) == (10, 1)
+    assert results.net_search_rvn is None
 
 
 def test_net_clicks_are_judged_per_session_and_copies_count_again(spark):
