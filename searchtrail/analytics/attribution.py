@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.config import STANDARD_TRACKING, Tracking
-from searchtrail.functions.arrays import let, total
-from searchtrail.functions.hits import has_action
+from searchtrail.functions.arrays import count_where, let, total
+from searchtrail.functions.hits import chosen_skus, has_action
 from searchtrail.functions.money import sum_in_units
-from searchtrail.functions.purchases import bought_lines, bought_products
-from searchtrail.functions.segments import segment_outcomes, term_records
+from searchtrail.functions.purchases import bought_lines, bought_products, parent_sku
+from searchtrail.functions.segments import segment_outcomes, served_pages, term_records
 from searchtrail.operators.enrich import keep_dated
 from searchtrail.workspace import materialize
 
 
+def _buying(sessions: DataFrame, tracking: Tracking) -> DataFrame:
+    return sessions.where(F.exists("hits", lambda hit: has_action(hit, tracking.purchase_action)))
+
+
 def _clicked_pairs(tracking: Tracking) -> Column:
     """The session's distinct `(search, sku)` pairs of a term and a product clicked under it."""
 
@@ -47,6 +51,40 @@ def term_product_revenue(sessions: DataFrame, tracking: Tracking = STANDARD_TRAC
     )
 
 
+def attribution_audit(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
+    """How the report's rules treat the purchase lines of each date, and what that does to revenue.
+
+    A line is `credited_once` or, if clicked under several terms, `credited_repeatedly`. Although
+    its product was clicked, it is `missed_not_first` if that was not the hit's first product, and
+    `missed_variant` if the click named a size. The rest have `no_parent` SKU or are `not_clicked`.
+    """
+    sku, terms = F.col("sku"), F.col("terms")
+    treatment = (
+        F.when(terms > 1, "credited_repeatedly")
+        .when(terms == 1, "credited_once")
+        .when(F.array_contains("chosen", sku), "missed_not_first")
+        .when(F.exists("chosen", lambda chosen: parent_sku(chosen) == sku), "missed_variant")
+        .when(sku.isNull(), "no_parent")
+        .otherwise("not_clicked")
+    )
+    clicks = {
+        "credited": _clicked_pairs(tracking).sku,
+        "chosen": chosen_skus(F.flatten(served_pages(tracking).pages)),
+    }
+    return (
+        _buying(sessions, tracking)
+        .withColumns(clicks)
+        .select("date", *clicks, F.inline(bought_lines(tracking)))
+        .withColumn("terms", count_where("credited", lambda credited: credited == sku))
+        .groupBy("date", treatment.alias("treatment"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sum_in_units("micros").alias("revenue"),
+            sum_in_units(F.when(terms > 0, terms * F.col("micros"))).alias("reported_revenue"),
+        )
+    )
+
+
 def last_click_attribution(
     sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING
 ) -> DataFrame:
@@ -69,7 +107,7 @@ def last_click_attribution(
 
     all_clicks = F.flatten(F.transform(segment_outcomes(tracking), termed_clicks))
     return (
-        sessions.where(F.exists("hits", lambda hit: has_action(hit, tracking.purchase_action)))
+        _buying(sessions, tracking)
         .select("date", F.inline(let(all_clicks, credited_lines)))
         .groupBy("date", "search")
         .agg(F.count("*").alias("line_count"), sum_in_units("micros").alias("revenue"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.config import STANDARD_TRACKING, Tracking
-from searchtrail.functions.arrays import count_where, let
+from searchtrail.functions.arrays import count_where, map_neighbours
 from searchtrail.functions.hits import is_search
 from searchtrail.functions.money import declared_micros
 from searchtrail.functions.segments import journey, segment_outcomes
@@ -22,21 +22,17 @@ def query_reformulations(sessions: DataFrame, tracking: Tracking = STANDARD_TRAC
     A rewrite rescues when the first term got no result click and the second got one.
     """
 
-    def transitions(outcomes: Column) -> Column:
-        def step(outcome: Column, index: Column) -> Column:
-            following = F.get(outcomes, index + 1)
-            return F.struct(
-                outcome.search.alias("from_search"),
-                following.search.alias("to_search"),
-                ((F.size(outcome.clicks) == 0) & (F.size(following.clicks) > 0)).alias("rescues"),
-            )
-
-        return F.transform(outcomes, step)
+    def transition(outcome: Column, following: Column) -> Column:
+        return F.struct(
+            outcome.search.alias("from_search"),
+            following.search.alias("to_search"),
+            ((F.size(outcome.clicks) == 0) & (F.size(following.clicks) > 0)).alias("rescues"),
+        )
 
     named = F.filter(segment_outcomes(tracking), lambda outcome: outcome.search != "")
     rewrites = materialize(
         sessions.where(count_where("hits", lambda hit: is_search(hit, tracking)) > 1)
-        .select(F.inline(let(named, transitions)))
+        .select(F.inline(map_neighbours(named, transition)))
         .where(F.col("from_search") != F.col("to_search"))
         .groupBy("from_search", "to_search")
         .agg(F.count("*").alias("transitions"), F.count_if("rescues").alias("rescued"))
@@ -91,18 +87,13 @@ def term_purchase_probability(
     Journeys form a Markov chain over the terms, which ends in buying or leaving.
     """
 
-    def moves(terms: Column) -> Column:
+    def move(term: Column, following: Column) -> Column:
         outcome = F.when(declared_micros() > 0, _BOUGHT).otherwise(_LEFT)
-        return F.transform(
-            terms,
-            lambda term, index: F.struct(
-                term.alias("search"), F.coalesce(F.get(terms, index + 1), outcome).alias("next")
-            ),
-        )
+        return F.struct(term.alias("search"), F.coalesce(following, outcome).alias("next"))
 
     named = F.array_remove(journey(tracking), "")
     counts = materialize(
-        sessions.select(F.inline(let(named, moves))).groupBy("search", "next").count()
+        sessions.select(F.inline(map_neighbours(named, move))).groupBy("search", "next").count()
     )
     purchases = F.sum(F.when(F.col("next") == _BOUGHT, F.col("count")).otherwise(0))
     terms = counts.groupBy("search").agg(

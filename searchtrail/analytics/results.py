@@ -6,8 +6,10 @@ Functions that take `searches` expect the rows of `operators.searches.phrased_se
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.arrays import any_where, total
-from searchtrail.functions.hits import has_click
+from searchtrail.config import STANDARD_TRACKING, Tracking
+from searchtrail.functions.arrays import any_where, map_neighbours, total
+from searchtrail.functions.hits import chosen_skus, credited_sku, has_click, shows_products
+from searchtrail.functions.segments import served_pages
 from searchtrail.functions.urls import is_results_page, refinements
 from searchtrail.workspace import broadcast_if_small, materialize
 
@@ -16,17 +18,16 @@ def _is_on_results(hit: Column) -> Column:
     return is_results_page(F.col("phrase"), hit.page.pagePath)
 
 
-def _shows_products(hit: Column) -> Column:
-    return any_where(hit.product, lambda product: product.productSku != "")
+def _found_nothing(pages: Column) -> Column:
+    return (F.size(pages) > 0) & ~any_where(pages, lambda hit: shows_products(hit.product))
 
 
 def zero_result_terms(searches: DataFrame) -> DataFrame:
     """The terms that got results pages without any product, and how often people left there."""
-    served = F.size("pages") > 0
     outcomes = searches.withColumn("pages", F.filter("hits", _is_on_results)).select(
         "search",
-        served.alias("served"),
-        (served & ~any_where("pages", _shows_products)).alias("empty"),
+        (F.size("pages") > 0).alias("served"),
+        _found_nothing(F.col("pages")).alias("empty"),
         any_where("pages", lambda hit: hit.hitNumber == F.col("last_hit")).alias("exited"),
     )
     return (
@@ -42,6 +43,30 @@ def zero_result_terms(searches: DataFrame) -> DataFrame:
     )
 
 
+def zero_result_redirects(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
+    """For terms that found nothing, the `redirect`: the next term that most often got a click."""
+
+    def rescue(failed: Column, retry: Column) -> Column:
+        clicked = any_where(retry.pages, lambda hit: credited_sku(hit.product).isNotNull())
+        redirect = F.when(_found_nothing(failed.pages) & clicked, retry.search)
+        return F.struct(failed.search.alias("search"), redirect.alias("redirect"))
+
+    named = F.filter(served_pages(tracking), lambda search: search.search != "")
+    best = F.min(F.struct(-F.col("count"), "redirect"))
+    return (
+        sessions.select(F.inline(map_neighbours(named, rescue)))
+        .where(F.col("search") != F.col("redirect"))
+        .groupBy("search", "redirect")
+        .count()
+        .groupBy("search")
+        .agg(
+            best.redirect.alias("redirect"),
+            F.max("count").alias("rescues"),
+            (F.max("count") / F.sum("count")).alias("rescue_share"),
+        )
+    )
+
+
 def result_listings(searches: DataFrame) -> DataFrame:
     """One row per search that listed products: the SKUs `shown`, in order, and those `chosen`.
 
@@ -50,14 +75,13 @@ def result_listings(searches: DataFrame) -> DataFrame:
     """
 
     def listing_or_null(hit: Column, index: Column) -> Column:
-        lists = _shows_products(hit) & ~has_click(hit.product) & _is_on_results(hit)
+        lists = shows_products(hit.product) & ~has_click(hit.product) & _is_on_results(hit)
         return F.when(lists, F.struct(hit.hitNumber, index, hit.product.productSku.alias("skus")))
 
     listings = F.sort_array(F.array_compact(F.zip_with("hits", "indexes", listing_or_null)))
     clicks = F.filter("hits", lambda hit: has_click(hit.product) & _is_on_results(hit))
-    chosen = F.filter(F.flatten(clicks.product), lambda product: product.isClick)
     return (
-        searches.withColumn("chosen", chosen.productSku)
+        searches.withColumn("chosen", chosen_skus(clicks))
         .withColumn("shown", F.explode(F.slice(listings, 1, 1).skus))
         .drop("hits", "indexes")
     )

@@ -18,9 +18,14 @@ from searchtrail.plans.catalog import named_queries
 from searchtrail.schemas import REPORT_FIELDS
 from searchtrail.session import session_builder
 from searchtrail.sources.streams import hit_stream, session_stream
-from searchtrail.streaming.reports import IncrementalReports
+from searchtrail.streaming.reports import IncrementalReports, TermTotals
 from searchtrail.streaming.searches import SearchClicks, SearchWindows
-from searchtrail.streaming.sessions import ActivitySessions, AssembledSessions, LandedHits
+from searchtrail.streaming.sessions import (
+    ActivitySessions,
+    AssembledSessions,
+    LandedHits,
+    LiveTermKpis,
+)
 
 FEED_JOBS = {
     "hits": LandedHits,
@@ -98,6 +103,20 @@ def _feed(args: Namespace) -> None:
     job.start(stream, args.checkpoint, args.every).awaitTermination()
 
 
+def _totals(args: Namespace) -> None:
+    """Keep running totals per search term as session files land."""
+    stream = session_stream(_spark(), args.config.source, args.files_per_batch, REPORT_FIELDS)
+    job = TermTotals(_spark(), args.table, args.config.traffic, args.config.tracking)
+    job.start(stream, args.checkpoint, args.every).awaitTermination()
+
+
+def _live(args: Namespace) -> None:
+    """Keep the report's term figures current from the live hit feed."""
+    stream = hit_stream(_spark(), args.folder, args.files_per_batch)
+    job = LiveTermKpis(_spark(), args.table, args.config.traffic, args.config.tracking)
+    job.start(stream, args.checkpoint, args.every).awaitTermination()
+
+
 def _query(args: Namespace) -> None:
     """Run a named query on a folder of tables; show its first rows or write all as Parquet."""
     result = named_queries()[args.name](_spark(), args.folder)
@@ -152,6 +171,8 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "ingest": (_ingest, "lines table"),
     "merge": (_merge, "kind sessions table"),
     "feed": (_feed, "job folder table checkpoint --every --files-per-batch"),
+    "totals": (_totals, "config table checkpoint --every --files-per-batch"),
+    "live": (_live, "config folder table checkpoint --every --files-per-batch"),
     "query": (_query, "name folder --output"),
     "list": (_list, ""),
 }

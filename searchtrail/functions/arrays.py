@@ -41,6 +41,13 @@ def pick(items: Column, indexes: Column) -> Column:
     return F.transform(indexes, lambda index: items[index])
 
 
+def map_neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """`combine(element, next element)` for each element; the last one is followed by null."""
+    return let(
+        items, lambda array: F.transform(array, lambda item, i: combine(item, F.get(array, i + 1)))
+    )
+
+
 def map_runs(
     items: Column,
     starts_run: Callable[[Column, Column], Column],

@@ -27,6 +27,17 @@ def has_click(products: Column) -> Column:
     return any_where(products, lambda product: product.isClick)
 
 
+def shows_products(products: Column) -> Column:
+    """Whether a hit lists any product with a SKU; pages without results send a blank line."""
+    return any_where(products, lambda product: product.productSku != "")
+
+
+def chosen_skus(hits: Column) -> Column:
+    """The SKUs that carry a click in any of `hits`, wherever they stand in their lists."""
+    products = F.flatten(F.array_compact(hits.product))
+    return F.filter(products, lambda product: product.isClick).productSku
+
+
 def credited_sku(products: Column) -> Column:
     """The SKU that the report credits with a hit's click: the first listed, whichever was clicked.
 

@@ -91,6 +91,19 @@ def session_segments(tracking: Tracking) -> Column:
     )
 
 
+@built_once
+def served_pages(tracking: Tracking) -> Column:
+    """`(search, pages)` of each segment, in visit order: its slug and its hits on results pages."""
+
+    def served(segment: Column) -> Column:
+        phrase = search_label(segment[0], tracking)
+        pages = F.filter(segment, lambda hit: is_results_page(phrase, hit.page.pagePath))
+        return F.struct(slug(phrase).alias("search"), pages.alias("pages"))
+
+    hits = F.col("hits")
+    return F.transform(segment_indexes(hits, tracking), lambda at: let(pick(hits, at), served))
+
+
 @built_once
 def segment_outcomes(tracking: Tracking) -> Column:
     """`(search, clicks, exited)` of each segment that has a phrase, in visit order.

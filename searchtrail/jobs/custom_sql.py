@@ -1,5 +1,6 @@
 """Running a SQL template of one's own in place of the built-in report."""
 
+import re
 from collections.abc import Mapping
 from pathlib import Path
 from uuid import uuid4
@@ -20,9 +21,14 @@ def run_template(
 
     It reads the sessions, with `shard_day` added, as `IDENTIFIER(:source)`, and each parameter as
     `:name`. Values are bound, never pasted into the text, and a missing one raises at once.
+    Statements that set the query up, such as `CREATE OR REPLACE TEMPORARY FUNCTION`, may come
+    first, each closed by a semicolon at the end of a line.
     """
     spark, view = sessions.sparkSession, f"sessions_{uuid4().hex}"
-    query = Path(template).read_text(encoding="utf-8")
+    text = Path(template).read_text(encoding="utf-8")
+    *setup, query = re.split(r";[ \t]*\n", text.strip().removesuffix(";"))
+    for statement in setup:
+        spark.sql(statement)
     sessions.withColumn("shard_day", shard_day("table_suffix")).createTempView(view)
     try:
         return spark.sql(query, args={**parameters, "source": view})

@@ -8,7 +8,8 @@ from searchtrail.sources.tables import DayTable
 
 def last_expired_day(today: date, total_days: int) -> str:
     """The newest day that is no longer kept when the `total_days` before `today` are."""
-    return day_key(today, -(1 + total_days))
+    keeps_everything = total_days >= (today - date.min).days
+    return "00000000" if keeps_everything else day_key(today, -(1 + total_days))
 
 
 def expire_days(table: DayTable, today: date, total_days: int, *, exact: bool = False) -> list[str]:

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.config import ReportConfig, TrafficRules
-from searchtrail.days import days_before
+from searchtrail.days import day_key, days_before
 from searchtrail.jobs.refresh import report_table, source_sessions
 from searchtrail.jobs.retention import last_expired_day
 from searchtrail.operators.report import build_report, summarize_sessions
 from searchtrail.operators.traffic import is_eligible
-from searchtrail.sources.sessions import scan_days
+from searchtrail.sources.sessions import with_report_day
 from searchtrail.sources.tables import DayTable
 from searchtrail.workspace import materialize
 
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 MAX_SITES = 1_000
 CONCURRENT_WRITES = 8
 
+# However long the retention, days without any report row are registered only this far back.
+EMPTY_DAYS = 366
+
 
 def check_patterns(spark: SparkSession, rules: TrafficRules) -> None:
     """Raise `ValueError` unless Spark can compile both patterns."""
@@ -85,7 +88,9 @@ def site_reports(spark: SparkSession, sites: Mapping[str, ReportConfig], today:
     if any((c.source, c.tracking, c.query_path) != shared for c in sites.values()):
         raise ValueError("sites refreshed together need one source, one tracking and no template")
 
-    sessions = scan_days(source_sessions(spark, longest), days_before(today, longest.total_days))
+    day = F.col("report_day")
+    is_retained = (day > last_expired_day(today, longest.total_days)) & (day < day_key(today))
+    sessions = with_report_day(source_sessions(spark, longest)).where(is_retained)
     # As a generator this drops unclaimed sessions without matching every pattern a second time.
     if_claimed = F.filter(F.array(_claiming_sites(sites, today)), lambda names: F.size(names) > 0)
     claimed = sessions.withColumn("sites", F.explode(if_claimed))
@@ -102,8 +107,10 @@ def refresh_sites(
     reports = materialize(site_reports(spark, sites, today))
 
     def store(name: str) -> DayTable:
-        table = report_table(spark, sites[name])
-        days = days_before(today, sites[name].total_days)
+        table, total_days = report_table(spark, sites[name]), sites[name].total_days
+        expired = last_expired_day(today, total_days)
+        days = {day for day in table.days() if expired < day < day_key(today)}
+        days.update(days_before(today, min(total_days, EMPTY_DAYS)))
         table.replace_days(reports.where(F.col("site") == name), days)
         return table
 

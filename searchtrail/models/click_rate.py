@@ -11,6 +11,10 @@ from searchtrail.workspace import materialize
 # Each factor's key, and the expected clicks that a key needs before its own record counts half.
 FACTORS = {("position",): 5.0, ("search",): 20.0, ("sku",): 5.0, ("search", "sku"): 5.0}
 
+# However often one product is shown at one position for one term, it weighs as at most this many
+# impressions, so that a robot or a flood of copies cannot bend the factors that others share.
+SATURATION = 100
+
 # A product of factors can leave the range of probabilities.
 _LOWEST, _HIGHEST = 1e-6, 0.99
 
@@ -31,12 +35,13 @@ class ClickModel:
         """Learn from `impressions` and store the model in `folder`, which must not hold one yet."""
         model = cls(impressions.sparkSession, folder)
         counts = materialize(impression_counts(impressions))
-        clicks, shown = (F.zeroifnull(F.sum(name)) for name in ("clicks", "impressions"))
+        weight = 1 / (1 + F.col("impressions") / SATURATION)
+        clicks, shown = (F.zeroifnull(F.sum(weight * F.col(n))) for n in ("clicks", "impressions"))
+        expected = F.sum(weight * F.col("impressions") * F.col("probability"))
         counts.agg(((clicks + 1) / (shown + 2)).alias("factor")).write.parquet(model._path(()))
 
         explained = model._with_base_rate(counts)
         for key, prior in FACTORS.items():
-            expected = F.sum(F.col("impressions") * F.col("probability"))
             factor = ((clicks + prior) / (expected + prior)).alias("factor")
             explained.groupBy(*key).agg(factor).write.parquet(model._path(key))
             explained = model._apply(explained, key)

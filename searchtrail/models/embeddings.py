@@ -26,18 +26,19 @@ SPREAD = 8
 BLOCK_SIZE = 1_000
 
 
-def term_contexts(
-    sessions: DataFrame, reach: int = 2, tracking: Tracking = STANDARD_TRACKING
-) -> DataFrame:
-    """How often each term has each `context`: a product clicked, or a term within `reach` of it.
+def term_contexts(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
+    """How many `times` each term has each `context`: a product clicked, or a neighbouring term.
 
-    A term is its own context too, which is what brings it close to its rewrites.
+    Two searches are neighbours if the second follows the first without a click in between, as a
+    rewrite does. A term is its own context too, which is what brings it close to its rewrites.
     """
 
     def described(searches: Column) -> Column:
         def contexts(search: Column, index: Column) -> Column:
-            first = F.greatest(index - reach, F.lit(0))
-            around = F.slice(searches, first + 1, index + reach - first + 1).search
+            before, after = F.get(searches, index - 1), F.get(searches, index + 1)
+            rewritten = F.when(F.size(before.clicks) == 0, before.search)
+            rewrite = F.when(F.size(search.clicks) == 0, after.search)
+            around = F.array_compact(F.array(rewritten, search.search, rewrite))
             products = F.transform(search.clicks.sku, lambda sku: F.concat(F.lit("sku:"), sku))
             found = F.array_remove(F.array_union(around, products), "sku:")
             return F.struct(search.search.alias("search"), found.alias("contexts"))

@@ -11,6 +11,7 @@ from searchtrail.config import STANDARD_TRACKING, Tracking
 from searchtrail.functions.arrays import count_where, length, total
 from searchtrail.functions.hits import has_action, has_click, is_search
 from searchtrail.functions.money import declared_micros
+from searchtrail.schemas import VISIT_KEY
 from searchtrail.workspace import materialize
 
 
@@ -53,13 +54,14 @@ class PropensityModel:
     ) -> PropensityModel:
         """Learn from `sessions` and store the model in `folder`, which must not exist yet.
 
-        Equal examples are merged and weighted, so the solver's passes are over few rows. Without
-        both outcomes to learn from, the model is their smoothed rate.
+        Equal examples are merged and weighted by their visits, so the solver's passes are over few
+        rows and copies of a session teach nothing more. Without both outcomes to learn from, the
+        model is their smoothed rate.
         """
         examples = materialize(
             _with_examples(sessions, tracking)
             .groupBy("features", F.col("converted").cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
+            .agg(F.approx_count_distinct(F.xxhash64(*VISIT_KEY)).alias("weight"))
         )
         outcomes = dict(examples.groupBy("label").sum("weight").collect())
         if len(outcomes) == 2:

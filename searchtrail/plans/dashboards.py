@@ -56,7 +56,7 @@ def rolling_week_term_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred terms whose demand grew most last week."""
-    return terms.trending_terms(shop.demand_records(spark, folder), shop.TODAY)
+    return terms.trending_terms(shop.demand_records(spark, folder), shop.today(spark))
 
 
 def term_demand_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,8 @@ def search_word_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_release_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each term's click-through changed with the current search algorithm."""
-    return terms.search_release_comparison(shop.click_records(spark, folder), shop.RELEASE_DAY)
+    records = shop.click_records(spark, folder)
+    return terms.search_release_comparison(records, shop.release_day(spark))
 
 
 def approx_term_reach(spark: SparkSession, folder: str) -> DataFrame:

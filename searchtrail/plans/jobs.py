@@ -1,6 +1,6 @@
 """The batch jobs run into empty destinations, each with a summary of what it stored."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -21,8 +21,6 @@ from searchtrail.sources.sessions import scan_day, shard_days
 from searchtrail.sources.tables import DayTable
 from searchtrail.workspace import materialize, scratch_database
 
-_YESTERDAY = day_key(shop.TODAY, -1)
-
 
 def report_rows(reports: DataFrame) -> DataFrame:
     """Stored report rows, flat and with their number of terms."""
@@ -58,7 +56,7 @@ def _store_all_days(spark: SparkSession, folder: str) -> DayTable:
 
 def _expire(table: DayTable, *, exact: bool) -> DataFrame:
     before = materialize(_day_totals(table).select("report_day", "report_rows"))
-    retention.expire_days(table, shop.TODAY, shop.TOTAL_DAYS, exact=exact)
+    retention.expire_days(table, shop.today(table.spark), shop.total_days(table.spark), exact=exact)
     after = _day_totals(table).select("report_day", F.col("report_rows").alias("left"))
     return before.join(after, "report_day", "left").select(
         "report_day",
@@ -71,22 +69,22 @@ def _expire(table: DayTable, *, exact: bool) -> DataFrame:
 def write_day(spark: SparkSession, folder: str) -> DataFrame:
     """Store yesterday's nested report under its day, and read it back."""
     table = DayTable(spark, shop.scratch_table(spark, "search_reports"), REPORT)
-    sessions = scan_day(shop.eligible(spark, folder, REPORT_FIELDS), _YESTERDAY)
-    table.write_day(search_kpis(sessions), _YESTERDAY, replace=False)
+    sessions = scan_day(shop.eligible(spark, folder, REPORT_FIELDS), shop.yesterday(spark))
+    table.write_day(search_kpis(sessions), shop.yesterday(spark), replace=False)
     return table.read()
 
 
 def refresh_day(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job yesterday and today with one day of retention; the rows then stored."""
-    config = shop.report_config(spark, folder, total_days=1)
-    refresh.refresh_day(spark, config, shop.TODAY - timedelta(days=1))
-    return report_rows(refresh.refresh_day(spark, config, shop.TODAY).read())
+    config = replace(shop.report_config(spark, folder), total_days=1)
+    refresh.refresh_day(spark, config, shop.today(spark) - timedelta(days=1))
+    return report_rows(refresh.refresh_day(spark, config, shop.today(spark)).read())
 
 
 def backfill_days(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the last four weeks; each day's totals."""
     config = shop.report_config(spark, folder)
-    refresh.backfill_days(spark, config, day_key(shop.TODAY, -28), _YESTERDAY)
+    refresh.backfill_days(spark, config, day_key(shop.today(spark), -28), shop.yesterday(spark))
     return _day_totals(refresh.report_table(spark, config))
 
 
@@ -130,7 +128,7 @@ def refresh_all_configs(spark: SparkSession, folder: str) -> DataFrame:
     configs = sites.load_sites(listed, shop.table_path(folder, "web_sessions"), database)
     stored = [
         table.read().withColumn("config_name", F.lit(name))
-        for name, table in sites.refresh_sites(spark, configs, shop.TODAY).items()
+        for name, table in sites.refresh_sites(spark, configs, shop.today(spark)).items()
     ]
     columns = f"{REPORT.toDDL()}, report_day string, config_name string"
     reports = reduce(DataFrame.union, stored) if stored else spark.createDataFrame([], columns)
@@ -141,8 +139,9 @@ def materialize_query(spark: SparkSession, folder: str) -> DataFrame:
     """Store yesterday's traffic per network provider, computed by a SQL template."""
     template = custom_sql.TEMPLATES / "network_traffic.sql"
     destination = shop.scratch_table(spark, "network_traffic")
-    sessions, rules = shop.sessions(spark, folder), asdict(shop.TRAFFIC)
-    table = custom_sql.materialize_query(sessions, template, rules, destination, _YESTERDAY)
+    rules, day = asdict(shop.traffic(spark)), shop.yesterday(spark)
+    sessions = shop.sessions(spark, folder)
+    table = custom_sql.materialize_query(sessions, template, rules, destination, day)
     return table.read().select("report_day", "network", "sessions", "visitors", "revenue")
 
 

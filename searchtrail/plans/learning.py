@@ -1,6 +1,6 @@
 """Queries that fit a model. Those that predict hold the last week out and score it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,15 @@ from searchtrail.plans import search_quality, shop
 from searchtrail.schemas import CLICK_FIELDS, VISIT_KEY
 from searchtrail.workspace import scratch_folder
 
-HELD_OUT_FROM = shop.TODAY - timedelta(days=7)
+
+def _held_out_from(spark: SparkSession) -> date:
+    """The first day that models do not learn from."""
+    return shop.today(spark) - timedelta(days=7)
 
 
 def _training_and_held_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dated, is_training = keep_dated(rows).drop("day"), F.col("date") < day_key(HELD_OUT_FROM)
+    dated = keep_dated(rows).drop("day")
+    is_training = F.col("date") < day_key(_held_out_from(rows.sparkSession))
     return dated.where(is_training), dated.where(~is_training)
 
 
@@ -55,7 +59,7 @@ def visitor_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every term's forecast demand for last week, beside what happened."""
-    return forecast.term_demand_forecast(shop.demand_records(spark, folder), HELD_OUT_FROM)
+    return forecast.term_demand_forecast(shop.demand_records(spark, folder), _held_out_from(spark))
 
 
 def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:

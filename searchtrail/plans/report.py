@@ -165,6 +165,6 @@ def search_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_week_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The search report over the shards of the last seven days together, flat."""
-    week = scan_trailing_days(shop.eligible(spark, folder, REPORT_FIELDS), shop.TODAY)
+    week = scan_trailing_days(shop.eligible(spark, folder, REPORT_FIELDS), shop.today(spark))
     days = report.visitor_day_rollup(report.summarize_sessions(week))
     return days.select("date", "terms", "user_revenue", *report.MEASURES)

@@ -12,6 +12,11 @@ def term_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.term_product_revenue(shop.eligible(spark, folder, REPORT_FIELDS))
 
 
+def attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue that the report credits once, credits repeatedly or misses, per date."""
+    return attribution.attribution_audit(shop.eligible(spark, folder, REPORT_FIELDS))
+
+
 def last_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per date and term, with each purchase line credited at most once."""
     return attribution.last_click_attribution(shop.eligible(spark, folder, REPORT_FIELDS))

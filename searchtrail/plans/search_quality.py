@@ -13,6 +13,11 @@ def zero_result_terms(spark: SparkSession, folder: str) -> DataFrame:
     return results.zero_result_terms(shop.searches(spark, folder))
 
 
+def zero_result_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """For each term that finds nothing, the term to send people to instead."""
+    return results.zero_result_redirects(shop.eligible(spark, folder, CLICK_FIELDS))
+
+
 def result_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Each product shown for each search, its position and whether it was clicked."""
     impressions = results.result_impressions(shop.searches(spark, folder))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.analytics import audits
-from searchtrail.days import day_key
 from searchtrail.functions.arrays import length
 from searchtrail.operators import enrich, hits, traffic, visits
 from searchtrail.plans import shop
@@ -28,13 +27,13 @@ def scan_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def scan_day(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions in yesterday's shards."""
     sessions = shop.sessions(spark, folder, {"hitNumber"})
-    return _outline(shards.scan_day(sessions, day_key(shop.TODAY, -1)))
+    return _outline(shards.scan_day(sessions, shop.yesterday(spark)))
 
 
 def scan_trailing_days(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions in the shards of the last seven days."""
     sessions = shop.sessions(spark, folder, {"hitNumber"})
-    return _outline(shards.scan_trailing_days(sessions, shop.TODAY))
+    return _outline(shards.scan_trailing_days(sessions, shop.today(spark)))
 
 
 def union_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +57,13 @@ def union_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def keep_hostname(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that touched the shop's hosts."""
     sessions = shop.sessions(spark, folder, {"hostname"})
-    return _outline(traffic.keep_hostname(sessions, shop.TRAFFIC.hostname))
+    return _outline(traffic.keep_hostname(sessions, shop.traffic(spark).hostname))
 
 
 def exclude_network(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions from known networks that are not excluded."""
     sessions = shop.sessions(spark, folder, {"hitNumber"})
-    return _outline(traffic.exclude_network(sessions, shop.TRAFFIC.network))
+    return _outline(traffic.exclude_network(sessions, shop.traffic(spark).network))
 
 
 def session_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +135,8 @@ def shard_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each traffic rule removes, per date."""
-    return audits.traffic_filter_audit(shop.sessions(spark, folder, {"hostname"}), shop.TRAFFIC)
+    sessions = shop.sessions(spark, folder, {"hostname"})
+    return audits.traffic_filter_audit(sessions, shop.traffic(spark))
 
 
 def robot_visitor_days(spark: SparkSession, folder: str) -> DataFrame:

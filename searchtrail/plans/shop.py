@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.config import ReportConfig, TrafficRules
+from searchtrail.days import day_key, parse_day
 from searchtrail.operators.records import clicked_skus, searched_terms, session_term_stats
 from searchtrail.operators.searches import phrased_segments
 from searchtrail.operators.traffic import eligible_sessions
@@ -13,14 +14,43 @@ from searchtrail.schemas import ALL_FIELDS, CLICK_FIELDS, REPORT_FIELDS, SEARCH_
 from searchtrail.sources.sessions import scan_sessions
 from searchtrail.workspace import scratch_database
 
-TRAFFIC = TrafficRules(hostname=r"shop\.example", network="office|datacenter")
-TOTAL_DAYS = 7
+# Each can be overridden by the Spark setting `spark.searchtrail.NAME`.
+DEFAULTS = {
+    "hostname": r"shop\.example",
+    "network": "office|datacenter",
+    "total_days": "7",
+    "today": "20240304",
+    "release_day": "20240219",
+}
 
-# The queries report as of this day, so that their results can be reproduced.
-TODAY = date(2024, 3, 4)
 
-# The day on which the current search algorithm went live.
-RELEASE_DAY = date(2024, 2, 19)
+def _setting(spark: SparkSession, name: str) -> str:
+    return spark.conf.get(f"spark.searchtrail.{name}", DEFAULTS[name])
+
+
+def traffic(spark: SparkSession) -> TrafficRules:
+    """The hosts to keep and the networks to drop."""
+    return TrafficRules(_setting(spark, "hostname"), _setting(spark, "network"))
+
+
+def total_days(spark: SparkSession) -> int:
+    """The days of reports to retain."""
+    return int(_setting(spark, "total_days"))
+
+
+def today(spark: SparkSession) -> date:
+    """The day as of which the queries report. It is a setting so that results can be reproduced."""
+    return parse_day(_setting(spark, "today"))
+
+
+def yesterday(spark: SparkSession) -> str:
+    """The key of the latest day with a report."""
+    return day_key(today(spark), -1)
+
+
+def release_day(spark: SparkSession) -> date:
+    """The day on which the current search algorithm went live."""
+    return parse_day(_setting(spark, "release_day"))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,7 +70,7 @@ def sessions(spark: SparkSession, folder: str, fields: Collection[str] = ALL_FIE
 
 def eligible(spark: SparkSession, folder: str, fields: Collection[str]) -> DataFrame:
     """The sessions that pass the traffic rules."""
-    return eligible_sessions(sessions(spark, folder, {"hostname", *fields}), TRAFFIC)
+    return eligible_sessions(sessions(spark, folder, {"hostname", *fields}), traffic(spark))
 
 
 def searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +98,7 @@ def scratch_table(spark: SparkSession, name: str) -> str:
     return f"{scratch_database(spark)}.{name}"
 
 
-def report_config(spark: SparkSession, folder: str, total_days: int = TOTAL_DAYS) -> ReportConfig:
+def report_config(spark: SparkSession, folder: str) -> ReportConfig:
     """The shop's daily report, with an empty destination."""
-    destination = scratch_table(spark, "search_reports")
-    return ReportConfig(table_path(folder, "web_sessions"), destination, TRAFFIC, total_days)
+    source, destination = table_path(folder, "web_sessions"), scratch_table(spark, "search_reports")
+    return ReportConfig(source, destination, traffic(spark), total_days(spark))

@@ -167,11 +167,16 @@ class ActivitySessions(StreamJob):
         if not (days := self.hits.admit(rows, batch)):
             return
         fresh = self.hits.rows(days).where(F.col("batch") == batch)
-        earliest_end = F.lit(days[0]).cast("timestamp_ntz") - interval_of(self.gap)
+        gap = interval_of(self.gap)
+        first_day = F.to_date(F.lit(days[0]).cast("timestamp_ntz") - gap)
+        reach = fresh.groupBy(F.col("fullvisitorid").alias("visitor")).agg(
+            (F.min("hit_time") - gap).alias("since")
+        )
+        is_own = F.col("fullvisitorid") == F.col("visitor")
         reopened = (
             self.sessions.current(before=batch)
-            .where(F.col("end_day") >= F.to_date(earliest_end))
-            .join(fresh.select("fullvisitorid").distinct(), "fullvisitorid", "left_semi")
+            .where(F.col("end_day") >= first_day)
+            .join(reach, is_own & (F.col("ended_at") >= F.col("since")), "left_semi")
         )
         spans = activity_spans(fresh, self.gap, self.tracking).unionByName(reopened.drop("end_day"))
         merged = merge_spans(spans, self.gap).withColumn("end_day", F.to_date("ended_at"))

@@ -1,20 +1,27 @@
 """Tables that micro-batches write to without rewriting what earlier batches stored."""
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import first_per_group
-from searchtrail.sources.tables import Table
+from searchtrail.sources.tables import Partition, Table
 
-# A day of a keyed table is rewritten as one version once it has gathered this many.
-MAX_VERSIONS = 16
+# A day's partitions are compacted into one once it has gathered this many.
+MAX_VERSIONS = 24
+
+
+def _version(partition: Partition) -> int:
+    return int(partition[-1])
 
 
 class BatchLog:
-    """Rows by day and by the `batch` that brought them.
+    """Rows by day and by the micro-batch that brought them.
+
+    Batch `n` writes the partitions of version `2n + 1`. The even version before it is kept free
+    for compacting earlier batches, so compaction never overwrites what it reads.
 
     Args:
         spark: The session.
@@ -25,28 +32,64 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, name: str, columns: str, day: str | None) -> None:
         self.day = day
-        layout = [day, "batch"] if day else ["batch"]
-        self.table = Table(spark, name, f"{columns}, batch bigint", layout)
+        layout = [day, "version"] if day else ["version"]
+        self.table = Table(spark, name, f"{columns}, version bigint", layout)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of `batch`, replacing those of an interrupted attempt."""
-        if any(int(partition[-1]) > batch for partition in self.table.partitions()):
+        partitions = self.table.partitions()
+        if any(_version(partition) > 2 * batch + 1 for partition in partitions):
             raise RuntimeError(f"{self.table.name} is ahead of this stream's checkpoint")
-        self.table.overwrite(rows.withColumn("batch", F.lit(batch).cast("long")))
-
-    def days_of(self, batch: int) -> list[str]:
-        """The days to which `batch` added rows."""
-        return sorted(day for day, number in self.table.partitions() if int(number) == batch)
+        self._compact(partitions, 2 * batch)
+        self.table.overwrite(rows.withColumn("version", F.lit(2 * batch + 1)))
 
     def rows(self, days: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, of all days or of those given."""
+        """The stored rows, of all days or of those given, with their `batch`.
+
+        Compacted rows count as those of the last batch before their compaction.
+        """
         stored = self.table.read()
-        return stored if days is None else stored.where(F.col(self.day).isin(list(days)))
+        if leftovers := self._leftovers(self.table.partitions()):
+            stored = stored.where(~self._is_in(leftovers))
+        if days is not None:
+            stored = stored.where(F.col(self.day).isin(list(days)))
+        return stored.withColumn("batch", F.expr("(version - 1) div 2")).drop("version")
+
+    def days_of(self, batch: int) -> list[str]:
+        """The days to which `batch` added rows."""
+        return sorted(p[0] for p in self.table.partitions() if _version(p) == 2 * batch + 1)
 
     def drop_days_through(self, last: str) -> None:
         """Drop `last` and all days before it."""
         self.table.drop_partitions([p for p in self.table.partitions() if p[0] <= last])
 
+    def _is_compactable(self, partition: Partition) -> bool:
+        """Appended rows gain nothing from being rewritten a second time."""
+        return _version(partition) % 2 == 1
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, partitions: list[Partition], version: int) -> None:
+        leftovers = self._leftovers(partitions)
+        earlier = {p for p in partitions if _version(p) < version and self._is_compactable(p)}
+        per_day = Counter(p[:-1] for p in earlier - leftovers)
+        if crowded := {p for p in earlier - leftovers if per_day[p[:-1]] >= MAX_VERSIONS}:
+            rows = self._compacted(self.table.read().where(self._is_in(crowded)))
+            self.table.overwrite(rows.withColumn("version", F.lit(version)))
+            leftovers = self._leftovers(self.table.partitions())
+        self.table.drop_partitions(leftovers)
+
+    def _leftovers(self, partitions: list[Partition]) -> set[Partition]:
+        """The partitions that a compaction has replaced but not yet dropped."""
+        in_order = sorted(partitions, key=_version)
+        compacted = {p[:-1]: _version(p) for p in in_order if _version(p) % 2 == 0}
+        older = (p for p in partitions if _version(p) < compacted.get(p[:-1], 0))
+        return set(filter(self._is_compactable, older))
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        return F.concat_ws("/", *self.table.partition_by).isin(["/".join(p) for p in partitions])
+
 
 class HitLog(BatchLog):
     """Feed hits by `hit_day`, each `hit_id` once however far apart its deliveries are."""
@@ -79,52 +122,39 @@ class HitLog(BatchLog):
         return self.days_of(batch)
 
 
-class KeyedTable:
-    """One current row per key. A batch stores only its changes, and readers see the latest.
+class KeyedTable(BatchLog):
+    """One current row per `key`. A batch stores only its changes, and readers see the latest.
 
-    Batch `n` writes version `2n + 1`. The even version before it is kept free for compaction,
-    which thus never overwrites what it reads. `day`, if given, must follow from the key.
+    `day`, if given, becomes part of the key.
     """
 
     def __init__(
         self, spark: SparkSession, name: str, columns: str, key: Sequence[str], day: str | None
     ) -> None:
+        super().__init__(spark, name, f"{columns}, removed boolean", day)
         self.key = list(dict.fromkeys([day, *key] if day else key))
-        self.versions = BatchLog(spark, name, f"{columns}, removed boolean", day)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as of the start of batch `before`.
 
         Filters on the day and key columns reach the scan.
         """
-        stored = self.versions.rows()
-        if before is not None:
-            stored = stored.where(F.col("batch") <= 2 * before)
-        latest = first_per_group(stored, self.key, [F.desc("batch"), "removed"])
-        return latest.where(~F.col("removed")).drop("batch", "removed")
+        stored = self.rows() if before is None else self.rows().where(F.col("batch") < before)
+        return self._latest(stored, "batch").drop("batch", "removed")
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
         """Remove the keys of `replacing`, then insert or update `rows`."""
-        self._compact(batch)
         changes = rows.withColumn("removed", F.lit(False))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.versions.write(changes, 2 * batch + 1)
-
-    def _compact(self, batch: int) -> None:
-        """Fold the versions of crowded days that earlier, and so committed, batches wrote."""
-        table, folded = self.versions.table, 2 * batch
-        by_day = defaultdict(list)
-        # Oldest first: a stop while dropping them must not bare an outdated row.
-        for partition in sorted(table.partitions(), key=lambda values: int(values[-1])):
-            if int(partition[-1]) < folded:
-                by_day[partition[:-1]].append(partition)
-        crowded = [p for found in by_day.values() if len(found) >= MAX_VERSIONS for p in found]
-        if not crowded:
-            return
-        rows = self.current(before=batch)
-        if self.versions.day:
-            rows = rows.where(F.col(self.versions.day).isin(sorted({day for day, _ in crowded})))
-        table.overwrite(rows.withColumns({"removed": F.lit(False), "batch": F.lit(folded)}))
-        table.drop_partitions(crowded)
+        self.write(changes, batch)
+
+    def _latest(self, changes: DataFrame, age: str) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc(age), "removed"]).where(~F.col("removed"))
+
+    def _is_compactable(self, partition: Partition) -> bool:
+        return True
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._latest(rows, "version")

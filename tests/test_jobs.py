@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchtrail.config import ReportConfig
 from searchtrail.jobs import refresh
 from searchtrail.jobs.current_sessions import CurrentSessions
-from searchtrail.jobs.custom_sql import TEMPLATES, materialize_query
+from searchtrail.jobs.custom_sql import TEMPLATES, materialize_query, run_template
 from searchtrail.jobs.ingest import ExportLoader
 from searchtrail.jobs.late_data import rerun_late_days
 from searchtrail.jobs.refresh import backfill_days, refresh_day, report_table
@@ -133,6 +133,7 @@ def test_a_bad_site_does_not_stop_the_others(spark, config, database):
         ("MAIN", "", "office", 1),
         ("quoted", "shop", "d'or", 2),
         ("broken", "shop(", "office", 2),
+        ("keeps all", "shop", "office", 10**12),
         ("keeps nothing", "shop", "office", 0),
     ]
     columns = "config_name string, hostname string, geonetworklocation string, total_days bigint"
@@ -145,6 +146,7 @@ def test_a_bad_site_does_not_stop_the_others(spark, config, database):
         "main": [("20240302", 2), ("20240303", 3)],
         "MAIN": [("20240303", 3)],
         "quoted": [],
+        "keeps all": [("20240301", 1), ("20240302", 2), ("20240303", 3)],
     }
     assert tables["quoted"].days() == ["20240302", "20240303"]
 
@@ -157,6 +159,16 @@ def test_a_template_replaces_the_built_in_report(spark, config):
     assert_rows(refresh_day(spark, templated, TODAY).read(), [("d'or", 1, 1, 3, "20240303")])
 
 
+def test_a_template_may_define_functions_first(spark, tmp_path):
+    (tmp_path / "query.sql").write_text(
+        """CREATE OR REPLACE TEMPORARY FUNCTION twice(n BIGINT) RETURN 2 * n;
+           SELECT twice(visitid), :note FROM IDENTIFIER(:source);
+        """
+    )
+    sessions = frame(spark, [session(visit=21)])
+    assert_rows(run_template(sessions, tmp_path / "query.sql", {"note": ";\n"}), [(42, ";\n")])
+
+
 def test_a_missing_parameter_fails_before_anything_is_written(spark, database):
     sessions, name = frame(spark, [session(hit())]), f"{database}.traffic"
     with pytest.raises(AnalysisException, match="network"):

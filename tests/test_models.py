@@ -23,7 +23,7 @@ from tests.builders import buy, click, frame, hit, search, searching, session
 from tests.compare import assert_rows
 
 IMPRESSIONS = "search string, sku string, position bigint, clicked boolean"
-CUTOFF = learning.HELD_OUT_FROM
+CUTOFF = date(2024, 2, 26)
 
 
 @pytest.fixture(scope="module")

@@ -248,8 +248,31 @@ def test_compaction_keeps_the_current_rows(spark, database, monkeypatch):
     for _ in range(2):
         table.upsert(rows(("a", 3, "mon")), 3)
 
-    assert sorted(table.versions.table.partitions()) == [("mon", "6"), ("mon", "7"), ("tue", "1")]
+    assert sorted(table.table.partitions()) == [("mon", "6"), ("mon", "7"), ("tue", "1")]
     assert_rows(table.current(), [("a", 3, "mon"), ("c", 0, "mon"), ("a", 0, "tue")])
     assert_rows(table.current(before=3), [("a", 2, "mon"), ("c", 0, "mon"), ("a", 0, "tue")])
     with pytest.raises(RuntimeError, match="ahead of this stream's checkpoint"):
         table.upsert(rows(("a", 9, "mon")), 0)
+
+
+def test_a_stop_during_compaction_shows_no_row_twice(spark, database, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
+    log = tables.HitLog(spark, f"{database}.log", FEED_HIT.toDDL())
+
+    def admit(batch):
+        log.admit(frame(spark, [feed_hit(0, 0), feed_hit(batch, 0)], FEED_HIT), batch)
+
+    def stop(_partitions):
+        raise InterruptedError
+
+    admit(0)
+    admit(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(log.table, "drop_partitions", stop)
+        admit(2)
+    assert_rows(log.rows().select("hit_id"), [(0,), (1,)])
+
+    for batch in (2, 3, 4):
+        admit(batch)
+    assert_rows(log.rows().select("hit_id"), [(n,) for n in range(5)])
+    assert sorted(version for _, version in log.table.partitions()) == ["4", "8", "9"]
