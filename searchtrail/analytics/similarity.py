@@ -19,15 +19,10 @@ HASHES_PER_BAND = 4
 _SLACK = 1e-9
 
 
-def _band_hashes(trigrams: Column, bands: int) -> Column:
-    def band_hash(band: Column) -> Column:
-        def min_hash(row: int) -> Column:
-            return F.array_min(F.transform(trigrams, lambda gram: F.xxhash64(band + row, gram)))
-
-        return F.xxhash64(*map(min_hash, range(HASHES_PER_BAND)))
-
-    first_seeds = list(range(0, bands * HASHES_PER_BAND, HASHES_PER_BAND))
-    return F.transform(F.lit(first_seeds), band_hash)
+def _band_hashes(bands: int) -> Column:
+    """Aggregate over `gram`: one hash per band of MinHash values."""
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * HASHES_PER_BAND)]
+    return F.array(*[F.expr(f"xxhash64({', '.join(minima[n::bands])})") for n in range(bands)])
 
 
 def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
@@ -35,22 +30,24 @@ def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     grams = shapes.select("shape", F.explode("trigrams").alias("gram"))
     # Words are made of 37 characters and padded with a 38th, so there are under 55,000 trigrams.
     frequencies = F.broadcast(grams.groupBy("gram").count())
-    by_rarity = (
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram"))).gram
+    signatures = (
         grams.join(frequencies, "gram")
         .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("trigrams"))
+        .agg(rarest_first.alias("trigrams"), _band_hashes(bands).alias("bands"))
     )
     size = F.size("trigrams")
     spare = size - F.ceil(size * threshold - _SLACK).cast("int")
     return (
-        by_rarity.withColumn("band", F.explode(_band_hashes(F.col("trigrams"), bands)))
+        signatures.withColumn("band", F.explode("bands"))
         .withColumn("gram", F.explode(F.slice("trigrams", 1, spare + 1)))
         .select(F.xxhash64("band", "gram").alias("bucket"), "shape", size.alias("size"))
     )
 
 
 def _similar_shapes(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
-    buckets = materialize(_buckets(shapes, threshold, bands))
+    # Planned as a merge join, both sides share one shuffle and neither is ever broadcast.
+    buckets = _buckets(shapes, threshold, bands).hint("merge")
     sizes = ("size_a", "size_b")
     candidates = (
         buckets.toDF("bucket", "shape_a", "size_a")

@@ -35,6 +35,12 @@ def shard_day(suffix: Column | str, *, at_end: bool = False) -> Column:
     return F.get(F.regexp_extract_all(suffix, F.lit(pattern), 1), 0)
 
 
+def report_day(suffix: Column | str) -> Column:
+    """The key of the report that a shard belongs to: its `shard_day`, if that is a real day."""
+    day = shard_day(suffix)
+    return F.when(to_day(day).isNotNull(), day)
+
+
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970 of a timestamp without zone, untouched by daylight saving."""
     elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")

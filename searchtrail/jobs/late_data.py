@@ -1,29 +1,34 @@
 """Rebuilding the reports that were made before all their sessions had landed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.config import ReportConfig
-from searchtrail.functions.dates import shard_day, to_day
+from searchtrail.functions.dates import interval_of, shard_day, to_day
 from searchtrail.jobs.refresh import report_table, source_sessions, store_days
-from searchtrail.sources.sessions import with_report_day
 
 # The daily job runs at this hour (UTC) of the day after the one it reports on.
 RUN_HOUR = 7
 
 
+def _last_run_missed(run_hour: int) -> Column:
+    """The date of the latest daily run that started before a session landed."""
+    return F.to_date(F.col("landed_at") - interval_of(timedelta(hours=run_hour, microseconds=1)))
+
+
 def is_late(run_hour: int = RUN_HOUR) -> Column:
     """Whether a session landed after the run for its shard's day; null if the shard has none."""
-    midnight = to_day(shard_day("table_suffix")).cast("timestamp_ntz")
-    return F.col("landed_at") > midnight + F.make_dt_interval(F.lit(1), F.lit(run_hour))
+    return _last_run_missed(run_hour) > to_day(shard_day("table_suffix"))
 
 
 def count_late_rows(sessions: DataFrame, run_hour: int = RUN_HOUR) -> dict[str, int]:
     """Count the late sessions of each shard day that has any. Reads two flat columns."""
-    late = with_report_day(sessions.where(is_late(run_hour)))
-    return dict(late.groupBy("report_day").count().collect())
+    arrivals = sessions.groupBy("table_suffix", _last_run_missed(run_hour).alias("missed")).count()
+    day = shard_day("table_suffix")
+    late = arrivals.groupBy(F.when(F.col("missed") > to_day(day), day)).sum("count").collect()
+    return {day: count for day, count in late if day}
 
 
 def rerun_late_days(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from searchtrail.days import day_key, parse_day
-from searchtrail.functions.dates import shard_day, to_day
+from searchtrail.functions.dates import report_day, shard_day, to_day
 from searchtrail.schemas import ALL_FIELDS, shard_schema
 
 # Up to this many days are also stated as substring tests, which Parquet can check per row group.
@@ -77,9 +77,10 @@ def scan_trailing_days(sessions: DataFrame, today: date, days: int = 7) -> DataF
 
 
 def shard_days(sessions: DataFrame) -> list[str]:
-    """List the calendar days that have a shard, in order."""
-    days = with_report_day(sessions.select("table_suffix")).select("report_day").distinct()
-    return sorted(row.report_day for row in days.collect())
+    """List the calendar days that have a shard, in order. Each shard's name is parsed once."""
+    shards = sessions.groupBy("table_suffix").count()
+    days = shards.groupBy(report_day("table_suffix")).sum("count").collect()
+    return sorted(day for day, _ in days if day)
 
 
 def union_sessions(*tables: DataFrame) -> DataFrame:
