@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import warnings
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -37,7 +38,11 @@ FEED_JOBS = {
 
 
 def _spark() -> SparkSession:
-    return session_builder().getOrCreate()
+    """The session for commands that keep tables."""
+    spark = session_builder().getOrCreate()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        warnings.warn("Spark's in-memory catalog forgets its tables after this run", stacklevel=1)
+    return spark
 
 
 def _refresh(args: Namespace) -> None:
@@ -119,7 +124,7 @@ def _live(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a folder of tables; show its first rows or write all as Parquet."""
-    result = named_queries()[args.name](_spark(), args.folder)
+    result = named_queries()[args.name](session_builder().getOrCreate(), args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:

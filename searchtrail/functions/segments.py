@@ -128,6 +128,7 @@ def segment_outcomes(tracking: Tracking) -> Column:
                 lambda indexes: let(pick(hits, indexes), outcome_or_null),
             )
 
+        # Most hits cannot change an outcome, and are left out before sorting.
         telling = F.filter(
             "hits", lambda hit: is_search(hit, tracking) | is_last(hit) | has_click(hit.product)
         )
@@ -191,6 +192,7 @@ def attributed_records(tracking: Tracking) -> Column:
                 lambda r: r.withField("net_micros", attributed_micros(r.clicked_skus, lines)),
             )
 
-        return let(F.when(F.size(records) > 0, bought_lines(tracking)), with_revenue)
+        clicked = F.exists(records, lambda record: F.size(record.clicked_skus) > 0)
+        return let(F.when(clicked, bought_lines(tracking)), with_revenue)
 
     return let(term_records(tracking), attribute)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ def check_patterns(spark: SparkSession, rules: TrafficRules) -> None:
 def _table_name(site: Row) -> str:
     """A readable name for a site's destination, with a digest that keeps similar names apart."""
     parts = (site.dest_project_id, site.dest_dataset_id, site.dest_table_id)
-    words = re.findall("[a-z0-9]+", " ".join(parts).lower())
-    return "_".join([*words, hashlib.blake2s(site.config_name.encode(), digest_size=4).hexdigest()])
+    words = "_".join(re.findall("[a-z0-9]+", " ".join(parts).lower()))
+    digest = hashlib.blake2s(site.config_name.encode(), digest_size=6).hexdigest()
+    return f"site_{words:.100}_{digest}"
 
 
 def load_sites(rows: DataFrame, source: str, database: str) -> dict[str, ReportConfig]:
@@ -58,7 +60,7 @@ def load_sites(rows: DataFrame, source: str, database: str) -> dict[str, ReportC
     sites = {}
     for site in listed:
         rules = TrafficRules(site.hostname, site.geonetworklocation)
-        destination = f"{database}.site_{_table_name(site)}"
+        destination = f"{database}.{_table_name(site)}"
         try:
             check_patterns(rows.sparkSession, rules)
             sites[site.config_name] = ReportConfig(source, destination, rules, site.total_days)
@@ -115,4 +117,5 @@ def refresh_sites(
         return table
 
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        return dict(zip(sites, pool.map(store, sites), strict=True))
+        tables = pool.map(inheritable_thread_target(spark)(store), sites)
+        return dict(zip(sites, tables, strict=True))

@@ -7,6 +7,7 @@ refuse to touch a table that this library did not create.
 import re
 from collections.abc import Collection, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,11 +48,19 @@ class Table:
 
     def _create(self, columns: str) -> None:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"""CREATE TABLE {self.name} ({columns})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}
-                TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'true')"""
-        )
+        try:
+            self.spark.sql(
+                f"""CREATE TABLE {self.name} ({columns})
+                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}
+                    TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'true')"""
+            )
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise RuntimeError(
+                f"the folder of {self.name} holds files that the catalog does not know; "
+                "keeping a table between runs takes a persistent catalog, such as a Hive metastore"
+            ) from error
 
     def _require_owned(self) -> None:
         mark = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_OWNER_PROPERTY}')").first()

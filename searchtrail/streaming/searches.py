@@ -1,11 +1,8 @@
 """Jobs that watch searches in the live hit feed."""
 
-import math
-from collections.abc import Collection
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.config import STANDARD_TRACKING, Tracking
@@ -17,13 +14,6 @@ from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.tables import HitLog, KeyedTable
 
 
-def _is_near(days: Collection[str], before: timedelta, after: timedelta) -> Column:
-    """Whether `hit_day` can hold a hit up to `before` ahead of one of `days`, or `after` it."""
-    back, forward = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))
-    shifted = [F.date_add("hit_day", shift).isin(list(days)) for shift in range(-forward, back + 1)]
-    return reduce(lambda a, b: a | b, shifted)
-
-
 class SearchWindows(StreamJob):
     """Searches and distinct visitors per term in sliding windows of event time.
 
@@ -54,12 +44,12 @@ class SearchWindows(StreamJob):
         return self.hits.narrow(normalize_terms(searches, "eventlabel"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if not (days := self.hits.admit(rows, batch)):
+        if not (arrival := self.hits.admit(rows, batch)):
             return
         key = ["window_start", "search"]
-        nearby = self.hits.rows().where(_is_near(days, self.length, self.length))
+        nearby = self.hits.rows().where(arrival.is_near(self.length, self.length))
         windowed = in_windows(nearby, self.length, self.slide)
-        touched = windowed.where(F.col("batch") == batch).select(*key).distinct()
+        touched = windowed.where(arrival.is_fresh()).select(*key).distinct()
         recounted = windowed.join(touched, key, "left_semi").groupBy(*key)
         counts = recounted.agg(
             F.count("*").alias("searches"), F.count_distinct("fullvisitorid").alias("visitors")
@@ -103,17 +93,13 @@ class SearchClicks(StreamJob):
         return self.hits.narrow(normalize_terms(telling, "eventlabel"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if not (days := self.hits.admit(rows, batch)):
+        if not (arrival := self.hits.admit(rows, batch)):
             return
-        visit = ["fullvisitorid", "visitid"]
-        nearby = self.hits.rows().where(_is_near(days, self.patience, self.patience))
-        fresh = nearby.where(F.col("batch") == batch)
-        earlier = nearby.where(F.col("batch") < batch).join(
-            fresh.select(*visit).distinct(), visit, "left_semi"
-        )
-        matched = match_search_clicks(fresh.unionByName(earlier), self.patience)
+        nearby = self.hits.rows().where(arrival.is_near(self.patience, self.patience))
+        visits = arrival.touched(nearby, ["fullvisitorid", "visitid"])
+        matched = match_search_clicks(visits, self.patience)
         # Later searches cannot have gained a click, and not all their clicks were read.
-        self.searches.upsert(matched.where(_is_near(days, self.patience, timedelta(0))), batch)
+        self.searches.upsert(matched.where(arrival.is_near(self.patience, timedelta(0))), batch)
 
     def result(self) -> DataFrame:
         return self.searches.current().drop("hit_day")

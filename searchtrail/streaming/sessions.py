@@ -13,7 +13,7 @@ from searchtrail.operators.records import session_term_stats
 from searchtrail.operators.traffic import eligible_sessions
 from searchtrail.schemas import FEED_HIT, VISIT_KEY, feed_columns, session_schema
 from searchtrail.streaming.job import StreamJob
-from searchtrail.streaming.tables import HitLog, KeyedTable
+from searchtrail.streaming.tables import Arrival, HitLog, KeyedTable
 
 
 def _is_placeable() -> Column:
@@ -22,11 +22,10 @@ def _is_placeable() -> Column:
     return visitor.isNotNull() & visit.isNotNull() & number.isNotNull()
 
 
-def _hits_of_touched_sessions(hits: DataFrame, batch: int) -> DataFrame:
-    """Of logged hits, those of the sessions to which `batch` added any."""
-    placed = hits.where(_is_placeable()).withColumn("date", to_day_key("hit_day"))
-    touched = placed.where(F.col("batch") == batch).select(*VISIT_KEY).distinct()
-    return placed.join(touched, list(VISIT_KEY), "left_semi")
+def _hits_of_touched_sessions(log: HitLog, arrival: Arrival) -> DataFrame:
+    placed = log.rows(arrival.days).where(_is_placeable())
+    touched = arrival.touched(placed, ["fullvisitorid", "visitid", "hit_day"])
+    return touched.withColumn("date", to_day_key("hit_day"))
 
 
 class LandedHits(StreamJob):
@@ -59,10 +58,10 @@ class AssembledSessions(StreamJob):
         self.sessions = KeyedTable(spark, name, session_schema().toDDL(), VISIT_KEY, day="date")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if days := self.hits.admit(rows, batch):
-            logged = self.hits.rows(days)
-            self.quarantine.write(logged.where((F.col("batch") == batch) & ~_is_placeable()), batch)
-            touched = _hits_of_touched_sessions(logged, batch)
+        if arrival := self.hits.admit(rows, batch):
+            unplaced = self.hits.rows(arrival.days).where(arrival.is_fresh() & ~_is_placeable())
+            self.quarantine.write(unplaced.hint("rebalance"), batch)
+            touched = _hits_of_touched_sessions(self.hits, arrival)
             self.sessions.upsert(assemble_sessions(touched, self.tracking), batch)
 
     def result(self) -> DataFrame:
@@ -96,10 +95,10 @@ class LiveTermKpis(StreamJob):
         return stream.where(_is_placeable())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if not (days := self.hits.admit(rows, batch)):
+        if not (arrival := self.hits.admit(rows, batch)):
             return
-        changes = self._changes(_hits_of_touched_sessions(self.hits.rows(days), batch), batch)
-        dates = [day.replace("-", "") for day in days]
+        changes = self._changes(arrival)
+        dates = [day.replace("-", "") for day in arrival.days]
         stored = self.figures.current(before=batch).where(F.col("date").isin(dates))
         sums = [
             (changes[amount] + F.zeroifnull(stored[amount])).alias(amount)
@@ -108,8 +107,9 @@ class LiveTermKpis(StreamJob):
         key = ["date", "search"]
         self.figures.upsert(changes.join(stored, key, "left").select(*key, *sums), batch)
 
-    def _changes(self, hits: DataFrame, batch: int) -> DataFrame:
-        signs = F.when(F.col("batch") < batch, F.lit([-1, 1])).otherwise(F.lit([1]))
+    def _changes(self, arrival: Arrival) -> DataFrame:
+        hits = _hits_of_touched_sessions(self.hits, arrival)
+        signs = F.when(arrival.is_fresh(), F.lit([1])).otherwise(F.lit([-1, 1]))
         versions = assemble_sessions(
             hits.withColumn("sign", F.explode(signs)), self.tracking, by=["sign"]
         )
@@ -164,11 +164,11 @@ class ActivitySessions(StreamJob):
         return self.hits.narrow(stream.where(F.col("fullvisitorid").isNotNull()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if not (days := self.hits.admit(rows, batch)):
+        if not (arrival := self.hits.admit(rows, batch)):
             return
-        fresh = self.hits.rows(days).where(F.col("batch") == batch)
+        fresh = self.hits.rows(arrival.days).where(arrival.is_fresh())
         gap = interval_of(self.gap)
-        first_day = F.to_date(F.lit(days[0]).cast("timestamp_ntz") - gap)
+        first_day = F.to_date(F.lit(arrival.days[0]).cast("timestamp_ntz") - gap)
         reach = fresh.groupBy(F.col("fullvisitorid").alias("visitor")).agg(
             (F.min("hit_time") - gap).alias("since")
         )

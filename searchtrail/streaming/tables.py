@@ -1,13 +1,19 @@
 """Tables that micro-batches write to without rewriting what earlier batches stored."""
 
+import math
 from collections import Counter
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.sources.tables import Partition, Table
+from searchtrail.workspace import BROADCAST_ROWS
 
 # A day's partitions are compacted into one once it has gathered this many.
 MAX_VERSIONS = 24
@@ -91,6 +97,37 @@ class BatchLog:
         return F.concat_ws("/", *self.table.partition_by).isin(["/".join(p) for p in partitions])
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """What one `batch` added to a hit log: at most `size` hits, on `days`."""
+
+    batch: int
+    days: list[str]
+    size: int
+
+    def is_fresh(self) -> Column:
+        """Whether a logged hit came with this batch."""
+        return F.col("batch") == self.batch
+
+    def is_near(self, before: timedelta, after: timedelta) -> Column:
+        """Whether a logged hit's day has a time up to `before` ahead of `days`, or `after` them."""
+        back, forward = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))
+        shifts = range(-forward, back + 1)
+        return reduce(or_, [F.date_add("hit_day", shift).isin(self.days) for shift in shifts])
+
+    def touched(self, logged: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The logged hits of every `key` that has a fresh one.
+
+        Keys are matched by hash, so on rare occasions all hits of another key come along. The
+        hashes of a small enough batch are broadcast, which keeps the other hits out of any shuffle.
+        """
+        digest = F.xxhash64(*key)
+        digests = logged.where(self.is_fresh()).select(digest.alias("digest")).distinct()
+        if self.size <= BROADCAST_ROWS:
+            digests = F.broadcast(digests)
+        return logged.join(digests, digest == F.col("digest"), "left_semi")
+
+
 class HitLog(BatchLog):
     """Feed hits by `hit_day`, each `hit_id` once however far apart its deliveries are."""
 
@@ -101,25 +138,27 @@ class HitLog(BatchLog):
         """Keep the columns that are logged, so that a stream reads no others."""
         return hits.select(*[column for column in hits.columns if column in self.table.columns])
 
-    def admit(self, hits: DataFrame, batch: int) -> list[str]:
-        """Store the hits that no earlier batch brought, and return the days that gained any.
+    def admit(self, hits: DataFrame, batch: int) -> Arrival | None:
+        """Store the hits that no earlier batch brought; return None if there are none.
 
         A redelivery is an identical row, so only stored hits of the same days and times of
         receipt are looked at, and of those only the ids.
         """
         arrived = hits.withColumn("hit_day", F.to_date("hit_time"))
-        days, first, last = arrived.agg(
+        size, days, first, last = arrived.agg(
+            F.count("*"),
             F.collect_set(F.col("hit_day").cast("string")),
             F.min("received_at").cast("string"),
             F.max("received_at").cast("string"),
         ).first()
-        if not days:
-            return []
+        if not size:
+            return None
         bounds = [F.lit(moment).cast("timestamp_ntz") for moment in (first, last)]
         earlier = (F.col("batch") < batch) & F.col("received_at").between(*bounds)
         seen = self.rows(days).where(earlier).select("hit_id")
         self.write(arrived.dropDuplicates(["hit_id"]).join(seen, "hit_id", "left_anti"), batch)
-        return self.days_of(batch)
+        gained = self.days_of(batch)
+        return Arrival(batch, gained, size) if gained else None
 
 
 class KeyedTable(BatchLog):

@@ -2,21 +2,27 @@
 
 import json
 from dataclasses import asdict
+from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from searchtrail.cli import main
 from searchtrail.config import ReportConfig
+from searchtrail.jobs.requests import JOB_NAME, REQUEST_COLUMNS
 from searchtrail.schemas import FEED_HIT
-from tests.builders import RULES, feed_hit, searching, write_file
+from tests.builders import RULES, feed_hit, search, searching, write_file
 from tests.compare import assert_rows
 
+pytestmark = pytest.mark.filterwarnings("ignore:Spark's in-memory catalog")
+
 
 @pytest.fixture
 def config_file(database, tmp_path):
     sessions = [searching("Red Shoe", date=day) for day in ("20240301", "20240302", "20240303")]
-    source = write_file(tmp_path / "web_sessions.parquet", sessions)
-    config = ReportConfig(source, f"{database}.reports", RULES, total_days=1)
+    source = tmp_path / "web_sessions.parquet"
+    write_file(source / "1.parquet", sessions)
+    config = ReportConfig(str(source), f"{database}.reports", RULES, total_days=1)
     (tmp_path / "site.json").write_text(json.dumps(asdict(config)))
     return str(tmp_path / "site.json")
 
@@ -40,7 +46,33 @@ def test_a_named_query_is_written_as_parquet(spark, config_file, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "terms")), [("Red Shoe", "red-shoe", 3)])
 
 
-def test_a_feed_job_catches_up_and_stops(spark, database, tmp_path):
-    write_file(tmp_path / "feed" / "1.parquet", [feed_hit(1, 0), feed_hit(1, 0)], FEED_HIT)
-    main(["feed", "hits", str(tmp_path / "feed"), f"{database}.hits", str(tmp_path / "progress")])
-    assert spark.table(f"{database}.hits").count() == 1
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("watch {config} {progress} --today 20240304", "reports", 1),
+        ("totals {config} {database}.totals {progress}", "totals", 1),
+        ("feed hits {feed} {database}.hits {progress}", "hits", 1),
+        ("live {config} {feed} {database}.live {progress}", "live", 1),
+        ("merge daily {folder}/web_sessions.parquet {database}.current", "current", 3),
+        ("ingest {folder}/lines {database}.loaded", "loaded_quarantine", 1),
+        ("replay {config} {folder}/requests", "reports", 1),
+        ("rerun-late {config} --landed-after 2024-03-01T07:00", "reports", 0),
+    ],
+)
+def test_a_command_fills_its_table(spark, database, config_file, tmp_path, command, table, rows):
+    write_file(tmp_path / "feed" / "1.parquet", [feed_hit(1, 0, search("red"))] * 2, FEED_HIT)
+    lines = StructType.fromDDL("file_name string, line_no bigint, json_text string")
+    write_file(tmp_path / "lines", [("a", 1, "{}")], lines)
+    request = (1, JOB_NAME, datetime(2024, 3, 4), None)
+    write_file(tmp_path / "requests", [request], StructType.fromDDL(REQUEST_COLUMNS))
+
+    paths = {"folder": tmp_path, "feed": tmp_path / "feed", "progress": tmp_path / "progress"}
+    main([word.format(config=config_file, database=database, **paths) for word in command.split()])
+    assert spark.table(f"{database}.{table}").count() == rows
+
+
+def test_sites_get_a_table_each(spark, data_dir, database, config_file, tmp_path):
+    deployments = str(data_dir / "sf0.001" / "report_configs.parquet")
+    main(["sites", deployments, f"{tmp_path}/web_sessions.parquet", database, "--today=20240304"])
+    tables = [table for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert len(tables) == spark.read.parquet(deployments).count()

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from searchtrail.schemas import SEARCH_FIELDS, session_schema
+from searchtrail.operators.hits import project_products
+from searchtrail.schemas import PRODUCT, SEARCH_FIELDS, session_schema
 from searchtrail.sources.exports import parse_export_lines
-from searchtrail.sources.sessions import scan_day, scan_sessions, shard_days
+from searchtrail.sources.sessions import scan_day, scan_sessions, shard_days, union_sessions
 from searchtrail.sources.tables import DayTable
 from tests.builders import frame, hit, session, write_file
 from tests.compare import assert_rows
@@ -45,6 +46,22 @@ def test_an_unknown_hit_field_is_refused():
         session_schema({"hitNumber", "referrer"})
 
 
+def test_a_union_matches_nested_fields_by_name(spark):
+    daily = frame(spark, [([(1, "click")],)], "hits array<struct<number:int,action:string>>")
+    columns = "device string, hits array<struct<label:string,number:int>>"
+    intraday = frame(spark, [("mobile", [("red", 2)])], columns)
+    assert_rows(
+        union_sessions(daily, intraday, daily),
+        [([(1, "click", None)], None)] * 2 + [([(2, None, "red")], "mobile")],
+    )
+
+
+def test_products_lose_their_further_fields(spark):
+    columns = f"products array<struct<brand string, {PRODUCT.toDDL()}>>"
+    hits = frame(spark, [([("Acme", "A", True, 1, 2.0)],), (None,)], columns)
+    assert_rows(project_products(hits), [([("A", True, 1, 2.0)],), ([],)])
+
+
 def line(**fields):
     return json.dumps({"fullVisitorId": "7", "visitId": 1, "date": "20240301", **fields})
 
@@ -120,3 +137,11 @@ def test_somebody_elses_table_is_left_alone(spark, database):
         DayTable(spark, f"{database}.theirs", schema)
     with pytest.raises(ValueError, match="not a table name"):
         DayTable(spark, "parquet.`/some/path`", schema)
+
+
+def test_files_that_the_catalog_does_not_know_are_left_alone(spark, database):
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/forgotten"
+    spark.range(1).write.parquet(folder)
+    with pytest.raises(RuntimeError, match="persistent catalog"):
+        DayTable(spark, f"{database}.forgotten", StructType.fromDDL("n bigint"))
+    assert spark.read.parquet(folder).count() == 1

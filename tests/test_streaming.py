@@ -194,7 +194,10 @@ def test_windows_match_counting_by_hand(spark, database, tmp_path, random_hits):
     assert_rows(deliver_in_disorder(landing, random_hits), expected)
 
 
-def test_click_matches_equal_trying_every_pair(spark, database, tmp_path, random_hits):
+def test_click_matches_equal_trying_every_pair(spark, database, tmp_path, random_hits, monkeypatch):
+    # Only the last batch is small enough to be broadcast, so both ways of joining are used.
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 60)
+
     def visit(h):
         return h["fullvisitorid"], h["visitid"]
 
