@@ -3,6 +3,8 @@
 Two terms are compared only if they agree on a band of MinHash values and also share one of their
 rarest trigrams. The band keeps unrelated terms apart. The trigram, which similar terms always
 share (the prefix filter of Chaudhuri et al., 2006), splits the crowd around a popular word.
+Inside that join, two bitmaps per term rule out nearly all remaining false pairs without losing a
+true one (Sandes et al., 2020), so little more than the result is ever shuffled.
 """
 
 import math
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.text import slug_trigrams
 from searchtrail.workspace import materialize, spread
 
-HASHES_PER_BAND = 4
+HASHES_PER_BAND = 3
 
 # Keeps products such as 0.8 * 15 from rounding up past a whole number.
 _SLACK = 1e-9
@@ -25,6 +27,11 @@ def _band_hashes(bands: int) -> Column:
     return F.array(*[F.expr(f"xxhash64({', '.join(minima[n::bands])})") for n in range(bands)])
 
 
+def _bitmap(seed: int) -> Column:
+    """Aggregate over `gram`: 64 bits, of which each trigram flips one."""
+    return F.expr(f"bit_xor(shiftleft(1L, hash(gram, {seed})))")
+
+
 def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     """One row per trigram set and `bucket`: each of its bands with each of its rarest trigrams."""
     grams = shapes.select("shape", F.explode("trigrams").alias("gram"))
@@ -34,27 +41,36 @@ def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     signatures = (
         grams.join(frequencies, "gram")
         .groupBy("shape")
-        .agg(rarest_first.alias("trigrams"), _band_hashes(bands).alias("bands"))
+        .agg(
+            rarest_first.alias("trigrams"),
+            _band_hashes(bands).alias("bands"),
+            _bitmap(1).alias("bits"),
+            _bitmap(2).alias("more_bits"),
+        )
     )
     size = F.size("trigrams")
     spare = size - F.ceil(size * threshold - _SLACK).cast("int")
     return (
         signatures.withColumn("band", F.explode("bands"))
         .withColumn("gram", F.explode(F.slice("trigrams", 1, spare + 1)))
-        .select(F.xxhash64("band", "gram").alias("bucket"), "shape", size.alias("size"))
+        .withColumns({"bucket": F.xxhash64("band", "gram"), "size": size})
+        .select("bucket", "shape", "size", "bits", "more_bits")
     )
 
 
 def _similar_shapes(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     # Planned as a merge join, both sides share one shuffle and neither is ever broadcast.
     buckets = _buckets(shapes, threshold, bands).hint("merge")
-    sizes = ("size_a", "size_b")
+    may_differ = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + _SLACK
+
+    def is_close(bitmap: str) -> Column:
+        return F.bit_count(F.col(f"a.{bitmap}").bitwiseXOR(F.col(f"b.{bitmap}"))) <= may_differ
+
     candidates = (
-        buckets.toDF("bucket", "shape_a", "size_a")
-        .join(buckets.toDF("bucket", "shape_b", "size_b"), "bucket")
-        .where(F.col("shape_a") < F.col("shape_b"))
-        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .select("shape_a", "shape_b")
+        buckets.alias("a")
+        .join(buckets.alias("b"), "bucket")
+        .where(is_close("bits") & is_close("more_bits") & (F.col("a.shape") < F.col("b.shape")))
+        .select(F.col("a.shape").alias("shape_a"), F.col("b.shape").alias("shape_b"))
         .distinct()
     )
     shared = F.size(F.array_intersect("grams_a", "grams_b"))

@@ -35,27 +35,34 @@ def _splice(removed: int, inserted: Column | str) -> Column:
     return F.overlay("search", F.lit(inserted), F.col("at"), removed)
 
 
-def _patterns(terms: DataFrame, *edits: Column) -> DataFrame:
-    """One row per `pattern` that an edit at any position, or after the end, makes of each term."""
-    placed = terms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("search") + 1)))
+def _patterns(places: DataFrame, *edits: Column) -> DataFrame:
+    """One row per `pattern` that an edit makes of a term, at any position of a suspect stretch."""
+    placed = places.withColumn("at", F.explode(F.sequence("first", "last")))
     return placed.select("search", "sessions", F.explode(F.array(*edits)).alias("pattern"))
 
 
-def _plausible_typos(demand: DataFrame, dominance: int) -> DataFrame:
-    """The terms that share a half with a far more or far less common term of about their length.
+def _suspect_stretches(demand: DataFrame, dominance: int) -> DataFrame:
+    """Where, from position `first` to `last`, each term may be one edit away from a partner.
 
-    One edit always leaves a half intact, so the others need no patterns, however long they are.
+    That takes a far more or far less common term with the same text around the stretch. Cutting
+    a term of length n into √n stretches keeps even very long terms cheap. Terms of different
+    lengths are both cut as the shorter one is.
     """
-    half = ((F.col("shorter") - 1) / 2).cast("int")
-    ends = F.array(F.left("search", half), F.right("search", half))
-    halves = demand.withColumn(
-        "shorter", F.explode(F.array(F.length("search"), F.length("search") - 1))
-    ).select("*", F.posexplode(ends).alias("side", "half"))
-    key = ["shorter", "side", "half"]
+    size, shorter, skipped = F.length("search"), F.col("shorter"), F.col("skipped")
+    width = F.sqrt(shorter).cast("int") + 1
+    # One more character is left open after the stretch, for a swap across its end.
+    before, after = F.left("search", skipped), F.right("search", shorter - skipped - width - 1)
+    stretches = (
+        spread(demand, "search")
+        .withColumn("shorter", F.explode(F.array(size, size - 1)))
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), shorter, width)))
+        .withColumns({"first": skipped + 1, "last": skipped + width})
+        .withColumn("surroundings", F.xxhash64(shorter, before, after))
+    )
     contrast = (F.max("sessions") >= dominance * F.min("sessions")).alias("contrast")
-    shared = halves.groupBy(*key).agg(contrast).where("contrast")
-    plausible = join_aggregate(halves, shared, key).select("search", "sessions")
-    return spread(plausible, "search").distinct()
+    shared = stretches.groupBy("surroundings").agg(contrast).where("contrast")
+    suspects = join_aggregate(stretches, shared, ["surroundings"])
+    return suspects.select("search", "sessions", "first", "last")
 
 
 def spelling_corrections(records: DataFrame, dominance: int = 5) -> DataFrame:
@@ -67,16 +74,16 @@ def spelling_corrections(records: DataFrame, dominance: int = 5) -> DataFrame:
     """
     if dominance <= 1:
         raise ValueError("dominance must be above 1")
-    terms = materialize(_plausible_typos(materialize(term_demand(records)), dominance))
+    places = materialize(_suspect_stretches(materialize(term_demand(records)), dominance))
     wrong, extra, missing = _splice(1, _ANY), _splice(0, _ANY), _splice(1, "")
     swapped = _splice(2, F.reverse(F.substring("search", F.col("at"), 2)))
     preference = F.struct((-F.col("sessions")).alias("negated"), F.col("search").alias("term"))
     offered = (
-        _patterns(terms.where(F.col("sessions") >= dominance), wrong, extra, missing, swapped)
+        _patterns(places.where(F.col("sessions") >= dominance), wrong, extra, missing, swapped)
         .groupBy("pattern")
         .agg(F.min(preference).alias("best"))
     )
-    sought = _patterns(terms, wrong).union(terms.withColumn("pattern", F.col("search")))
+    sought = _patterns(places, wrong).union(places.select("search", "sessions", "search"))
     return (
         sought.join(offered, "pattern")
         .where(-F.col("best.negated") >= dominance * F.col("sessions"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.joins import join_aggregate
-from searchtrail.workspace import materialize
+from searchtrail.workspace import materialize, snapshot
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(oriented.distinct())
     while not _is_stars(links):
-        links = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(links))))
+        links = snapshot(_link_smaller_neighbours(materialize(_link_larger_neighbours(links))))
     return links
 
 

@@ -44,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
+
+    A checkpoint inherits its plan's size estimate. A loop of self-joins squares that estimate on
+    every pass, until planning stalls on the arithmetic.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
 

@@ -1,13 +1,21 @@
-"""Every named query that SQL can state, against DuckDB, on sample data mixed with messy rows."""
+"""The named queries against DuckDB or plain Python, on sample data mixed with messy rows."""
 
+import json
+import re
 import shutil
+from collections import Counter
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
+from searchtrail.days import parse_day
+from searchtrail.functions.text import ACCENTED_LETTERS
 from searchtrail.plans.catalog import named_queries
 from searchtrail.plans.cross_check import SQL_FOLDER, cross_check_sql
-from tests.builders import write_file
-from tests.compare import assert_matches_sql
+from searchtrail.schemas import session_schema
+from tests.builders import RULES, arrow_table, write_file
+from tests.compare import assert_matches_sql, assert_rows
 from tests.messy import messy_sessions
 
 STATED = sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
@@ -16,7 +24,8 @@ STATED = sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 @pytest.fixture(scope="module")
 def folder(data_dir, tmp_path_factory):
     sample, mixed = data_dir / "sf0.001", tmp_path_factory.mktemp("tables")
-    for name in ("intraday_sessions", "hit_feed", "report_configs", "refresh_requests"):
+    others = "intraday_sessions session_export_lines hit_feed report_configs refresh_requests"
+    for name in others.split():
         shutil.copyfile(sample / f"{name}.parquet", mixed / f"{name}.parquet")
     write_file(mixed / "web_sessions.parquet" / "messy.parquet", messy_sessions(800))
     shutil.copyfile(sample / "web_sessions.parquet", mixed / "web_sessions.parquet/sample.parquet")
@@ -30,3 +39,60 @@ def test_query_matches_its_sql(spark, folder, name):
 
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in named_queries().values())
+
+
+def expected_line(text):
+    """The status and figures of an export line, with Arrow as the judge of its types."""
+    blank = [None] * 6
+    try:
+        fields = {name.lower(): value for name, value in json.loads(text).items()}
+        (row,) = arrow_table([fields], session_schema()).to_pylist()
+    except (AttributeError, TypeError, ValueError):
+        return "malformed", *blank
+    key = row["fullvisitorid"], row["visitid"], row["date"]
+    if None in key:
+        return "missing_key", *blank
+    try:
+        parse_day(row["date"])
+    except ValueError:
+        return "bad_date", *blank
+    hits, total = row["hits"] or [], (row["totals"] or {}).get("totalTransactionRevenue")
+    products = sum(len(hit["product"] or []) for hit in hits)
+    return "loaded", *key, len(hits), products, total and total / 1e6
+
+
+def test_ingested_lines_match_a_plain_json_parser(spark, folder):
+    lines = pq.read_table(f"{folder}/session_export_lines.parquet").to_pylist()
+    distinct = {tuple(line.values()) for line in lines}
+    expected = [(file, number, *expected_line(text)) for file, number, text in distinct]
+    assert_rows(named_queries()["ingest_session_exports"](spark, folder), expected)
+
+
+def plain_slug(phrase):
+    folds = {ord(form): plain for plain, forms in ACCENTED_LETTERS.items() for form in forms}
+    pieces = re.split(r"[- \t\n\f\r]", phrase.lower().translate(folds).replace("&", " e "))
+    return "-".join(filter(None, (re.sub("[^a-z0-9_]", "", piece) for piece in pieces)))
+
+
+def is_eligible(session):
+    network = (session["geonetwork"] or {}).get("networkLocation")
+    pages = [hit["page"] for hit in session["hits"] or [] if hit and hit["page"]]
+    on_shop = any(re.search(RULES.hostname, page["hostname"] or "") for page in pages)
+    return on_shop and network is not None and not re.search(RULES.network, network.lower())
+
+
+def test_untracked_searches_match_decoding_each_path(spark, folder):
+    hit_counts, session_counts = Counter(), Counter()
+    for session in filter(is_eligible, pq.read_table(f"{folder}/web_sessions.parquet").to_pylist()):
+        seen, tracked = [], {""}
+        for hit in filter(None, session["hits"] or []):
+            if (hit["eventInfo"] or {}).get("eventCategory") == "search":
+                tracked.add(plain_slug(hit["eventInfo"]["eventLabel"] or ""))
+            if found := re.search("[?&]q=([^&#]*)", (hit["page"] or {}).get("pagePath") or ""):
+                query = found[1].replace("+", " ")
+                intact = query.count("%") == len(re.findall("%[0-9a-fA-F]{2}", query))
+                seen.append(plain_slug(unquote(query, errors="ignore") if intact else query))
+        hit_counts.update(term for term in seen if term not in tracked)
+        session_counts.update(set(seen) - tracked)
+    expected = [(term, count, session_counts[term]) for term, count in hit_counts.items()]
+    assert_rows(named_queries()["untracked_searches"](spark, folder), expected)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from searchtrail.operators.graphs import connected_components
 from searchtrail.operators.joins import with_group_totals
 from searchtrail.plans.catalog import named_queries
 from searchtrail.sources.sessions import scan_day, scan_sessions
@@ -93,6 +94,11 @@ def test_a_hot_group_is_split_when_it_gets_its_total(spark, explain):
     assert "skew=true" in explain(totals)
 
 
+def test_size_estimates_do_not_compound_over_graph_passes(spark, capsys):
+    connected_components(spark.range(20).withColumn("to", F.col("id") + 1)).explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
