@@ -18,6 +18,7 @@ from searchtrail.jobs.sites import load_sites, refresh_sites
 from searchtrail.plans.catalog import named_queries
 from searchtrail.schemas import REPORT_FIELDS
 from searchtrail.session import session_builder
+from searchtrail.sources.exports import read_export_files
 from searchtrail.sources.streams import hit_stream, session_stream
 from searchtrail.streaming.reports import IncrementalReports, TermTotals
 from searchtrail.streaming.searches import SearchClicks, SearchWindows
@@ -92,8 +93,10 @@ def _sites(args: Namespace) -> None:
 
 
 def _ingest(args: Namespace) -> None:
-    """Load lines of JSON session exports into a table."""
-    ExportLoader(_spark(), args.table).load(_spark().read.parquet(args.lines))
+    """Load JSON session exports into a table."""
+    spark, path = _spark(), args.exports
+    lines = spark.read.parquet(path) if args.numbered else read_export_files(spark, path)
+    ExportLoader(spark, args.table).load(lines)
 
 
 def _merge(args: Namespace) -> None:
@@ -147,7 +150,7 @@ _ARGUMENTS = {
     "deployments": {"help": "Parquet path with one row per site"},
     "source": {"help": "path, wildcard or table of the sessions"},
     "database": {"help": "catalog database for the sites' tables"},
-    "lines": {"help": "Parquet path with file_name, line_no and json_text"},
+    "exports": {"help": "path of the newline-delimited JSON files"},
     "sessions": {"help": "Parquet path of the sessions"},
     "kind": {"choices": ["intraday", "daily"]},
     "job": {"choices": list(FEED_JOBS)},
@@ -160,6 +163,7 @@ _ARGUMENTS = {
     "--days-per-step": {"type": int, "default": refresh.DAYS_PER_STEP},
     "--rebuild": {"action": "store_true", "help": "also replace days that are stored"},
     "--landed-after": {"type": datetime.fromisoformat, "help": "time of the last rerun, in UTC"},
+    "--numbered": {"action": "store_true", "help": "read Parquet rows of numbered lines instead"},
     "--every": {"help": "trigger interval such as '5 minutes'; default: catch up and stop"},
     "--files-per-batch": {"type": int},
     "--output": {"help": "a path that does not exist yet"},
@@ -173,7 +177,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "replay": (_replay, "config requests"),
     "watch": (_watch, "config checkpoint --today --every --files-per-batch"),
     "sites": (_sites, "deployments source database --today"),
-    "ingest": (_ingest, "lines table"),
+    "ingest": (_ingest, "exports table --numbered"),
     "merge": (_merge, "kind sessions table"),
     "feed": (_feed, "job folder table checkpoint --every --files-per-batch"),
     "totals": (_totals, "config table checkpoint --every --files-per-batch"),

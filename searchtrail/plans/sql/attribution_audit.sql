@@ -17,7 +17,7 @@ SELECT
     ELSE 'not_clicked'
   END AS treatment,
   count(*) AS line_count,
-  sum(revenue) AS revenue,
-  sum(revenue * terms) AS reported_revenue
+  sum(micros) / 1e6 AS revenue,
+  sum(micros * terms) / 1e6 AS reported_revenue
 FROM bought_lines AS b LEFT JOIN credited USING (sid, sku)
 GROUP BY ALL

@@ -1,2 +1,3 @@
 -- uses: eligible
-SELECT table_suffix, fullvisitorid, visitid, date, len(hits) AS hit_count, revenue FROM eligible
+SELECT table_suffix, fullvisitorid, visitid, date, len(hits) AS hit_count, micros / 1e6 AS revenue
+FROM eligible

@@ -1,2 +1,2 @@
 -- uses: bought_lines
-SELECT * EXCLUDE (sid, place, line) FROM bought_lines
+SELECT * EXCLUDE (sid, place, line, micros), micros / 1e6 AS revenue FROM bought_lines

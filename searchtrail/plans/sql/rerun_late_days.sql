@@ -11,12 +11,12 @@ arrivals AS (
 ),
 visitors AS (
   SELECT report_day, fullvisitorid, date, bool_or(landed_at <= deadline) AS on_time,
-    sum(revenue) FILTER (landed_at <= deadline) AS early_revenue, sum(revenue) AS revenue
+    sum(micros) FILTER (landed_at <= deadline) AS early_micros, sum(micros) AS micros
   FROM eligible JOIN deadlines USING (table_suffix)
   GROUP BY ALL
 )
 SELECT report_day, late_rows, late_rows > 0 AS rerun,
   count(*) FILTER (on_time) AS rows_before, count(on_time) AS rows_after,
-  sum(early_revenue) AS revenue_before, sum(revenue) AS revenue_after
+  sum(early_micros) / 1e6 AS revenue_before, sum(micros) / 1e6 AS revenue_after
 FROM arrivals LEFT JOIN visitors USING (report_day)
 GROUP BY report_day, late_rows

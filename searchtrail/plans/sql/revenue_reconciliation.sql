@@ -8,7 +8,7 @@ SELECT
     WHEN revenue > line_revenue THEN 'total_higher'
     ELSE 'lines_higher'
   END AS status
-FROM eligible
-LEFT JOIN (SELECT sid, count(*) AS n, sum(revenue) AS line_revenue FROM bought_lines GROUP BY sid)
+FROM (SELECT *, micros / 1e6 AS revenue FROM eligible)
+LEFT JOIN (SELECT sid, count(*) AS n, sum(micros) / 1e6 AS line_revenue FROM bought_lines GROUP BY sid)
   USING (sid)
 WHERE revenue IS NOT NULL OR n > 0

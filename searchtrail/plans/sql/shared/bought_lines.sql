@@ -5,7 +5,7 @@ SELECT
   product.productSku AS product_sku,
   parents.sku,
   product.productQuantity AS quantity,
-  product.productQuantity * product.productPrice / 1e6 AS revenue
+  product.productQuantity * product.productPrice AS micros
 FROM (
   SELECT *, unnest(products) AS product, generate_subscripts(products, 1) AS line
   FROM hit_rows

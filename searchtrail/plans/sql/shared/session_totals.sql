@@ -10,7 +10,7 @@ LEFT JOIN (
     count(*) AS freq,
     sum(click) AS clicks,
     sum(bounce) AS bounce,
-    sum(net_revenue) AS net_revenue,
+    sum(net_micros) AS net_micros,
     sum(click) FILTER (net_revenue > 0) AS earning_clicks
   FROM records
   GROUP BY sid

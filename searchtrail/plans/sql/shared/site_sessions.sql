@@ -1,5 +1,5 @@
 -- Each session once for every configured site whose traffic rules it passes.
-SELECT row_number() OVER () AS sid, s.*, totals.totalTransactionRevenue / 1e6 AS revenue,
+SELECT row_number() OVER () AS sid, s.*, totals.totalTransactionRevenue AS micros,
   config_name, total_days
 FROM web_sessions AS s
 JOIN report_configs AS c

@@ -6,12 +6,12 @@ SELECT
     AS scope,
   report_day, in_week, fullvisitorid, date,
   coalesce(list_unique(flatten(list(searches))), 0)::BIGINT AS terms,
-  sum(revenue) AS user_revenue,
+  sum(micros) / 1e6 AS user_revenue,
   max(CASE WHEN freq > 0 THEN 1::BIGINT END) AS search_flg,
   max(CASE WHEN earning_clicks > 0 THEN 1::BIGINT END) AS net_search_flg,
   search_flg * user_revenue AS search_rvn,
-  sum(net_revenue) AS net_search_rvn,
-  CASE WHEN sum(totals.totalTransactionRevenue) > 0 THEN 1::BIGINT END AS u_conversion,
+  sum(net_micros) / 1e6 AS net_search_rvn,
+  CASE WHEN user_revenue > 0 THEN 1::BIGINT END AS u_conversion,
   search_flg * u_conversion AS u_search_conversion,
   sum(earning_clicks)::BIGINT AS net_clicks
 FROM (

@@ -8,6 +8,6 @@ SELECT
   count(DISTINCT fullvisitorid) AS visitors,
   count(*) FILTER (click = 1) AS clicked,
   count(bounce) AS exited,
-  sum(net_revenue) AS net_revenue
+  sum(net_micros) / 1e6 AS net_revenue
 FROM (SELECT *, unnest(['week', 'month', 'all']) AS grain FROM records JOIN valid_days USING (date))
 GROUP BY grain, period_start, ROLLUP (search)

@@ -1,5 +1,5 @@
 -- uses: clicked_pairs
 SELECT search, sku, count(*) AS click_sessions, count(*) FILTER (bought) AS buying_sessions,
-  sum(revenue) AS net_revenue
+  sum(micros) / 1e6 AS net_revenue
 FROM clicked_pairs
 GROUP BY ALL

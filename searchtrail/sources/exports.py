@@ -1,11 +1,12 @@
-"""Parsing newline-delimited JSON session exports."""
+"""Reading and parsing newline-delimited JSON session exports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from searchtrail.functions.dates import to_day
 from searchtrail.schemas import session_schema
+from searchtrail.workspace import materialize
 
 # JSON names are case-sensitive; these differ from the session's column names.
 JSON_NAMES = {"fullvisitorid": "fullVisitorId", "visitid": "visitId", "geonetwork": "geoNetwork"}
@@ -17,6 +18,27 @@ _STRICT_JSON = {
 }
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as `file_name`, `line_no` (from 1) and `json_text`.
+
+    A large file is read in blocks by many tasks. Lines are numbered within their block and offset
+    by the sizes of the blocks before it, so the numbers do not depend on how a file is split.
+    """
+    block = ["file_name", "block"]
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("json_text"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = lines.groupBy(*block).agg((lines_so_far - F.max("row")).alias("shift"))
+    line_no = (F.col("row") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, block).select("file_name", line_no, "json_text")
+
+
 def _parse_whole(text: Column) -> tuple[Column, Column]:
     """Return the parsed envelope of a line and the seal that an intact envelope ends with.
 

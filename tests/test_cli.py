@@ -54,7 +54,8 @@ def test_a_named_query_is_written_as_parquet(spark, config_file, tmp_path):
         ("feed hits {feed} {database}.hits {progress}", "hits", 1),
         ("live {config} {feed} {database}.live {progress}", "live", 1),
         ("merge daily {folder}/web_sessions.parquet {database}.current", "current", 3),
-        ("ingest {folder}/lines {database}.loaded", "loaded_quarantine", 1),
+        ("ingest {folder}/lines {database}.loaded --numbered", "loaded_quarantine", 1),
+        ("ingest {config} {database}.loaded", "loaded_quarantine", 1),
         ("replay {config} {folder}/requests", "reports", 1),
         ("rerun-late {config} --landed-after 2024-03-01T07:00", "reports", 0),
     ],

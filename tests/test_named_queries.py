@@ -42,7 +42,7 @@ def test_every_query_says_what_it_returns():
 
 
 def expected_line(text):
-    """The status and figures of an export line, with Arrow as the judge of its types."""
+    """The status and figures of an export line, with Arrow checking its types."""
     blank = [None] * 6
     try:
         fields = {name.lower(): value for name, value in json.loads(text).items()}

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from searchtrail.operators.hits import project_products
 from searchtrail.schemas import PRODUCT, SEARCH_FIELDS, session_schema
-from searchtrail.sources.exports import parse_export_lines
+from searchtrail.sources.exports import parse_export_lines, read_export_files
 from searchtrail.sources.sessions import scan_day, scan_sessions, shard_days, union_sessions
 from searchtrail.sources.tables import DayTable
 from tests.builders import frame, hit, session, write_file
@@ -62,6 +62,17 @@ def test_products_lose_their_further_fields(spark):
     assert_rows(project_products(hits), [([("A", True, 1, 2.0)],), ([],)])
 
 
+def test_export_lines_are_numbered_across_blocks(spark, tmp_path):
+    files = {tmp_path / "a.json": ["x" * (n % 7) for n in range(2_000)], tmp_path / "b.json": ["é"]}
+    for path, lines in files.items():
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    expected = [(p.name, n, text) for p, lines in files.items() for n, text in enumerate(lines, 1)]
+    read = read_export_files(other, str(tmp_path))
+    assert_rows(read.withColumn("file_name", F.substring_index("file_name", "/", -1)), expected)
+
+
 def line(**fields):
     return json.dumps({"fullVisitorId": "7", "visitId": 1, "date": "20240301", **fields})
 
