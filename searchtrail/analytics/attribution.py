@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.config import STANDARD_TRACKING, Tracking
-from searchtrail.functions.arrays import count_where, let, total
+from searchtrail.functions.arrays import count_where, let, map_runs, total
 from searchtrail.functions.hits import chosen_skus, has_action
 from searchtrail.functions.money import sum_in_units
-from searchtrail.functions.purchases import bought_lines, bought_products, parent_sku
+from searchtrail.functions.purchases import bought_lines, bought_products, parent_sku, spending
 from searchtrail.functions.segments import segment_outcomes, served_pages, term_records
 from searchtrail.operators.enrich import keep_dated
 from searchtrail.workspace import materialize
@@ -32,21 +32,21 @@ def _clicked_pairs(tracking: Tracking) -> Column:
 def term_product_revenue(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """The report's attributed revenue of each term, broken down by the product clicked."""
 
-    def with_sales(lines: Column) -> Column:
-        return F.transform(
-            _clicked_pairs(tracking),
-            lambda pair: pair.withField(
-                "sales", F.filter(lines, lambda line: line.sku == pair.sku).micros
-            ),
-        )
+    def with_sales(spent: Column) -> Column:
+        def sale(pair: Column) -> Column:
+            bought = F.map_contains_key(spent, pair.sku)
+            micros = F.try_element_at(spent, pair.sku)
+            return pair.withField("bought", bought).withField("micros", micros)
+
+        return F.transform(_clicked_pairs(tracking), sale)
 
     return (
-        sessions.select(F.inline(let(bought_lines(tracking), with_sales)))
+        sessions.select(F.inline(let(spending(tracking), with_sales)))
         .groupBy("search", "sku")
         .agg(
             F.count("*").alias("click_sessions"),
-            F.count_if(F.size("sales") > 0).alias("buying_sessions"),
-            sum_in_units(total("sales")).alias("net_revenue"),
+            F.count_if("bought").alias("buying_sessions"),
+            sum_in_units("micros").alias("net_revenue"),
         )
     )
 
@@ -93,24 +93,39 @@ def last_click_attribution(
     Lines without such a click have a null `search`, so the result adds up to all purchase lines.
     """
 
-    def termed_clicks(outcome: Column) -> Column:
-        return F.transform(outcome.clicks, lambda click: click.withField("search", outcome.search))
-
-    def credited_lines(clicks: Column) -> Column:
-        def credit(line: Column) -> Column:
-            earlier = F.filter(
-                clicks, lambda click: (click.sku == line.sku) & (click.hit_number < line.hit_number)
-            )
-            return line.withField("search", F.array_max(earlier).search)
+    def event(source: Column, search: Column | None, micros: Column | None) -> Column:
+        return F.struct(
+            source.sku.alias("sku"),
+            source.hit_number.alias("hit_number"),
+            F.lit(search).cast("string").alias("search"),
+            F.lit(micros).cast("double").alias("micros"),
+        )
 
-        return F.transform(bought_lines(tracking), credit)
+    def clicks(outcome: Column) -> Column:
+        numbered = F.filter(outcome.clicks, lambda click: click.hit_number.isNotNull())
+        return F.transform(numbered, lambda click: event(click, outcome.search, None))
 
-    all_clicks = F.flatten(F.transform(segment_outcomes(tracking), termed_clicks))
+    # Sorted by product and hit, with a line ahead of a click on the same hit, each click is
+    # followed by exactly the lines that it earns.
+    events = F.concat(
+        F.transform(bought_lines(tracking), lambda line: event(line, None, line.micros)),
+        F.coalesce(F.flatten(F.transform(segment_outcomes(tracking), clicks)), F.array()),
+    )
+    earnings = map_runs(
+        F.sort_array(events),
+        lambda this, previous: this.search.isNotNull() | ~this.sku.eqNullSafe(previous.sku),
+        lambda run: F.struct(
+            run[0].search.alias("search"),
+            count_where(run, lambda this: this.search.isNull()).alias("lines"),
+            total(run.micros).alias("micros"),
+        ),
+    )
     return (
         _buying(sessions, tracking)
-        .select("date", F.inline(let(all_clicks, credited_lines)))
+        .select("date", F.inline(earnings))
+        .where(F.col("lines") > 0)
         .groupBy("date", "search")
-        .agg(F.count("*").alias("line_count"), sum_in_units("micros").alias("revenue"))
+        .agg(F.sum("lines").alias("line_count"), sum_in_units("micros").alias("revenue"))
     )
 
 

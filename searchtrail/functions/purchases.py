@@ -53,3 +53,10 @@ def bought_products(tracking: Tracking) -> Column:
         "sku",
         lambda lines: F.struct(lines[0].sku.alias("sku"), total(lines.micros).alias("micros")),
     )
+
+
+@built_once
+def spending(tracking: Tracking) -> Column:
+    """A map from each parent SKU bought to the micros spent on it, which may be null."""
+    known = F.filter(bought_products(tracking), lambda product: product.sku.isNotNull())
+    return F.map_from_entries(known)

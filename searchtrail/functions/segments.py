@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from searchtrail.config import Tracking
 from searchtrail.functions.arrays import any_where, let, map_groups, map_runs, pick, total
 from searchtrail.functions.hits import credited_sku, has_click, is_search, search_label
-from searchtrail.functions.purchases import bought_lines
+from searchtrail.functions.purchases import spending
 from searchtrail.functions.reuse import built_once
 from searchtrail.functions.text import slug
 from searchtrail.functions.urls import is_results_page
@@ -172,10 +172,9 @@ def term_records(tracking: Tracking) -> Column:
     )
 
 
-def attributed_micros(clicked_skus: Column, lines: Column) -> Column:
-    """The value of the purchase lines whose parent SKU was clicked; null if there is none."""
-    bought = F.filter(lines, lambda line: F.exists(clicked_skus, lambda sku: sku == line.sku))
-    return total(bought.micros)
+def attributed_micros(clicked_skus: Column, spent: Column) -> Column:
+    """What was `spent` on the clicked SKUs, which are not rolled up; null if nothing was."""
+    return total(F.transform(clicked_skus, lambda sku: F.try_element_at(spent, sku)))
 
 
 @built_once
@@ -186,13 +185,13 @@ def attributed_records(tracking: Tracking) -> Column:
     """
 
     def attribute(records: Column) -> Column:
-        def with_revenue(lines: Column) -> Column:
+        def with_revenue(spent: Column) -> Column:
             return F.transform(
                 records,
-                lambda r: r.withField("net_micros", attributed_micros(r.clicked_skus, lines)),
+                lambda r: r.withField("net_micros", attributed_micros(r.clicked_skus, spent)),
             )
 
         clicked = F.exists(records, lambda record: F.size(record.clicked_skus) > 0)
-        return let(F.when(clicked, bought_lines(tracking)), with_revenue)
+        return let(F.when(clicked, spending(tracking)), with_revenue)
 
     return let(term_records(tracking), attribute)
