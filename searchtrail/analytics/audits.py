@@ -21,7 +21,16 @@ def _is_disordered(numbers: Column) -> Column:
 
 
 def shard_quality_audit(sessions: DataFrame) -> DataFrame:
-    """Count, per shard, the rows with each of the faults that distort the report."""
+    """Count, per shard, the rows with each of the faults that distort the report.
+
+    - `null_keys`: no visitor, visit or date. Such rows merge with others in the report.
+    - `repeated_keys`: further rows of a visit and date, which count its revenue again.
+    - `bad_dates`, `other_day`: the date is not a real day, or is not the shard's.
+    - `no_hits`: nothing to match a host against, so the session is dropped.
+    - `disordered`: hit numbers are missing, tied or out of order.
+
+    A row may count under several faults.
+    """
     versions = sessions.groupBy("table_suffix", *VISIT_KEY).agg(
         F.count("*").alias("copies"),
         F.count_if(length("hits") == 0).alias("no_hits"),
@@ -50,7 +59,11 @@ def shard_quality_audit(sessions: DataFrame) -> DataFrame:
 
 
 def traffic_filter_audit(sessions: DataFrame, rules: TrafficRules) -> DataFrame:
-    """Per date, the traffic and revenue that each traffic rule removes, and what is kept."""
+    """Per date, the traffic and revenue that each traffic rule removes, and what is kept.
+
+    A session gets the first `outcome` that applies. A sudden change in the shares usually means
+    that a host was renamed or a pattern has gone stale.
+    """
     excluded = from_network(rules.network)
     outcome = (
         F.when(~touches_host(rules.hostname), "other_host")
@@ -98,7 +111,11 @@ def robot_visitor_days(
 def revenue_reconciliation(
     sessions: DataFrame, tolerance: float = 0.005, tracking: Tracking = STANDARD_TRACKING
 ) -> DataFrame:
-    """Set each buying session's declared total beside the sum of its purchase lines."""
+    """Set each buying session's declared total beside the sum of its purchase lines.
+
+    The report takes `user_revenue` from totals and attributed revenue from lines, so the sessions
+    with the `status` `lines_higher` or `no_total` explain where the second exceeds the first.
+    """
     has_lines = F.exists(
         "hits", lambda hit: has_action(hit, tracking.purchase_action) & (length(hit.product) > 0)
     )
@@ -124,7 +141,11 @@ def revenue_reconciliation(
 
 
 def untracked_searches(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
-    """The terms that show in page URLs of sessions which sent no search event for them."""
+    """The terms that show in page URLs of sessions which sent no search event for them.
+
+    These are bookmarks, links and tracking faults, and the report misses them all. `hit_count`
+    counts such pages and `sessions` the sessions with any.
+    """
 
     def sighting(phrase: Column, tracked: bool) -> Column:
         return F.struct(slug(phrase).alias("search"), F.lit(tracked).alias("tracked"))
@@ -151,7 +172,11 @@ def _on_dates_of(rows: DataFrame) -> Column:
 
 
 def feed_export_reconciliation(feed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Compare each visit's hit numbers in the raw feed and in the export, on their common dates."""
+    """Compare each visit's hit numbers in the raw feed and in the export, on their common dates.
+
+    Distinct numbers are compared, so repeats on either side do not matter. The `status` is `match`,
+    `differs`, or `feed_only` or `export_only` if the other side has no row of the visit at all.
+    """
     fed = feed.withColumn("date", to_day_key("hit_time")).dropna(subset=list(VISIT_KEY))
     exported = sessions.dropna(subset=list(VISIT_KEY))
     # The feed's dates come from timestamps, so the calendar bounds both lists.

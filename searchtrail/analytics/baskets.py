@@ -73,7 +73,11 @@ def _keep_frequent(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def co_purchased_products(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
-    """The pairs of parent products bought in the same session, with confidence and lift."""
+    """The pairs of parent products bought in the same session, with confidence and lift.
+
+    `confidence` is the share of the baskets with `sku_a` that also hold `sku_b`, and `lift` how
+    many times more often that is than for baskets in general.
+    """
     baskets, total = _weighted_baskets(sessions, bought_lines(tracking).sku)
     singles = _support(baskets).select("item", "baskets")
     pairs = _support(_choose_one_more(baskets)).select(F.col("chosen")[0], "item", "baskets")

@@ -23,7 +23,11 @@ def _found_nothing(pages: Column) -> Column:
 
 
 def zero_result_terms(searches: DataFrame) -> DataFrame:
-    """The terms that got results pages without any product, and how often people left there."""
+    """The terms that got results pages without any product, and how often people left there.
+
+    A search is served if it reached a results page, and empty if none of those pages had a product.
+    The terms point to gaps in the range or to missing synonyms.
+    """
     outcomes = searches.withColumn("pages", F.filter("hits", _is_on_results)).select(
         "search",
         (F.size("pages") > 0).alias("served"),
@@ -108,7 +112,11 @@ def impression_counts(impressions: DataFrame) -> DataFrame:
 
 
 def term_product_relevance(impressions: DataFrame) -> DataFrame:
-    """Each product's clicks under each term, against those expected from its positions."""
+    """Each product's clicks under each term, against those expected from its positions.
+
+    A position's expectation is its click rate over all terms. A `relevance` above 1 says that the
+    product draws more clicks than its place explains, and should move up.
+    """
     counts = materialize(impression_counts(impressions))
     shown = F.col("impressions")
     rates = counts.groupBy("position").agg((F.sum("clicks") / F.sum(shown)).alias("rate"))
@@ -126,7 +134,10 @@ def term_product_relevance(impressions: DataFrame) -> DataFrame:
 
 
 def term_ranking_quality(searches: DataFrame) -> DataFrame:
-    """Per term, the mean reciprocal rank and normalised discounted gain of the clicks."""
+    """Per term, the mean reciprocal rank and normalised discounted gain of the clicks.
+
+    Both are 1 when people click the top results, and a listing without a click scores 0.
+    """
 
     def gain(positions: Column) -> Column:
         return total(F.transform(positions, lambda position: 1 / F.log2(position + 1)))

@@ -14,7 +14,11 @@ _ANY = "*"
 
 
 def term_autocomplete(records: DataFrame, count: int = 5, max_typed: int = 10) -> DataFrame:
-    """For whatever has been `typed` so far, the terms for which most visitors clicked a result."""
+    """For whatever has been `typed` so far, the terms for which most visitors clicked a result.
+
+    Counting visitors, and only those who clicked, keeps robots and dead ends out of the
+    suggestions. They are prepared for the first `max_typed` keystrokes.
+    """
     terms = (
         records.where((F.col("click") == 1) & (F.col("search") != ""))
         .where(F.col("fullvisitorid").isNotNull())

@@ -28,7 +28,10 @@ def term_demand(records: DataFrame) -> DataFrame:
 
 
 def term_daily_kpis(records: DataFrame) -> DataFrame:
-    """Demand, click-through, exits and attributed revenue per date and term."""
+    """Demand, click-through, exits and attributed revenue per date and term.
+
+    Everything but `visitors` counts sessions. A session is buying if the term earned revenue in it.
+    """
     return records.groupBy("date", "search").agg(
         F.count("*").alias("sessions"),
         F.count_distinct("fullvisitorid").alias("visitors"),
@@ -44,7 +47,11 @@ def term_daily_kpis(records: DataFrame) -> DataFrame:
 def top_terms_per_day(
     sessions: DataFrame, count: int = 20, tracking: Tracking = STANDARD_TRACKING
 ) -> DataFrame:
-    """Each date's most searched terms, with their share and their most used spelling."""
+    """Each date's most searched terms, with their share and their most used spelling.
+
+    `session_share` is of all that date's records with a non-empty term, listed or not. `top_phrase`
+    is the text as typed most often, to show in place of the slug.
+    """
     spelled = F.transform(
         segment_openers(tracking).phrase,
         lambda phrase: F.struct(slug(phrase).alias("search"), phrase.alias("phrase")),
@@ -149,7 +156,11 @@ def rolling_week_term_kpis(records: DataFrame) -> DataFrame:
 
 
 def trending_terms(records: DataFrame, today: date, count: int = 100) -> DataFrame:
-    """The terms whose demand grew most from the week before last to the week before `today`."""
+    """The terms whose demand grew most from the week before last to the week before `today`.
+
+    `growth` is the ratio of the two weeks' sessions with one added to each, so that new terms rank
+    by their volume.
+    """
     is_recent = F.col("date") >= day_key(today, -7)
     recent, earlier = F.col("recent_sessions"), F.col("earlier_sessions")
     order = [F.desc("growth"), recent.desc(), "search"]
@@ -219,7 +230,11 @@ def search_word_kpis(records: DataFrame) -> DataFrame:
 def search_release_comparison(
     records: DataFrame, release: date, critical_z: float = 1.96
 ) -> DataFrame:
-    """Per term, a two-proportion z-test of click-through before a release against after it."""
+    """Per term, a two-proportion z-test of click-through before a release against after it.
+
+    The `verdict` is `better` or `worse` beyond `critical_z`, by default the 5% level, and otherwise
+    `unclear`. Terms that were searched on one side only are left out.
+    """
     is_after = F.col("day") >= release
     sides = (
         keep_dated(records)

@@ -62,7 +62,10 @@ def search_funnel(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -
 
 
 def searcher_conversion_lift(visitor_days: DataFrame) -> DataFrame:
-    """Per week, conversion and mean revenue of visitor-days with a search and without one."""
+    """Per week, conversion and mean revenue of visitor-days with a search and without one.
+
+    `lift` is the ratio of the two conversion rates. Takes `visitor_activity` or `visitor_day_kpis`.
+    """
     searched = F.col("search_flg").isNotNull()
     revenue = F.coalesce("user_revenue", F.lit(0.0))
     bought = (revenue > 0).cast("int")

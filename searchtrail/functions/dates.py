@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
+# The day in a shard's name: the digits after its last underscore that digits follow.
+SHARD_DAY_PATTERN = r"(?d).*_([0-9]+)"
+
 
 def to_day(key: Column | str) -> Column:
     """The date that a `yyyyMMdd` key names; null unless it is eight digits and a real day."""
@@ -31,7 +34,7 @@ def shard_day(suffix: Column | str, *, at_end: bool = False) -> Column:
     `sessions_20240301_restored` gives `20240301`, but `sessions_20240301_2` gives `2`. With
     `at_end`, the name must end with the digits.
     """
-    pattern = r"(?d).*_([0-9]+)" + (r"\z" if at_end else "")
+    pattern = SHARD_DAY_PATTERN + (r"\z" if at_end else "")
     return F.get(F.regexp_extract_all(suffix, F.lit(pattern), 1), 0)
 
 

@@ -10,6 +10,7 @@ from searchtrail.functions.dates import to_day
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.visits import completeness
 from searchtrail.schemas import VISIT_KEY, shard_schema
+from searchtrail.sources.sessions import conform
 from searchtrail.sources.tables import Table
 
 SESSION_VERSION = (
@@ -36,7 +37,7 @@ class CurrentSessions:
         A daily row beats any intraday one, and then the more complete row wins. Stored rows take
         part on the same terms, so neither the order of merges nor repeating one matters.
         """
-        versions = sessions.withColumn("source", F.lit(source)).to(SESSION_VERSION)
+        versions = conform(sessions.withColumn("source", F.lit(source)), SESSION_VERSION)
         visitor, visit, date = map(F.col, VISIT_KEY)
         has_key = visitor.isNotNull() & visit.isNotNull() & date.isNotNull()
 
@@ -48,4 +49,5 @@ class CurrentSessions:
         arrivals = versions.where(has_key).withColumn("day", day)
         rivals = self.sessions.read_touched(arrivals).unionByName(arrivals)
         order = [(F.col("source") == "daily").desc(), completeness().desc()]
-        self.sessions.overwrite(first_per_group(rivals, VISIT_KEY, order))
+        # With the day first, the winners are already sorted as the writer needs them.
+        self.sessions.overwrite(first_per_group(rivals, ["day", *VISIT_KEY], order))

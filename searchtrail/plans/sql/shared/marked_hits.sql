@@ -8,6 +8,7 @@ FROM (
   SELECT h.*, s.phrase, s.search, list_bool_and([
     contains(page_path, word) OR contains(
       lower(page_path),
+      -- The 30 accented letters that are folded, and their plain forms.
       translate(lower(word), 'àáâäåãèéêëẽìíîïĩòóôöøõùúûüũçÿñ', 'aaaaaaeeeeeiiiiioooooouuuuucyn'))
     FOR word IN string_split(s.phrase, ' ')]) AS on_results
   FROM hit_rows AS h

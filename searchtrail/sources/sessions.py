@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from searchtrail.days import day_key, parse_day
 from searchtrail.functions.dates import report_day, shard_day, to_day
@@ -89,3 +90,15 @@ def union_sessions(*tables: DataFrame) -> DataFrame:
     Fields are matched by name at every depth, and are null where a table lacks them.
     """
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def conform(sessions: DataFrame, schema: StructType) -> DataFrame:
+    """Give sessions exactly `schema`, matching fields by name and filling missing ones with null.
+
+    `DataFrame.to` rebuilds every nested value, so it is used only if some type really differs.
+    """
+    present = {name.lower(): kind for name, kind in sessions.dtypes}
+    if any(present[f.name] != f.dataType.simpleString() for f in schema if f.name in present):
+        return sessions.to(schema)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return sessions.withColumns(missing).select(*schema.names)

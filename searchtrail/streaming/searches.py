@@ -9,6 +9,7 @@ from searchtrail.config import STANDARD_TRACKING, Tracking
 from searchtrail.functions.hits import has_click
 from searchtrail.operators.enrich import normalize_terms
 from searchtrail.operators.feed import in_windows, match_search_clicks
+from searchtrail.operators.joins import join_aggregate
 from searchtrail.schemas import feed_columns
 from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.tables import HitLog, KeyedTable
@@ -50,7 +51,7 @@ class SearchWindows(StreamJob):
         nearby = self.hits.rows().where(arrival.is_near(self.length, self.length))
         windowed = in_windows(nearby, self.length, self.slide)
         touched = windowed.where(arrival.is_fresh()).select(*key).distinct()
-        recounted = windowed.join(touched, key, "left_semi").groupBy(*key)
+        recounted = join_aggregate(windowed, touched, key, "left_semi").groupBy(*key)
         counts = recounted.agg(
             F.count("*").alias("searches"), F.count_distinct("fullvisitorid").alias("visitors")
         )

@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import join_aggregate
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.sources.tables import Partition, Table
 from searchtrail.workspace import BROADCAST_ROWS
@@ -121,11 +122,11 @@ class Arrival:
         Keys are matched by hash, so on rare occasions all hits of another key come along. The
         hashes of a small enough batch are broadcast, which keeps the other hits out of any shuffle.
         """
-        digest = F.xxhash64(*key)
-        digests = logged.where(self.is_fresh()).select(digest.alias("digest")).distinct()
+        hashed = logged.withColumn("digest", F.xxhash64(*key))
+        digests = hashed.where(self.is_fresh()).select("digest").distinct()
         if self.size <= BROADCAST_ROWS:
             digests = F.broadcast(digests)
-        return logged.join(digests, digest == F.col("digest"), "left_semi")
+        return join_aggregate(hashed, digests, ["digest"], "left_semi").drop("digest")
 
 
 class HitLog(BatchLog):

@@ -12,6 +12,7 @@ from searchtrail.operators.hits import project_products
 from searchtrail.schemas import PRODUCT, SEARCH_FIELDS, session_schema
 from searchtrail.sources.exports import parse_export_lines, read_export_files
 from searchtrail.sources.sessions import scan_day, scan_sessions, shard_days, union_sessions
+from searchtrail.sources.streams import session_stream
 from searchtrail.sources.tables import DayTable
 from tests.builders import frame, hit, session, write_file
 from tests.compare import assert_rows
@@ -28,6 +29,15 @@ def test_a_wildcard_takes_each_suffix_from_its_folder(spark, tmp_path):
     )
 
 
+def test_a_wildcard_can_be_streamed(spark, tmp_path):
+    write_file(tmp_path / "web_app_20240302" / "part.parquet", [session(hit())])
+    seen = []
+    writer = session_stream(spark, f"{tmp_path}/web_*").select("table_suffix").writeStream
+    writer = writer.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    assert seen == [("app_20240302",)]
+
+
 def test_shards_of_other_days_are_not_opened(spark, tmp_path):
     write_file(tmp_path / "web_s_20240301" / "part.parquet", [session(hit())])
     (tmp_path / "web_s_20240302").mkdir()
