@@ -1,4 +1,4 @@
-"""Other ways to credit revenue to searches than the report's, which may count a sale twice."""
+"""The report's attributed revenue in detail, and stricter ways to credit sales to searches."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -71,6 +71,12 @@ class Landing:
         return self.job.drain(stream, str(self.folder / "progress"))
 
 
+@pytest.fixture
+def constant_compaction(monkeypatch):
+    """Makes every batch compact the tables that it is about to read."""
+    monkeypatch.setattr(tables, "MAX_VERSIONS", 1)
+
+
 def at(minute):
     return MIDNIGHT + timedelta(minutes=minute)
 
@@ -103,6 +109,7 @@ def deliver_in_disorder(landing, hits):
     return landing.deliver(stragglers + others[:20])
 
 
+@pytest.mark.usefixtures("constant_compaction")
 def test_reports_equal_the_batch_job_however_sessions_arrive(spark, database, tmp_path):
     config = ReportConfig(str(tmp_path / "landing"), f"{database}.reports", RULES, total_days=4)
     job = IncrementalReports(spark, config, today=date(2024, 3, 4))
@@ -121,6 +128,7 @@ def test_reports_equal_the_batch_job_however_sessions_arrive(spark, database, tm
     assert untouched and untouched <= set(stored.inputFiles())
 
 
+@pytest.mark.usefixtures("constant_compaction")
 def test_term_totals_count_repeated_rows_but_not_replayed_batches(spark, database, tmp_path):
     landing = Landing(spark, tmp_path, TermTotals(spark, f"{database}.totals", RULES), SESSIONS)
     sessions = messy_sessions(150)
@@ -157,6 +165,7 @@ def test_sessions_grow_as_their_hits_arrive(spark, database, tmp_path):
     assert_rows(job.quarantine.rows().select("hit_id"), [(30,)])
 
 
+@pytest.mark.usefixtures("constant_compaction")
 def test_later_hits_withdraw_live_figures(spark, database, tmp_path):
     landing = Landing(spark, tmp_path, LiveTermKpis(spark, f"{database}.live", RULES))
     stored = landing.deliver(
@@ -213,6 +222,7 @@ def test_click_matches_equal_trying_every_pair(spark, database, tmp_path, random
     assert_rows(deliver_in_disorder(landing, random_hits).drop("search"), expected)
 
 
+@pytest.mark.usefixtures("constant_compaction")
 def test_activity_sessions_equal_walking_each_visitor(spark, database, tmp_path, random_hits):
     expected = []
     for visitor in ("shared", "a", "b"):
