@@ -39,12 +39,13 @@ def rerun_late_days(
 ) -> dict[str, int]:
     """Rebuild each stored day that has late sessions, and return their number per day rebuilt.
 
-    Days that have expired stay away. Pass the time of the previous rerun (UTC) as `landed_after`
-    to skip the late sessions that it picked up already.
+    Days that have expired stay away. Pass the time of the previous rerun as `landed_after` to skip
+    the late sessions that it picked up already; without a zone it is taken as UTC.
     """
     sessions = arrivals = source_sessions(spark, config)
     if landed_after:
-        cutoff = F.lit(landed_after.isoformat()).cast("timestamp_ntz")
+        in_utc = landed_after.replace(tzinfo=None) - (landed_after.utcoffset() or timedelta())
+        cutoff = F.lit(in_utc.isoformat()).cast("timestamp_ntz")
         arrivals = sessions.where(F.col("landed_at") > cutoff)
     late_rows = count_late_rows(arrivals, run_hour)
     stale = [day for day in report_table(spark, config).days() if day in late_rows]

@@ -83,6 +83,8 @@ def backfill_days(
     Days that are stored already are skipped unless `rebuild` is set, so running it again resumes
     after a stop. Each step is one Spark job; smaller steps lose less work to a stop.
     """
+    if days_per_step < 1:
+        raise ValueError("days_per_step must be at least 1")
     wanted = day_range(first, last)
     finished = set() if rebuild else set(report_table(spark, config).days())
     pending = [day for day in wanted if day not in finished]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.config import ReportConfig, TrafficRules
 from searchtrail.days import day_key, days_before
 from searchtrail.jobs.refresh import report_table, source_sessions
-from searchtrail.jobs.retention import last_expired_day
+from searchtrail.jobs.retention import expire_days, last_expired_day
 from searchtrail.operators.report import build_report, summarize_sessions
 from searchtrail.operators.traffic import is_eligible
 from searchtrail.sources.sessions import with_report_day
@@ -103,7 +103,10 @@ def site_reports(spark: SparkSession, sites: Mapping[str, ReportConfig], today:
 def refresh_sites(
     spark: SparkSession, sites: Mapping[str, ReportConfig], today: date
 ) -> dict[str, DayTable]:
-    """Store each site's reports of its `total_days` before `today`; return the tables by site."""
+    """Store each site's reports of its `total_days` before `today`, and drop its older ones.
+
+    Returns the tables by site.
+    """
     if not sites:
         return {}
     reports = materialize(site_reports(spark, sites, today))
@@ -114,6 +117,7 @@ def refresh_sites(
         days = {day for day in table.days() if expired < day < day_key(today)}
         days.update(days_before(today, min(total_days, EMPTY_DAYS)))
         table.replace_days(reports.where(F.col("site") == name), days)
+        expire_days(table, today, total_days)
         return table
 
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:

@@ -95,6 +95,8 @@ def test_only_stored_days_with_late_sessions_are_rebuilt(spark, config, tmp_path
     write_file(tmp_path / "sessions" / "second.parquet", arrivals)
 
     assert rerun_late_days(spark, config, landed_after=datetime(2024, 3, 3, 9)) == {}
+    just_before = datetime.fromisoformat("2024-03-03T09:00+02:00")
+    assert rerun_late_days(spark, config, landed_after=just_before) == {"20240302": 1}
     assert rerun_late_days(spark, config) == {"20240302": 1}
     assert files_of(table, "20240303") == untouched
     assert_rows(revenue_by_day(table), [("20240302", 12), ("20240303", 3)])
@@ -151,6 +153,14 @@ def test_a_bad_site_does_not_stop_the_others(spark, config, database):
     assert tables["quoted"].days() == ["20240302", "20240303"]
 
 
+def test_each_site_keeps_its_own_retention(spark, config):
+    longer = replace(config, destination=f"{config.destination}_2", total_days=2)
+    sites = {"short": config, "long": longer}
+    refresh_sites(spark, sites, date(2024, 3, 3))
+    days = {name: table.days() for name, table in refresh_sites(spark, sites, TODAY).items()}
+    assert days == {"short": ["20240303"], "long": ["20240302", "20240303"]}
+
+
 def test_a_template_replaces_the_built_in_report(spark, config):
     # Made up for the test: a pattern that would change the query if it were pasted into it.
     traffic = replace(RULES, network="x' OR 'a' = 'b")

@@ -4,6 +4,7 @@ import json
 import re
 import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -32,9 +33,22 @@ def folder(data_dir, tmp_path_factory):
     return str(mixed)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, run side by side because one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(named_queries()[name](spark, folder), cross_check_sql(name), folder)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(named_queries()[name](spark, folder), cross_check_sql(name), folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_query_says_what_it_returns():
