@@ -11,7 +11,7 @@ from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.visits import completeness
 from searchtrail.schemas import VISIT_KEY, shard_schema
 from searchtrail.sources.sessions import conform
-from searchtrail.sources.tables import Table
+from searchtrail.sources.tables import Table, VersionedTable
 
 SESSION_VERSION = (
     shard_schema()
@@ -28,14 +28,15 @@ class CurrentSessions:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         columns = SESSION_VERSION.toDDL()
-        self.sessions = Table(spark, name, f"{columns}, day string", partition_by=["day"])
+        self.sessions = VersionedTable(spark, name, f"{columns}, day string", part="day")
         self.quarantine = Table(spark, f"{name}_quarantine", f"{columns}, fingerprint string")
 
     def merge(self, sessions: DataFrame, source: Literal["intraday", "daily"]) -> None:
         """Insert new keys and update stored ones, rewriting only the days that `sessions` has.
 
         A daily row beats any intraday one, and then the more complete row wins. Stored rows take
-        part on the same terms, so neither the order of merges nor repeating one matters.
+        part on the same terms, so neither the order of merges nor repeating one matters, and a
+        stopped merge loses no stored session.
         """
         versions = conform(sessions.withColumn("source", F.lit(source)), SESSION_VERSION)
         visitor, visit, date = map(F.col, VISIT_KEY)

@@ -19,6 +19,6 @@ def expire_days(table: DayTable, today: date, total_days: int, *, exact: bool =
     behind. With `exact` it is only the day that expired today, so older backfills survive.
     """
     limit = last_expired_day(today, total_days)
-    expired = [day for day in table.days() if (day == limit if exact else day <= limit)]
+    expired = [day for day in table.started_days() if (day == limit if exact else day <= limit)]
     table.drop_days(expired)
     return expired

@@ -1,10 +1,12 @@
 """Folder metadata through Spark's own file systems, so that any path Spark can read works."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Its methods list, mark and rename; none deletes."""
+    """A folder that need not exist yet. Its methods list, note and rename; none deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -26,9 +28,33 @@ class Folder:
         entries = self._files.listStatus(self._entry(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file, unless it exists."""
-        self._files.createNewFile(self._entry(name))
+    def size(self, name: str) -> int:
+        """The bytes in a file."""
+        return self._files.getFileStatus(self._entry(name)).getLen()
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._files.globStatus(self._entry(pattern)) or ())
+
+    def note(self, name: str, text: str) -> None:
+        """Write a small text file that does not exist yet. It appears whole or not at all."""
+        draft = f"{name}.{uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def read_note(self, name: str) -> str | None:
+        """Return the text of a small file, or None if there is none."""
+        if not self.holds(name):
+            return None
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free. This is atomic wherever renaming is."""

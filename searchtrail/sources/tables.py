@@ -1,71 +1,123 @@
 """Result tables: managed, partitioned Parquet tables in the session's catalog.
 
-The catalog owns the files. Jobs name tables and partitions and never handle a path, and they
+The catalog owns the files. Jobs name tables and partitions, never a path to change, and they
 refuse to touch a table that this library did not create.
+
+A table's folder lies in that of its database and describes itself. So a later application can
+register it again, also with a catalog that forgets, such as Spark's default one.
 """
 
+import json
 import re
 from collections.abc import Collection, Sequence
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from searchtrail.days import parse_day
-from searchtrail.workspace import materialize
+from searchtrail.days import current_day, parse_day
+from searchtrail.sources.folders import Folder
 
 _OWNER_PROPERTY = "searchtrail.owned"
+_LAYOUT_NOTE = "_searchtrail_layout"
+_FINISHED_NOTE = "_finished"
 
 Partition = tuple[str, ...]
 
 
 class Table:
-    """A catalog table, created on first use.
+    """A catalog table, created on first use, with its database if need be.
 
     Args:
         spark: The session.
         name: The table's name, qualified with its database or not.
-        schema: All columns, as a type or as DDL text.
+        schema: All columns, as a type or as DDL text; None for those of the stored table.
         partition_by: The partition columns. Their values hold only letters, digits and hyphens.
+        page_rows: The most rows in a Parquet page, the unit that a filter can skip.
+
+    Raises:
+        ValueError: If the stored table has other columns or types, or is somebody else's.
+        FileNotFoundError: If there is neither a schema nor a stored table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         name: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         partition_by: Sequence[str] = (),
+        page_rows: int = 20_000,
     ) -> None:
         if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
             raise ValueError(f"{name!r} is not a table name")
         self.spark, self.name, self.partition_by = spark, name, tuple(partition_by)
-        if spark.catalog.tableExists(name):
-            self._require_owned()
-        else:
-            self._create(schema if isinstance(schema, str) else schema.toNullable().toDDL())
+        state = self._catalog_state()
+        self._folder = self._locate()
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = self._stored_schema(declared)
+        if state is None:
+            self._create(stored or declared, page_rows)
+        if not stored:
+            layout = {"schema": declared.jsonValue(), "partition_by": self.partition_by}
+            self._folder.note(_LAYOUT_NOTE, json.dumps(layout))
+        if state != "attached":
+            self._attach()
         self.columns = spark.table(name).columns
 
-    def _create(self, columns: str) -> None:
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        try:
-            self.spark.sql(
-                f"""CREATE TABLE {self.name} ({columns})
-                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}
-                    TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'true')"""
+    def _locate(self) -> Folder:
+        database, _, table = self.name.lower().rpartition(".")
+        database = database or self.spark.catalog.currentDatabase()
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        location = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        # Spark creates a managed table only over an empty default folder, so the data lie beside it.
+        return Folder(self.spark, f"{location.rstrip('/')}/{table}.data")
+
+    def _stored_schema(self, declared: StructType | None) -> StructType | None:
+        """Return the schema that the folder describes, after holding it against the declared one."""
+        note = self._folder.read_note(_LAYOUT_NOTE)
+        if note is None:
+            if any(not name.startswith(_LAYOUT_NOTE) for name in self._folder.names()):
+                raise ValueError(f"{self._folder.path} exists and was not created by searchtrail")
+            if declared is None:
+                raise FileNotFoundError(f"there is no table {self.name}")
+            return None
+        layout = json.loads(note)
+        stored = StructType.fromJson(layout["schema"])
+        differing = {*map(StructField.simpleString, stored)}
+        differing ^= {*map(StructField.simpleString, declared or stored)}
+        if differing or tuple(layout["partition_by"]) != self.partition_by:
+            raise ValueError(
+                f"{self.name} is stored with other columns ({', '.join(sorted(differing))}); "
+                "store the new ones in a table of their own"
             )
-        except PySparkException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            raise RuntimeError(
-                f"the folder of {self.name} holds files that the catalog does not know; "
-                "keeping a table between runs takes a persistent catalog, such as a Hive metastore"
-            ) from error
-
-    def _require_owned(self) -> None:
+        return stored
+
+    def _create(self, schema: StructType, page_rows: int) -> None:
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"""CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet
+                OPTIONS (partitionOverwriteMode 'dynamic', parquet.page.row.count.limit {page_rows})
+                {layout} TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'created')"""
+        )
+
+    def _attach(self) -> None:
+        alter = f"ALTER TABLE {self.name}"
+        self.spark.sql(f"{alter} SET LOCATION :folder", {"folder": self._folder.path})
+        if self.partition_by and self._folder.count("*=*"):
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'attached')")
+
+    def _catalog_state(self) -> str | None:
+        """How far the table's registration has come; None if the catalog does not know it."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
         mark = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_OWNER_PROPERTY}')").first()
-        if mark.value != "true":
+        if mark.value not in ("created", "attached"):
             raise ValueError(f"{self.name} exists and was not created by searchtrail")
+        return mark.value
 
     def read(self) -> DataFrame:
         """Return the rows stored now, also those that other sessions wrote."""
@@ -75,7 +127,7 @@ class Table:
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows of the partitions that `rows` falls into."""
         stored = self.read()
-        for column in self.partition_by:
+        for column in set(self.partition_by).intersection(rows.columns):
             values = [value for (value,) in rows.select(column).distinct().collect()]
             stored = stored.where(F.col(column).isin(values))
         return stored
@@ -94,7 +146,7 @@ class Table:
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[f"`{name}`" for name in self.columns])
+        return rows.select(*[f"`{name.replace('`', '``')}`" for name in self.columns])
 
     def partitions(self) -> list[Partition]:
         """List the partitions' values, from the catalog alone."""
@@ -113,6 +165,10 @@ class Table:
             clauses = ", ".join(map(self._clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a stored row lies in one of these partitions; the scan skips the others."""
+        return F.concat_ws("/", *self.partition_by).isin(["/".join(p) for p in partitions])
+
     def _clause(self, partition: Partition) -> str:
         if not all(re.fullmatch(r"[\w+-]+", value) for value in partition):
             raise ValueError(f"{partition!r} does not name a partition")
@@ -120,35 +176,87 @@ class Table:
         return "PARTITION (" + ", ".join(f"{name} = '{value}'" for name, value in pairs) + ")"
 
 
+class VersionedTable(Table):
+    """A table whose rows cannot be rebuilt, so a `part` is replaced without ever being absent.
+
+    A part's new version is written beside the old one, which is dropped afterwards. Readers see the
+    newest version of each part, wherever a run stopped.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, columns: str, part: str) -> None:
+        super().__init__(spark, name, f"{columns}, version bigint", [part, "version"])
+
+    def _current(self) -> set[Partition]:
+        return set(dict(sorted(self.partitions(), key=lambda p: int(p[1]))).items())
+
+    def read(self) -> DataFrame:
+        return super().read().where(self.is_in(self._current())).drop("version")
+
+    def overwrite(self, rows: DataFrame, parts: Collection[str] = ()) -> None:
+        """Replace each part that `rows` has, and empty the other ones among `parts`."""
+        version = 1 + max((int(version) for _, version in self.partitions()), default=0)
+        super().overwrite(rows.withColumn("version", F.lit(version)))
+        self.add_partitions([(part, str(version)) for part in parts])
+        self.drop_old_versions()
+
+    def drop_old_versions(self) -> None:
+        """Drop the versions that were replaced, also those that a stopped run left."""
+        self.drop_partitions(set(self.partitions()) - self._current())
+
+
 class DayTable(Table):
     """A result per `report_day`. A day whose result is empty is stored too, as an empty partition.
 
+    A day is finished once a note in its partition counts its files. Spark swaps a partition by
+    deleting and renaming, so a stop can leave a day without that note or with fewer files. Such a
+    day is neither listed nor read.
+
     `schema` lists the result's own columns; the day is added.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
-        fields = [field for field in schema if field.name != "report_day"]
+    def __init__(self, spark: SparkSession, name: str, schema: StructType | None = None) -> None:
         day = StructField("report_day", StringType())
-        super().__init__(spark, name, StructType([*fields, day]), [day.name])
+        if schema and day.name in map(str.lower, schema.names):
+            raise ValueError(f"a result cannot have a column {day.name} of its own")
+        super().__init__(spark, name, schema and StructType([*schema, day]), [day.name])
+
+    def built_on(self) -> dict[str, date]:
+        """Map the finished days, in order, to the date of the run that stored them."""
+        finished = {}
+        for day in self.started_days():
+            note = json.loads(self._folder.read_note(f"{_within(day)}/{_FINISHED_NOTE}") or "{}")
+            if note and note["files"] == self._count_files(day):
+                finished[day] = date.fromisoformat(note["built_on"])
+        return finished
 
     def days(self) -> list[str]:
-        """List the stored days, in order."""
+        """List the finished days, in order."""
+        return list(self.built_on())
+
+    def started_days(self) -> list[str]:
+        """List the days that have a partition, finished or not, in order."""
         return sorted(day for (day,) in self.partitions())
 
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("report_day").isin(self.days()))
+
+    def replace_days(
+        self, rows: DataFrame, days: Collection[str], today: date | None = None
+    ) -> None:
         """Store `rows` as the whole result of `days`; a day without rows becomes empty."""
         if len(days) > 1:
             # Gathers a small day into one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", "report_day")
-        stored = set(self.days()).intersection(days)
-        emptied = set()
-        if stored:
-            rows = materialize(rows)
-            filled = rows.select("report_day").distinct().collect()
-            emptied = stored.difference(row.report_day for row in filled)
+        before = {day: self._folder.names(_within(day)) for day in days}
         self.overwrite(rows)
-        self.drop_days(emptied)
-        self.add_partitions([(day,) for day in set(days).difference(self.days())])
+        # The write replaces the days that have rows, and gives their files new names.
+        empty = [day for day in days if self._folder.names(_within(day)) == before[day]]
+        self.add_partitions([(day,) for day in empty if before[day]])
+        self.drop_days([day for day in empty if before[day]])
+        self.add_partitions([(day,) for day in empty])
+        for day in days:
+            note = {"built_on": str(today or current_day()), "files": self._count_files(day)}
+            self._folder.note(f"{_within(day)}/{_FINISHED_NOTE}", json.dumps(note))
 
     def write_day(self, rows: DataFrame, day: str, *, replace: bool = True) -> None:
         """Store `rows` under `day`. Without `replace`, a day that is stored already is an error."""
@@ -160,3 +268,10 @@ class DayTable(Table):
     def drop_days(self, days: Collection[str]) -> None:
         """Drop days with their rows; a missing one is no error."""
         self.drop_partitions([(day,) for day in days])
+
+    def _count_files(self, day: str) -> int:
+        return self._folder.count(f"{_within(day)}/*.parquet")
+
+
+def _within(day: str) -> str:
+    return f"report_day={day}"

@@ -1,13 +1,17 @@
 """Working storage in the cluster's shared folder, so that jobs survive the loss of executors."""
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most rows, of a few numbers each, that are ever marked for broadcast.
 BROADCAST_ROWS = 2_000_000
+CONCURRENT_JOBS = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +35,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/searchtrail-{uuid4().hex}"
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """Create an empty catalog database in the shared folder and return its name."""
-    name = f"searchtrail_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": scratch_folder(spark)})
+def scratch_database(spark: SparkSession, folder: str | None = None) -> str:
+    """Create a catalog database, by default in a new part of the shared folder; return its name."""
+    name, folder = f"searchtrail_{uuid4().hex}", folder or scratch_folder(spark)
+    spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": folder})
     return name
 
 
@@ -67,3 +71,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     """Count a table of fixed-width rows and mark it for broadcast only if it is small enough."""
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run `job` on each item, a few at a time, so that one's commit leaves the cluster not idle.
+
+    After a failure, the jobs that are running finish and no further one starts.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Each job needs a copy of its own of the thread's Spark properties.
+        jobs = [(inheritable_thread_target(spark)(job), item) for item in items]
+        return list(pool.map(lambda pair: pair[0](pair[1]), jobs))
