@@ -57,6 +57,12 @@ def _parse_whole(text: Column) -> tuple[Column, Column]:
     return F.from_json(envelope, schema, _STRICT_JSON), seal
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a line also fits as an object's value, which one that closes its envelope does not."""
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.size(F.json_object_keys(enclosed)) == 1
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the `status` of each `json_text`, and its nested `session` if that is `loaded`.
 
@@ -71,6 +77,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         & (parsed.seal == seal)
         & (F.size(parsed["values"]) == 1)
         & session.isNotNull()
+        & _is_one_value(F.col("json_text"))
     )
     unkeyed = session.fullvisitorid.isNull() | session.visitid.isNull() | session.date.isNull()
     status = (

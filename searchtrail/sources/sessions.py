@@ -1,11 +1,12 @@
 """Reading the sharded session exports, all of them or chosen days."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,16 +15,15 @@ from searchtrail.days import day_key, parse_day
 from searchtrail.functions.dates import report_day, shard_day, to_day
 from searchtrail.schemas import ALL_FIELDS, shard_schema
 
-# Up to this many days are also stated as substring tests, which Parquet can check per row group.
-_PUSHED_DAYS = 31
-
 
 def load_shards(
     reader: DataFrameReader | DataStreamReader, source: str, hit_fields: Collection[str]
 ) -> DataFrame:
     """Load `source`, in any of the forms that `scan_sessions` takes, as a table or a stream."""
     if "/" not in source:
-        return reader.table(source)
+        sessions, hit = reader.table(source), shard_schema(hit_fields)["hits"].dataType.elementType
+        whole = ALL_FIELDS.issubset(hit_fields)
+        return sessions if whole else sessions.withColumn("hits", _projected("hits", hit))
     sessions = reader.schema(shard_schema(hit_fields)).parquet(source)
     if not source.endswith("*"):
         return sessions
@@ -32,6 +32,20 @@ def load_shards(
     return sessions.withColumn("table_suffix", F.regexp_extract("_metadata.file_path", pattern, 1))
 
 
+def _projected(path: str, wanted: StructType) -> Column:
+    """Rebuild an array of structs from the paths of the wanted fields, which any source can prune.
+
+    A path cannot reach into a second array, so product lists are read whole or not at all.
+    """
+    fields = {
+        field.name: _projected(f"{path}.{field.name}", field.dataType)
+        if isinstance(field.dataType, StructType)
+        else F.col(f"{path}.{field.name}")
+        for field in wanted
+    }
+    return F.arrays_zip(*[values.alias(name) for name, values in fields.items()])
+
+
 def scan_sessions(
     spark: SparkSession, source: str, hit_fields: Collection[str] = ALL_FIELDS
 ) -> DataFrame:
@@ -42,7 +56,7 @@ def scan_sessions(
         source: A Parquet path whose rows or partition folders carry `table_suffix`; a wildcard
             such as `/exports/web_*`, where the rest of each folder's name is the suffix; or,
             without any slash, a catalog table.
-        hit_fields: The leaf fields of a hit to read from Parquet paths.
+        hit_fields: The leaf fields of a hit to read.
     """
     return load_shards(spark.read, source, hit_fields)
 
@@ -56,13 +70,34 @@ def with_report_day(sessions: DataFrame) -> DataFrame:
     return dated.where(to_day("report_day").isNotNull())
 
 
+def _covering_prefixes(first: str, last: str, prefix: str = "") -> Iterator[str]:
+    """The fewest prefixes that the eight-digit numbers from `first` to `last`, and no others, have."""
+    lowest, highest = prefix.ljust(8, "0"), prefix.ljust(8, "9")
+    if first <= lowest and highest <= last:
+        yield prefix
+    elif first <= highest and lowest <= last:
+        for digit in "0123456789":
+            yield from _covering_prefixes(first, last, prefix + digit)
+
+
+def _skip_other_shards(
+    sessions: DataFrame, prefixes: Collection[str], endings: Collection[str] = ()
+) -> DataFrame:
+    """Filter by substring tests, which Parquet can check per row group, unlike a pattern."""
+    tests = [f"contains(table_suffix, '_{prefix}')" for prefix in prefixes]
+    tests += [f"endswith(table_suffix, '_{ending}')" for ending in endings]
+    return sessions.where(" OR ".join(tests) or "false")
+
+
 def scan_days(sessions: DataFrame, days: Collection[str]) -> DataFrame:
     """Keep the shards of `days` and add `report_day`. Other shards are skipped at the scan."""
-    for day in days:
-        parse_day(day)
-    if 0 < len(days) <= _PUSHED_DAYS:
-        sessions = sessions.where(" OR ".join(f"contains(table_suffix, '_{day}')" for day in days))
-    dated = sessions.withColumn("report_day", shard_day("table_suffix"))
+    prefixes = []
+    numbered = enumerate(sorted(set(days)))
+    for _, pairs in groupby(numbered, lambda pair: parse_day(pair[1]).toordinal() - pair[0]):
+        run = [day for _, day in pairs]
+        in_use = {day[:length] for day in run for length in range(9)}
+        prefixes += filter(in_use.__contains__, _covering_prefixes(run[0], run[-1]))
+    dated = _skip_other_shards(sessions, prefixes).withColumn("report_day", shard_day("table_suffix"))
     return dated.where(F.col("report_day").isin(list(days)))
 
 
@@ -72,9 +107,14 @@ def scan_day(sessions: DataFrame, day: str) -> DataFrame:
 
 
 def scan_trailing_days(sessions: DataFrame, today: date, days: int = 7) -> DataFrame:
-    """Keep the shards whose names end in one of the `days` days before `today`."""
-    day = shard_day("table_suffix", at_end=True)
-    return sessions.where(day.between(day_key(today, -days), day_key(today, -1)))
+    """Keep the shards whose names end in one of the `days` days before `today`.
+
+    The digits are compared as text, so shorter and longer numbers between the bounds count too.
+    """
+    first, last = day_key(today, -days), day_key(today, -1)
+    shorter = [last[:length] for length in range(1, 8) if last[:length] > first]
+    nearby = _skip_other_shards(sessions, list(_covering_prefixes(first, last)), shorter)
+    return nearby.where(shard_day("table_suffix", at_end=True).between(first, last))
 
 
 def shard_days(sessions: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """Reading shards, parsing exports, and the catalog tables that hold results."""
 
 import json
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,12 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchtrail.days import day_range
 from searchtrail.operators.hits import project_products
 from searchtrail.schemas import PRODUCT, SEARCH_FIELDS, session_schema
 from searchtrail.sources.exports import parse_export_lines, read_export_files
-from searchtrail.sources.sessions import scan_day, scan_sessions, shard_days, union_sessions
+from searchtrail.sources.sessions import (
+    scan_day,
+    scan_days,
+    scan_sessions,
+    scan_trailing_days,
+    shard_days,
+    union_sessions,
+)
 from searchtrail.sources.streams import session_stream
 from searchtrail.sources.tables import DayTable
+from searchtrail.workspace import scratch_database
 from tests.builders import frame, hit, session, write_file
 from tests.compare import assert_rows
 
@@ -46,6 +56,16 @@ def test_shards_of_other_days_are_not_opened(spark, tmp_path):
     assert len(scan_day(scan_sessions(spark, f"{tmp_path}/web_*"), "20240301").collect()) == 1
 
 
+def test_pushed_day_filters_lose_no_shard(spark):
+    days = day_range("20221220", "20240310")
+    digits = [*days, "20240230", "2024", "202403", "2024023", "202402261", "202403031", "2024022"]
+    shards = frame(spark, [(f"s_{number}",) for number in digits], "table_suffix string")
+    for wanted in (days[5:-5], days[::3], []):
+        assert_rows(scan_days(shards, wanted).select("report_day"), zip(wanted))
+    in_week = [(f"s_{number}",) for number in digits if "20240226" <= number <= "20240303"]
+    assert_rows(scan_trailing_days(shards, date(2024, 3, 4)), in_week)
+
+
 def test_sessions_can_come_from_the_catalog(spark):
     frame(spark, [session(hit())]).createOrReplaceTempView("exported_sessions")
     assert scan_sessions(spark, "exported_sessions").count() == 1
@@ -98,7 +118,7 @@ LINES = {
     "malformed": [
         *(None, "", " ", "null", "7", "interrupted", f"[{line()}]", line()[:-1]),
         *(f"{line()} x", f"{line()}{line()}", f"{line()},{line()}", f"{line()}]}}"),
-        line().replace('"', "'"),
+        *(line().replace('"', "'"), f'{line()}],"x":[1', f'{line()},"x":1'),
         *(line(visitId="1"), line(visitId=1.5), line(visitId=2**63), line(visitId="")),
         *(line(hits="many"), line(hits={}), line(hits=[1]), line(hits=[{"hitNumber": "last"}])),
         line(hits=[{"product": [{"isClick": "yes"}]}, {}]),
@@ -160,9 +180,19 @@ def test_somebody_elses_table_is_left_alone(spark, database):
         DayTable(spark, "parquet.`/some/path`", schema)
 
 
-def test_files_that_the_catalog_does_not_know_are_left_alone(spark, database):
-    folder = f"{spark.catalog.getDatabase(database).locationUri}/forgotten"
+def test_somebody_elses_files_are_left_alone(spark, database):
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/forgotten.data"
     spark.range(1).write.parquet(folder)
-    with pytest.raises(RuntimeError, match="persistent catalog"):
+    with pytest.raises(ValueError, match="not created by searchtrail"):
         DayTable(spark, f"{database}.forgotten", StructType.fromDDL("n bigint"))
+    assert not spark.catalog.tableExists(f"{database}.forgotten")
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_a_table_is_found_again_from_its_folder_alone(spark, tmp_path):
+    first, second = (f"{scratch_database(spark, f'{tmp_path}/a b')}.numbers" for _ in range(2))
+    rows = frame(spark, [(1, "20240301")], "n bigint, report_day string")
+    table = DayTable(spark, first, StructType.fromDDL("n bigint"))
+    table.replace_days(rows, ["20240301", "20240302"])
+    assert DayTable(spark, second).days() == ["20240301", "20240302"]
+    assert_rows(DayTable(spark, second).read(), rows)
