@@ -14,16 +14,16 @@ ACCENTED_LETTERS = {
     "y": "ÿ",
     "n": "ñ",
 }
+FOLDED_FROM = "".join(ACCENTED_LETTERS.values())
+FOLDED_TO = "".join(letter * len(forms) for letter, forms in ACCENTED_LETTERS.items())
 
 # What separates the words of a slug: hyphens and ASCII white space without the vertical tab.
-_SEPARATORS = r"\- \t\n\f\r"
+SEPARATORS = r"\- \t\n\f\r"
 
 
 def without_accents(text: Column) -> Column:
     """Fold `ACCENTED_LETTERS`. Upper case, other letters and combining marks pass through."""
-    accented = "".join(ACCENTED_LETTERS.values())
-    plain = "".join(letter * len(forms) for letter, forms in ACCENTED_LETTERS.items())
-    return F.translate(text, accented, plain)
+    return F.translate(text, FOLDED_FROM, FOLDED_TO)
 
 
 def plain_lower(text: Column) -> Column:
@@ -39,8 +39,8 @@ def slug(phrase: Column) -> Column:
     Only ASCII letters, digits and underscores survive, so the slug of a phrase may be empty.
     """
     spelled_out = F.replace(plain_lower(phrase), F.lit("&"), F.lit("-e-"))
-    kept = F.regexp_replace(spelled_out, f"[^a-z0-9_{_SEPARATORS}]+", "")
-    return F.btrim(F.regexp_replace(kept, f"[{_SEPARATORS}]+", "-"), F.lit("-"))
+    kept = F.regexp_replace(spelled_out, f"[^a-z0-9_{SEPARATORS}]+", "")
+    return F.btrim(F.regexp_replace(kept, f"[{SEPARATORS}]+", "-"), F.lit("-"))
 
 
 def slug_words(search: Column) -> Column:

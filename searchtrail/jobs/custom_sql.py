@@ -1,39 +1,127 @@
-"""Running a SQL template of one's own in place of the built-in report."""
+"""Running a SQL template of one's own, which may build on the rules of the search report.
+
+A template is a file with a Spark SQL query. It reads each parameter as `:name` and each of these
+views as `IDENTIFIER(:name)`:
+
+- `source`: all sessions, with `shard_day` added.
+- `sessions`: those that pass the parameters `hostname` and `network`, and lie in the shards of
+  `date` if that is given. Each has a `session_id`, by which the next three views join.
+- `search_hits`: the hits of their searches, with `search`, `products`, `on_results`, `sku_clicked`
+  and `bounce`.
+- `purchases`: their `revenue` per parent `sku`.
+- `records`: their `freq`, `click`, `bounce`, `clicked_skus` and `net_revenue` per `search`.
+- `report`: their nested report, with `fullvisitorid`.
+
+The functions `fold_accents(text)`, `slug(phrase)`, `is_results_page(phrase, path)` and
+`parent_sku(sku)` apply the rules to any value but a lambda's variable.
+
+Statements that set the query up, such as `CREATE OR REPLACE TEMPORARY FUNCTION`, may come first,
+each followed by a line that reads `-- next statement`. Semicolons separate nothing.
+"""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from searchtrail.config import STANDARD_TRACKING, Tracking, TrafficRules
 from searchtrail.days import parse_day
 from searchtrail.functions.dates import shard_day
+from searchtrail.functions.sql_rules import RULE_FUNCTIONS
+from searchtrail.operators.purchases import purchases_by_sku
+from searchtrail.operators.records import session_term_stats
+from searchtrail.operators.report import search_kpis
+from searchtrail.operators.searches import search_hits
+from searchtrail.operators.traffic import eligible_sessions
+from searchtrail.sources.sessions import scan_day
 from searchtrail.sources.tables import DayTable
+from searchtrail.workspace import snapshot
 
 TEMPLATES = Path(__file__).parent / "templates"
 
+_SEPARATOR = re.compile(r"^[ \t]*-- next statement[ \t]*$", re.MULTILINE)
+# Templates share the session's function names, so only one is set up and analysed at a time.
+_ANALYSING = Lock()
+
 
 def run_template(
-    sessions: DataFrame, template: str | Path, parameters: Mapping[str, object]
+    sessions: DataFrame,
+    template: str | Path,
+    parameters: Mapping[str, object],
+    tracking: Tracking = STANDARD_TRACKING,
 ) -> DataFrame:
-    """Run the Spark SQL query in the file `template`.
+    """Run the query in the file `template`.
 
-    It reads the sessions, with `shard_day` added, as `IDENTIFIER(:source)`, and each parameter as
-    `:name`. Values are bound, never pasted into the text, and a missing one raises at once.
-    Statements that set the query up, such as `CREATE OR REPLACE TEMPORARY FUNCTION`, may come
-    first, each closed by a semicolon at the end of a line.
+    Values are bound, never pasted into the text, and a missing one raises at once. Only the views
+    and functions that the text mentions are made.
+    """
+    spark, text = sessions.sparkSession, Path(template).read_text(encoding="utf-8")
+    *setup, query = _SEPARATOR.split(text)
+    views = _views(sessions, parameters, tracking)
+    used = {name: make() for name, make in views.items() if re.search(rf":{name}\b", text)}
+    names = {name: f"{name}_{uuid4().hex}" for name in used}
+    rules = [statement for name, statement in RULE_FUNCTIONS.items() if name in text.lower()]
+    with _ANALYSING, ExitStack() as cleanup:
+        for name, rows in used.items():
+            rows.createTempView(names[name])
+            cleanup.callback(spark.catalog.dropTempView, names[name])
+        for statement in [*rules, *setup]:
+            spark.sql(statement)
+        return spark.sql(query, args={**parameters, **names})
+
+
+def _views(
+    source: DataFrame, parameters: Mapping[str, object], tracking: Tracking
+) -> dict[str, Callable[[], DataFrame]]:
+    @cache
+    def sessions() -> DataFrame:
+        if missing := {"hostname", "network"} - parameters.keys():
+            raise ValueError(f"the template's views need the parameter {min(missing)}")
+        rules = TrafficRules(parameters["hostname"], parameters["network"])
+        day = parameters.get("date")
+        shards = scan_day(source, day).drop("report_day") if day else source
+        return _with_session_id(eligible_sessions(shards, rules))
+
+    return {
+        "source": lambda: source.withColumn("shard_day", shard_day("table_suffix")),
+        "sessions": sessions,
+        "search_hits": lambda: search_hits(sessions(), tracking),
+        "purchases": lambda: purchases_by_sku(sessions(), tracking),
+        "records": lambda: session_term_stats(sessions(), tracking),
+        "report": lambda: search_kpis(sessions(), tracking, keep_visitor=True),
+    }
+
+
+def _with_session_id(sessions: DataFrame) -> DataFrame:
+    """Tell all rows apart, also repeated ones, in a way that every scan of them agrees on.
+
+    Rows of files are named by their place there. Others have to be numbered and stored.
     """
-    spark, view = sessions.sparkSession, f"sessions_{uuid4().hex}"
-    text = Path(template).read_text(encoding="utf-8")
-    *setup, query = re.split(r";[ \t]*\n", text.strip().removesuffix(";"))
-    for statement in setup:
-        spark.sql(statement)
-    sessions.withColumn("shard_day", shard_day("table_suffix")).createTempView(view)
     try:
-        return spark.sql(query, args={**parameters, "source": view})
-    finally:
-        spark.catalog.dropTempView(view)
+        place = F.concat_ws("/", F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+        return sessions.withColumn("session_id", place)
+    except AnalysisException:
+        number = F.monotonically_increasing_id().cast("string")
+        return snapshot(sessions.withColumn("session_id", number))
+
+
+def store_result(result: DataFrame, destination: str, day: str) -> DayTable:
+    """Store a result under `day`, with exactly its columns and types.
+
+    Raises:
+        ValueError: Before anything is written, if the destination stores other columns or types.
+    """
+    parse_day(day)
+    table = DayTable(result.sparkSession, destination, result.schema)
+    table.write_day(result, day)
+    return table
 
 
 def materialize_query(
@@ -44,8 +132,5 @@ def materialize_query(
     day: str,
 ) -> DayTable:
     """Run a template with `day` as `:date`, and store its result under that day."""
-    parse_day(day)
     result = run_template(sessions, template, {**parameters, "date": day})
-    table = DayTable(sessions.sparkSession, destination, result.schema)
-    table.write_day(result, day)
-    return table
+    return store_result(result, destination, day)

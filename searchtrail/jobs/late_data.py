@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.config import ReportConfig
 from searchtrail.functions.dates import interval_of, shard_day, to_day
-from searchtrail.jobs.refresh import report_table, source_sessions, store_days
-
-# The daily job runs at this hour (UTC) of the day after the one it reports on.
-RUN_HOUR = 7
+from searchtrail.jobs.refresh import RUN_HOUR, report_table, source_sessions, store_days
 
 
 def _last_run_missed(run_hour: int) -> Column:
@@ -48,6 +45,6 @@ def rerun_late_days(
         cutoff = F.lit(in_utc.isoformat()).cast("timestamp_ntz")
         arrivals = sessions.where(F.col("landed_at") > cutoff)
     late_rows = count_late_rows(arrivals, run_hour)
-    stale = [day for day in report_table(spark, config).days() if day in late_rows]
+    stale = [day for day in report_table(spark, config).started_days() if day in late_rows]
     store_days(sessions, config, stale)
     return {day: late_rows[day] for day in stale}

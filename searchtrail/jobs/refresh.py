@@ -1,4 +1,4 @@
-"""The daily report job, and its backfill."""
+"""The daily report job, its backfill, and catching up on missed days."""
 
 import logging
 from collections.abc import Sequence
@@ -6,20 +6,24 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtrail.config import ReportConfig
-from searchtrail.days import current_day, day_key, day_range, parse_day
-from searchtrail.jobs.custom_sql import materialize_query, run_template
+from searchtrail.days import current_day, day_key, day_range, days_before, parse_day
+from searchtrail.jobs.custom_sql import run_template
 from searchtrail.jobs.retention import expire_days
 from searchtrail.operators.report import search_kpis
 from searchtrail.operators.traffic import eligible_sessions
 from searchtrail.schemas import ALL_FIELDS, REPORT, REPORT_FIELDS
 from searchtrail.sources.sessions import scan_days, scan_sessions
 from searchtrail.sources.tables import DayTable
+from searchtrail.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_STEP = 31
+# The daily job runs at this hour (UTC) of the day after the one it reports on.
+RUN_HOUR = 7
+DAYS_PER_STEP = 7
 
 
 def source_sessions(spark: SparkSession, config: ReportConfig) -> DataFrame:
@@ -27,16 +31,27 @@ def source_sessions(spark: SparkSession, config: ReportConfig) -> DataFrame:
     return scan_sessions(spark, config.source, ALL_FIELDS if config.query_path else REPORT_FIELDS)
 
 
+def _template_result(sessions: DataFrame, config: ReportConfig, day: str) -> DataFrame:
+    parameters = {**asdict(config.traffic), "date": day}
+    return run_template(sessions, config.query_path, parameters, config.tracking)
+
+
 def report_table(spark: SparkSession, config: ReportConfig) -> DayTable:
-    """Open a deployment's destination, creating it if need be."""
+    """Open a deployment's destination, creating it if need be.
+
+    Raises:
+        ValueError: If the report's columns or types are not those that the destination stores.
+    """
     schema = REPORT
     if config.query_path:
-        parameters = {**asdict(config.traffic), "date": day_key(current_day())}
-        schema = run_template(source_sessions(spark, config), config.query_path, parameters).schema
+        sessions = source_sessions(spark, config)
+        schema = _template_result(sessions, config, day_key(current_day())).schema
     return DayTable(spark, config.destination, schema)
 
 
-def store_days(sessions: DataFrame, config: ReportConfig, days: Sequence[str]) -> DayTable:
+def store_days(
+    sessions: DataFrame, config: ReportConfig, days: Sequence[str], today: date | None = None
+) -> DayTable:
     """Build the reports of `days` from their shards and replace those days in the destination.
 
     The built-in report takes one scan and one write for all days; a template runs once per day.
@@ -44,10 +59,11 @@ def store_days(sessions: DataFrame, config: ReportConfig, days: Sequence[str]) -
     table = report_table(sessions.sparkSession, config)
     if config.query_path:
         for day in days:
-            materialize_query(sessions, config.query_path, asdict(config.traffic), table.name, day)
+            result = _template_result(sessions, config, day_key(parse_day(day)))
+            table.replace_days(result.withColumn("report_day", F.lit(day)), [day], today)
     elif days:
         eligible = eligible_sessions(scan_days(sessions, days), config.traffic)
-        table.replace_days(search_kpis(eligible, config.tracking, by=["report_day"]), days)
+        table.replace_days(search_kpis(eligible, config.tracking, by=["report_day"]), days, today)
     log.info("stored %d day(s) in %s", len(days), table.name)
     return table
 
@@ -64,7 +80,7 @@ def refresh_day(
     """
     today = today or current_day()
     day = day_key(today, -1) if day is None else day_key(parse_day(day))
-    table = store_days(source_sessions(spark, config), config, [day])
+    table = store_days(source_sessions(spark, config), config, [day], today)
     expire_days(table, today, config.total_days, exact=True)
     return table
 
@@ -81,7 +97,7 @@ def backfill_days(
     """Store the reports from `first` to `last`, without expiry, and return the days built.
 
     Days that are stored already are skipped unless `rebuild` is set, so running it again resumes
-    after a stop. Each step is one Spark job; smaller steps lose less work to a stop.
+    after a stop. Each step reads only its own shards and is committed on its own, a few at a time.
     """
     if days_per_step < 1:
         raise ValueError("days_per_step must be at least 1")
@@ -89,6 +105,24 @@ def backfill_days(
     finished = set() if rebuild else set(report_table(spark, config).days())
     pending = [day for day in wanted if day not in finished]
     sessions = source_sessions(spark, config)
-    for start in range(0, len(pending), days_per_step):
-        store_days(sessions, config, pending[start : start + days_per_step])
+    steps = [pending[at : at + days_per_step] for at in range(0, len(pending), days_per_step)]
+    side_by_side(spark, lambda days: store_days(sessions, config, days), steps)
     return pending
+
+
+def catch_up(
+    spark: SparkSession, config: ReportConfig, today: date | None = None, run_hour: int = RUN_HOUR
+) -> list[str]:
+    """Store the retained days that have no finished report, then drop all older days.
+
+    It needs to know nothing but the destination, so it can follow missed or stopped runs of other
+    processes. Only sessions that landed by `run_hour` of `today` count, which makes a repeated run
+    give the same reports. Returns the days built.
+    """
+    today = today or current_day()
+    finished = report_table(spark, config).days()
+    missing = [day for day in days_before(today, config.total_days) if day not in finished]
+    deadline = F.lit(f"{today} {run_hour}:00").cast("timestamp_ntz")
+    landed = source_sessions(spark, config).where(F.col("landed_at") <= deadline)
+    expire_days(store_days(landed, config, missing, today), today, config.total_days)
+    return missing
