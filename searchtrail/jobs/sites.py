@@ -1,125 +1,136 @@
-"""Refreshing the reports of several sites that share one session export, in a single scan."""
+"""Refreshing the reports of many sites in one call. A site that fails does not stop the others.
+
+Sites that run the built-in report on the same source share one scan of it, a group at a time.
+"""
 
-import hashlib
 import logging
-import re
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import cache
+from itertools import islice
 
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.config import ReportConfig, TrafficRules
-from searchtrail.days import day_key, days_before
-from searchtrail.jobs.refresh import report_table, source_sessions
-from searchtrail.jobs.retention import expire_days, last_expired_day
+from searchtrail.config import ReportConfig
+from searchtrail.days import day_key, days_before, parse_day
+from searchtrail.jobs.deployments import Site
+from searchtrail.jobs.refresh import report_table, source_sessions, store_days
+from searchtrail.jobs.retention import expire_days
 from searchtrail.operators.report import build_report, summarize_sessions
 from searchtrail.operators.traffic import is_eligible
-from searchtrail.sources.sessions import with_report_day
+from searchtrail.sources.sessions import scan_days, scan_sessions, shard_days
 from searchtrail.sources.tables import DayTable
-from searchtrail.workspace import materialize
+from searchtrail.workspace import scratch_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
-# Every site adds a condition to the shared scan, so a longer list is refused as a mistake.
-MAX_SITES = 1_000
-CONCURRENT_WRITES = 8
-
-# However long the retention, days without any report row are registered only this far back.
-EMPTY_DAYS = 366
-
+# Every site adds a condition to a shared scan, so the sites are worked through in groups.
+SITES_PER_SCAN = 100
 
-def check_patterns(spark: SparkSession, rules: TrafficRules) -> None:
-    """Raise `ValueError` unless Spark can compile both patterns."""
-    probe = "SELECT text RLIKE :hostname, text RLIKE :network FROM VALUES ('') AS probe(text)"
-    try:
-        spark.sql(probe, args={"hostname": rules.hostname, "network": rules.network}).collect()
-    except PySparkException as error:
-        raise ValueError(f"invalid pattern in {rules}") from error
+_SITE_FAULTS = (OSError, Py4JJavaError, PySparkException, ValueError)
 
 
-def _table_name(site: Row) -> str:
-    """A readable name for a site's destination, with a digest that keeps similar names apart."""
-    parts = (site.dest_project_id, site.dest_dataset_id, site.dest_table_id)
-    words = "_".join(re.findall("[a-z0-9]+", " ".join(parts).lower()))
-    digest = hashlib.blake2s(site.config_name.encode(), digest_size=6).hexdigest()
-    return f"site_{words:.100}_{digest}"
+def run_daily_jobs(spark: SparkSession, sites: Iterable[Site], today: date) -> dict[str, DayTable]:
+    """Do for every site what `refresh_day` does; return the tables of those that succeeded."""
+    return _refresh(spark, sites, today, lambda _: [day_key(today, -1)], exact_expiry=True)
 
 
-def load_sites(rows: DataFrame, source: str, database: str) -> dict[str, ReportConfig]:
-    """Turn a table of deployments into configurations by name, with destinations in `database`.
+def refresh_sites(spark: SparkSession, sites: Iterable[Site], today: date) -> dict[str, DayTable]:
+    """Store each site's retained days since its source's first shard, and drop its older ones.
 
-    A deployment with an invalid pattern or retention is logged and left out.
+    Returns the tables of the sites that succeeded.
     """
-    listed = rows.limit(MAX_SITES + 1).collect()
-    if len(listed) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} sites; refresh them in several runs")
-    sites = {}
-    for site in listed:
-        rules = TrafficRules(site.hostname, site.geonetworklocation)
-        destination = f"{database}.{_table_name(site)}"
-        try:
-            check_patterns(rows.sparkSession, rules)
-            sites[site.config_name] = ReportConfig(source, destination, rules, site.total_days)
-        except ValueError as error:
-            log.warning("skipping site %s: %s", site.config_name, error)
-    return sites
-
 
-def _claiming_sites(sites: Mapping[str, ReportConfig], today: date) -> Column:
-    """The names of the sites that retain a session's day and accept its traffic."""
+    @cache
+    def age(source: str) -> int:
+        days = shard_days(scan_sessions(spark, source))
+        return (today - parse_day(days[0])).days if days else 0
 
-    def claims(config: ReportConfig) -> Column:
-        retained = F.col("report_day") > last_expired_day(today, config.total_days)
-        return retained & is_eligible(config.traffic)
+    def retained(config: ReportConfig) -> list[str]:
+        return days_before(today, min(config.total_days, age(config.source)))
 
-    names = [F.when(claims(config), name) for name, config in sites.items()]
-    return F.array_compact(F.array(*names))
+    return _refresh(spark, sites, today, retained, exact_expiry=False)
 
 
-def site_reports(spark: SparkSession, sites: Mapping[str, ReportConfig], today: date) -> DataFrame:
-    """The retained reports of all sites, by `site` and `report_day`.
+def site_reports(spark: SparkSession, sites: Mapping[ReportConfig, Sequence[str]]) -> DataFrame:
+    """The reports of sites that share source and tracking, each for its own run of days.
 
-    A session is read and summarized once, however many sites it counts for.
+    `site` is a site's place in the mapping. A session is read and summarized once, however many
+    sites it counts for.
     """
-    longest = max(sites.values(), key=lambda config: config.total_days)
-    shared = (longest.source, longest.tracking, None)
-    if any((c.source, c.tracking, c.query_path) != shared for c in sites.values()):
-        raise ValueError("sites refreshed together need one source, one tracking and no template")
-
-    day = F.col("report_day")
-    is_retained = (day > last_expired_day(today, longest.total_days)) & (day < day_key(today))
-    sessions = with_report_day(source_sessions(spark, longest)).where(is_retained)
+    shared = next(iter(sites))
+    sessions = scan_days(source_sessions(spark, shared), set().union(*sites.values()))
+    claims = [
+        F.when(F.col("report_day").between(days[0], days[-1]) & is_eligible(config.traffic), site)
+        for site, (config, days) in enumerate(sites.items())
+        if days
+    ]
     # As a generator this drops unclaimed sessions without matching every pattern a second time.
-    if_claimed = F.filter(F.array(_claiming_sites(sites, today)), lambda names: F.size(names) > 0)
+    claiming = F.array_compact(F.array(*claims).cast("array<int>"))
+    if_claimed = F.filter(F.array(claiming), lambda numbers: F.size(numbers) > 0)
     claimed = sessions.withColumn("sites", F.explode(if_claimed))
-    summaries = summarize_sessions(claimed, longest.tracking).withColumn("site", F.explode("sites"))
+    summaries = summarize_sessions(claimed, shared.tracking).withColumn("site", F.explode("sites"))
     return build_report(summaries, by=["site", "report_day"])
 
 
-def refresh_sites(
-    spark: SparkSession, sites: Mapping[str, ReportConfig], today: date
-) -> dict[str, DayTable]:
-    """Store each site's reports of its `total_days` before `today`, and drop its older ones.
+def stage_reports(
+    spark: SparkSession, sites: Mapping[ReportConfig, Sequence[str]]
+) -> dict[ReportConfig, DataFrame]:
+    """Write `site_reports` to a folder per site, so that each site reads only its own rows."""
+    reports, folder = site_reports(spark, sites), scratch_folder(spark)
+    reports.write.partitionBy("site").parquet(folder)
+    staged = spark.read.schema(reports.schema).parquet(folder)
+    return {config: staged.where(F.col("site") == site) for site, config in enumerate(sites)}
 
-    Returns the tables by site.
-    """
-    if not sites:
-        return {}
-    reports = materialize(site_reports(spark, sites, today))
-
-    def store(name: str) -> DayTable:
-        table, total_days = report_table(spark, sites[name]), sites[name].total_days
-        expired = last_expired_day(today, total_days)
-        days = {day for day in table.days() if expired < day < day_key(today)}
-        days.update(days_before(today, min(total_days, EMPTY_DAYS)))
-        table.replace_days(reports.where(F.col("site") == name), days)
-        expire_days(table, today, total_days)
-        return table
-
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        tables = pool.map(inheritable_thread_target(spark)(store), sites)
-        return dict(zip(sites, tables, strict=True))
+
+def _refresh(
+    spark: SparkSession,
+    sites: Iterable[Site],
+    today: date,
+    days_of: Callable[[ReportConfig], Sequence[str]],
+    *,
+    exact_expiry: bool,
+) -> dict[str, DayTable]:
+    def store(job: tuple[str, ReportConfig, DataFrame | None]) -> tuple[str, DayTable | None]:
+        name, config, staged = job
+        try:
+            if staged is None:
+                table = store_days(source_sessions(spark, config), config, days_of(config), today)
+            else:
+                table = report_table(spark, config)
+                table.replace_days(staged, days_of(config), today)
+            expire_days(table, today, config.total_days, exact=exact_expiry)
+        except _SITE_FAULTS as error:
+            log.warning("site %s failed: %s", name, error)
+            return name, None
+        return name, table
+
+    tables, waiting = {}, iter(sites)
+    while group := dict(islice(waiting, SITES_PER_SCAN)):
+        staged = _stage_shared(spark, group.values(), days_of)
+        jobs = [(name, config, staged.get(config)) for name, config in group.items()]
+        tables |= {name: table for name, table in side_by_side(spark, store, jobs) if table}
+    return tables
+
+
+def _stage_shared(
+    spark: SparkSession,
+    configs: Iterable[ReportConfig],
+    days_of: Callable[[ReportConfig], Sequence[str]],
+) -> dict[ReportConfig, DataFrame]:
+    """Stage the reports that can share a scan. If one fails, its sites are left to run alone."""
+    sharing, staged = defaultdict(list), {}
+    for config in configs:
+        if not config.query_path:
+            sharing[config.source, config.tracking].append(config)
+    for (source, _), together in sharing.items():
+        try:
+            if len(together) > 1:
+                staged |= stage_reports(spark, {config: days_of(config) for config in together})
+        except _SITE_FAULTS as error:
+            log.warning("the shared scan of %s failed: %s", source, error)
+    return staged

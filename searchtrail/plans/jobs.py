@@ -1,5 +1,6 @@
 """The batch jobs run into empty destinations, each with a summary of what it stored."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, replace
 from datetime import timedelta
 from functools import reduce
@@ -8,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.analytics import audits
 from searchtrail.days import day_key
 from searchtrail.functions.arrays import length
-from searchtrail.jobs import custom_sql, late_data, refresh, requests, retention, sites
+from searchtrail.functions.dates import report_day
+from searchtrail.jobs import custom_sql, deployments, late_data, refresh, requests, retention, sites
 from searchtrail.jobs.current_sessions import CurrentSessions
+from searchtrail.jobs.erasure import SessionStore
 from searchtrail.jobs.ingest import ORIGIN, ExportLoader
 from searchtrail.operators.report import MEASURES, flatten_report, search_kpis
 from searchtrail.operators.traffic import session_revenue
@@ -19,7 +23,17 @@ from searchtrail.plans import shop
 from searchtrail.schemas import REPORT, REPORT_FIELDS, VISIT_KEY
 from searchtrail.sources.sessions import scan_day, shard_days
 from searchtrail.sources.tables import DayTable
-from searchtrail.workspace import materialize, scratch_database
+from searchtrail.workspace import materialize, scratch_database, scratch_folder
+
+# The shop's names for its sources and queries, and the sites that depart from their listed job.
+_EXPORTS, _REPORT = "web_*", "sql/daily_report.sql"
+_SOURCES = {_EXPORTS: "web_sessions", "intraday_*": "intraday_sessions"}
+_QUERIES = {_REPORT: None, "sql/networks.sql": str(custom_sql.TEMPLATES / "network_traffic.sql")}
+_OVERRIDES = {
+    "mobile": {"table_id": "intraday_*"},
+    "desktop": {"query_path": "sql/networks.sql", "dest_table_id": "networks_{}"},
+    "staging": {"query_path": "sql/missing.sql"},
+}
 
 
 def report_rows(reports: DataFrame) -> DataFrame:
@@ -27,9 +41,9 @@ def report_rows(reports: DataFrame) -> DataFrame:
     return flatten_report(reports).select("report_day", "date", "terms", "user_revenue", *MEASURES)
 
 
-def _by_day(spark: SparkSession, name: str, values: dict[str, int]) -> DataFrame:
-    days, numbers = pa.array(values, pa.string()), pa.array(values.values(), pa.int64())
-    return spark.createDataFrame(pa.table({"report_day": days, name: numbers}))
+def _by_day(spark: SparkSession, name: str, values: dict, kind: str = "int64") -> DataFrame:
+    days, column = pa.array(values, pa.string()), pa.array(values.values(), kind)
+    return spark.createDataFrame(pa.table({"report_day": days, name: column}))
 
 
 def _totals(reports: DataFrame, *keys: str) -> DataFrame:
@@ -88,6 +102,21 @@ def backfill_days(spark: SparkSession, folder: str) -> DataFrame:
     return _day_totals(refresh.report_table(spark, config))
 
 
+def catch_up_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up on two mornings and, after three missed ones, today; the days then stored."""
+    config, location = shop.report_config(spark, folder), scratch_folder(spark)
+    for days_ago in (5, 4, 0):
+        # Like a new process, each run starts from a catalog database that knows no table.
+        config = replace(config, destination=f"{scratch_database(spark, location)}.search_reports")
+        refresh.catch_up(spark, config, shop.today(spark) - timedelta(days=days_ago))
+    table = refresh.report_table(spark, config)
+    return (
+        _day_totals(table)
+        .join(_by_day(spark, "built_on", table.built_on(), "date32"), "report_day")
+        .select("report_day", "built_on", "report_rows", "user_revenue", "net_search_rvn")
+    )
+
+
 def rerun_late_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's report as its morning run saw it, and after late sessions were picked up."""
     config = shop.report_config(spark, folder)
@@ -121,11 +150,18 @@ def replay_refresh_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sites(listed: DataFrame, folder: str, database: str) -> Iterator[deployments.Site]:
+    sources = {name: shop.table_path(folder, table) for name, table in _SOURCES.items()}
+    return deployments.load_sites(listed, database, sources, _QUERIES)
+
+
 def refresh_all_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the retained reports of every configured site; the totals per site and day."""
-    database = scratch_database(spark)
-    listed = shop.table(spark, folder, "report_configs")
-    configs = sites.load_sites(listed, shop.table_path(folder, "web_sessions"), database)
+    own_table = F.concat_ws("_", "config_name", "dest_table_id")
+    listed = shop.table(spark, folder, "report_configs").withColumns(
+        {"table_id": F.lit(_EXPORTS), "query_path": F.lit(_REPORT), "dest_table_id": own_table}
+    )
+    configs = _sites(listed, folder, scratch_database(spark))
     stored = [
         table.read().withColumn("config_name", F.lit(name))
         for name, table in sites.refresh_sites(spark, configs, shop.today(spark)).items()
@@ -135,6 +171,68 @@ def refresh_all_configs(spark: SparkSession, folder: str) -> DataFrame:
     return _totals(reports, "config_name", "report_day").drop("term_rows")
 
 
+def refresh_site_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every site's daily job with its own source, query and destination; what each stored."""
+    listed, database = shop.table(spark, folder, "report_configs"), scratch_database(spark)
+    for name, changes in _OVERRIDES.items():
+        is_site = F.col("config_name") == name
+        listed = listed.withColumns(
+            {key: F.when(is_site, value).otherwise(F.col(key)) for key, value in changes.items()}
+        )
+    tables = sites.run_daily_jobs(spark, _sites(listed, folder, database), shop.today(spark))
+
+    def totals(name: str) -> DataFrame:
+        stored = tables[name].read()
+        money = "revenue" if "revenue" in stored.columns else "user_revenue"
+        return stored.agg(F.lit(name), F.count("*"), F.sum(money))
+
+    nothing = spark.createDataFrame([], "config_name string, row_count bigint, revenue double")
+    found = reduce(DataFrame.union, map(totals, tables), nothing.limit(0))
+    return listed.join(found, "config_name", "left").select(
+        "config_name",
+        deployments.destination(shop.yesterday(spark)).alias("destination"),
+        F.col("row_count").isNotNull().alias("stored"),
+        "row_count",
+        "revenue",
+    )
+
+
+def custom_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what crediting every clicked product would change per term, computed by a template."""
+    template = custom_sql.TEMPLATES / "any_clicked_product.sql"
+    sessions = shop.sessions(spark, folder, REPORT_FIELDS)
+    result = custom_sql.run_template(sessions, template, asdict(shop.traffic(spark)))
+    destination = shop.scratch_table(spark, "any_clicked_product")
+    table = custom_sql.store_result(result, destination, shop.yesterday(spark))
+    return table.read().drop("report_day")
+
+
+def erase_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all sessions and reports, then erase the scrapers; each day's sizes before and after."""
+    store = SessionStore(spark, shop.scratch_table(spark, "sessions"))
+    store.load(shop.sessions(spark, folder))
+    config, sessions = shop.report_config(spark, folder), store.table.read()
+    reports = refresh.store_days(sessions, config, shard_days(sessions))
+
+    def sizes(stage: str) -> DataFrame:
+        shards = store.table.read().groupBy("table_suffix").agg(F.count("*").alias("sessions"))
+        days = reports.read().groupBy("report_day").agg(
+            F.count("*").alias("rows"), F.sum(length("results.search_data")).alias("terms")
+        )
+        dated = shards.select(report_day("table_suffix").alias("report_day"), "sessions")
+        return dated.unionByName(days, allowMissingColumns=True).withColumn("stage", F.lit(stage))
+
+    before = materialize(sizes("before"))
+    robots = audits.robot_visitor_days(shop.eligible(spark, folder, {"eventCategory", "isClick"}))
+    store.erase(robots.where(F.col("reason") == "scraper"), config, shop.today(spark))
+    figures = [
+        F.zeroifnull(F.sum(F.when(F.col("stage") == stage, F.col(size)))).alias(f"{size}_{stage}")
+        for size in ("sessions", "rows", "terms")
+        for stage in ("before", "after")
+    ]
+    return before.union(sizes("after")).groupBy("report_day").agg(*figures)
+
+
 def materialize_query(spark: SparkSession, folder: str) -> DataFrame:
     """Store yesterday's traffic per network provider, computed by a SQL template."""
     template = custom_sql.TEMPLATES / "network_traffic.sql"

@@ -3,18 +3,26 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from searchtrail.config import ReportConfig
-from searchtrail.jobs import refresh
+from searchtrail.days import day_range
+from searchtrail.functions.purchases import parent_sku
+from searchtrail.functions.text import slug, without_accents
+from searchtrail.functions.urls import is_results_page
+from searchtrail.jobs import refresh, sites
 from searchtrail.jobs.current_sessions import CurrentSessions
 from searchtrail.jobs.custom_sql import TEMPLATES, materialize_query, run_template
+from searchtrail.jobs.deployments import load_sites, read_destination
+from searchtrail.jobs.erasure import SessionStore
 from searchtrail.jobs.ingest import ExportLoader
 from searchtrail.jobs.late_data import rerun_late_days
-from searchtrail.jobs.refresh import backfill_days, refresh_day, report_table
+from searchtrail.jobs.refresh import backfill_days, catch_up, refresh_day, report_table
 from searchtrail.jobs.requests import (
     JOB_NAME,
     REQUEST_COLUMNS,
@@ -22,9 +30,13 @@ from searchtrail.jobs.requests import (
     replay_refresh_requests,
 )
 from searchtrail.jobs.retention import expire_days
-from searchtrail.jobs.sites import load_sites, refresh_sites
-from tests.builders import RULES, frame, hit, session, write_file
+from searchtrail.jobs.sites import refresh_sites, run_daily_jobs
+from searchtrail.operators.report import MEASURES, summarize_sessions, visitor_day_kpis
+from searchtrail.operators.traffic import eligible_sessions
+from searchtrail.sources.tables import Table
+from tests.builders import RULES, buy, frame, hit, session, write_file
 from tests.compare import assert_rows
+from tests.messy import LABELS, PATHS, SKUS, messy_sessions
 
 DAYS = ["20240301", "20240302", "20240303"]
 TODAY = date(2024, 3, 4)
@@ -47,6 +59,14 @@ def files_of(table, day):
     return sorted(file for file in table.read().inputFiles() if f"={day}/" in file)
 
 
+def store_empty(table, *days):
+    table.replace_days(table.read().limit(0), days)
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 def test_daily_runs_store_yesterday_and_drop_the_expired_day(spark, config):
     refresh_day(spark, config, date(2024, 3, 3))
     refresh_day(spark, config, TODAY)
@@ -55,7 +75,7 @@ def test_daily_runs_store_yesterday_and_drop_the_expired_day(spark, config):
 
 def test_expiry_follows_today_and_only_a_successful_write(spark, config):
     table = report_table(spark, config)
-    table.add_partitions([("20240302",)])
+    store_empty(table, "20240302")
     with pytest.raises(AnalysisException):
         refresh_day(spark, replace(config, source=f"{config.source}/missing"), TODAY)
     for bad_day in ("", "2024-03-01"):
@@ -69,8 +89,9 @@ def test_a_backfill_resumes_where_it_stopped(spark, config, monkeypatch):
     store_days = refresh.store_days
 
     def stop_after_one_step(sessions, config, days):
+        if days != ["20240302"]:
+            raise KeyboardInterrupt
         store_days(sessions, config, days)
-        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "store_days", stop_after_one_step)
@@ -84,6 +105,33 @@ def test_a_backfill_resumes_where_it_stopped(spark, config, monkeypatch):
     assert_rows(revenue_by_day(table), [("20240302", 2), ("20240303", 3)])
 
 
+def test_a_failing_backfill_keeps_the_steps_that_finished(spark, config, tmp_path):
+    days = day_range("20240205", "20240303")
+    for day in days:
+        write_file(tmp_path / f"web_s_{day}" / "part.parquet", [session(hit(), date=day)])
+    # Made up for the test: a last shard that cannot be read.
+    (tmp_path / "web_s_20240303" / "part.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="20240303"):
+        backfill_days(spark, replace(config, source=f"{tmp_path}/web_*"), days[0], days[-1])
+    assert report_table(spark, config).days() == days[:21]
+
+
+def test_a_day_cut_short_does_not_pass_for_finished(spark, config):
+    config = replace(config, total_days=4)
+    assert catch_up(spark, config, TODAY) == ["20240229", *DAYS]
+    table = report_table(spark, config)
+    # What a stop leaves while a partition is being deleted, and just after it was swapped in.
+    half_deleted, swapped = (Path(urlparse(files_of(table, day)[0]).path) for day in DAYS[1:])
+    half_deleted.unlink()
+    swapped.with_name("_finished").unlink()
+    assert table.days() == ["20240229", "20240301"]
+    assert_rows(revenue_by_day(table), [("20240301", 1)])
+
+    assert catch_up(spark, config, date(2024, 3, 5)) == [*DAYS[1:], "20240304"]
+    assert [day.day for day in table.built_on().values()] == [4, 5, 5, 5]
+    assert_rows(revenue_by_day(table), zip(DAYS, (1, 2, 3), strict=True))
+
+
 def test_only_stored_days_with_late_sessions_are_rebuilt(spark, config, tmp_path):
     backfill_days(spark, config, "20240302", "20240303")
     table = report_table(spark, config)
@@ -104,7 +152,7 @@ def test_only_stored_days_with_late_sessions_are_rebuilt(spark, config, tmp_path
 
 def test_a_sweep_also_drops_what_missed_runs_left_behind(spark, config):
     table = report_table(spark, config)
-    table.add_partitions([(day,) for day in ["20231224", *DAYS]])
+    store_empty(table, "20231224", *DAYS)
     assert expire_days(table, TODAY, 1, exact=True) == ["20240302"]
     assert expire_days(table, TODAY, 1) == ["20231224", "20240301"]
     assert expire_days(table, TODAY, 1) == []
@@ -129,8 +177,9 @@ def test_replayed_requests_end_like_running_them_one_by_one(spark, config):
     assert_rows(report_table(spark, config).read(), expected.read())
 
 
-def test_a_bad_site_does_not_stop_the_others(spark, config, database):
-    sites = [
+def test_a_bad_site_does_not_stop_the_others(spark, config, database, monkeypatch):
+    monkeypatch.setattr(sites, "SITES_PER_SCAN", 3)
+    rows = [
         ("main", "shop", "office", 2),
         ("MAIN", "", "office", 1),
         ("quoted", "shop", "d'or", 2),
@@ -139,10 +188,12 @@ def test_a_bad_site_does_not_stop_the_others(spark, config, database):
         ("keeps nothing", "shop", "office", 0),
     ]
     columns = "config_name string, hostname string, geonetworklocation string, total_days bigint"
-    shared = {"dest_project_id": "p", "dest_dataset_id": "d", "dest_table_id": "search_{}"}
-    listed = frame(spark, sites, columns).withColumns({c: F.lit(v) for c, v in shared.items()})
+    shared = {"dest_project_id": "p", "dest_table_id": "s_{}", "table_id": "web", "query_path": "q"}
+    listed = frame(spark, rows, columns).withColumns({c: F.lit(v) for c, v in shared.items()})
+    listed = listed.withColumn("dest_dataset_id", F.col("config_name"))
 
-    tables = refresh_sites(spark, load_sites(listed, config.source, database), TODAY)
+    loaded = load_sites(listed, database, {"web": config.source}, {"q": None})
+    tables = refresh_sites(spark, loaded, TODAY)
     stored = {name: sorted(revenue_by_day(table).collect()) for name, table in tables.items()}
     assert stored == {
         "main": [("20240302", 2), ("20240303", 3)],
@@ -153,11 +204,48 @@ def test_a_bad_site_does_not_stop_the_others(spark, config, database):
     assert tables["quoted"].days() == ["20240302", "20240303"]
 
 
+def test_every_retained_day_since_the_first_shard_is_stored(spark, config, tmp_path):
+    write_file(tmp_path / "sessions" / "old.parquet", [session(hit(), date="20230225")])
+    tables = refresh_sites(spark, [("site", replace(config, total_days=10**12))], TODAY)
+    assert tables["site"].days() == day_range("20230225", "20240303")
+
+
+def test_sites_run_their_own_source_and_query_into_their_own_destination(
+    spark, config, database, tmp_path
+):
+    sources = {"web": config.source, "lost": f"{tmp_path}/missing"}
+    sources["app"] = write_file(tmp_path / "app", [session(buy("A-1", 5), date=DAYS[-1], total=9)])
+    (tmp_path / "skus.sql").write_text("SELECT sku, revenue FROM IDENTIFIER(:purchases)")
+    queries = {"report": None, "networks": str(NETWORK_TRAFFIC), "skus": f"{tmp_path}/skus.sql"}
+    rows = [("web", "report", "a_{}"), ("app", "report", "A_{}"), ("web", "networks", "b_{}")]
+    rows += [("app", "skus", "{}_c"), ("lost", "report", "d_{}"), ("web", "unknown", "e_{}")]
+    rows += [("unknown", "report", "f_{}"), ("web", "report", "g_{}"), ("app", "report", "g_{}")]
+    columns = "config_name string, table_id string, query_path string, dest_table_id string"
+    shared = {"dest_project_id": "my-shop", "dest_dataset_id": "web", "total_days": 1}
+    shared |= {"hostname": "shop", "geonetworklocation": "office"}
+    listed = frame(spark, [(str(n), *row) for n, row in enumerate(rows)], columns)
+    listed = listed.withColumns({name: F.lit(value) for name, value in shared.items()})
+
+    tables = run_daily_jobs(spark, load_sites(listed, database, sources, queries), TODAY)
+    assert sorted(tables) == ["0", "1", "2", "3"]
+    assert tables["0"].name == f"{database}.my_shop__web__a"
+
+    def stored(table):
+        return read_destination(spark, database, f"my-shop.web.{table}")
+
+    assert [stored(f"{name}_20240303").first().user_revenue for name in "aA"] == [3, 9]
+    assert_rows(stored("b_20240303"), [("d'or", 1, 1, 3)])
+    assert_rows(stored("20240303_c"), [("A", 5)])
+    for absent in ("a_20240302", "d_20240303", "g_20240303"):
+        with pytest.raises(FileNotFoundError):
+            stored(absent)
+
+
 def test_each_site_keeps_its_own_retention(spark, config):
     longer = replace(config, destination=f"{config.destination}_2", total_days=2)
-    sites = {"short": config, "long": longer}
-    refresh_sites(spark, sites, date(2024, 3, 3))
-    days = {name: table.days() for name, table in refresh_sites(spark, sites, TODAY).items()}
+    both = [("short", config), ("long", longer)]
+    refresh_sites(spark, both, date(2024, 3, 3))
+    days = {name: table.days() for name, table in refresh_sites(spark, both, TODAY).items()}
     assert days == {"short": ["20240303"], "long": ["20240302", "20240303"]}
 
 
@@ -171,12 +259,66 @@ def test_a_template_replaces_the_built_in_report(spark, config):
 
 def test_a_template_may_define_functions_first(spark, tmp_path):
     (tmp_path / "query.sql").write_text(
-        """CREATE OR REPLACE TEMPORARY FUNCTION twice(n BIGINT) RETURN 2 * n;
-           SELECT twice(visitid), :note FROM IDENTIFIER(:source);
+        """-- doubles a number;
+           CREATE OR REPLACE TEMPORARY FUNCTION twice(n BIGINT) RETURN 2 * n;
+           -- next statement
+           -- counts rows;
+           SELECT twice(visitid), :note, 'a;\nb' FROM IDENTIFIER(:source);
         """
     )
-    sessions = frame(spark, [session(visit=21)])
-    assert_rows(run_template(sessions, tmp_path / "query.sql", {"note": ";\n"}), [(42, ";\n")])
+    result = run_template(frame(spark, [session(visit=21)]), tmp_path / "query.sql", {"note": ";\n"})
+    assert_rows(result, [(42, ";\n", "a;\nb")])
+
+
+@pytest.mark.parametrize(
+    "edit", ["2.6 AS n, 'a' AS s", "2 AS n, 'a' AS s, 10 AS visitors", "2 AS n", "1 AS report_day"]
+)
+def test_a_template_with_other_columns_is_refused_before_writing(spark, database, tmp_path, edit):
+    def store(columns):
+        (tmp_path / "query.sql").write_text(f"SELECT {columns}")
+        sessions, name = frame(spark, []), f"{database}.custom"
+        return materialize_query(sessions, tmp_path / "query.sql", {}, name, DAYS[0])
+
+    store("1 AS n, 'a' AS s")
+    table = store("'b' AS s, 2 AS n")
+    with pytest.raises(ValueError, match="column"):
+        store(edit)
+    assert_rows(table.read(), [(2, "b", DAYS[0])])
+
+
+def test_a_template_reproduces_the_visitor_measures(spark, tmp_path):
+    (tmp_path / "query.sql").write_text(
+        """SELECT fullvisitorid, date, sum(micros) / 1e6 AS user_revenue, max(searched) AS flag,
+             max(if(earning > 0, 1, NULL)), flag * user_revenue, sum(net), if(user_revenue > 0, 1, NULL),
+             if(user_revenue > 0, flag, NULL), sum(earning)
+           FROM (SELECT *, totals.totalTransactionRevenue AS micros FROM IDENTIFIER(:sessions))
+           LEFT JOIN (
+             SELECT session_id, max(freq) AS searched, sum(net_revenue) AS net,
+               sum(click) FILTER (WHERE net_revenue > 0) AS earning
+             FROM IDENTIFIER(:records) GROUP BY session_id
+           ) USING (session_id)
+           GROUP BY fullvisitorid, date
+           UNION ALL
+           SELECT fullvisitorid, date, user_revenue, results.* EXCEPT (search_data)
+           FROM IDENTIFIER(:report)"""
+    )
+    sessions = frame(spark, messy_sessions(200))
+    days = visitor_day_kpis(summarize_sessions(eligible_sessions(sessions, RULES)))
+    expected = days.select("fullvisitorid", "date", "user_revenue", *MEASURES).collect()
+    assert_rows(run_template(sessions, tmp_path / "query.sql", vars(RULES)), expected * 2)
+
+
+def test_the_sql_functions_equal_the_rules(spark, tmp_path):
+    texts = [*LABELS, *SKUS, " Calça\t& -Blusa_1- ", "A-B-C-d"]
+    values = frame(spark, [(t, p, "s") for t in texts for p in PATHS], "t string, p string, s string")
+    (tmp_path / "query.sql").write_text(
+        """SELECT t, p, fold_accents(t), slug(t), is_results_page(t, p), parent_sku(t)
+           FROM IDENTIFIER(:source)"""
+    )
+    text, path = F.col("t"), F.col("p")
+    rules = without_accents(text), slug(text), is_results_page(text, path), parent_sku(text)
+    result = run_template(values.toDF("t", "p", "table_suffix"), tmp_path / "query.sql", {})
+    assert_rows(result, values.select(text, path, *rules))
 
 
 def test_a_missing_parameter_fails_before_anything_is_written(spark, database):
@@ -229,3 +371,45 @@ def test_the_order_of_merges_does_not_matter(spark, database, order):
         ],
     )
     assert current.quarantine.read().count() == 2
+
+
+def test_a_stopped_merge_loses_no_session(spark, database, monkeypatch):
+    current = CurrentSessions(spark, f"{database}.current")
+    current.merge(frame(spark, [session(hit(), visit=1), session(hit(), visit=2)]), "intraday")
+    (before,) = current.sessions.read().inputFiles()
+    daily = frame(spark, [session(hit(), visit=2)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "drop_partitions", stop)
+        current.merge(daily, "daily")
+    for old_version_exists in (True, False):
+        assert Path(urlparse(before).path).exists() == old_version_exists
+        stored = current.sessions.read().select("visitid", "source")
+        assert_rows(stored, [(1, "intraday"), (2, "daily")])
+        current.merge(daily, "daily")
+
+
+@pytest.mark.parametrize("stopped_in", ["add_partitions", "drop_old_versions"])
+def test_a_stopped_erasure_is_completed_by_running_it_again(
+    spark, config, database, monkeypatch, stopped_in
+):
+    visits = [("gone", DAYS[0]), ("gone", DAYS[1]), (None, DAYS[1]), ("Gone", DAYS[2])]
+    sessions = [session(hit(), visitor=visitor, date=day, total=1) for visitor, day in visits]
+    sessions += [session(hit(), visitor=visitor, table_suffix="a/B") for visitor in ("gone", "v")]
+    store = SessionStore(spark, f"{database}.sessions")
+    store.load(frame(spark, sessions))
+    reports = refresh.store_days(store.table.read(), config, DAYS)
+    untouched = files_of(reports, DAYS[2]), files_of(store.table, f"sessions_{DAYS[2]}")
+
+    visitors = frame(spark, [("gone",), ("gone",), (None,)], "fullvisitorid string")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.table, stopped_in, stop)
+        store.erase(visitors, config, TODAY)
+    store.erase(visitors, config, TODAY)
+    assert store.erase(visitors, config, TODAY) == []
+
+    all_versions = spark.table(store.table.name)
+    assert_rows(all_versions.select("fullvisitorid"), [(None,), ("Gone",), ("v",)])
+    assert reports.days() == DAYS
+    assert_rows(revenue_by_day(reports), [(DAYS[1], 1), (DAYS[2], 1)])
+    assert all(untouched)
+    assert untouched == (files_of(reports, DAYS[2]), files_of(store.table, f"sessions_{DAYS[2]}"))

@@ -6,12 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from searchtrail.config import ReportConfig
+from searchtrail.days import day_range
+from searchtrail.jobs.sites import site_reports, stage_reports
 from searchtrail.operators.graphs import connected_components
 from searchtrail.operators.joins import with_group_totals
+from searchtrail.operators.records import searched_terms
+from searchtrail.operators.report import search_kpis
 from searchtrail.plans.catalog import named_queries
-from searchtrail.sources.sessions import scan_day, scan_sessions
+from searchtrail.schemas import REPORT_FIELDS, SEARCH_FIELDS
+from searchtrail.sources.sessions import scan_day, scan_days, scan_sessions
 from searchtrail.workspace import broadcast_if_small, shared_folder
-from tests.builders import frame, hit, session
+from tests.builders import RULES, frame, hit, session
+from tests.compare import assert_rows
+from tests.messy import messy_sessions
 
 
 @pytest.fixture
@@ -67,6 +75,36 @@ def test_a_day_filter_reaches_parquet(plan_of):
     assert "StringContains(table_suffix,_20240303)" in plan_of("scan_day")
 
 
+@pytest.mark.parametrize("name", ["scan_trailing_days", "trailing_week_kpis"])
+def test_the_trailing_week_reaches_parquet(plan_of, name):
+    assert "StringContains(table_suffix,_20240226)" in plan_of(name)
+
+
+@pytest.mark.parametrize("first", ["20240201", "20200101"])
+def test_any_number_of_days_reaches_parquet(spark, data_dir, explain, first):
+    days = day_range(first, "20240303")
+    sessions = scan_sessions(spark, f"{data_dir}/sf0.001/web_sessions.parquet")
+    assert "StringContains(table_suffix,_20240303)" in explain(scan_days(sessions, days))
+
+
+def test_sites_share_a_pruned_scan_and_read_only_their_own_rows(spark, data_dir, explain):
+    source = f"{data_dir}/sf0.001/web_sessions.parquet"
+    sites = {ReportConfig(source, name, RULES, 1): ["20240303"] for name in ("one", "other")}
+    plan = explain(site_reports(spark, sites))
+    assert nodes(plan).count("Scan") == 1 and "StringContains(table_suffix,_20240303)" in plan
+    for number, staged in enumerate(stage_reports(spark, sites).values()):
+        assert re.search(rf"PartitionFilters: .*site#\d+ = {number}", explain(staged))
+
+
+def test_a_catalog_source_is_read_narrowly(spark, database, explain):
+    sessions, name = frame(spark, messy_sessions(200)), f"{database}.sessions"
+    sessions.write.saveAsTable(name)
+    plan = explain(searched_terms(scan_sessions(spark, name, SEARCH_FIELDS)))
+    assert re.search("ReadSchema: .*eventLabel", plan)
+    assert not re.search("ReadSchema: .*(product|pagePath)", plan)
+    assert_rows(search_kpis(scan_sessions(spark, name, REPORT_FIELDS)), search_kpis(sessions))
+
+
 def test_a_day_filter_prunes_partition_folders(spark, tmp_path, explain):
     source = str(tmp_path / "sessions")
     frame(spark, [session(hit())]).write.partitionBy("table_suffix").parquet(source)
