@@ -34,7 +34,8 @@ MEASURES = (
 def summarize_sessions(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
     """All that the report needs of each session: its records, or one row with a null `search`.
 
-    The session's revenue, `user_micros`, stands on its first row only.
+    The session's revenue, `user_micros`, stands on its first row only, and `net_clicks` is the
+    click of a record that earned revenue.
     """
     records = attributed_records(tracking)
     is_first = F.coalesce(F.col("place"), F.lit(0)) == 0
@@ -42,12 +43,17 @@ def summarize_sessions(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKI
         sessions.select("*", F.posexplode_outer(records).alias("place", "record"))
         .select("*", "record.*")
         .withColumns(record_measures() | {"user_micros": F.when(is_first, declared_micros())})
+        .withColumn("net_clicks", F.when(F.col("net_micros") > 0, F.col("click")))
         .drop("hits", "place", "record")
     )
 
 
-def _earning_click() -> Column:
-    return F.when(F.col("net_micros") > 0, F.col("click"))
+def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add summaries up per visitor, date and term. The result gives the same report as they do."""
+    amounts = ("freq", "click", "bounce", "net_micros", "user_micros", "net_clicks")
+    return summaries.groupBy(*by, *VISITOR_DAY, "search").agg(
+        *[F.sum(amount).alias(amount) for amount in amounts]
+    )
 
 
 def _flag(condition: Column) -> Column:
@@ -64,7 +70,7 @@ def _term_sums() -> list[Column]:
 
 
 def _visitor_sums() -> list[Column]:
-    return [F.sum("user_micros").alias("user_micros"), F.sum(_earning_click()).alias("net_clicks")]
+    return [F.sum("user_micros").alias("user_micros"), F.sum("net_clicks").alias("net_clicks")]
 
 
 def _with_measures(sums: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def visitor_day_rollup(summaries: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     The columns in `by` keep reports apart that are built together, such as those of several days.
     """
-    per_term = summaries.groupBy(*by, *VISITOR_DAY, "search").agg(*_term_sums(), *_visitor_sums())
+    per_term = merge_summaries(summaries, by).withColumnRenamed("click", "clicks")
     entry = F.struct(
         "search", "freq", "clicks", to_units(F.col("net_micros")).alias("net_revenue"), "bounce"
     )

@@ -11,15 +11,16 @@ from searchtrail.functions.money import sum_in_units
 from searchtrail.jobs.refresh import report_table
 from searchtrail.jobs.retention import expire_days, last_expired_day
 from searchtrail.operators.records import session_term_stats
-from searchtrail.operators.report import build_report, summarize_sessions
-from searchtrail.operators.traffic import eligible_sessions
+from searchtrail.operators.report import build_report, merge_summaries, summarize_sessions
+from searchtrail.operators.traffic import eligible_sessions, is_eligible
 from searchtrail.sources.sessions import with_report_day
 from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.tables import BatchLog, KeyedTable
 
 _SUMMARY_COLUMNS = """
-    report_day string, fullvisitorid string, date string, search string,
-    freq bigint, click bigint, bounce bigint, net_micros double, user_micros double
+    report_day string, eligible boolean, fullvisitorid string, date string, search string,
+    freq bigint, click bigint, bounce bigint, net_micros double, user_micros double,
+    net_clicks bigint
 """
 
 _TOTAL_COLUMNS = """
@@ -32,8 +33,9 @@ class IncrementalReports(StreamJob):
     """Keeps the retained daily reports equal to what the batch job would build.
 
     Each session is read and summarized once. A day that an arrival touches is rebuilt from its
-    stored summaries, a small fraction of its sessions' size. Expired days are dropped and never
-    brought back. `today` follows the clock unless it is given.
+    stored sums per visitor and term, a small fraction of its sessions' size. A day without eligible
+    sessions is stored empty. Expired days are dropped and never brought back. `today` follows the
+    clock unless it is given.
     """
 
     def __init__(
@@ -48,16 +50,20 @@ class IncrementalReports(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return eligible_sessions(with_report_day(stream), self.config.traffic)
+        # An ineligible session is blanked, so that all of them add up to one row that marks the day.
+        marked = with_report_day(stream).withColumn("eligible", is_eligible(self.config.traffic))
+        content = ("fullvisitorid", "date", "hits")
+        return marked.withColumns({name: F.when(F.col("eligible"), F.col(name)) for name in content})
 
     def process(self, rows: DataFrame, batch: int) -> None:
         today = self.today or current_day()
         expired = last_expired_day(today, self.config.total_days)
         retained = rows.where(F.col("report_day") > expired)
         summaries = summarize_sessions(retained, self.config.tracking)
-        self.summaries.write(summaries.hint("rebalance", "report_day"), batch)
+        self.summaries.write(merge_summaries(summaries, by=["report_day", "eligible"]), batch)
         if touched := self.summaries.days_of(batch):
-            self.reports.overwrite(build_report(self.summaries.rows(touched), by=["report_day"]))
+            reports = build_report(self.summaries.rows(touched).where("eligible"), ["report_day"])
+            self.reports.replace_days(reports, touched, today)
         expire_days(self.reports, today, self.config.total_days)
         self.summaries.drop_days_through(expired)
 

@@ -1,4 +1,4 @@
-"""Jobs that watch searches in the live hit feed."""
+"""Jobs that watch searches in the live hit feed. `log_days` is the retention of their `HitLog`."""
 
 from datetime import timedelta
 
@@ -9,10 +9,10 @@ from searchtrail.config import STANDARD_TRACKING, Tracking
 from searchtrail.functions.hits import has_click
 from searchtrail.operators.enrich import normalize_terms
 from searchtrail.operators.feed import in_windows, match_search_clicks
-from searchtrail.operators.joins import join_aggregate
 from searchtrail.schemas import feed_columns
+from searchtrail.streaming.hit_log import HitLog, visit_key
 from searchtrail.streaming.job import StreamJob
-from searchtrail.streaming.tables import HitLog, KeyedTable
+from searchtrail.streaming.tables import KeyedTable
 
 
 class SearchWindows(StreamJob):
@@ -32,9 +32,13 @@ class SearchWindows(StreamJob):
         length: timedelta = timedelta(hours=1),
         slide: timedelta = timedelta(minutes=15),
         tracking: Tracking = STANDARD_TRACKING,
+        log_days: int | None = None,
     ) -> None:
         self.length, self.slide, self.tracking = length, slide, tracking
-        self.hits = HitLog(spark, f"{name}_hits", f"{feed_columns('fullvisitorid')}, search string")
+        logged = f"{feed_columns('fullvisitorid')}, search string"
+        self.hits = HitLog(
+            spark, f"{name}_hits", logged, ["search"], by_hour=True, total_days=log_days
+        )
         self.windows = KeyedTable(
             spark, name, self._COLUMNS, key=["window_start", "search"], day="window_day"
         )
@@ -47,13 +51,16 @@ class SearchWindows(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if not (arrival := self.hits.admit(rows, batch)):
             return
-        key = ["window_start", "search"]
         nearby = self.hits.rows().where(arrival.is_near(self.length, self.length))
-        windowed = in_windows(nearby, self.length, self.slide)
-        touched = windowed.where(arrival.is_fresh()).select(*key).distinct()
-        recounted = join_aggregate(windowed, touched, key, "left_semi").groupBy(*key)
-        counts = recounted.agg(
-            F.count("*").alias("searches"), F.count_distinct("fullvisitorid").alias("visitors")
+        counts = (
+            in_windows(arrival.touched(nearby), self.length, self.slide)
+            .groupBy("window_start", "search")
+            .agg(
+                F.count("*").alias("searches"),
+                F.count_distinct("fullvisitorid").alias("visitors"),
+                F.max(arrival.is_fresh()).alias("changed"),
+            )
+            .where("changed")
         )
         self.windows.upsert(counts.withColumn("window_day", F.to_date("window_start")), batch)
 
@@ -77,11 +84,13 @@ class SearchClicks(StreamJob):
         name: str,
         patience: timedelta = timedelta(minutes=10),
         tracking: Tracking = STANDARD_TRACKING,
+        log_days: int | None = None,
     ) -> None:
         self.patience, self.tracking = patience, tracking
         marks = "search string, is_search boolean, is_click boolean"
+        logged = f"{feed_columns('fullvisitorid', 'visitid')}, {marks}"
         self.hits = HitLog(
-            spark, f"{name}_hits", f"{feed_columns('fullvisitorid', 'visitid')}, {marks}"
+            spark, f"{name}_hits", logged, visit_key(), by_hour=True, total_days=log_days
         )
         self.searches = KeyedTable(spark, name, self._COLUMNS, key=["hit_id"], day="hit_day")
 
@@ -97,8 +106,7 @@ class SearchClicks(StreamJob):
         if not (arrival := self.hits.admit(rows, batch)):
             return
         nearby = self.hits.rows().where(arrival.is_near(self.patience, self.patience))
-        visits = arrival.touched(nearby, ["fullvisitorid", "visitid"])
-        matched = match_search_clicks(visits, self.patience)
+        matched = match_search_clicks(arrival.touched(nearby), self.patience)
         # Later searches cannot have gained a click, and not all their clicks were read.
         self.searches.upsert(matched.where(arrival.is_near(self.patience, timedelta(0))), batch)
 

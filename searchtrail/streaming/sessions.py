@@ -1,5 +1,9 @@
-"""Jobs that land the live hit feed and turn it into sessions."""
+"""Jobs that land the live hit feed and turn it into sessions.
 
+`log_days` is the retention of their `HitLog`.
+"""
+
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +16,9 @@ from searchtrail.operators.feed import activity_spans, assemble_sessions, merge_
 from searchtrail.operators.records import session_term_stats
 from searchtrail.operators.traffic import eligible_sessions
 from searchtrail.schemas import FEED_HIT, VISIT_KEY, feed_columns, session_schema
+from searchtrail.streaming.hit_log import Arrival, HitLog, visit_key
 from searchtrail.streaming.job import StreamJob
-from searchtrail.streaming.tables import Arrival, HitLog, KeyedTable
+from searchtrail.streaming.tables import KeyedTable
 
 
 def _is_placeable() -> Column:
@@ -22,17 +27,21 @@ def _is_placeable() -> Column:
     return visitor.isNotNull() & visit.isNotNull() & number.isNotNull()
 
 
+def _session_log(spark: SparkSession, name: str, total_days: int | None) -> HitLog:
+    key = [*visit_key(), "hit_day"]
+    return HitLog(spark, f"{name}_hits", FEED_HIT.toDDL(), key, total_days=total_days)
+
+
 def _hits_of_touched_sessions(log: HitLog, arrival: Arrival) -> DataFrame:
     placed = log.rows(arrival.days).where(_is_placeable())
-    touched = arrival.touched(placed, ["fullvisitorid", "visitid", "hit_day"])
-    return touched.withColumn("date", to_day_key("hit_day"))
+    return arrival.touched(placed).withColumn("date", to_day_key("hit_day"))
 
 
 class LandedHits(StreamJob):
     """Stores the raw feed by day, each hit exactly once."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        self.hits = HitLog(spark, name, FEED_HIT.toDDL())
+    def __init__(self, spark: SparkSession, name: str, log_days: int | None = None) -> None:
+        self.hits = HitLog(spark, name, FEED_HIT.toDDL(), total_days=log_days)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.hits.admit(rows, batch)
@@ -40,7 +49,8 @@ class LandedHits(StreamJob):
     def result(self) -> DataFrame:
         """The stored hits, marked `late` if they were received over an hour after the fact."""
         deadline = F.col("hit_time") + interval_of(timedelta(hours=1))
-        return self.hits.rows().drop("batch").withColumn("late", F.col("received_at") > deadline)
+        hits = self.hits.rows().select(*FEED_HIT.names, "hit_day")
+        return hits.withColumn("late", F.col("received_at") > deadline)
 
 
 class AssembledSessions(StreamJob):
@@ -50,10 +60,14 @@ class AssembledSessions(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, tracking: Tracking = STANDARD_TRACKING
+        self,
+        spark: SparkSession,
+        name: str,
+        tracking: Tracking = STANDARD_TRACKING,
+        log_days: int | None = None,
     ) -> None:
         self.tracking = tracking
-        self.hits = HitLog(spark, f"{name}_hits", FEED_HIT.toDDL())
+        self.hits = _session_log(spark, name, log_days)
         self.quarantine = HitLog(spark, f"{name}_quarantine", FEED_HIT.toDDL())
         self.sessions = KeyedTable(spark, name, session_schema().toDDL(), VISIT_KEY, day="date")
 
@@ -74,9 +88,16 @@ class LiveTermKpis(StreamJob):
     A later hit can withdraw an exit, move a click or change a session's eligibility. So each
     touched session is evaluated without the batch's hits and with them, and the difference is
     added to the stored figures. Money is a decimal there, which makes withdrawing it exact.
+    Amounts that no decimal holds are kept apart: finite ones as a double, and infinite ones as
+    counts, where NaN counts as infinite in both directions.
     """
 
-    _COUNTS = ("sessions", "click_sessions", "exit_sessions", "earning_sessions")
+    _AMOUNTS = {
+        **dict.fromkeys(["sessions", "click_sessions", "exit_sessions", "earning"], "bigint"),
+        **dict.fromkeys(["outsized", "infinite_up", "infinite_down"], "bigint"),
+        "net_micros": "decimal(38,6)",
+        "outsized_micros": "double",
+    }
 
     def __init__(
         self,
@@ -84,11 +105,12 @@ class LiveTermKpis(StreamJob):
         name: str,
         traffic: TrafficRules,
         tracking: Tracking = STANDARD_TRACKING,
+        log_days: int | None = None,
     ) -> None:
         self.traffic, self.tracking = traffic, tracking
-        self.hits = HitLog(spark, f"{name}_hits", FEED_HIT.toDDL())
-        counts = ", ".join(f"{count} bigint" for count in self._COUNTS)
-        columns = f"date string, search string, {counts}, net_micros decimal(38,6)"
+        self.hits = _session_log(spark, name, log_days)
+        amounts = ", ".join(f"{amount} {kind}" for amount, kind in self._AMOUNTS.items())
+        columns = f"date string, search string, {amounts}"
         self.figures = KeyedTable(spark, name, columns, key=["search"], day="date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -102,7 +124,7 @@ class LiveTermKpis(StreamJob):
         stored = self.figures.current(before=batch).where(F.col("date").isin(dates))
         sums = [
             (changes[amount] + F.zeroifnull(stored[amount])).alias(amount)
-            for amount in (*self._COUNTS, "net_micros")
+            for amount in self._AMOUNTS
         ]
         key = ["date", "search"]
         self.figures.upsert(changes.join(stored, key, "left").select(*key, *sums), batch)
@@ -114,19 +136,35 @@ class LiveTermKpis(StreamJob):
             hits.withColumn("sign", F.explode(signs)), self.tracking, by=["sign"]
         )
         records = session_term_stats(eligible_sessions(versions, self.traffic), self.tracking)
+        micros = F.col("net_micros")
+        exact = micros.try_cast("decimal(28,6)")
+        outsized = exact.isNull() & (F.abs(micros) < math.inf)
         amounts = {
             "sessions": F.col("freq"),
             "click_sessions": F.col("click"),
             "exit_sessions": F.col("bounce"),
-            "earning_sessions": F.col("net_micros").isNotNull().cast("long"),
-            "net_micros": F.col("net_micros").try_cast("decimal(28,6)"),
+            "earning": micros.isNotNull().cast("long"),
+            "outsized": outsized.cast("long"),
+            "infinite_up": (F.isnan(micros) | (micros == math.inf)).cast("long"),
+            "infinite_down": (F.isnan(micros) | (micros == -math.inf)).cast("long"),
+            "net_micros": exact,
+            "outsized_micros": F.when(outsized, micros),
         }
         return records.groupBy("date", "search").agg(
             *[F.sum(F.col("sign") * F.zeroifnull(v)).alias(name) for name, v in amounts.items()]
         )
 
     def result(self) -> DataFrame:
-        earned = F.when(F.col("earning_sessions") > 0, F.col("net_micros").cast("double"))
+        def if_any(count: str, amount: Column | float) -> Column:
+            return F.when(F.col(count) > 0, amount).otherwise(0.0)
+
+        earned = F.when(
+            F.col("earning") > 0,
+            F.col("net_micros").cast("double")
+            + if_any("outsized", F.col("outsized_micros"))
+            + if_any("infinite_up", math.inf)
+            + if_any("infinite_down", -math.inf),
+        )
         return (
             self.figures.current()
             .where(F.col("sessions") > 0)
@@ -152,10 +190,11 @@ class ActivitySessions(StreamJob):
         name: str,
         gap: timedelta = timedelta(minutes=30),
         tracking: Tracking = STANDARD_TRACKING,
+        log_days: int | None = None,
     ) -> None:
         self.gap, self.tracking = gap, tracking
         logged = feed_columns("fullvisitorid", "eventcategory", "action_type")
-        self.hits = HitLog(spark, f"{name}_hits", logged)
+        self.hits = HitLog(spark, f"{name}_hits", logged, total_days=log_days)
         self.sessions = KeyedTable(
             spark, name, self._COLUMNS, key=["fullvisitorid", "ended_at"], day="end_day"
         )

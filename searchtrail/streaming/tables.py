@@ -1,23 +1,18 @@
 """Tables that micro-batches write to without rewriting what earlier batches stored."""
 
-import math
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.operators.joins import join_aggregate
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.sources.tables import Partition, Table
-from searchtrail.workspace import BROADCAST_ROWS
 
 # A day's partitions are compacted into one once it has gathered this many.
 MAX_VERSIONS = 24
+# Short Parquet pages let a lookup in a sorted file skip nearly all of it.
+_PAGE_ROWS = 1_000
 
 
 def _version(partition: Partition) -> int:
@@ -35,12 +30,20 @@ class BatchLog:
         name: The catalog table.
         columns: The rows' columns, as DDL text.
         day: The column to partition by, if any.
+        order: The columns by which each file is sorted.
     """
 
-    def __init__(self, spark: SparkSession, name: str, columns: str, day: str | None) -> None:
-        self.day = day
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        columns: str,
+        day: str | None,
+        order: Sequence[str] = (),
+    ) -> None:
+        self.day, self.order = day, order
         layout = [day, "version"] if day else ["version"]
-        self.table = Table(spark, name, f"{columns}, version bigint", layout)
+        self.table = Table(spark, name, f"{columns}, version bigint", layout, _PAGE_ROWS)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of `batch`, replacing those of an interrupted attempt."""
@@ -48,7 +51,13 @@ class BatchLog:
         if any(_version(partition) > 2 * batch + 1 for partition in partitions):
             raise RuntimeError(f"{self.table.name} is ahead of this stream's checkpoint")
         self._compact(partitions, 2 * batch)
-        self.table.overwrite(rows.withColumn("version", F.lit(2 * batch + 1)))
+        self._store(rows, 2 * batch + 1)
+
+    def _store(self, rows: DataFrame, version: int) -> None:
+        rows = rows.withColumn("version", F.lit(version).cast("long"))
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.table.partition_by, *self.order)
+        self.table.overwrite(rows)
 
     def rows(self, days: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all days or of those given, with their `batch`.
@@ -57,7 +66,7 @@ class BatchLog:
         """
         stored = self.table.read()
         if leftovers := self._leftovers(self.table.partitions()):
-            stored = stored.where(~self._is_in(leftovers))
+            stored = stored.where(~self.table.is_in(leftovers))
         if days is not None:
             stored = stored.where(F.col(self.day).isin(list(days)))
         return stored.withColumn("batch", F.expr("(version - 1) div 2")).drop("version")
@@ -82,8 +91,8 @@ class BatchLog:
         earlier = {p for p in partitions if _version(p) < version and self._is_compactable(p)}
         per_day = Counter(p[:-1] for p in earlier - leftovers)
         if crowded := {p for p in earlier - leftovers if per_day[p[:-1]] >= MAX_VERSIONS}:
-            rows = self._compacted(self.table.read().where(self._is_in(crowded)))
-            self.table.overwrite(rows.withColumn("version", F.lit(version)))
+            rows = self.table.read().where(self.table.is_in(crowded))
+            self._store(self._compacted(rows), version)
             leftovers = self._leftovers(self.table.partitions())
         self.table.drop_partitions(leftovers)
 
@@ -94,73 +103,6 @@ class BatchLog:
         older = (p for p in partitions if _version(p) < compacted.get(p[:-1], 0))
         return set(filter(self._is_compactable, older))
 
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        return F.concat_ws("/", *self.table.partition_by).isin(["/".join(p) for p in partitions])
-
-
-@dataclass(frozen=True)
-class Arrival:
-    """What one `batch` added to a hit log: at most `size` hits, on `days`."""
-
-    batch: int
-    days: list[str]
-    size: int
-
-    def is_fresh(self) -> Column:
-        """Whether a logged hit came with this batch."""
-        return F.col("batch") == self.batch
-
-    def is_near(self, before: timedelta, after: timedelta) -> Column:
-        """Whether a logged hit's day has a time up to `before` ahead of `days`, or `after` them."""
-        back, forward = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))
-        shifts = range(-forward, back + 1)
-        return reduce(or_, [F.date_add("hit_day", shift).isin(self.days) for shift in shifts])
-
-    def touched(self, logged: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The logged hits of every `key` that has a fresh one.
-
-        Keys are matched by hash, so on rare occasions all hits of another key come along. The
-        hashes of a small enough batch are broadcast, which keeps the other hits out of any shuffle.
-        """
-        hashed = logged.withColumn("digest", F.xxhash64(*key))
-        digests = hashed.where(self.is_fresh()).select("digest").distinct()
-        if self.size <= BROADCAST_ROWS:
-            digests = F.broadcast(digests)
-        return join_aggregate(hashed, digests, ["digest"], "left_semi").drop("digest")
-
-
-class HitLog(BatchLog):
-    """Feed hits by `hit_day`, each `hit_id` once however far apart its deliveries are."""
-
-    def __init__(self, spark: SparkSession, name: str, columns: str) -> None:
-        super().__init__(spark, name, f"{columns}, hit_day date", "hit_day")
-
-    def narrow(self, hits: DataFrame) -> DataFrame:
-        """Keep the columns that are logged, so that a stream reads no others."""
-        return hits.select(*[column for column in hits.columns if column in self.table.columns])
-
-    def admit(self, hits: DataFrame, batch: int) -> Arrival | None:
-        """Store the hits that no earlier batch brought; return None if there are none.
-
-        A redelivery is an identical row, so only stored hits of the same days and times of
-        receipt are looked at, and of those only the ids.
-        """
-        arrived = hits.withColumn("hit_day", F.to_date("hit_time"))
-        size, days, first, last = arrived.agg(
-            F.count("*"),
-            F.collect_set(F.col("hit_day").cast("string")),
-            F.min("received_at").cast("string"),
-            F.max("received_at").cast("string"),
-        ).first()
-        if not size:
-            return None
-        bounds = [F.lit(moment).cast("timestamp_ntz") for moment in (first, last)]
-        earlier = (F.col("batch") < batch) & F.col("received_at").between(*bounds)
-        seen = self.rows(days).where(earlier).select("hit_id")
-        self.write(arrived.dropDuplicates(["hit_id"]).join(seen, "hit_id", "left_anti"), batch)
-        gained = self.days_of(batch)
-        return Arrival(batch, gained, size) if gained else None
-
 
 class KeyedTable(BatchLog):
     """One current row per `key`. A batch stores only its changes, and readers see the latest.

@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, redeliveries, restarts and replayed batches."""
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -14,7 +15,7 @@ from searchtrail.operators.traffic import eligible_sessions
 from searchtrail.schemas import FEED_HIT, session_schema
 from searchtrail.sources.sessions import scan_days
 from searchtrail.sources.streams import hit_stream, session_stream
-from searchtrail.streaming import tables
+from searchtrail.streaming import hit_log, tables
 from searchtrail.streaming.reports import IncrementalReports, TermTotals
 from searchtrail.streaming.searches import SearchClicks, SearchWindows
 from searchtrail.streaming.sessions import (
@@ -39,6 +40,7 @@ from tests.builders import (
 )
 from tests.compare import assert_rows
 from tests.messy import messy_sessions
+from tests.workload import rows_handled
 
 
 class Landing:
@@ -123,8 +125,10 @@ def test_reports_equal_the_batch_job_however_sessions_arrive(spark, database, tm
 
     untouched = {file for file in stored.inputFiles() if "=20240301" in file}
     job.today = date(2024, 3, 5)
-    stored = landing.deliver([session(hit(), date=day) for day in ("20240229", "20240304")])
-    assert job.reports.days() == ["20240301", "20240303", "20240304"]
+    late = [session(hit(), date=day) for day in ("20240229", "20240304")]
+    stored = landing.deliver([*late, session(hit(), date="20240302", network="office")])
+    assert job.reports.days() == ["20240301", "20240302", "20240303", "20240304"]
+    assert stored.where("report_day = '20240302'").isEmpty()
     assert untouched and untouched <= set(stored.inputFiles())
 
 
@@ -190,6 +194,71 @@ def test_later_hits_withdraw_live_figures(spark, database, tmp_path):
     )
 
 
+def test_live_revenue_beyond_any_decimal_is_reported_and_withdrawn(spark, database):
+    job = LiveTermKpis(spark, f"{database}.live", RULES)
+    prices = [("huge", 1e30), ("endless", -math.inf), ("undefined", math.nan), ("undefined", 5)]
+    hits = [
+        feed_hit(10 * visit + step, 0, nested, visit=visit)
+        for visit, (term, price) in enumerate(prices)
+        for step, nested in enumerate([search(term), click(term, "A"), buy("A-1", price)], 1)
+    ]
+
+    def revenue_after(batch, rows):
+        job.process(frame(spark, rows, FEED_HIT), batch)
+        return {row.search: str(row.net_revenue) for row in job.result().collect()}
+
+    assert revenue_after(0, hits) == {"huge": "1e+30", "endless": "-inf", "undefined": "nan"}
+    assert revenue_after(1, [feed_hit(20, 0, visit=2, network="office")])["undefined"] == "5.0"
+
+
+@pytest.fixture(scope="module")
+def busy_feed(spark, tmp_path_factory):
+    """Made up for the test: 200,000 searches of one day, a quarter of them anonymous."""
+    number, folder = F.col("id"), str(tmp_path_factory.mktemp("feed") / "hits")
+    moment = F.col("hit_time") + F.make_dt_interval(secs=number % 86_400)
+    varying = {
+        "hit_id": number,
+        "fullvisitorid": F.when(number % 4 > 0, (number % 50_000).cast("string")),
+        "visitid": F.when(number % 4 > 0, F.col("visitid")),
+        "hitnumber": number,
+        "hit_time": moment,
+        "received_at": moment,
+        "eventlabel": F.concat(F.lit("t"), number % 5_000),
+    }
+    model = frame(spark, [feed_hit(0, 0, search("t"))], FEED_HIT)
+    hits = model.withColumn("id", F.explode(F.expr("sequence(1L, 200000L)"))).withColumns(varying)
+    hits.drop("id").write.parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "make",
+    [AssembledSessions, SearchWindows, SearchClicks, lambda *table: LiveTermKpis(*table, RULES)],
+    ids=["sessions", "windows", "clicks", "live"],
+)
+def test_a_small_batch_handles_a_small_part_of_the_log(spark, database, busy_feed, make):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    other.conf.set("spark.sql.shuffle.partitions", "4")
+    job = make(other, f"{database}.feed")
+    job.process(job.prepare(other.read.parquet(busy_feed)), 0)
+    new = [feed_hit(-1, 600, search("t1"), visitor="1")]
+    new += [feed_hit(-2, 600, search("t1"), visitor=None, visit=None)]
+    with rows_handled(other) as rows:
+        job.process(job.prepare(frame(other, new, FEED_HIT)), 1)
+    assert 0 < rows["read"] < 25_000
+    assert rows["shuffled"] < 200 and 0 < rows["written"] < 20
+
+
+def test_a_log_with_a_retention_forgets_and_ignores_old_hits(spark, database, monkeypatch):
+    job = LandedHits(spark, f"{database}.hits", log_days=1)
+    for batch, today in enumerate([date(2024, 3, 11), date(2024, 3, 12)]):
+        monkeypatch.setattr(hit_log, "current_day", lambda today=today: today)
+        hits = [feed_hit(10 * batch, 0), feed_hit(10 * batch + 1, 1440)]
+        job.process(frame(spark, hits, FEED_HIT), batch)
+    assert_rows(job.result().select("hit_id"), [(1,), (11,)])
+
+
 def test_windows_match_counting_by_hand(spark, database, tmp_path, random_hits):
     windows = {}
     for h in random_hits:
@@ -205,7 +274,7 @@ def test_windows_match_counting_by_hand(spark, database, tmp_path, random_hits):
 
 def test_click_matches_equal_trying_every_pair(spark, database, tmp_path, random_hits, monkeypatch):
     # Only the last batch is small enough to be broadcast, so both ways of joining are used.
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", 60)
+    monkeypatch.setattr(hit_log, "BROADCAST_ROWS", 60)
 
     def visit(h):
         return h["fullvisitorid"], h["visitid"]
@@ -270,7 +339,7 @@ def test_compaction_keeps_the_current_rows(spark, database, monkeypatch):
 
 def test_a_stop_during_compaction_shows_no_row_twice(spark, database, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
-    log = tables.HitLog(spark, f"{database}.log", FEED_HIT.toDDL())
+    log = hit_log.HitLog(spark, f"{database}.log", FEED_HIT.toDDL())
 
     def admit(batch):
         log.admit(frame(spark, [feed_hit(0, 0), feed_hit(batch, 0)], FEED_HIT), batch)
