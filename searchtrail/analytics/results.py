@@ -47,26 +47,52 @@ def zero_result_terms(searches: DataFrame) -> DataFrame:
     )
 
 
-def zero_result_redirects(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
-    """For terms that found nothing, the `redirect`: the next term that most often got a click."""
+def zero_result_redirects(
+    sessions: DataFrame, min_empty_rate: float = 0.8, tracking: Tracking = STANDARD_TRACKING
+) -> DataFrame:
+    """For terms that find nothing, the `redirect`: the next term that most often got a click.
+
+    A term qualifies if its `empty_rate`, the share of its served searches without any product, is
+    at least `min_empty_rate`. `rescues` and the distinct `visitors` behind them tell how much
+    evidence a rule has, and `rescue_share` is its part of all the term's rescues.
+    """
 
-    def rescue(failed: Column, retry: Column) -> Column:
+    def outcome(tried: Column, retry: Column) -> Column:
         clicked = any_where(retry.pages, lambda hit: credited_sku(hit.product).isNotNull())
-        redirect = F.when(_found_nothing(failed.pages) & clicked, retry.search)
-        return F.struct(failed.search.alias("search"), redirect.alias("redirect"))
+        return F.struct(
+            tried.search.alias("search"),
+            (F.size(tried.pages) > 0).alias("served"),
+            _found_nothing(tried.pages).alias("empty"),
+            F.when(clicked & (retry.search != tried.search), retry.search).alias("rewrite"),
+        )
 
     named = F.filter(served_pages(tracking), lambda search: search.search != "")
-    best = F.min(F.struct(-F.col("count"), "redirect"))
+    rescued = F.col("redirect").isNotNull()
+    rule = F.struct(-F.col("searches"), "redirect", "searches", "visitors")
     return (
-        sessions.select(F.inline(map_neighbours(named, rescue)))
-        .where(F.col("search") != F.col("redirect"))
+        sessions.select("fullvisitorid", F.inline(map_neighbours(named, outcome)))
+        .where("served")
+        .withColumn("redirect", F.when(F.col("empty"), F.col("rewrite")))
         .groupBy("search", "redirect")
-        .count()
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if("empty").alias("empty"),
+            F.count_distinct(F.when(rescued, F.col("fullvisitorid"))).alias("visitors"),
+        )
         .groupBy("search")
         .agg(
-            best.redirect.alias("redirect"),
-            F.max("count").alias("rescues"),
-            (F.max("count") / F.sum("count")).alias("rescue_share"),
+            F.min(F.when(rescued, rule)).alias("rule"),
+            F.sum(F.when(rescued, F.col("searches"))).alias("all_rescues"),
+            (F.sum("empty") / F.sum("searches")).alias("empty_rate"),
+        )
+        .where(F.col("rule").isNotNull() & (F.col("empty_rate") >= min_empty_rate))
+        .select(
+            "search",
+            "rule.redirect",
+            F.col("rule.searches").alias("rescues"),
+            (F.col("rule.searches") / F.col("all_rescues")).alias("rescue_share"),
+            "rule.visitors",
+            "empty_rate",
         )
     )
 

@@ -4,7 +4,8 @@ Two terms are compared only if they agree on a band of MinHash values and also s
 rarest trigrams. The band keeps unrelated terms apart. The trigram, which similar terms always
 share (the prefix filter of Chaudhuri et al., 2006), splits the crowd around a popular word.
 Inside that join, two bitmaps per term rule out nearly all remaining false pairs without losing a
-true one (Sandes et al., 2020), so little more than the result is ever shuffled.
+true one (Sandes et al., 2020), so little more than the result is ever shuffled. A bucket that is
+crowded all the same is cut into tiles, which are spread over the tasks.
 """
 
 import math
@@ -13,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import slug_trigrams
+from searchtrail.operators.joins import join_aggregate
 from searchtrail.workspace import materialize, spread
 
 HASHES_PER_BAND = 3
+TILE_TERMS = 500
 
 # Keeps products such as 0.8 * 15 from rounding up past a whole number.
 _SLACK = 1e-9
@@ -33,7 +36,11 @@ def _bitmap(seed: int) -> Column:
 
 
 def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
-    """One row per trigram set and `bucket`: each of its bands with each of its rarest trigrams."""
+    """One row per trigram set and `bucket`: each of its bands with each of its rarest trigrams.
+
+    The smaller set of a similar pair can lack fewer trigrams, so it is always found under one of
+    the still rarer ones that `leads` marks (Xiao et al., 2008).
+    """
     grams = shapes.select("shape", F.explode("trigrams").alias("gram"))
     # Words are made of 37 characters and padded with a 38th, so there are under 55,000 trigrams.
     frequencies = F.broadcast(grams.groupBy("gram").count())
@@ -49,27 +56,52 @@ def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
         )
     )
     size = F.size("trigrams")
-    spare = size - F.ceil(size * threshold - _SLACK).cast("int")
+
+    def spare(share: float) -> Column:
+        return size - F.ceil(size * share - _SLACK).cast("int")
+
+    rarest = F.posexplode(F.slice("trigrams", 1, spare(threshold) + 1)).alias("rarity", "gram")
+    leads = F.col("rarity") <= spare(2 * threshold / (1 + threshold))
     return (
         signatures.withColumn("band", F.explode("bands"))
-        .withColumn("gram", F.explode(F.slice("trigrams", 1, spare + 1)))
-        .withColumns({"bucket": F.xxhash64("band", "gram"), "size": size})
-        .select("bucket", "shape", "size", "bits", "more_bits")
+        .select("*", rarest)
+        .withColumns({"bucket": F.xxhash64("band", "gram"), "size": size, "leads": leads})
+        .select("bucket", "shape", "size", "bits", "more_bits", "leads")
     )
 
 
+def _tiled(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the leading rows and all rows, so that any two of a bucket meet in exactly one `tile`."""
+    buckets = materialize(buckets)
+    grids = (
+        buckets.groupBy("bucket")
+        .agg(F.count_if("leads").alias("leading"), F.count("*").alias("all"))
+        .where((F.col("leading") > 0) & (F.col("all") > 1))
+    )
+    placed = join_aggregate(buckets, grids, ["bucket"])
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("shape"), F.ceil(F.col(own) / TILE_TERMS))
+        opposite = F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_TERMS) - 1)
+        crossed = rows.withColumn(own, block).withColumn(other, F.explode(opposite))
+        tile = F.xxhash64("bucket", "leading", "all").alias("tile")
+        return spread(crossed.select(tile, "shape", "size", "bits", "more_bits"), "tile")
+
+    return side(placed.where("leads"), "leading", "all"), side(placed, "all", "leading")
+
+
 def _similar_shapes(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
-    # Planned as a merge join, both sides share one shuffle and neither is ever broadcast.
-    buckets = _buckets(shapes, threshold, bands).hint("merge")
+    leading, others = _tiled(_buckets(shapes, threshold, bands))
+    is_smaller = F.struct("a.size", "a.shape") < F.struct("b.size", "b.shape")
     may_differ = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + _SLACK
 
     def is_close(bitmap: str) -> Column:
         return F.bit_count(F.col(f"a.{bitmap}").bitwiseXOR(F.col(f"b.{bitmap}"))) <= may_differ
 
     candidates = (
-        buckets.alias("a")
-        .join(buckets.alias("b"), "bucket")
-        .where(is_close("bits") & is_close("more_bits") & (F.col("a.shape") < F.col("b.shape")))
+        leading.alias("a")
+        .join(others.alias("b").hint("merge"), "tile")
+        .where(is_close("bits") & is_close("more_bits") & is_smaller)
         .select(F.col("a.shape").alias("shape_a"), F.col("b.shape").alias("shape_b"))
         .distinct()
     )

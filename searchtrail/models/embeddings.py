@@ -5,10 +5,11 @@ that word2vec factorises implicitly (Levy and Goldberg, 2014), reduced by a spar
 projection. That takes only joins and sums, so no machine ever holds the vocabulary.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from searchtrail.functions.arrays import let
 from searchtrail.functions.segments import segment_outcomes
 from searchtrail.operators.joins import join_aggregate, with_group_totals
 from searchtrail.operators.ranking import top_per_group
-from searchtrail.workspace import materialize
+from searchtrail.workspace import materialize, spread
 
 # The number of coordinates, each with a random sign, that one context is spread over.
 SPREAD = 8
 
-# The terms of a context are compared in blocks of about this many, one matrix product each.
-BLOCK_SIZE = 1_000
+# A term is compared with this many terms on either side of it, in the order of their signatures.
+REACH = 48
+_SIGNATURE_BITS = 48
 
 
 def term_contexts(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
@@ -87,43 +89,92 @@ def term_vectors(weights: DataFrame, dimensions: int = 128) -> DataFrame:
     return sparse.where(F.col("norm") > 0).select("search", vector.alias("vector"))
 
 
-def nearest_terms(weights: DataFrame, vectors: DataFrame, count: int = 5) -> DataFrame:
-    """Each term's `count` closest terms, as `synonym`, by the cosine `similarity` of their vectors.
+def nearest_terms(
+    weights: DataFrame,
+    vectors: DataFrame,
+    count: int = 5,
+    close: float = 0.9,
+    miss_rate: float = 0.01,
+) -> DataFrame:
+    """Each term's `count` closest terms, as `synonym`, by the exact cosine of their vectors.
 
-    Terms without a common context are unrelated, so only those with one are compared. The search
-    is approximate for contexts with more than `BLOCK_SIZE` terms, which are split into blocks.
+    Terms without a common context are unrelated, so each context is searched on its own. Its terms
+    are sorted by the sides they take of random hyperplanes, which puts close vectors near each
+    other (Charikar, 2002), and each is compared with those within `REACH`. This is repeated with
+    new hyperplanes until a pair with the cosine `close` is missed at most at `miss_rate`.
     """
-
-    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for terms, block in zip(batch["terms"], batch["vectors"], strict=True):
-                matrix = np.stack(block).astype(np.float64)
-                cosines = (matrix @ matrix.T).round(6)
-                np.fill_diagonal(cosines, -np.inf)
-                others = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-                own, other = np.indices(others.shape)[0].ravel(), others.ravel()
-                found.append((terms[own], terms[other], cosines[own, other]))
-            columns = map(np.concatenate, zip(*found, strict=True))
-            yield pd.DataFrame(dict(zip(("search", "synonym", "similarity"), columns, strict=True)))
-
-    sizes = weights.groupBy("context").count().where(F.col("count") > 1)
-    block = F.pmod(F.xxhash64("context", "search"), F.ceil(F.col("count") / BLOCK_SIZE))
-    members = F.sort_array(F.collect_list(F.struct("search", "vector")))
-    pairs = (
-        join_aggregate(weights, sizes, ["context"])
+    same_side = 1 - math.acos(close) / math.pi
+    bits = F.greatest(F.ceil(F.log2(F.col("count") / REACH)), F.lit(0))
+    needed = F.ceil(math.log(miss_rate) / F.log1p(-F.pow(F.lit(same_side), "bits")))
+    contexts = (
+        weights.groupBy("context")
+        .count()
+        .where(F.col("count") > 1)
+        .withColumn("bits", bits)
+        # A context that lies wholly within reach cannot miss a pair.
+        .withColumn("sorts", F.coalesce(needed, F.lit(1)))
+    )
+    members = (
+        join_aggregate(weights, contexts, ["context"])
         .join(vectors, "search")
-        .groupBy("context", block)
-        .agg(members.alias("members"))
-        .select(F.col("members.search").alias("terms"), F.col("members.vector").alias("vectors"))
-        .mapInPandas(closest, "search string, synonym string, similarity double")
-        .where(F.col("similarity") > 0)
-        .groupBy("search", "synonym")
-        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("sort", F.explode(F.sequence(F.lit(1), "sorts")))
+        .select(F.xxhash64("context", "sort").alias("list"), "sort", "bits", "search", "vector")
+    )
+    ordered = spread(_signed(members), "list", "bucket").sortWithinPartitions(
+        "list", "signature", "search"
     )
+    pairs = _closest_within_reach(ordered, count).groupBy("search", "synonym")
+    pairs = pairs.agg(F.max("similarity").alias("similarity"))
     return top_per_group(pairs, ["search"], [F.desc("similarity"), "synonym"], count, "place")
 
 
+def _signed(members: DataFrame) -> DataFrame:
+    """Add each vector's `signature` under its sort's hyperplanes, and its first bits as `bucket`."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            sorts, signatures = batch["sort"].to_numpy(), np.zeros(len(batch), np.int64)
+            for sort in np.unique(sorts):
+                planes = np.random.RandomState(sort).randn(matrix.shape[1], _SIGNATURE_BITS)
+                sides = matrix[sorts == sort] @ planes > 0
+                signatures[sorts == sort] = sides @ (1 << np.arange(_SIGNATURE_BITS))
+            buckets = signatures >> _SIGNATURE_BITS - batch["bits"].to_numpy()
+            kept = {name: batch[name] for name in ("list", "search", "vector")}
+            yield pa.record_batch(kept | {"signature": signatures, "bucket": buckets})
+
+    columns = "list long, search string, vector array<float>, signature long, bucket long"
+    return members.mapInArrow(sign, columns)
+
+
+def _closest_within_reach(ordered: DataFrame, count: int) -> DataFrame:
+    """Stream over sorted lists, and pair each term with the `count` closest of its neighbours."""
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            rows = pa.concat_batches([*carried, batch])
+            carried = [rows[-REACH:]]
+            lists, terms = rows["list"].to_numpy(), rows["search"]
+            matrix = rows["vector"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+            cosines = np.zeros((len(rows), 2 * REACH + 1))
+            for step in range(1, min(REACH + 1, len(rows))):
+                found = np.einsum("ij,ij->i", matrix[:-step], matrix[step:]).round(6)
+                found *= lists[:-step] == lists[step:]
+                cosines[:-step, REACH + step] = cosines[step:, REACH - step] = found
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
+            own, rank = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
+            yield pa.record_batch(
+                {
+                    "search": terms.take(own),
+                    "synonym": terms.take(own + best[own, rank] - REACH),
+                    "similarity": cosines[own, best[own, rank]],
+                }
+            )
+
+    return ordered.mapInArrow(closest, "search string, synonym string, similarity double")
+
+
 def term_embeddings(
     sessions: DataFrame,
     dimensions: int = 128,

@@ -4,12 +4,14 @@ A result is clicked if its position is examined and its product is attractive fo
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.results import impression_counts
 from searchtrail.functions.arrays import total
+from searchtrail.functions.reuse import built_once
 from searchtrail.workspace import materialize
 
 _START = 0.5
@@ -22,56 +24,72 @@ def _credit(cell: Column, own: Column, other: Column) -> Column:
     return cell.clicks + F.when(missed > 0, held_anyway).otherwise(0.0)
 
 
+@built_once
 def _attractiveness() -> Column:
     """A pair's attractiveness after one update per examination vector in `history`."""
 
     def update(value: Column, examination: Column) -> Column:
         def credit(cell: Column) -> Column:
-            return _credit(cell, value, _at_position(examination, cell))
+            return _credit(cell, value, _at_position(examination, cell.position))
 
         return total(F.transform("cells", credit)) / F.col("shown")
 
     return F.aggregate("history", F.lit(_START), update)
 
 
-def _at_position(examination: Column, cell: Column) -> Column:
-    return F.coalesce(F.get(examination, cell.position.cast("int")), F.lit(_START))
+def _at_position(examination: Column, position: Column) -> Column:
+    return F.coalesce(F.get(examination, position.cast("int")), F.lit(_START))
 
 
 def _literal(vectors: list[list[float]]) -> Column:
     return F.from_json(F.lit(json.dumps(vectors)), "array<array<double>>")
 
 
-def position_bias_model(impressions: DataFrame, iterations: int = 10) -> DataFrame:
-    """Per term, product and position: the fitted `attractiveness` and `examination`.
-
-    A pair's attractiveness follows from its own counts and the examination values, so pairs are
-    gathered once and never shuffled again, and pairs with equal counts are fitted as one. Only
-    the examination vector travels; it is as long as the longest product list of a single page.
-    """
+def _pairs(impressions: DataFrame) -> DataFrame:
     cell = F.struct("position", "impressions", "clicks")
-    pairs = materialize(
+    return (
         impression_counts(impressions)
         .groupBy("search", "sku")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.sum("impressions").alias("shown"))
     )
-    patterns = materialize(pairs.groupBy("cells", "shown").agg(F.count("*").alias("pairs")))
-    attractiveness, cell = _attractiveness(), F.col("cell")
 
-    def fitted(rows: DataFrame, vectors: list[list[float]]) -> DataFrame:
-        return (
-            rows.withColumn("history", _literal(vectors[:-1]))
-            .withColumn("attractiveness", attractiveness)
-            .withColumn("cell", F.explode("cells"))
-            .withColumn("examination", _at_position(_literal(vectors[-1:])[0], cell))
-        )
 
+def _fitted(pairs: DataFrame, vectors: list[list[float]]) -> DataFrame:
+    return (
+        pairs.withColumn("history", _literal(vectors[:-1]))
+        .withColumn("attractiveness", _attractiveness())
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("examination", _at_position(_literal(vectors[-1:])[0], F.col("cell.position")))
+    )
+
+
+def _examination_history(pairs: DataFrame, iterations: int) -> list[list[float]]:
+    """The examination of each position, at the start and after each iteration."""
+    patterns = materialize(pairs.groupBy("cells", "shown").agg(F.count("*").alias("pairs")))
+    cell = F.col("cell")
     examined = _credit(cell, F.col("examination"), F.col("attractiveness"))
     share = F.sum(F.col("pairs") * examined) / F.sum(F.col("pairs") * cell.impressions)
     vectors = [[]]
     for _ in range(iterations):
-        shares = dict(fitted(patterns, vectors).groupBy(cell.position).agg(share).collect())
+        shares = dict(_fitted(patterns, vectors).groupBy(cell.position).agg(share).collect())
         vectors.append([shares.get(place, _START) for place in range(max(shares, default=0) + 1)])
-    return fitted(pairs, vectors).select(
+    return vectors
+
+
+def examination(impressions: DataFrame, iterations: int = 10) -> Callable[[Column], Column]:
+    """Fit the model, and return the chance that a position is looked at; 0.5 for an unseen one."""
+    vector = _literal(_examination_history(_pairs(impressions), iterations)[-1:])[0]
+    return lambda position: _at_position(vector, position)
+
+
+def position_bias_model(impressions: DataFrame, iterations: int = 10) -> DataFrame:
+    """Per term, product and position: the fitted `attractiveness` and `examination`.
+
+    A pair's attractiveness follows from its own counts and the examination values, so pairs are
+    gathered once and never shuffled again, and pairs with equal counts are fitted as one. Only
+    the examination vector travels; it is as long as the longest product list of a single page.
+    """
+    pairs = materialize(_pairs(impressions))
+    return _fitted(pairs, _examination_history(pairs, iterations)).select(
         "search", "sku", "cell.position", "cell.impressions", "attractiveness", "examination"
     )

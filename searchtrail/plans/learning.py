@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.analytics import reranking
+from searchtrail.analytics.results import result_listings
 from searchtrail.days import day_key
 from searchtrail.models import embeddings, forecast, position_bias, recommendations, segmentation
 from searchtrail.models.click_rate import ClickModel
@@ -45,6 +47,14 @@ def result_click_model(spark: SparkSession, folder: str) -> DataFrame:
     return ClickModel.fit(training, scratch_folder(spark)).score(held_out)
 
 
+def evaluate_reranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The clicks that last week's results would have earned if ordered by their earlier clicks."""
+    training, _ = _training_and_held_out(search_quality.result_impressions(spark, folder))
+    _, listings = _training_and_held_out(result_listings(shop.searches(spark, folder)))
+    examined = position_bias.examination(training)
+    return reranking.evaluate_reranking(listings, reranking.click_scores(training), examined)
+
+
 def term_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten further products for each term, learned without last week."""
     training, _ = _training_and_held_out(shop.click_records(spark, folder))

@@ -15,11 +15,13 @@ from searchtrail.analytics.journeys import (
     term_pagerank,
     term_purchase_probability,
 )
-from searchtrail.analytics.similarity import approx_similar_terms
+from searchtrail.analytics.results import zero_result_redirects
+from searchtrail.analytics.similarity import _buckets, _tiled, approx_similar_terms
 from searchtrail.analytics.suggestions import spelling_corrections, term_clusters
+from searchtrail.functions.text import slug_trigrams
 from searchtrail.operators.graphs import connected_components
 from searchtrail.operators.ranking import with_running_totals
-from tests.builders import frame, hit, search, searching, session
+from tests.builders import click, frame, hit, listing, search, searching, session
 from tests.compare import assert_rows
 
 
@@ -153,7 +155,9 @@ def test_no_spelling_correction_is_missed(spark):
     assert_rows(spelling_corrections(records), expected)
 
 
-def test_similar_terms_are_exact_and_almost_complete(spark):
+@pytest.mark.parametrize("tile_terms", [500, 3])
+def test_similar_terms_are_exact_and_almost_complete(spark, monkeypatch, tile_terms):
+    monkeypatch.setattr("searchtrail.analytics.similarity.TILE_TERMS", tile_terms)
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 12))) for _ in range(14)]
     terms = {"-".join(draw.choices(words, k=3)) + draw.choice(["", "s"]) for _ in range(500)}
@@ -174,6 +178,33 @@ def test_similar_terms_are_exact_and_almost_complete(spark):
     assert set(found) <= expected
 
 
+def test_terms_of_one_stem_spread_their_comparisons_over_the_tasks(spark):
+    term = F.concat(F.lit("replacement-filter-for-model-"), "id")
+    shapes = spark.range(10_000).select(F.col("id").alias("shape"), slug_trigrams(term))
+    sides = _tiled(_buckets(shapes.toDF("shape", "trigrams"), threshold=0.8, bands=10))
+    leading, others = (
+        side.withColumn("task", F.spark_partition_id()).groupBy("task", "tile").count().collect()
+        for side in sides
+    )
+    opposite, per_task = {row.tile: row["count"] for row in others}, Counter()
+    for task, tile, count in leading:
+        assert count * opposite[tile] < 400_000
+        per_task[task] += count * opposite[tile]
+    assert max(per_task.values()) < per_task.total() / 4
+    assert per_task.total() < 10_000**2 / 2
+
+
+def test_only_a_term_that_usually_finds_nothing_is_redirected(spark):
+    def rewritten(term, rewrite, visitor):
+        steps = search(term), listing(term), search(rewrite), click(rewrite, "A")
+        return session(*steps, visitor=visitor)
+
+    sessions = [session(search("hat"), listing("hat", "A"))] * 9 + [rewritten("hat", "cap", "a")]
+    sessions += [rewritten("hta", "hat", visitor) for visitor in "aab"]
+    sessions += [rewritten("hta", "cap", "c"), searching("hta")]
+    assert_rows(zero_result_redirects(frame(spark, sessions)), [("hta", "hat", 3, 0.75, 2, 1)])
+
+
 def test_untracked_searches(spark):
     paths = ["/?q=T%C3%AAnis", "/?a=1&q=tenis#x", "/?q=50%+off%20", "/?q=%FFhat", "/?q=%3F", None]
     sessions = [

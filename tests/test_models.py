@@ -9,9 +9,11 @@ from statistics import fmean
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from searchtrail.analytics.reranking import evaluate_reranking
 from searchtrail.models.click_rate import ClickModel
-from searchtrail.models.embeddings import term_embeddings
+from searchtrail.models.embeddings import nearest_terms, term_embeddings
 from searchtrail.models.forecast import term_demand_forecast
 from searchtrail.models.position_bias import position_bias_model
 from searchtrail.models.propensity import PropensityModel
@@ -42,13 +44,8 @@ def facts(folder):
         ).fetchall()
 
 
-def test_position_bias_equals_the_row_by_row_algorithm(spark):
-    draw = random.Random(7)
-    rows = [
-        (draw.choice(["", "a", "b"]), f"P{draw.randrange(25)}", place, draw.random() < 0.6 / place)
-        for place in draw.choices([1, 2, 3, 7], k=250)
-    ]
-    rows += [("sure", "P0", 9, True)] * 2
+def fit_row_by_row(rows):
+    """The attractiveness of each term and product, and the examination of each position."""
     value = defaultdict(lambda: 0.5)
     for _ in range(10):
         shares = defaultdict(list)
@@ -57,11 +54,60 @@ def test_position_bias_equals_the_row_by_row_algorithm(spark):
             shares[term, sku].append(1 if clicked else a * (1 - e) / (1 - a * e))
             shares[place].append(1 if clicked else e * (1 - a) / (1 - a * e))
         value = {key: fmean(found) for key, found in shares.items()}
+    return value
+
+
+def test_position_bias_equals_the_row_by_row_algorithm(spark):
+    draw = random.Random(7)
+    rows = [
+        (draw.choice(["", "a", "b"]), f"P{draw.randrange(25)}", place, draw.random() < 0.6 / place)
+        for place in draw.choices([1, 2, 3, 7], k=250)
+    ]
+    rows += [("sure", "P0", 9, True)] * 2
+    value = fit_row_by_row(rows)
     cells = Counter(row[:3] for row in rows)
     expected = [(*cell, count, value[cell[:2]], value[cell[2]]) for cell, count in cells.items()]
     assert_rows(position_bias_model(frame(spark, rows, IMPRESSIONS)), expected)
 
 
+def test_reranking_equals_reordering_each_listing_by_hand(spark, folder, facts):
+    rows = facts("impressions", "sid, segment, search, sku, position, clicked")
+    training = [row[3:] for row in rows if row[0] < CUTOFF]
+    examined = defaultdict(lambda: 0.5, fit_row_by_row(training))
+    scores = Counter((term, sku) for term, sku, _, clicked in training if clicked)
+    listings, totals = defaultdict(list), defaultdict(lambda: np.zeros(4))
+    for day, *listing, term, sku, place, clicked in rows:
+        if day >= CUTOFF:
+            listings[term, *listing].append((-scores[term, sku], place, clicked))
+    for (term, *_), shown in listings.items():
+        moves = list(zip(sorted(shown), sorted(place for _, place, _ in shown), strict=True))
+        worth = [examined[new] / examined[old] for (_, old, clicked), new in moves if clicked]
+        totals[term] += 1, any(old != new for (_, old, _), new in moves), len(worth), sum(worth)
+    expected = [(t, *n.tolist(), n[3] / n[2] if n[2] else None) for t, n in totals.items()]
+    assert_rows(learning.evaluate_reranking(spark, folder), expected)
+
+
+def test_a_click_is_worth_its_new_position_over_its_old(spark):
+    columns = "search string, shown array<string>, chosen array<string>"
+    rows = [("a", ["P", "", "Q", "P"], ["Q"])] * 2 + [("b", ["P", "Q"], ["Q"]), ("c", ["P"], [])]
+    scores = frame(spark, [("a", "Q", 2.5)], "search string, sku string, score double")
+    found = evaluate_reranking(frame(spark, rows, columns), scores, lambda position: 1 / position)
+    assert_rows(found, [("a", 2, 2, 2, 6, 3), ("b", 1, 0, 1, 1, 1), ("c", 1, 0, 0, 0, None)])
+
+
+def test_many_impressions_outweigh_the_prior(spark, tmp_path):
+    number, rare = F.col("id"), F.col("id") < 200_000
+    impressions = spark.range(400_000).select(
+        F.lit("a").alias("search"),
+        F.when(rare, "rare").otherwise("popular").alias("sku"),
+        F.lit(1).cast("long").alias("position"),
+        (number % F.when(rare, 1_000).otherwise(5) == 0).alias("clicked"),
+    )
+    scored = ClickModel.fit(impressions, str(tmp_path)).score(impressions.drop("clicked").distinct())
+    rates = {row.sku: row.probability for row in scored.collect()}
+    assert rates == pytest.approx({"rare": 0.001, "popular": 0.2}, rel=0.05)
+
+
 def test_click_model_beats_the_average_click_rate(spark, folder, facts):
     impressions = facts("impressions", "clicked")
     average = fmean(clicked for day, clicked in impressions if day < CUTOFF)
@@ -189,3 +235,16 @@ def test_terms_that_lead_to_the_same_products_are_synonyms(spark):
         cosines = [np.dot(row.vector, rows[other].vector) for other in row.synonyms]
         assert row.similarities == pytest.approx(sorted(cosines, reverse=True), abs=1e-5)
         assert np.linalg.norm(row.vector) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("shared_part", [0, 1])
+def test_near_neighbours_are_found_in_a_crowded_context(spark, shared_part):
+    draw = np.random.default_rng(0)
+    originals = draw.normal(size=(5_000, 64)) + shared_part
+    points = np.repeat(originals, 2, axis=0) + draw.normal(size=(10_000, 64)) / 3
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    named = [(str(number), point) for number, point in enumerate(points.tolist())]
+    vectors = frame(spark, named, "search string, vector array<float>")
+    weights = vectors.select("search", F.lit("shared").alias("context"))
+    nearest = nearest_terms(weights, vectors, count=1).collect()
+    assert sum(int(row.search) ^ 1 == int(row.synonym) for row in nearest) > 9_700
