@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import warnings
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -13,12 +12,15 @@ from searchtrail.config import ReportConfig
 from searchtrail.days import current_day, day_key, parse_day
 from searchtrail.jobs import late_data, refresh, requests, retention
 from searchtrail.jobs.current_sessions import CurrentSessions
+from searchtrail.jobs.deployments import load_sites
+from searchtrail.jobs.erasure import SessionStore
 from searchtrail.jobs.ingest import ExportLoader
-from searchtrail.jobs.sites import load_sites, refresh_sites
+from searchtrail.jobs.sites import refresh_sites, run_daily_jobs
 from searchtrail.plans.catalog import named_queries
 from searchtrail.schemas import REPORT_FIELDS
 from searchtrail.session import session_builder
 from searchtrail.sources.exports import read_export_files
+from searchtrail.sources.sessions import scan_sessions
 from searchtrail.sources.streams import hit_stream, session_stream
 from searchtrail.streaming.reports import IncrementalReports, TermTotals
 from searchtrail.streaming.searches import SearchClicks, SearchWindows
@@ -39,11 +41,7 @@ FEED_JOBS = {
 
 
 def _spark() -> SparkSession:
-    """The session for commands that keep tables."""
-    spark = session_builder().getOrCreate()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        warnings.warn("Spark's in-memory catalog forgets its tables after this run", stacklevel=1)
-    return spark
+    return session_builder().getOrCreate()
 
 
 def _refresh(args: Namespace) -> None:
@@ -60,6 +58,11 @@ def _backfill(args: Namespace) -> None:
     print("built:", *built)
 
 
+def _catch_up(args: Namespace) -> None:
+    """Store the retained days that are missing and drop the older ones."""
+    print("built:", *refresh.catch_up(_spark(), args.config, args.today))
+
+
 def _rerun_late(args: Namespace) -> None:
     """Rebuild the stored days that have late sessions."""
     print("rebuilt:", *late_data.rerun_late_days(_spark(), args.config, args.landed_after))
@@ -86,12 +89,26 @@ def _watch(args: Namespace) -> None:
 
 
 def _sites(args: Namespace) -> None:
-    """Store the retained reports of every site in a table of deployments."""
-    sites = load_sites(_spark().read.parquet(args.deployments), args.source, args.database)
-    for name, table in refresh_sites(_spark(), sites, args.today or current_day()).items():
+    """Run the job of every site in a table of deployments."""
+    queries = {name: file or None for name, file in args.query}
+    listed = _spark().read.parquet(args.deployments)
+    sites = load_sites(listed, args.database, dict(args.source), queries)
+    run = refresh_sites if args.all_days else run_daily_jobs
+    for name, table in run(_spark(), sites, args.today or current_day()).items():
         print(f"{name}: {table.name}")
 
 
+def _store(args: Namespace) -> None:
+    """Store a deployment's sessions by shard, in a table from which visitors can be erased."""
+    SessionStore(_spark(), args.table).load(scan_sessions(_spark(), args.config.source))
+
+
+def _erase(args: Namespace) -> None:
+    """Erase visitors from stored sessions, and restate the reports."""
+    visitors, store = _spark().read.parquet(args.visitors), SessionStore(_spark(), args.table)
+    print("restated:", *store.erase(visitors, args.config, args.today))
+
+
 def _ingest(args: Namespace) -> None:
     """Load JSON session exports into a table."""
     spark, path = _spark(), args.exports
@@ -107,7 +124,7 @@ def _merge(args: Namespace) -> None:
 def _feed(args: Namespace) -> None:
     """Keep a table current from the live hit feed."""
     stream = hit_stream(_spark(), args.folder, args.files_per_batch)
-    job = FEED_JOBS[args.job](_spark(), args.table)
+    job = FEED_JOBS[args.job](_spark(), args.table, log_days=args.log_days)
     job.start(stream, args.checkpoint, args.every).awaitTermination()
 
 
@@ -121,13 +138,17 @@ def _totals(args: Namespace) -> None:
 def _live(args: Namespace) -> None:
     """Keep the report's term figures current from the live hit feed."""
     stream = hit_stream(_spark(), args.folder, args.files_per_batch)
-    job = LiveTermKpis(_spark(), args.table, args.config.traffic, args.config.tracking)
+    config = args.config
+    job = LiveTermKpis(_spark(), args.table, config.traffic, config.tracking, args.log_days)
     job.start(stream, args.checkpoint, args.every).awaitTermination()
 
 
 def _query(args: Namespace) -> None:
     """Run a named query on a folder of tables; show its first rows or write all as Parquet."""
-    result = named_queries()[args.name](session_builder().getOrCreate(), args.folder)
+    spark, setting = _spark().newSession(), "spark.searchtrail.today"
+    if args.today or not spark.conf.get(setting, None):
+        spark.conf.set(setting, day_key(args.today or current_day()))
+    result = named_queries()[args.name](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -140,6 +161,12 @@ def _list(_: Namespace) -> None:
         print(f"{name:30} {query.__doc__}")
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    return name, value
+
+
+_NAMED = {"type": _assignment, "action": "append", "required": True}
 _DAY = {"type": parse_day, "metavar": "YYYYMMDD"}
 
 _ARGUMENTS = {
@@ -148,7 +175,7 @@ _ARGUMENTS = {
     "last": {"type": parse_day, "help": "last day, as yyyyMMdd"},
     "requests": {"help": "Parquet path of the queued requests"},
     "deployments": {"help": "Parquet path with one row per site"},
-    "source": {"help": "path, wildcard or table of the sessions"},
+    "visitors": {"help": "Parquet path with the column fullvisitorid"},
     "database": {"help": "catalog database for the sites' tables"},
     "exports": {"help": "path of the newline-delimited JSON files"},
     "sessions": {"help": "Parquet path of the sessions"},
@@ -160,6 +187,10 @@ _ARGUMENTS = {
     "checkpoint": {"help": "shared folder for the stream's progress"},
     "--today": {**_DAY, "help": "default: the current day in UTC"},
     "--date": {**_DAY, "help": "the day to report on; default: yesterday"},
+    "--source": {**_NAMED, "metavar": "TABLE_ID=SOURCE", "help": "where a source's sessions are"},
+    "--query": {**_NAMED, "metavar": "QUERY_PATH[=FILE]", "help": "a template; else the report"},
+    "--all-days": {"action": "store_true", "help": "store every retained day, not only yesterday"},
+    "--log-days": {"type": int, "help": "forget and ignore older hits; default: none"},
     "--days-per-step": {"type": int, "default": refresh.DAYS_PER_STEP},
     "--rebuild": {"action": "store_true", "help": "also replace days that are stored"},
     "--landed-after": {"type": datetime.fromisoformat, "help": "time of the last rerun, in UTC"},
@@ -172,11 +203,14 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "refresh": (_refresh, "config --today --date"),
     "backfill": (_backfill, "config first last --days-per-step --rebuild"),
+    "catch-up": (_catch_up, "config --today"),
     "rerun-late": (_rerun_late, "config --landed-after"),
     "sweep": (_sweep, "config --today"),
     "replay": (_replay, "config requests"),
     "watch": (_watch, "config checkpoint --today --every --files-per-batch"),
-    "sites": (_sites, "deployments source database --today"),
+    "sites": (_sites, "deployments database --source --query --today --all-days"),
+    "store": (_store, "config table"),
+    "erase": (_erase, "config table visitors --today"),
     "ingest": (_ingest, "exports table --numbered"),
     "merge": (_merge, "kind sessions table"),
     "feed": (_feed, "job folder table checkpoint --every --files-per-batch"),

@@ -1,21 +1,26 @@
-"""The command line, run in the tests' own Spark session."""
+"""The command line, run in the tests' own Spark session and as processes of its own."""
 
 import json
+import os
+import subprocess
+import sys
 from dataclasses import asdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from searchtrail.cli import main
 from searchtrail.config import ReportConfig
+from searchtrail.days import current_day, day_key
 from searchtrail.jobs.requests import JOB_NAME, REQUEST_COLUMNS
 from searchtrail.schemas import FEED_HIT
+from searchtrail.streaming.sessions import LiveTermKpis
+from searchtrail.workspace import scratch_database
 from tests.builders import RULES, feed_hit, search, searching, write_file
 from tests.compare import assert_rows
 
-pytestmark = pytest.mark.filterwarnings("ignore:Spark's in-memory catalog")
-
 
 @pytest.fixture
 def config_file(database, tmp_path):
@@ -46,6 +51,39 @@ def test_a_named_query_is_written_as_parquet(spark, config_file, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "terms")), [("Red Shoe", "red-shoe", 3)])
 
 
+def test_a_named_query_reports_as_of_the_clock(spark, tmp_path):
+    sessions = [searching("red", date=day) for day in ("20240303", day_key(current_day(), -1))]
+    write_file(tmp_path / "web_sessions.parquet", sessions)
+    for output, options, expected in (("then", ["--today=20240304"], 0), ("now", [], 1)):
+        main(["query", "scan_day", str(tmp_path), "--output", f"{tmp_path}/{output}", *options])
+        assert spark.read.parquet(f"{tmp_path}/{output}").first().date == sessions[expected]["date"]
+
+
+def test_a_second_application_carries_on_where_the_first_stopped(spark, config_file, tmp_path):
+    def application(today):
+        live = ["live", config_file, f"{tmp_path}/feed", "shop.live", f"{tmp_path}/progress"]
+        commands = [["refresh", config_file, "--today", today], live]
+        code = f"from searchtrail.cli import main; list(map(main, {commands}))"
+        settings = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+        variables = {"PYTHONPATH": str(Path(__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": settings}
+        arguments = [sys.executable, "-c", code]
+        subprocess.run(arguments, cwd=tmp_path, env=os.environ | variables, check=True, timeout=600)
+
+    config = json.loads(Path(config_file).read_text()) | {"destination": "shop.reports"}
+    Path(config_file).write_text(json.dumps(config | {"total_days": 2}))
+    hits = [feed_hit(n, 0, search("red"), visit=n) for n in range(3)]
+    write_file(tmp_path / "feed" / "1.parquet", hits[:2], FEED_HIT)
+    application("20240302")
+    reports = tmp_path / "spark-warehouse" / "shop.db" / "reports.data"
+    assert [day.name for day in reports.glob("report_day=*")] == ["report_day=20240301"]
+
+    write_file(tmp_path / "feed" / "2.parquet", hits[1:], FEED_HIT)
+    application("20240304")
+    assert [day.name for day in reports.glob("report_day=*")] == ["report_day=20240303"]
+    live = LiveTermKpis(spark, f"{scratch_database(spark, str(reports.parent))}.live", RULES)
+    assert_rows(live.result().select("search", "sessions"), [("red", 3)])
+
+
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [
@@ -57,6 +95,9 @@ def test_a_named_query_is_written_as_parquet(spark, config_file, tmp_path):
         ("ingest {folder}/lines {database}.loaded --numbered", "loaded_quarantine", 1),
         ("ingest {config} {database}.loaded", "loaded_quarantine", 1),
         ("replay {config} {folder}/requests", "reports", 1),
+        ("catch-up {config} --today 20240304", "reports", 1),
+        ("store {config} {database}.stored", "stored", 3),
+        ("erase {config} {database}.stored {folder}/web_sessions.parquet", "stored", 0),
         ("rerun-late {config} --landed-after 2024-03-01T07:00", "reports", 0),
     ],
 )
@@ -74,6 +115,7 @@ def test_a_command_fills_its_table(spark, database, config_file, tmp_path, comma
 
 def test_sites_get_a_table_each(spark, data_dir, database, config_file, tmp_path):
     deployments = str(data_dir / "sf0.001" / "report_configs.parquet")
-    main(["sites", deployments, f"{tmp_path}/web_sessions.parquet", database, "--today=20240304"])
+    names = [f"--source=web_*={tmp_path}/web_sessions.parquet", "--query=sql/daily_report.sql"]
+    main(["sites", deployments, database, *names, "--today=20240304"])
     tables = [table for table in spark.catalog.listTables(database) if not table.isTemporary]
     assert len(tables) == spark.read.parquet(deployments).count()

@@ -20,7 +20,7 @@ from tests.messy import messy_sessions
 
 DAY, NEXT_DAY = "20171220", "20171221"
 
-# Made up for the test: seven sessions, keyed by visitor, date and declared total.
+# The seven sample sessions of FIXTURES.md §3 in short form, by visitor, date and declared total.
 SAMPLE = {
     ("1", DAY, 100): [
         *(hit(), listing("fake+search", "sku0", "sku1"), click("fake+search", "sku0")),
