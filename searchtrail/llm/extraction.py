@@ -149,6 +149,8 @@ class _Densities:
 
     def content(self) -> list[bool]:
         """Flag the elements whose own text belongs to the article."""
+        if not self._prose(0):
+            return [False] * len(self.tags)
         best = self._best_below()
         path = [best[0]]
         while path[-1]:

@@ -1,5 +1,7 @@
 """Each operator applied to its whole table, as a function of the session and the tables' folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from searchtrail.llm.tokens import Tokenizer
 from searchtrail.llm.warc import read_warc, resolve_revisits, write_warc
 from searchtrail.workspace import scratch_folder, snapshot
 
+# Brute-force DuckDB statements, each named after the query whose result it states.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table `name` from `folder`."""

@@ -111,7 +111,7 @@ def write_warc(
     writer.text(folder)
     written = Folder(pages.sparkSession, folder)
     for name in written.names():
-        if name.endswith(".txt"):
+        if name.endswith(".txt") and written.size(name):
             written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
