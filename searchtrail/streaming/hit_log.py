@@ -114,8 +114,8 @@ class HitLog(BatchLog):
     def admit(self, hits: DataFrame, batch: int) -> Arrival | None:
         """Store the hits that no earlier batch brought; return None if there are none.
 
-        A redelivery is an identical row, so only stored hits of the same days, digests and times of
-        receipt are looked at, and of those only the ids.
+        A redelivery is an identical row, so only stored hits of the same hours, digests and times
+        of receipt are looked at, and of those only the ids.
         """
         hour = F.unix_date("hit_day").cast("long") * 24 + F.hour("hit_time")
         arrived = self._retained(hits.withColumn("hit_day", F.to_date("hit_time"))).withColumns(
@@ -134,7 +134,8 @@ class HitLog(BatchLog):
         digests = [(a << _SLOT_SHIFT, (b + 1 << _SLOT_SHIFT) - 1) for a, b in _ranges(slots)]
         bounds = [F.lit(moment).cast("timestamp_ntz") for moment in (first, last)]
         earlier = (F.col("batch") < batch) & F.col("received_at").between(*bounds)
-        seen = self.rows(days).where(earlier & _within("digest", digests)).select("hit_id")
+        alike = _within("hour", _ranges(hours)) & _within("digest", digests)
+        seen = self.rows(days).where(earlier & alike).select("hit_id")
         self.write(arrived.dropDuplicates(["hit_id"]).join(seen, "hit_id", "left_anti"), batch)
         gained = self.days_of(batch)
         return Arrival(batch, size, gained, _ranges(hours), digests) if gained else None

@@ -19,6 +19,7 @@ from searchtrail.schemas import FEED_HIT, VISIT_KEY, feed_columns, session_schem
 from searchtrail.streaming.hit_log import Arrival, HitLog, visit_key
 from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.tables import KeyedTable
+from searchtrail.workspace import materialize
 
 
 def _is_placeable() -> Column:
@@ -119,9 +120,9 @@ class LiveTermKpis(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if not (arrival := self.hits.admit(rows, batch)):
             return
-        changes = self._changes(arrival)
+        changes = materialize(self._changes(arrival))
         dates = [day.replace("-", "") for day in arrival.days]
-        stored = self.figures.current(before=batch).where(F.col("date").isin(dates))
+        stored = self.figures.current(before=batch, among=changes).where(F.col("date").isin(dates))
         sums = [
             (changes[amount] + F.zeroifnull(stored[amount])).alias(amount)
             for amount in self._AMOUNTS

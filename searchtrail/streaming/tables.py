@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.sources.tables import Partition, Table
+from searchtrail.workspace import broadcast_if_small
 
 # A day's partitions are compacted into one once it has gathered this many.
 MAX_VERSIONS = 24
 # Short Parquet pages let a lookup in a sorted file skip nearly all of it.
-_PAGE_ROWS = 1_000
+_PAGE_ROWS = 256
 
 
 def _version(partition: Partition) -> int:
@@ -116,12 +117,15 @@ class KeyedTable(BatchLog):
         super().__init__(spark, name, f"{columns}, removed boolean", day)
         self.key = list(dict.fromkeys([day, *key] if day else key))
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as of the start of batch `before`.
+    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as of the start of batch `before`; all, or those `among` keys.
 
         Filters on the day and key columns reach the scan.
         """
         stored = self.rows() if before is None else self.rows().where(F.col("batch") < before)
+        if among is not None:
+            digests = broadcast_if_small(among.select(F.xxhash64(*self.key).alias("wanted")))
+            stored = stored.join(digests, F.xxhash64(*self.key) == F.col("wanted"), "left_semi")
         return self._latest(stored, "batch").drop("batch", "removed")
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
