@@ -39,7 +39,8 @@ def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     """One row per trigram set and `bucket`: each of its bands with each of its rarest trigrams.
 
     The smaller set of a similar pair can lack fewer trigrams, so it is always found under one of
-    the still rarer ones that `leads` marks (Xiao et al., 2008).
+    the still rarer ones that `leads` marks (Xiao et al., 2008). Each trigram also has a bucket that
+    is not `banded`.
     """
     grams = shapes.select("shape", F.explode("trigrams").alias("gram"))
     # Words are made of 37 characters and padded with a 38th, so there are under 55,000 trigrams.
@@ -63,22 +64,31 @@ def _buckets(shapes: DataFrame, threshold: float, bands: int) -> DataFrame:
     rarest = F.posexplode(F.slice("trigrams", 1, spare(threshold) + 1)).alias("rarity", "gram")
     leads = F.col("rarity") <= spare(2 * threshold / (1 + threshold))
     return (
-        signatures.withColumn("band", F.explode("bands"))
+        signatures.withColumn("band", F.explode(F.array_append("bands", None)))
         .select("*", rarest)
         .withColumns({"bucket": F.xxhash64("band", "gram"), "size": size, "leads": leads})
-        .select("bucket", "shape", "size", "bits", "more_bits", "leads")
+        .withColumn("banded", F.col("band").isNotNull())
+        .select("gram", "banded", "bucket", "shape", "size", "bits", "more_bits", "leads")
     )
 
 
 def _tiled(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the leading rows and all rows, so that any two of a bucket meet in exactly one `tile`."""
+    """Return the leading rows and all rows, so that any two of a bucket meet in one `tile`.
+
+    Terms of one stem agree on most bands, and would meet again in each. A trigram's bands are thus
+    used only where they leave fewer comparisons than its single bucket does.
+    """
     buckets = materialize(buckets)
-    grids = (
-        buckets.groupBy("bucket")
+    grids = materialize(
+        buckets.groupBy("gram", "banded", "bucket")
         .agg(F.count_if("leads").alias("leading"), F.count("*").alias("all"))
         .where((F.col("leading") > 0) & (F.col("all") > 1))
     )
-    placed = join_aggregate(buckets, grids, ["bucket"])
+    pairs = F.col("leading").cast("double") * F.col("all")
+    saved = F.sum(F.when(F.col("banded"), -pairs).otherwise(pairs))
+    choices = F.broadcast(grids.groupBy("gram").agg((saved > 0).alias("banded")))
+    chosen = grids.join(choices, ["gram", "banded"]).drop("gram", "banded")
+    placed = join_aggregate(buckets, chosen.hint("merge"), ["bucket"])
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("shape"), F.ceil(F.col(own) / TILE_TERMS))

@@ -178,8 +178,9 @@ def test_similar_terms_are_exact_and_almost_complete(spark, monkeypatch, tile_te
     assert set(found) <= expected
 
 
-def test_terms_of_one_stem_spread_their_comparisons_over_the_tasks(spark):
-    term = F.concat(F.lit("replacement-filter-for-model-"), "id")
+@pytest.mark.parametrize("stem", ["replacement-filter-", "replacement-filter-for-model-"])
+def test_terms_of_one_stem_spread_their_comparisons_over_the_tasks(spark, stem):
+    term = F.concat(F.lit(stem), "id")
     shapes = spark.range(10_000).select(F.col("id").alias("shape"), slug_trigrams(term))
     sides = _tiled(_buckets(shapes.toDF("shape", "trigrams"), threshold=0.8, bands=10))
     leading, others = (
