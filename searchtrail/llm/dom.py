@@ -11,6 +11,7 @@ INLINE = set(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label "
     "mark nobr q rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
 )
+CONTAINERS = {"div", "ol", "section", "ul"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag closes, where end tags may be left out.
 _CLOSES = {
@@ -29,6 +30,7 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW}
 _HUGE_NUMBER = re.compile(r"&#0*+\d{8,};?|&#0+(?=\d)")
 
@@ -41,20 +43,52 @@ class Page:
 
     Attributes:
         tags: Each element's name in lower case.
-        attributes: Its attributes, unparsed.
+        attributes: Its attributes by lower-case name.
         parents: The number of its parent.
+        children: The numbers of its children.
         runs: The element and the decoded text of each stretch of text. A space stands wherever a
             block begins or ends.
     """
 
     tags: list[str] = field(default_factory=lambda: ["body"])
-    attributes: list[str] = field(default_factory=lambda: [""])
+    attributes: list[dict[str, str]] = field(default_factory=lambda: [{}])
     parents: list[int] = field(default_factory=lambda: [0])
+    children: list[list[int]] = field(default_factory=lambda: [[]])
     runs: list[tuple[int, str]] = field(default_factory=list)
 
+    @property
+    def elements(self) -> range:
+        """The numbers of all elements."""
+        return range(len(self.tags))
+
+    def role(self, element: int) -> str:
+        """The role that an element declares, or else its name."""
+        return self.attributes[element].get("role") or self.tags[element]
+
+    def path_to_body(self, element: int) -> list[int]:
+        """An element and its ancestors."""
+        path = [element]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
+    def totals(self, values: list[int]) -> list[int]:
+        """Add up a value per element over each subtree."""
+        totals = list(values)
+        for element in self.elements[:0:-1]:
+            totals[self.parents[element]] += totals[element]
+        return totals
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """Pass a flag per element on to all descendants."""
+        flags = list(flags)
+        for element in self.elements[1:]:
+            flags[element] = flags[element] or flags[self.parents[element]]
+        return flags
+
 
 def parse(html: str) -> Page:
-    """Read any string. Stray end tags are ignored, and an end tag closes what was left open in it."""
+    """Read any string. An end tag closes what was left open in it; a stray one is ignored."""
     page, position = Page(), 0
     tags, runs = page.tags, page.runs
     # The open elements; for each the nearest name that is not inline; and how many of each name.
@@ -93,7 +127,9 @@ def parse(html: str) -> Page:
         if tag in VOID or (attributes.endswith("/") and tag != "a"):
             continue
         page.parents.append(path[-1])
-        page.attributes.append(attributes)
+        page.children[path[-1]].append(len(tags))
+        page.children.append([])
+        page.attributes.append(_attributes(attributes))
         path.append(len(tags))
         tags.append(tag)
         blocks.append(blocks[-1] if inline else tag)
@@ -102,6 +138,10 @@ def parse(html: str) -> Page:
     return page
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
+
+
 def _decode(text: str) -> str:
     """Decode character references, also numbers with more digits than Python converts."""
     if "&" not in text:

@@ -6,11 +6,10 @@ of the article. The least density on the path from there to the body is the thre
 other parts of the article are admitted. See Sun, Song and Liao, "DOM Based Content Extraction via
 Text Density" (2011).
 
-Density cannot tell an article from a long comment or notice. So an element that declares itself
-page furniture counts as link text and is never returned, and a declared article is kept together.
+Density cannot tell an article from a long comment or notice. So declared page furniture counts as
+link text and is never returned, and the heart is looked for where the page has its headline.
 """
 
-import re
 from collections.abc import Iterator
 from math import e, log
 
@@ -18,38 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.llm.dom import HEADINGS, INLINE, Page, parse
+from searchtrail.llm.dom import CONTAINERS, HEADINGS, INLINE, Page, parse
+from searchtrail.llm.furniture import LEAST_ARTICLE_CHARS, furniture
 from searchtrail.llm.text import Texts, per_text
 
-# Elements, roles, and words in a class or id, that mark page furniture.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer menu nav noscript object select svg template "
-    "video".split()
-)
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
 # Elements that are a part of an article rather than its container.
 _PARTS = INLINE | HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the article in each page's whole `html`, and `n_chars`, its code points.
 
     Character references are decoded, and blocks and the words in them are joined by one space.
     Null, empty and all-furniture pages give an empty text; broken or deeply nested markup is read
-    as far as it goes. Every row is kept, nothing is shuffled, and input columns of the two names
-    are replaced.
+    as far as it goes. Of subtrees with equal sums, the first is the heart. Every row is kept,
+    nothing is shuffled, and input columns of the two names are replaced.
     """
     extracted = pages.withColumn("text", per_text(_extract, "html", "string"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -63,166 +45,136 @@ def _extract(slices: Iterator[Texts]) -> Iterator[pa.Array]:
 def main_text(html: str) -> str:
     """Return the article of one page."""
     page = parse(html)
-    kept = _Densities(page).content()
+    kept = _Article(page).elements()
     return " ".join("".join(text for at, text in page.runs if kept[at] or text == " ").split())
 
 
 class _Densities:
-    """The counts, density and density sum of each element of a page."""
+    """For each element: its `prose` outside links, its `density` and its density `sums`."""
 
     def __init__(self, page: Page) -> None:
-        self.tags, self.parents = page.tags, page.parents
-        self.elements = range(len(page.tags))
-        self.attributes = [_attributes(text) if text else {} for text in page.attributes]
-        self.own_chars = [0] * len(page.tags)
+        own = [0] * len(page.tags)
         for element, text in page.runs:
-            self.own_chars[element] += len(text.strip())
-        self.chars = self._subtree_totals(self.own_chars)
-        self.declared = [
-            tag in ("article", "main") or named.get("role") in ("article", "main")
-            for tag, named in zip(self.tags, self.attributes, strict=True)
-        ]
-        self.furniture = self._inherited(self._own_furniture())
-        self.linked = self._inherited(
-            [tag == "a" or marked for tag, marked in zip(self.tags, self.furniture, strict=True)]
-        )
-        self.link_chars = self._subtree_totals(
-            [chars * linked for chars, linked in zip(self.own_chars, self.linked, strict=True)]
-        )
-        self.visible_chars = self._subtree_totals(
-            [0 if marked else chars for chars, marked in zip(self.own_chars, self.furniture)]
-        )
-        self.sizes = self._subtree_totals([1] * len(page.tags))
+            own[element] += len(text.strip())
+        chars = page.totals(own)
+        self.furniture = furniture(page, own)
+        in_link = page.inherited([tag == "a" for tag in page.tags])
+        shown = [0 if marked else n for n, marked in zip(own, self.furniture, strict=True)]
+        own_prose = [0 if linked else n for n, linked in zip(shown, in_link, strict=True)]
+        self.shown, self.prose = page.totals(shown), page.totals(own_prose)
+        self._link_share = max(chars[0] - self.prose[0], 1) / max(chars[0], 1)
         # Emphasis does not thin out a paragraph; blocks and links do.
-        tags = self._subtree_totals([tag == "a" or tag not in INLINE for tag in self.tags])
-        links = self._subtree_totals([tag == "a" for tag in self.tags])
-        self.density = list(map(self._composite_density, self.chars, self.link_chars, tags, links))
+        tags = page.totals([tag == "a" or tag not in INLINE for tag in page.tags])
+        links = page.totals([tag == "a" for tag in page.tags])
+        self.density = list(map(self._composite, chars, self.prose, tags, links))
         # Text that lies directly in an element counts as one more child.
-        self.sums = [
-            0.0 if linked else self._composite_density(chars, 0, 1, 0)
-            for chars, linked in zip(self.own_chars, self.linked, strict=True)
-        ]
-        for element in self.elements[1:]:
-            self.sums[self.parents[element]] += self.density[element]
-
-    def _subtree_totals(self, values: list[int]) -> list[int]:
-        totals = list(values)
-        for element in self.elements[:0:-1]:
-            totals[self.parents[element]] += totals[element]
-        return totals
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        flags = list(flags)
-        for element in self.elements[1:]:
-            flags[element] = flags[element] or flags[self.parents[element]]
-        return flags
-
-    def _own_furniture(self) -> list[bool]:
-        in_article = self._inherited(self.declared)
-        headlines = self._subtree_totals([tag in ("h1", "main") for tag in self.tags])
-
-        def is_furniture(element: int) -> bool:
-            tag, named = self.tags[element], self.attributes[element]
-            if tag in _FURNITURE_TAGS or (tag == "header" and not in_article[element]):
-                return True
-            if not named and tag != "form":
-                return False
-            if named.get("role") in _FURNITURE_ROLES or _is_hidden(named):
-                return True
-            names = _NAME_WORD.findall(f"{named.get('class', '')} {named.get('id', '')}")
-            words = {word.lower() for word in names}
-            if "header" in words and not in_article[element] and not headlines[element]:
-                return True
-            # Some sites wrap the whole page in a form, or in a class such as `has-sidebar`.
-            wraps_page = headlines[element] and 2 * self.chars[element] > self.chars[0]
-            return (tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)) and not wraps_page
-
-        return list(map(is_furniture, self.elements))
-
-    def _composite_density(self, chars: int, link_chars: int, tags: int, links: int) -> float:
-        if chars == link_chars:
+        self.sums = [self._composite(n, n, 1, 0) for n in own_prose]
+        for element in page.elements[1:]:
+            self.sums[page.parents[element]] += self.density[element]
+
+    def _composite(self, chars: int, prose: int, tags: int, links: int) -> float:
+        if not prose:
             return 0.0
-        expected = chars / (chars - link_chars) * link_chars
-        expected += max(self.link_chars[0], 1) / self.chars[0] * chars
-        contrast = (chars + 1) / max(link_chars, 1) * max(tags, 1) / max(links, 1)
-        return chars / max(tags, 1) * log(contrast, log(max(expected, 1) + e))
+        linked, tags = chars - prose, max(tags, 1)
+        expected = chars / prose * linked + self._link_share * chars
+        contrast = (chars + 1) / max(linked, 1) * tags / max(links, 1)
+        return chars / tags * log(contrast, log(max(expected, 1) + e))
 
-    def content(self) -> list[bool]:
-        """Flag the elements whose own text belongs to the article."""
-        if not self._prose(0):
-            return [False] * len(self.tags)
-        best = self._best_below()
-        path = [best[0]]
-        while path[-1]:
-            path.append(self.parents[path[-1]])
-        threshold = min(self.density[element] for element in path)
-        declared = [element for element in path if self.declared[element]]
-        roots = set(declared[:1]) or self._admitted(best, path, threshold)
-        kept = [False] * len(self.tags)
-        for element in self.elements:
-            inside = kept[self.parents[element]] and not self._is_link_list(element, threshold)
-            kept[element] = (inside or element in roots) and not self.furniture[element]
-        return kept
+
+class _Article(_Densities):
+    """Chooses a page's article from its densities."""
+
+    def __init__(self, page: Page) -> None:
+        super().__init__(page)
+        self.page, self.children = page, page.children
+        self.best = self._best_below()
+        self.heart = self.best[self._scope()]
+        self.path = page.path_to_body(self.heart)
+        self.threshold = min(self.density[element] for element in self.path)
 
     def _best_below(self) -> list[int]:
         """For each element, the container with the greatest density sum in its subtree."""
-        best = list(self.elements)
-        sums = [-1 if tag in _PARTS else total for tag, total in zip(self.tags, self.sums)]
-        for element in self.elements[:0:-1]:
-            parent = self.parents[element]
-            if sums[best[element]] > sums[best[parent]]:
+        page, best = self.page, list(self.page.elements)
+        sums = [-1 if tag in _PARTS else n for tag, n in zip(page.tags, self.sums, strict=True)]
+        for element in page.elements[:0:-1]:
+            parent = page.parents[element]
+            if (sums[best[element]], best[parent]) > (sums[best[parent]], best[element]):
                 best[parent] = best[element]
         return best
 
-    def _admitted(self, best: list[int], path: list[int], threshold: float) -> set[int]:
-        """The subtrees of an article that the page does not declare.
+    def _scope(self) -> int:
+        """The subtree to look for the heart in: around a headline, declared, or the whole body."""
+        page, own = self.page, [0] * len(self.page.tags)
+        for element in page.elements:
+            own[element] = self.prose[element] if page.tags[element] == "h1" else 0
+        headlines = page.totals(own)
+        declared = [page.role(element) in ("article", "main") for element in page.elements]
+        headed = [
+            n > 0 and self.prose[at] - n >= (1 if declared[at] else LEAST_ARTICLE_CHARS)
+            for at, n in enumerate(headlines)
+        ]
+        greatest = self.sums[self.best[0]]
+        # Teasers of other pages are declared articles too, but light ones.
+        heavy = [flag and 4 * self.sums[at] >= greatest for flag, at in zip(declared, self.best)]
+        for flags in (headed, heavy):
+            innermost = [at for at, n in enumerate(page.totals(flags)) if flags[at] and n == 1]
+            if innermost:
+                return max(innermost, key=lambda at: self.sums[self.best[at]])
+        return 0
+
+    def elements(self) -> list[bool]:
+        """Flag the elements whose own text belongs to the article."""
+        page, on_path = self.page, set(self.path)
+        declared = [element for element in self.path if page.role(element) == "article"]
+        roots = set(declared[:1] or self._parts()) if self.prose[0] else set()
+        kept = [False] * len(page.tags)
+        for element in page.elements:
+            if element in roots or kept[page.parents[element]]:
+                is_noise = element not in on_path and self._is_link_list(element)
+                kept[element] = not (is_noise or self.furniture[element])
+        return kept
+
+    def _parts(self) -> Iterator[int]:
+        """Yield the heart, and what joins it on the way up to the body.
 
-        The heart grows into each ancestor that has prose or a headline of its own around it. Other
-        subtrees join where the threshold is kept all the way down to them, and they are either
-        built like the heart or nearly as heavy.
+        Headings and paragraphs beside the path join until the article has its headline, or until
+        something foreign stands between. Containers join if they hold more of the same.
         """
-        heart = root = path[0]
-        parts = {
-            self.parents[element]
-            for element in self.elements[1:]
-            if self.density[element] and self.tags[element] in ("h1", "h2", "p")
-        }
-        for ancestor in path[1:-1]:
-            if ancestor in parts:
-                root = ancestor
-            elif self._prose(ancestor) > self._prose(root):
-                break
-        roots, thin = {root}, self._inherited([density < threshold for density in self.density])
-        for element in self.elements:
-            other = best[element]
-            alike = self._style(other) == self._style(heart)
-            if not thin[element] and (alike or 2 * self.sums[other] >= self.sums[heart]):
-                roots.add(other)
-        before = [element for element in range(root) if self.tags[element] == "h1"]
-        has_headline = "h1" in self.tags[root : root + self.sizes[root]]
-        return roots if has_headline else roots.union(before[-1:])
-
-    def _prose(self, element: int) -> int:
-        return self.chars[element] - self.link_chars[element]
+        tags, is_open = self.page.tags, True
+        headlines = self.page.totals([tag == "h1" and n > 0 for tag, n in zip(tags, self.prose)])
+        yield self.heart
+        for inner, outer in zip(self.path, self.path[1:], strict=False):
+            beside = [child for child in self.children[outer] if child != inner]
+            is_open = is_open and not headlines[inner]
+            headed = is_open and [child for child in beside if headlines[child] and child < inner]
+            for child in beside:
+                is_part = tags[child] in _PARTS and (outer > 0 or child < inner)
+                in_reach = child >= headed[-1] if headed else is_open and outer > 0
+                if (in_reach and is_part) or self._continues(child, bool(headed) and in_reach):
+                    yield child
+                elif headed and child == headed[-1] and self.shown[child] < LEAST_ARTICLE_CHARS:
+                    yield from (at for at in self.children[child] if tags[at] in HEADINGS)
+            is_open = is_open and not any(self.shown[child] > self.prose[child] for child in beside)
+
+    def _continues(self, element: int, under_headline: bool) -> bool:
+        """Whether a subtree is built like the heart, or else keeps the threshold and is weighty."""
+        other = self.best[element]
+        if self._style(other) == self._style(self.heart):
+            return True
+        is_dense = self.density[element] >= max(self.threshold, self.density[self.heart] / 2)
+        has_blocks = sum(self.prose[child] > 0 for child in self.children[other]) > 1
+        is_heavy = 2 * self.sums[other] >= self.sums[self.heart]
+        return is_dense and has_blocks and (under_headline or is_heavy)
 
     def _style(self, element: int) -> tuple:
         """What sibling parts of one article have in common; a bare `div` is like no other."""
-        tag, name = self.tags[element], self.attributes[element].get("class")
+        tag, name = self.page.tags[element], self.page.attributes[element].get("class")
         mark = name or (tag if tag == "section" else element)
-        return tag, mark, self.parents[self.parents[element]]
+        return tag, mark, self.page.parents[self.page.parents[element]]
 
-    def _is_link_list(self, element: int, threshold: float) -> bool:
+    def _is_link_list(self, element: int) -> bool:
         return (
-            self.tags[element] in ("div", "ol", "section", "ul")
-            and self.density[element] <= threshold
-            and 4 * self._prose(element) < self.visible_chars[element]
+            self.page.tags[element] in CONTAINERS
+            and self.density[element] <= self.threshold
+            and 4 * self.prose[element] < self.shown[element]
         )
-
-
-def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
-
-
-def _is_hidden(named: dict[str, str]) -> bool:
-    hidden = "hidden" in named or named.get("aria-hidden") == "true"
-    return hidden or bool(_INVISIBLE.search(named.get("style", "")))

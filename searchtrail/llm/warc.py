@@ -47,9 +47,8 @@ _DESCRIPTION = [
     ("refers_to_record", pa.string()),
     ("payload_digest", pa.string()),
 ]
-_CAPTURES = pa.schema(
-    [*_DESCRIPTION, ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("status", pa.string())]
-)
+_PAYLOAD = [("payload_bytes", pa.int64()), ("payload", pa.binary())]
+_CAPTURES = pa.schema([*_DESCRIPTION, *_PAYLOAD, ("status", pa.string())])
 _SEGMENTS = pa.schema(
     [
         *_DESCRIPTION,
@@ -180,7 +179,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 
 def _batched(rows: Iterable[dict], schema: pa.Schema, heavy: str) -> Batches:
-    """Gather rows into batches that are bounded in rows and in the bytes of their `heavy` column."""
+    """Gather rows into batches, bounded in rows and in the bytes of their `heavy` column."""
     gathered, size = [], 0
     for row in rows:
         gathered.append(row)

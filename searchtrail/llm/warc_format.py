@@ -65,7 +65,8 @@ def read_records(archive: bytes) -> Iterator[tuple[Headers, bytes]]:
 def http_head(length: int | None) -> bytes:
     """The head of a response with a page of this length, or with a chunked one."""
     framing = "Transfer-Encoding: chunked" if length is None else f"Content-Length: {length}"
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n".encode()
+    lines = "HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", framing, "", ""
+    return "\r\n".join(lines).encode()
 
 
 def http_response(payload: bytes, chunk_bytes: int) -> bytes:

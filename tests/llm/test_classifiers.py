@@ -63,7 +63,8 @@ def test_languages_of_odd_texts(spark, profiles):
 
 def test_an_unknown_script_scores_like_chance(spark, profiles):
     greek = documents(spark, [prose(n, 50, ("αι", "ος", "κα", "τη")) for n in range(5)])
-    assert all(r.score < profiles.chance_score for r in identify_language(greek, profiles).collect())
+    scores = [row.score for row in identify_language(greek, profiles).collect()]
+    assert max(scores) < profiles.chance_score
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -113,7 +114,8 @@ def test_quality_of_odd_texts(spark):
     labels = [(n, n % 2) for n in range(301)] + [(0, 1), (1, None), (3, 7), (None, 1), (999, 1)]
     model = fit_quality_model(training, frame(spark, labels, LABELS), sample_rows=200)
     ends_badly = f"{prose(-1, 2_000)} {junk(-2, 50_000)}"
-    texts = [prose("a", 50), prose("a", 50), prose("b", 50_000), junk("c", 50), ends_badly, None, ""]
+    texts = [prose("a", 50), prose("a", 50), prose("b", 50_000), junk("c", 50), ends_badly]
+    texts += [None, ""]
     table = frame(spark, [(text, "x") for text in texts], "text string, score string")
     scored = score_quality(table, model).collect()
     assert [round(row.score) for row in scored[:5]] == [1, 1, 1, 0, 0]

@@ -10,6 +10,7 @@ from searchtrail.llm.extraction import extract_main_text, main_text
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import prose
+from tests.llm.layouts import random_page
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}/">Section {n}</a>' for n in range(8)) + "</ul>"
 PARAGRAPHS = [prose(1, 70), "Short.", prose(2, 40), prose(3, 90)]
@@ -73,6 +74,12 @@ def test_articles_of_any_length_are_found_without_names_or_declarations():
     assert exact >= 180
 
 
+@pytest.mark.parametrize(("naming", "least"), [("tags", 300), ("classes", 300), ("nothing", 285)])
+def test_random_layouts_give_exactly_their_article(naming, least):
+    pages = [random_page(seed, naming) for seed in range(1_000, 1_300)]
+    assert sum(main_text(html) == article for html, article in pages) >= least
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' a&#;", "<p>", "</p>", "<a>", "<li>", "<div", "<!--"])))
 def test_any_string_can_be_read(pieces):
     text = main_text("".join(pieces))
@@ -81,7 +88,8 @@ def test_any_string_can_be_read(pieces):
 
 def test_odd_rows(spark):
     long = prose(0, 100_000)
-    pages = [None, "", "plain 😀", "plain 😀", "<div><b>" * 20_000 + "deep", f"<p>{long}", "<a " * 50_000]
+    pages = [None, "", "plain 😀", "plain 😀", "<div><b>" * 20_000 + "deep", f"<p>{long}"]
+    pages.append("<a " * 50_000)
     table = frame(spark, [(None, html, 1) for html in pages], "url string, html string, text int")
     texts = ["", "", "plain 😀", "plain 😀", "deep", long, ""]
     assert_rows(extract_main_text(table).drop("html"), [(None, text, len(text)) for text in texts])

@@ -40,7 +40,7 @@ def test_the_sample_pages_give_their_articles(spark, folder):
 
 def test_the_sample_pages_survive_archiving(spark, folder):
     payloads = {p.page_id: p.html.encode() for p in queries.table(spark, folder, "pages").collect()}
-    expected = [(n, len(data), digest(data), "response", None, "ok") for n, data in payloads.items()]
+    expected = [(n, len(p), digest(p), "response", None, "ok") for n, p in payloads.items()]
     assert_rows(queries.archived_pages(spark, folder), expected)
 
 

@@ -35,8 +35,8 @@ def test_counting_by_words_equals_encoding_whole_texts(spark, tokenizer):
 
 
 def test_a_huge_unbroken_run_is_counted_in_parts(spark, tokenizer):
-    counted = documents(spark, ["x" + "é" * 200_000, " " * 200_000]).select("doc_id", tokenizer.count())
-    assert_rows(counted, [(0, 200_001), (1, 200_000)])
+    texts = documents(spark, ["x" + "é" * 200_000, " " * 200_000])
+    assert_rows(texts.select("doc_id", tokenizer.count()), [(0, 200_001), (1, 200_000)])
 
 
 def test_counts_of_odd_rows(spark, tokenizer):
