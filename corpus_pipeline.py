@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, and drop a document that loses every word."""
+    """Cut the passages that an earlier document holds, and drop a document left without words."""
     cut = remove_repeated_passages(_beside_row(docs))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _restored(left, n_chars=F.length("text").cast("long"))
