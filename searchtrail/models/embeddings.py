@@ -129,7 +129,7 @@ def nearest_terms(
 
 
 def _signed(members: DataFrame) -> DataFrame:
-    """Add each vector's `signature` under its sort's hyperplanes, and its first bits as `bucket`."""
+    """Add each vector's `signature` under its sort's hyperplanes; its first bits are `bucket`."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -208,7 +208,7 @@ def custom_search_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erase_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all sessions and reports, then erase the scrapers; each day's sizes before and after."""
+    """Store all sessions and reports, then erase the scrapers; the days' sizes before and after."""
     store = SessionStore(spark, shop.scratch_table(spark, "sessions"))
     store.load(shop.sessions(spark, folder))
     config, sessions = shop.report_config(spark, folder), store.table.read()

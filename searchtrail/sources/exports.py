@@ -58,7 +58,7 @@ def _parse_whole(text: Column) -> tuple[Column, Column]:
 
 
 def _is_one_value(text: Column) -> Column:
-    """Whether a line also fits as an object's value, which one that closes its envelope does not."""
+    """Whether a line also fits as an object's value; one that closes its envelope does not."""
     enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
     return F.size(F.json_object_keys(enclosed)) == 1
 

@@ -71,7 +71,7 @@ def with_report_day(sessions: DataFrame) -> DataFrame:
 
 
 def _covering_prefixes(first: str, last: str, prefix: str = "") -> Iterator[str]:
-    """The fewest prefixes that the eight-digit numbers from `first` to `last`, and no others, have."""
+    """The fewest prefixes that cover exactly the eight-digit numbers from `first` to `last`."""
     lowest, highest = prefix.ljust(8, "0"), prefix.ljust(8, "9")
     if first <= lowest and highest <= last:
         yield prefix
@@ -97,7 +97,8 @@ def scan_days(sessions: DataFrame, days: Collection[str]) -> DataFrame:
         run = [day for _, day in pairs]
         in_use = {day[:length] for day in run for length in range(9)}
         prefixes += filter(in_use.__contains__, _covering_prefixes(run[0], run[-1]))
-    dated = _skip_other_shards(sessions, prefixes).withColumn("report_day", shard_day("table_suffix"))
+    nearby = _skip_other_shards(sessions, prefixes)
+    dated = nearby.withColumn("report_day", shard_day("table_suffix"))
     return dated.where(F.col("report_day").isin(list(days)))
 
 

@@ -72,11 +72,11 @@ class Table:
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         location = unquote(self.spark.catalog.getDatabase(database).locationUri)
-        # Spark creates a managed table only over an empty default folder, so the data lie beside it.
+        # Spark creates a managed table only over an empty default folder, so data lie beside it.
         return Folder(self.spark, f"{location.rstrip('/')}/{table}.data")
 
     def _stored_schema(self, declared: StructType | None) -> StructType | None:
-        """Return the schema that the folder describes, after holding it against the declared one."""
+        """Return the schema that the folder describes, which must equal the declared one."""
         note = self._folder.read_note(_LAYOUT_NOTE)
         if note is None:
             if any(not name.startswith(_LAYOUT_NOTE) for name in self._folder.names()):

@@ -60,7 +60,7 @@ class Arrival:
         return F.col("batch") == self.batch
 
     def is_near(self, before: timedelta, after: timedelta) -> Column:
-        """Whether a logged hit's hour has a time up to `before` ahead of `hours`, or `after` them."""
+        """Whether a logged hit's hour reaches into `hours`, widened by `before` and `after`."""
         back, forward = (ceil(reach / timedelta(hours=1)) for reach in (before, after))
         hours = [(first - back, last + forward) for first, last in self.hours]
         days = [(first // 24, last // 24) for first, last in hours]

@@ -50,10 +50,10 @@ class IncrementalReports(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # An ineligible session is blanked, so that all of them add up to one row that marks the day.
+        # Ineligible sessions are blanked, so that they add up to a row that marks their day.
         marked = with_report_day(stream).withColumn("eligible", is_eligible(self.config.traffic))
-        content = ("fullvisitorid", "date", "hits")
-        return marked.withColumns({name: F.when(F.col("eligible"), F.col(name)) for name in content})
+        content, eligible = ("fullvisitorid", "date", "hits"), F.col("eligible")
+        return marked.withColumns({name: F.when(eligible, F.col(name)) for name in content})
 
     def process(self, rows: DataFrame, batch: int) -> None:
         today = self.today or current_day()

@@ -74,7 +74,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Run `job` on each item, a few at a time, so that one's commit leaves the cluster not idle.
+    """Run `job` on each item, a few at a time, so that the cluster is busy while one commits.
 
     After a failure, the jobs that are running finish and no further one starts.
     """

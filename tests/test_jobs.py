@@ -266,7 +266,8 @@ def test_a_template_may_define_functions_first(spark, tmp_path):
            SELECT twice(visitid), :note, 'a;\nb' FROM IDENTIFIER(:source);
         """
     )
-    result = run_template(frame(spark, [session(visit=21)]), tmp_path / "query.sql", {"note": ";\n"})
+    sessions = frame(spark, [session(visit=21)])
+    result = run_template(sessions, tmp_path / "query.sql", {"note": ";\n"})
     assert_rows(result, [(42, ";\n", "a;\nb")])
 
 
@@ -289,8 +290,8 @@ def test_a_template_with_other_columns_is_refused_before_writing(spark, database
 def test_a_template_reproduces_the_visitor_measures(spark, tmp_path):
     (tmp_path / "query.sql").write_text(
         """SELECT fullvisitorid, date, sum(micros) / 1e6 AS user_revenue, max(searched) AS flag,
-             max(if(earning > 0, 1, NULL)), flag * user_revenue, sum(net), if(user_revenue > 0, 1, NULL),
-             if(user_revenue > 0, flag, NULL), sum(earning)
+             max(if(earning > 0, 1, NULL)), flag * user_revenue, sum(net),
+             if(user_revenue > 0, 1, NULL), if(user_revenue > 0, flag, NULL), sum(earning)
            FROM (SELECT *, totals.totalTransactionRevenue AS micros FROM IDENTIFIER(:sessions))
            LEFT JOIN (
              SELECT session_id, max(freq) AS searched, sum(net_revenue) AS net,
@@ -310,14 +311,15 @@ def test_a_template_reproduces_the_visitor_measures(spark, tmp_path):
 
 def test_the_sql_functions_equal_the_rules(spark, tmp_path):
     texts = [*LABELS, *SKUS, " Calça\t& -Blusa_1- ", "A-B-C-d"]
-    values = frame(spark, [(t, p, "s") for t in texts for p in PATHS], "t string, p string, s string")
+    rows = [(text, path, "shard") for text in texts for path in PATHS]
+    values = frame(spark, rows, "t string, p string, table_suffix string")
     (tmp_path / "query.sql").write_text(
         """SELECT t, p, fold_accents(t), slug(t), is_results_page(t, p), parent_sku(t)
            FROM IDENTIFIER(:source)"""
     )
     text, path = F.col("t"), F.col("p")
     rules = without_accents(text), slug(text), is_results_page(text, path), parent_sku(text)
-    result = run_template(values.toDF("t", "p", "table_suffix"), tmp_path / "query.sql", {})
+    result = run_template(values, tmp_path / "query.sql", {})
     assert_rows(result, values.select(text, path, *rules))
 
 
