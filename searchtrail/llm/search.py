@@ -33,11 +33,15 @@ INDEX = (
     "n_documents long, n_terms long, terms array<long>, list_sizes array<int>, "
     "doc_ids binary, lengths binary, postings binary, frequencies binary"
 )
+_SIZES = ("n_documents", "n_terms")
+# A task carries each query's k-th best score from shard to shard. Longer tasks would prune a little
+# more, but lose more work with an executor.
+_SHARDS_PER_TASK = 16
 # The element types of the packed columns.
 _PACKED = {"doc_ids": "<i8", "lengths": "<i4", "postings": "<u2", "frequencies": "<i4"}
 
 
-def build_index(documents: DataFrame, shard_postings: int = 2_000_000) -> DataFrame:
+def build_index(documents: DataFrame, shard_postings: int = 1_500_000) -> DataFrame:
     """Return the inverted index of `doc_id` and `text`, one row per shard, to be stored and reread.
 
     A null or empty text is a document without terms: it counts in the statistics and is never
@@ -73,24 +77,23 @@ def search(
             is read once per block of queries.
 
     Returns:
-        `query_id`, `rank` from 1, `doc_id` and `score`, to which each term adds a multiple of 2^-20.
+        `query_id`, `rank` from 1, `doc_id` and `score`, with each term's part rounded to 2^-20.
     """
     if not (k > 0 and 0 <= k1 <= 50 and 0 <= b <= 1):
         raise ValueError("need k > 0, 0 <= k1 <= 50 and 0 <= b <= 1")
     spark = index.sparkSession
-    documents, terms = index.agg(F.sum("n_documents"), F.sum("n_terms")).first()
+    shards, documents, terms = index.agg(F.count("*"), *map(F.sum, _SIZES)).first()
     weights = snapshot(_term_weights(index, documents or 0))
     texts = unique_by_id(queries.select("query_id", "text"), "query_id")
     parsed = snapshot(texts.mapInArrow(_parse_queries, "query_id long, terms array<long>"))
     blocks = ceil((parsed.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
-    # A task carries each query's k-th best score from shard to shard, so few long tasks prune most.
-    shards = index.coalesce(spark.sparkContext.defaultParallelism)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(shards / _SHARDS_PER_TASK))
     ranking = _Ranking(k, k1, b, terms / documents if terms else 1.0)
 
     def search_block(block: int) -> DataFrame:
         chosen = parsed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
         with shipped(spark, _QueryBlock.collect(chosen, weights)) as shared:
-            found = shards.mapInArrow(
+            found = index.coalesce(tasks).mapInArrow(
                 partial(_search_shards, shared, ranking), "query_id long, doc_id long, score double"
             )
             order = [F.desc("score"), "doc_id"]
@@ -202,11 +205,8 @@ def _search_shards(shared: Broadcast, ranking: _Ranking, batches: Batches) -> Ba
     scores, ids = np.zeros((2, len(block.ids), ranking.k), np.int64)
     queries = np.split(block.places, block.offsets[1:-1])
     for shard in _read_shards(batches):
-        searcher = Searcher(
-            shard, block.terms, block.idfs, ranking.mean_length, ranking.k1, ranking.b
-        )
-        for query, best_scores, best_ids in zip(queries, scores, ids, strict=True):
-            searcher.improve(query, best_scores, best_ids)
+        weighting = block.terms, block.idfs, ranking.mean_length, ranking.k1, ranking.b
+        Searcher(shard, *weighting).improve(queries, scores, ids)
     found = scores > 0
     yield pa.record_batch(
         {

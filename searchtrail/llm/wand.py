@@ -1,7 +1,7 @@
 """Block-max WAND over one shard of an inverted index.
 
 The three steps of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011),
-are taken for all documents of the shard at once, on arrays instead of cursors:
+are taken for all documents of the shard and a group of queries at once, on arrays, not cursors:
 
 1. Pivoting. Long lists whose upper bounds together stay below the k-th best score cannot lift a
    document over it by themselves, so they are not read. The pivots are the documents of the other
@@ -9,13 +9,16 @@ are taken for all documents of the shard at once, on arrays instead of cursors:
 2. The block-max test replaces each unread list's bound by its maximum in the pivot's block.
 3. The pivots that pass are scored in full, best bound first, while the k-th best score rises.
 
-Term scores are whole multiples of `SCORE_UNIT`. Their sums are exact in any order, so pruning is
-safe and equal documents tie exactly, whichever shards they are in.
+Term scores are whole multiples of `SCORE_UNIT`. Full scores are thus exact in any order, and equal
+documents tie exactly, whichever shards they are in. Bounds are floats, widened by their rounding.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from searchtrail.llm.arrays import offsets_of, opens_run, ranges
 from searchtrail.llm.text import Texts, Words
@@ -30,14 +33,16 @@ _LONG_SHARE = 1 / 12
 # Unread lists may make up this share of the k-th best score. All of it would be safe, but would
 # leave nearly every document a pivot.
 _UNREAD_SHARE = 0.3
-_PIVOTS_AT_ONCE = 64
+# These bound a task's memory: query-document pairs in a group, and pivots per query and step.
+_PAIRS_AT_ONCE = 500_000
+_PIVOTS_AT_ONCE = 16
 
 
 def term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return the text, hash and count of each text's distinct terms, and the texts' lengths."""
     words = Words.normalized(texts)
-    terms, bounds = words.hashes().view(np.int64), words.offsets.tolist()
-    for start, stop in zip(bounds, bounds[1:], strict=False):
+    terms = words.hashes().view(np.int64)
+    for start, stop in pairwise(words.offsets.tolist()):
         terms[start:stop].sort()
     owners = np.repeat(np.arange(len(texts)), words.counts)
     firsts = np.flatnonzero(opens_run(owners, terms))
@@ -100,65 +105,108 @@ class Searcher:
             scores *= counts / (counts + norms[documents])
             return sizes, documents, np.rint(scores).clip(min=1).astype(np.int32)
 
-        sizes, self._documents, self._scores = lists(wanted & ~long)
-        short_sizes = np.zeros(len(terms), np.int64)
-        short_sizes[numbers[wanted & ~long]] = sizes
-        self._starts = offsets_of(short_sizes)
+        sizes, documents, scores = lists(wanted & ~long)
+        entries = np.column_stack([documents, scores.astype(np.int64)])
+        list_bytes = np.zeros(len(terms), np.int64)
+        list_bytes[numbers[wanted & ~long]] = sizes * 2 * entries.itemsize
+        # As byte strings, a query's lists are joined by one copy each.
+        buffers = [None, pa.py_buffer(offsets_of(list_bytes)), pa.py_buffer(entries.ravel())]
+        self._short = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
 
         sizes, documents, scores = lists(wanted & long)
         self._long_numbers = np.full(len(terms), -1, np.int32)
         self._long_numbers[numbers[wanted & long]] = np.arange(len(sizes))
-        self._long = np.zeros((len(sizes), self._width), np.int32)
-        self._long[np.repeat(np.arange(len(sizes)), sizes), documents] = scores
+        self._by_document = np.zeros((self._width, len(sizes)), np.int32)
+        self._by_document[documents, np.repeat(np.arange(len(sizes)), sizes)] = scores
+        self._long = np.ascontiguousarray(self._by_document.T, np.float32)
         blocks = self._long.reshape(len(sizes), self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS)
         self._block_max = blocks.max(axis=2)
         self._upper_bounds = self._block_max.max(axis=1)
+        self._margin = 1 - 2 * (len(sizes) + 4) * np.finfo(np.float32).eps
 
-    def improve(self, query: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> None:
-        """Merge the shard's documents into a query's best so far, in place.
+    def improve(
+        self, queries: Sequence[np.ndarray], best_scores: np.ndarray, best_ids: np.ndarray
+    ) -> None:
+        """Merge the shard's documents into each query's row of the best so far, in place.
 
-        `query` lists places in the searcher's terms. The best are ordered by falling score and
+        A query lists places in the searcher's terms. The best are ordered by falling score and
         rising id, and a free place has score 0.
         """
-        partial = self._read_short_lists(query)
-        long = self._long_numbers[query]
-        long = long[long >= 0]
-        long = long[np.argsort(self._upper_bounds[long])]
-        threshold = best_scores[-1] or self._first_threshold(partial, long, len(best_scores))
-
-        bounds = offsets_of(self._upper_bounds[long])
-        unread = long[: np.searchsorted(bounds, threshold * _UNREAD_SHARE, "right") - 1]
-        partial += self._long[long[len(unread) :]].sum(axis=0)
-        pivots = np.flatnonzero(partial >= threshold - bounds[len(unread)])
-
-        limits = partial[pivots] + self._block_max[unread].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
-        order = np.argsort(-limits)
-        for first in range(0, len(order), _PIVOTS_AT_ONCE):
-            batch = order[first : first + _PIVOTS_AT_ONCE]
-            passing = pivots[batch[limits[batch] >= max(threshold, best_scores[-1])]]
-            if not len(passing):
-                break
-            scores = np.append(best_scores, self._score_in_full(passing, partial, unread))
-            ids = np.append(best_ids, self.doc_ids[passing])
-            best = np.lexsort((ids, -scores))[: len(best_scores)]
-            best_scores[:], best_ids[:] = scores[best], ids[best]
-
-    def _read_short_lists(self, query: np.ndarray) -> np.ndarray:
-        starts = self._starts[query]
-        entries = ranges(starts, self._starts[query + 1] - starts)
-        sums = np.bincount(self._documents[entries], self._scores[entries], self._width)
-        return sums.astype(np.int64)
-
-    def _first_threshold(self, partial: np.ndarray, long: np.ndarray, count: int) -> int:
-        """A score that `count` documents reach: the least among those that the short lists favour."""
-        if count > self._width:
-            return 1
-        favoured = np.argpartition(-partial, count - 1)[:count]
-        return max(1, self._score_in_full(favoured, partial, long).min())
+        pivot_cells = _PIVOTS_AT_ONCE * len(self._long)
+        step = max(1, _PAIRS_AT_ONCE // max(self._width, pivot_cells))
+        for first in range(0, len(queries), step):
+            group = slice(first, first + step)
+            short, long = self._read_short_lists(queries[group]), self._long_lists(queries[group])
+            pivots = self._pivots(short, long, best_scores[group])
+            self._score_in_full(*pivots, short, long, best_scores[group], best_ids[group])
+
+    def _read_short_lists(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """Each query's score for each document, from the short lists alone."""
+        sums = np.zeros((len(queries), self._width), np.int64)
+        for row, query in zip(sums, queries, strict=True):
+            lists = self._short.take(query)
+            entries = np.frombuffer(lists.buffers()[2], np.int64, lists.total_values_length // 8)
+            np.add.at(row, entries[::2], entries[1::2])
+        return sums
+
+    def _long_lists(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """Flag the long lists that each query has."""
+        flags = np.zeros((len(queries), len(self._long) + 1), bool)
+        for row, query in zip(flags, queries, strict=True):
+            row[self._long_numbers[query]] = True
+        return flags[:, :-1]
+
+    def _pivots(
+        self, short: np.ndarray, long: np.ndarray, best_scores: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the query, document and score bound of the pivots that pass the block-max test."""
+        partial = short.astype(np.float32)
+        bounds = np.cumsum(long * self._upper_bounds, axis=1)
+        unread = long & (bounds <= self._thresholds(partial, best_scores)[:, None] * _UNREAD_SHARE)
+        read = long & ~unread
+        needed = np.flatnonzero(read.any(axis=0))
+        partial += read[:, needed].astype(np.float32) @ self._long[needed]
+
+        thresholds = self._thresholds(partial, best_scores)
+        least = thresholds - unread @ self._upper_bounds
+        queries, pivots = np.divmod(np.flatnonzero(partial >= least[:, None]), self._width)
+        in_block = (unread.astype(np.float32) @ self._block_max)[queries, pivots // BLOCK_DOCUMENTS]
+        limits = partial[queries, pivots] + in_block
+        passing = limits >= thresholds[queries]
+        return queries[passing], pivots[passing], limits[passing]
+
+    def _thresholds(self, partial: np.ndarray, best_scores: np.ndarray) -> np.ndarray:
+        """A score that k documents reach: in earlier shards, or else by their `partial` scores."""
+        thresholds, k = best_scores[:, -1].astype(np.float32), best_scores.shape[1]
+        unknown = np.flatnonzero(thresholds == 0)
+        if k <= self._width:
+            thresholds[unknown] = np.partition(partial[unknown], -k)[:, -k]
+        return thresholds.clip(min=1) * self._margin
 
     def _score_in_full(
-        self, documents: np.ndarray, partial: np.ndarray, unread: np.ndarray
-    ) -> np.ndarray:
-        self.scored_in_full += len(documents)
-        cells = unread[:, None] * np.int64(self._width) + documents
-        return partial[documents] + self._long.take(cells).sum(axis=0)
+        self,
+        queries: np.ndarray,
+        pivots: np.ndarray,
+        limits: np.ndarray,
+        short: np.ndarray,
+        long: np.ndarray,
+        best_scores: np.ndarray,
+        best_ids: np.ndarray,
+    ) -> None:
+        waiting = np.lexsort((-limits, queries))
+        while len(waiting):
+            places = ranges(0, np.bincount(queries[waiting]))
+            now = places < _PIVOTS_AT_ONCE
+            rows, documents = queries[waiting[now]], pivots[waiting[now]]
+            self.scored_in_full += len(rows)
+            scores, ids = np.zeros((2, len(short), _PIVOTS_AT_ONCE), np.int64)
+            in_long = (self._by_document[documents] * long[rows]).sum(axis=1)
+            scores[rows, places[now]] = short[rows, documents] + in_long
+            ids[rows, places[now]] = self.doc_ids[documents]
+
+            scores, ids = np.hstack([best_scores, scores]), np.hstack([best_ids, ids])
+            best = np.lexsort((ids, -scores))[:, : best_scores.shape[1]]
+            best_scores[:] = np.take_along_axis(scores, best, axis=1)
+            best_ids[:] = np.take_along_axis(ids, best, axis=1)
+            waiting = waiting[~now]
+            waiting = waiting[limits[waiting] >= best_scores[queries[waiting], -1] * self._margin]

@@ -60,7 +60,7 @@ def test_most_matching_documents_are_never_scored_in_full():
     idfs = np.log1p((len(texts) - shard.list_sizes + 0.5) / (shard.list_sizes + 0.5))
     searcher = Searcher(shard, shard.terms, idfs, shard.lengths.mean(), 1.2, 0.75)
     query = np.argsort(-shard.list_sizes)[[0, 1, 2, 100, 200]]
-    searcher.improve(query, *np.zeros((2, 10), np.int64))
+    searcher.improve([query], *np.zeros((2, 1, 10), np.int64))
     assert searcher.scored_in_full < shard.list_sizes.max() / 20
 
 
