@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as session files and hits land.
 
 No job has a watermark, because no row may be dropped for being late. What a job must remember is
-in its tables, by day, and a micro-batch reads only the days that it touches. Every write goes to
+in its tables, by day, and a micro-batch reads only the part that it touches. Every write goes to
 partitions of the batch's own, so a batch that is replayed after a stop replaces itself.
 """
