@@ -5,8 +5,8 @@ each into the open sequence, of whatever length, that it fills most tightly. Whe
 sequence is opened at the length with the least cost per token that holds the piece. At the end,
 each sequence shrinks to the cheapest length that holds its contents.
 
-Pieces are dealt by hash into shards of a fixed expected size, which are packed on their own. Only
-token counts are shuffled, never text.
+Pieces are dealt by hash into shards of a fixed expected size, which are packed on their own.
+Planning shuffles only token counts; `token_sequences` then moves the tokens to their places.
 """
 
 from bisect import bisect_left, insort
@@ -15,9 +15,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import pick
 from searchtrail.llm.identity import unique_by_id
 from searchtrail.llm.tokens import Tokenizer
 from searchtrail.workspace import snapshot, spread
@@ -78,6 +79,41 @@ def pack_lengths(
     return by_shard.applyInArrow(lambda shard: _pack_shard(shard, costs, shards), _PLACEMENTS)
 
 
+def token_sequences(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Fill the sequences that `pack_documents` planned for these documents.
+
+    Returns:
+        `sequence_id`; its `tokens`, padded to its length with end-of-text tokens; and the `doc_ids`
+        and `piece_lengths` of its pieces in order, from which attention masks can be made.
+    """
+    end = F.lit(tokenizer.end_of_text)
+    texts = unique_by_id(documents.select("doc_id", "text"))
+    planned = placements.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("pieces"))
+
+    def filled(piece: Column) -> Column:
+        start, count = (piece[name].cast("int") for name in ("token_start", "n_tokens"))
+        places = F.sequence(start, start + count - 1)
+        return piece.withField("tokens", pick(F.col("tokens"), places))
+
+    pieces = (
+        texts.join(planned, "doc_id")
+        .withColumn("tokens", F.array_append(tokenizer.tokens(), end))
+        .select(F.inline(F.transform("pieces", filled)))
+    )
+    entry = F.struct("sequence_offset", "doc_id", "n_tokens", "tokens")
+    padding = (F.col("sequence_length") - F.col("sequence_tokens")).cast("int").alias("padding")
+    return (
+        pieces.groupBy("sequence_id", padding)
+        .agg(F.sort_array(F.collect_list(entry)).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("pieces.tokens"), F.array_repeat(end, "padding")).alias("tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.n_tokens").alias("piece_lengths"),
+        )
+    )
+
+
 def _pack_shard(pieces: pa.Table, costs: dict[int, float], shards: int) -> pa.Table:
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
     pieces = pieces.sort_by(order)

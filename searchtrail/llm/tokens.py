@@ -1,4 +1,4 @@
-"""Counting the tokens of texts under a published byte-level BPE vocabulary."""
+"""Counting and listing the tokens of texts under a published byte-level BPE vocabulary."""
 
 import base64
 import hashlib
@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 
-from searchtrail.llm.arrays import offsets_of, ranges
+from searchtrail.llm.arrays import nest, offsets_of, ranges
 from searchtrail.llm.text import Texts, per_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -41,6 +42,11 @@ class Tokenizer:
         ranks = path.read_bytes()
         return cls(f"{path.stem}@{hashlib.sha256(ranks).hexdigest()[:8]}", ranks)
 
+    @property
+    def end_of_text(self) -> int:
+        """The token that closes a document: the first one after the vocabulary."""
+        return len(self.ranks.splitlines())
+
     def encoding(self) -> tiktoken.Encoding:
         """Build the encoder. The names of special tokens are ordinary text to it."""
         lines = map(bytes.split, self.ranks.splitlines())
@@ -56,19 +62,40 @@ class Tokenizer:
         """
         return per_text(partial(_count, self), column, "long", _SLICE_BYTES)
 
+    def tokens(self, column: str = "text") -> Column:
+        """The tokens that `count` counts."""
+        return per_text(partial(_tokens, self), column, "array<int>")
+
 
 def _count(tokenizer: Tokenizer, slices: Iterator[Texts]) -> Iterator[pa.Array]:
-    """Encode each distinct word of a slice once, and add up the counts per text."""
     encode = tokenizer.encoding().encode_ordinary
-    for texts in slices:
-        data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        cuts = _cuts(np.frombuffer(data, np.uint8), offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        sizes = np.array([len(encode(word.decode(errors="replace"))) for word in distinct], int)
-        totals = offsets_of(sizes[words.indices.to_numpy()])
-        yield pa.array(np.diff(totals[np.searchsorted(cuts, offsets)]))
+    for distinct, words, bounds in map(_words, slices):
+        sizes = np.fromiter(map(len, map(encode, distinct)), np.int64)
+        yield pa.array(np.diff(offsets_of(sizes[words])[bounds]))
+
+
+def _tokens(tokenizer: Tokenizer, slices: Iterator[Texts]) -> Iterator[pa.Array]:
+    encode = tokenizer.encoding().encode_ordinary
+    for distinct, words, bounds in map(_words, slices):
+        encoded = list(map(encode, distinct))
+        sizes = np.fromiter(map(len, encoded), np.int64)
+        places = ranges(offsets_of(sizes)[words], sizes[words])
+        tokens = np.fromiter(chain.from_iterable(encoded), np.int32)[places]
+        yield nest(tokens, np.diff(offsets_of(sizes[words])[bounds]))
+
+
+def _words(texts: Texts) -> tuple[Iterator[str], np.ndarray, np.ndarray]:
+    """Cut texts into words that encode independently, so that each is encoded once per slice.
+
+    Returns the distinct words, the number of each word in turn, and where each text's words begin.
+    """
+    data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    cuts = _cuts(np.frombuffer(data, np.uint8), offsets)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    decoded = (word.decode(errors="replace") for word in distinct)
+    return decoded, words.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from searchtrail.llm.packing import SEQUENCE_COSTS, pack_documents, pack_lengths
+from searchtrail.llm.packing import SEQUENCE_COSTS, pack_documents, pack_lengths, token_sequences
 from searchtrail.llm.rollups import TokenRollup, deleted, inserted, revised, token_counts
 from searchtrail.llm.tokens import Tokenizer
 from searchtrail.sources.folders import Folder
@@ -152,3 +152,18 @@ def test_packing_odd_documents(spark, tokenizer):
     placed = pack_documents(table, tokenizer).select("doc_id", "n_tokens", "sequence_offset")
     assert_rows(placed, [(1, 3, 0), (2, 1, 3), (3, 1, 4)])
     assert pack_documents(table.limit(0), tokenizer).collect() == []
+
+
+def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, tokenizer):
+    texts = [prose(n, n) for n in range(60)] + [None, "é 😀\n\n"]
+    table, end = documents(spark, texts), tokenizer.end_of_text
+    placements = pack_documents(table, tokenizer, {8: 10, 32: 32})
+    found = []
+    for row in token_sequences(table, placements, tokenizer).collect():
+        bounds = [0, *accumulate(row.piece_lengths)]
+        found += [(n, row.tokens[a:b]) for n, a, b in zip(row.doc_ids, bounds, bounds[1:])]
+        assert len(row.tokens) in (8, 32) and set(row.tokens[bounds[-1] :]) <= {end}
+    encode = tokenizer.encoding().encode_ordinary
+    whole = [[*encode(text or ""), end] for text in texts]
+    pieces = [(n, t[at : at + 32]) for n, t in enumerate(whole) for at in range(0, len(t), 32)]
+    assert_rows(found, pieces)
