@@ -213,10 +213,10 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "erase": (_erase, "config table visitors --today"),
     "ingest": (_ingest, "exports table --numbered"),
     "merge": (_merge, "kind sessions table"),
-    "feed": (_feed, "job folder table checkpoint --every --files-per-batch"),
+    "feed": (_feed, "job folder table checkpoint --every --files-per-batch --log-days"),
     "totals": (_totals, "config table checkpoint --every --files-per-batch"),
-    "live": (_live, "config folder table checkpoint --every --files-per-batch"),
-    "query": (_query, "name folder --output"),
+    "live": (_live, "config folder table checkpoint --every --files-per-batch --log-days"),
+    "query": (_query, "name folder --today --output"),
     "list": (_list, ""),
 }
 

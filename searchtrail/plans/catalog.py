@@ -17,6 +17,7 @@ def named_queries() -> dict[str, Query]:
         for module in (sessions, report, jobs, dashboards, search_quality, revenue, learning)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and member.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(member).parameters) == ["spark", "folder"]
     }

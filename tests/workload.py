@@ -1,4 +1,4 @@
-"""Measuring how many rows Spark's stages handle, from the driver's own bookkeeping."""
+"""Measuring how many rows Spark's stages handle, from the application's own bookkeeping."""
 
 from collections import Counter
 from collections.abc import Iterator
