@@ -55,11 +55,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    """How many words each document loses to earlier ones, and a digest of the words it keeps.
+
+    A null text keeps no words, and so has the digest of the empty text.
+    """
     cut = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     # A single space needs no replacing, and is by far the most frequent separator.
     spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
-    kept = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    kept = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", kept)
 
 

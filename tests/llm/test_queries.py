@@ -22,10 +22,20 @@ def folder(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def with_odd_rows(spark, folder, tmp_path_factory):
+    texts = [None, None, "", " \t\n", "\x0bTwo\r\n words \xa0 ", "two words \xa0"]
+    odd = frame(spark, [(-20 * n, text) for n, text in enumerate(texts, 1)], TEXTS)
+    mixed = tmp_path_factory.mktemp("tables")
+    documents = queries.table(spark, folder, "documents").unionByName(odd, allowMissingColumns=True)
+    documents.write.parquet(f"{mixed}/documents.parquet")
+    return str(mixed)
+
+
 @pytest.mark.parametrize("path", sorted(queries.SQL_FOLDER.glob("*.sql")), ids=lambda p: p.stem)
-def test_query_matches_its_sql(spark, folder, path):
-    result = getattr(queries, path.stem)(spark, folder)
-    assert_matches_sql(result, path.read_text(encoding="utf-8"), folder)
+def test_query_matches_its_sql(spark, with_odd_rows, path):
+    result = getattr(queries, path.stem)(spark, with_odd_rows)
+    assert_matches_sql(result, path.read_text(encoding="utf-8"), with_odd_rows)
 
 
 def test_the_sample_pages_give_their_articles(spark, folder):
