@@ -38,9 +38,10 @@ from searchtrail.llm.text import Texts, Words, text_slices
 
 Batches = Iterator[pa.RecordBatch]
 
-# An open occurrence has `settled` 0. Otherwise the row stands for that many consecutive positions
-# that are known to match, and its hash only spreads it over the shuffle.
-_OCCURRENCES = "hash long, check int, doc_id long, start int, settled int"
+# A `run` packs a length above a 32-bit position. An open occurrence has length 0. Otherwise the row
+# stands for that many positions that are known to match, and its hash only spreads it over tasks.
+_OCCURRENCES = "hash long, check int, doc_id long, run long"
+_POSITION_BITS = 32
 _ADDED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 _SETTLING_BYTES = 4 << 20
 _SEARCHED_PERIODS = 32
@@ -98,13 +99,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, period: int
 
 
 def _with_matches(texts: DataFrame, occurrences: DataFrame, match: Column, how: str) -> DataFrame:
-    """Attach to each text its matching positions, as runs packed into one number each."""
-    run = F.shiftleft(F.greatest("settled", F.lit(1)).cast("long"), 32) + F.col("start")
+    """Attach to each text the runs of its matching positions."""
     runs = (
         occurrences.withColumn("matched", match)
-        .where(F.col("matched") | (F.col("settled") > 0))
+        .where(F.col("matched") | (F.shiftright("run", _POSITION_BITS) > 0))
         .groupBy("doc_id")
-        .agg(F.collect_list(run).alias("removed"))
+        .agg(F.collect_list("run").alias("removed"))
     )
     return texts.join(runs.hint("merge"), "doc_id", how).select(texts["*"], "removed")
 
@@ -112,8 +112,8 @@ def _with_matches(texts: DataFrame, occurrences: DataFrame, match: Column, how:
 def _matched_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unpack the runs of `_with_matches` into their rows, starts and stops."""
     owners, packed = unnest(rows["removed"])
-    starts = packed & 0xFFFFFFFF
-    return owners, starts, starts + (packed >> 32)
+    lengths, starts = np.divmod(packed, 1 << _POSITION_BITS)
+    return owners, starts, starts + np.maximum(lengths, 1)
 
 
 def _anchors(length: int, cover: np.ndarray, batches: Batches) -> Batches:
@@ -154,9 +154,11 @@ def _extend(window: int, period: int, batches: Batches) -> Batches:
 def _open(
     rows: pa.RecordBatch, words: Words, starts: np.ndarray, hashes: np.ndarray, checks: np.ndarray
 ) -> pa.RecordBatch:
-    owners = words.text_of(starts)
-    ids, positions = rows["doc_id"].to_numpy()[owners], starts - words.offsets[owners]
-    return _occurrences(hashes, checks, ids, positions, np.zeros_like(checks))
+    # In text order, ids and positions compress better in the shuffle.
+    order = np.argsort(starts)
+    owners = words.text_of(starts[order])
+    ids, positions = rows["doc_id"].to_numpy()[owners], starts[order] - words.offsets[owners]
+    return _occurrences(hashes[order], checks[order], ids, positions)
 
 
 def _settled(rows: pa.RecordBatch, words: Words, starts: np.ndarray, gap: int) -> pa.RecordBatch:
@@ -165,14 +167,15 @@ def _settled(rows: pa.RecordBatch, words: Words, starts: np.ndarray, gap: int) -
     owners, firsts, stops = merge_spans(owners, positions, positions + 1, gap)
     ids = rows["doc_id"].to_numpy()[owners]
     salts = mix(ids.view(np.uint64) * GOLDEN + firsts.view(np.uint64))
-    return _occurrences(salts, np.zeros(len(ids), np.int32), ids, firsts, stops - firsts)
+    runs = (stops - firsts << _POSITION_BITS) + firsts
+    return _occurrences(salts, np.zeros(len(ids), np.int32), ids, runs)
 
 
 def _occurrences(
-    hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray, starts: np.ndarray, settled: np.ndarray
+    hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray, runs: np.ndarray
 ) -> pa.RecordBatch:
-    columns = hashes.view(np.int64), checks, ids, starts.astype(np.int32), settled.astype(np.int32)
-    return pa.record_batch(list(columns), ["hash", "check", "doc_id", "start", "settled"])
+    columns = {"hash": hashes.view(np.int64), "check": checks, "doc_id": ids, "run": runs}
+    return pa.record_batch(columns)
 
 
 def _cut(window: int, batches: Batches) -> Batches:
