@@ -47,7 +47,7 @@ def fit_language_profiles(documents: DataFrame, dimensions: int = 2048) -> Langu
     """Bundle every `text` into the prototype of its `lang`.
 
     Rows without a language are ignored, a text without letters adds nothing, and a repeated row
-    counts again. Each task sends one vector per language.
+    counts again. Each task sends one vector per language, and the model is one more of each.
 
     Args:
         documents: `text` and `lang`.

@@ -4,12 +4,13 @@ One zstandard dictionary is trained on good text and one on bad. A text's advant
 that the good dictionary saves over the bad one, per byte of text. Texts are compressed in short
 pieces, all of them, since a long text would otherwise soon draw on itself and not the dictionary.
 
-Isotonic regression turns the advantage into a probability. A dictionary flatters the text it was
-trained on, so the labelled rows are split into two folds, and each fold is measured with the other
-fold's dictionaries. New texts get the mean of both.
+Isotonic regression turns the advantage into a probability. Texts of a single piece have a curve of
+their own: no advantage says little about a few words, but marks a long text as unlike good prose.
+A dictionary flatters the text it was trained on, so the labelled rows are split into two folds,
+and each fold is measured with the other fold's dictionaries. New texts get the mean of both.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from math import ceil
@@ -34,14 +35,17 @@ _DICTIONARY_BYTES = 112_640
 _LEAST_TRAINING_BYTES = 16 * PIECE_BYTES
 _CALIBRATION_BINS = 500
 
+# Rising advantages, and the probability at each.
+Curve = tuple[tuple[float, ...], tuple[float, ...]]
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A bad and a good dictionary for each fold, and the points of the calibration curve."""
+    """A bad and a good dictionary for each fold, and the calibration by length."""
 
     dictionaries: tuple[tuple[bytes, bytes], ...] = field(repr=False)
-    advantages: tuple[float, ...]
-    probabilities: tuple[float, ...]
+    short_curve: Curve
+    long_curve: Curve
 
 
 def fit_quality_model(
@@ -81,22 +85,25 @@ def fit_quality_model(
     )
     dictionaries = _train_dictionaries(sample, dictionary_pieces)
     measured = [
-        sample.where(F.col("fold") != fold).select("quality", _advantage([pair]).alias("advantage"))
+        sample.where(F.col("fold") != fold).withColumn("advantage", _advantage(pair))
         for fold, pair in zip(_FOLDS, dictionaries, strict=True)
     ]
-    bins = (
+    is_long = F.zeroifnull(F.length("text")) > PIECE_BYTES
+    bins = sorted(
         reduce(DataFrame.union, measured)
-        .groupBy((F.round(F.col("advantage") * _CALIBRATION_BINS) / _CALIBRATION_BINS).alias("bin"))
+        .groupBy(is_long, F.round(F.col("advantage") * _CALIBRATION_BINS) / _CALIBRATION_BINS)
         .agg(F.sum("quality"), F.count("*"))
+        .collect()
     )
-    return QualityModel(dictionaries, *_isotonic_curve(sorted(bins.collect())))
+    short, long = ([row[1:] for row in bins if row[0] == wanted] for wanted in (False, True))
+    return QualityModel(dictionaries, *map(_isotonic_curve, (short or long, long or short)))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good, and the `advantage` behind it.
 
-    A null or empty text has advantage 0. Every row is kept, nothing is shuffled, and input columns
-    of the two names are replaced.
+    A null or empty text is a short one with advantage 0. Every row is kept, nothing is shuffled,
+    and input columns of the two names are replaced.
     """
     scored = per_text(partial(_score, model), "text", "score double, advantage double")
     return documents.withColumn("score", scored).withColumns(
@@ -130,7 +137,7 @@ def _piece(start: Column) -> Column:
     return F.substring("text", start, PIECE_BYTES)
 
 
-def _isotonic_curve(bins: Sequence[tuple[float, int, int]]) -> tuple[tuple[float, ...], ...]:
+def _isotonic_curve(bins: Sequence[tuple[float, int, int]]) -> Curve:
     """Pool adjacent bins of (advantage, good rows, rows) until their share of good rows rises."""
     pools: list[np.ndarray] = []
     for advantage, good, rows in bins:
@@ -146,13 +153,15 @@ def _isotonic_curve(bins: Sequence[tuple[float, int, int]]) -> tuple[tuple[float
     return tuple((summed / rows).tolist()), tuple(shares.tolist())
 
 
-def _advantage(dictionaries: Sequence[tuple[bytes, bytes]]) -> Column:
-    return per_text(partial(_measure, dictionaries), "text", "double")
+def _advantage(pair: tuple[bytes, bytes]) -> Column:
+    def measure(slices: Iterator[Texts]) -> Iterator[pa.Array]:
+        return map(pa.array, map(_measurer([pair]), slices))
+
+    return per_text(measure, "text", "double")
 
 
-def _measure(
-    dictionaries: Sequence[tuple[bytes, bytes]], slices: Iterator[Texts]
-) -> Iterator[pa.Array]:
+def _measurer(dictionaries: Sequence[tuple[bytes, bytes]]) -> Callable[[Texts], np.ndarray]:
+    """Return a function from texts to their mean advantage under these pairs of dictionaries."""
     compressors = [[_compressor(content).compress for content in pair] for pair in dictionaries]
 
     def advantage(text: bytes) -> float:
@@ -163,8 +172,7 @@ def _measure(
         )
         return saved / len(compressors) / max(len(text), 1)
 
-    for texts in slices:
-        yield pa.array(map(advantage, texts), pa.float64())
+    return lambda texts: np.fromiter(map(advantage, texts), np.float64)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -173,6 +181,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _score(model: QualityModel, slices: Iterator[Texts]) -> Iterator[pa.Array]:
-    for advantages in _measure(model.dictionaries, slices):
-        scores = np.interp(advantages.to_numpy(), model.advantages, model.probabilities)
+    measure, curves = _measurer(model.dictionaries), (model.long_curve, model.short_curve)
+    for texts in slices:
+        advantages, is_long = measure(texts), [len(text) > PIECE_BYTES for text in texts]
+        scores = np.where(is_long, *(np.interp(advantages, *curve) for curve in curves))
         yield pa.StructArray.from_arrays([scores, advantages], ["score", "advantage"])

@@ -124,6 +124,17 @@ def test_quality_of_odd_texts(spark):
     assert score_quality(table.limit(0), model).collect() == []
 
 
+def test_no_advantage_condemns_a_long_text_but_not_a_word(spark):
+    def texts(seed):
+        word = prose(seed, 1)
+        return prose(seed, 80), word, junk(seed, 80), f"{word} " * 200
+
+    training = documents(spark, [text for seed in range(100) for text in texts(seed)])
+    labels = frame(spark, [(n, int(n % 4 < 2)) for n in range(400)], LABELS)
+    scored = score_quality(documents(spark, texts("new")), fit_quality_model(training, labels))
+    assert [round(row.score) for row in sorted(scored.collect())] == [1, 1, 0, 0]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3)])
 def test_too_few_labels_give_a_cautious_constant(spark, labels, score):
     texts = frame(spark, [(1, "a"), (2, "b")], TEXTS)
