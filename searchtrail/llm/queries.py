@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import length
 from searchtrail.llm.decontamination import find_benchmark_passages
 from searchtrail.llm.extraction import extract_main_text
 from searchtrail.llm.language import fit_language_profiles, identify_language
@@ -78,22 +79,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the closest of them."""
-    documents = table(spark, folder, "documents")
+    """For every document, whether it holds benchmark items, and which, how closely and where."""
+    documents, match = table(spark, folder, "documents"), ("item_id", "edit_distance", "end_word")
     found = (
         find_benchmark_passages(documents, table(spark, folder, "benchmark"))
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n"), F.min(F.struct("edit_distance", "item_id")).alias("closest"))
+        .agg(F.sort_array(F.collect_list(F.struct(*match))).alias("matches"))
     )
     return (
         documents.select("doc_id")
         .join(found, "doc_id", "left")
         .select(
             "doc_id",
-            F.col("n").isNotNull().alias("contaminated"),
-            F.zeroifnull("n").alias("n_items"),
-            "closest.item_id",
-            "closest.edit_distance",
+            F.col("matches").isNotNull().alias("contaminated"),
+            length("matches").alias("n_items"),
+            F.coalesce("matches", F.array()).alias("matches"),
         )
     )
 

@@ -72,7 +72,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     segment_bytes: int = 16_384,
     chunk_bytes: int = 4_096,
-    archive_bytes: int = 128 << 20,
+    archive_bytes: int = 1 << 30,
 ) -> None:
     """Store a record per page in `.warc.gz` files, each record a gzip member of its own.
 
@@ -130,8 +130,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     files = reader.load(path).select("path", "content")
     captures = from_arrow_schema(_CAPTURES)
     segments = files.mapInArrow(_read_segments, from_arrow_schema(_SEGMENTS))
-    # Sorting instead of grouping lets a task stream over however many repeats an origin has.
-    ordered = segments.distinct().repartition("origin").sortWithinPartitions("origin", "number")
+    content = [name for name in _SEGMENTS.names if name != "archive"]
+    once = segments.groupBy(*content).agg(F.min("archive").alias("archive"))
+    ordered = once.repartition("origin").sortWithinPartitions("origin", "number")
     return files.mapInArrow(_read_whole, captures).union(ordered.mapInArrow(_reassemble, captures))
 
 
