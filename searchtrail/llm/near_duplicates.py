@@ -25,7 +25,7 @@ from searchtrail.llm.identity import unique_by_id
 from searchtrail.llm.shingles import LINKS, SETS, SIGNATURES, sets, signatures, tile_links
 from searchtrail.operators.graphs import connected_components
 from searchtrail.operators.joins import join_aggregate
-from searchtrail.workspace import broadcast_if_small, snapshot
+from searchtrail.workspace import broadcast_if_small, snapshot, spread
 
 MINHASHES_PER_HALF_KEY = 3
 # A document takes at least this much of a block's shingles, which bounds the documents per block.
@@ -103,7 +103,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     halves = originals.select("doc_id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
     keyed = snapshot(
-        join_aggregate(halves, shared, ["half"])
+        _join_exploded(halves, shared, "half")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"))
         .where(F.size("halves") > 1)
@@ -115,7 +115,12 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .select(F.xxhash64("half", "other_half").alias("bucket"), "doc_id")
     )
     firsts = _spanning(entries, "bucket", "doc_id").withColumnRenamed("least", "partner")
-    return join_aggregate(entries, firsts, ["bucket"]).where(F.col("doc_id") != F.col("partner"))
+    return _join_exploded(entries, firsts, "bucket").where(F.col("doc_id") != F.col("partner"))
+
+
+def _join_exploded(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
+    """Join by merging: Spark sizes exploded rows by their source, and would broadcast too many."""
+    return join_aggregate(rows, aggregate.hint("merge"), [key])
 
 
 def _spanning(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -139,7 +144,8 @@ def _verified_roots(
         unsettled = snapshot(_in_mixed_buckets(unsettled.join(linkable, "doc_id", "left_semi")))
     if unsettled.isEmpty():
         return roots
-    tiles = _tiles(unsettled, shingled, block_shingles).groupBy("cluster", "low", "high")
+    tile = "cluster", "low", "high"
+    tiles = spread(_tiles(unsettled, shingled, block_shingles), *tile).groupBy(*tile)
     links = tiles.applyInArrow(lambda tile: tile_links(threshold, tile), LINKS)
     return connected_components(roots.union(snapshot(links)))
 
@@ -166,7 +172,7 @@ def _linkable(unsettled: DataFrame, shingled: DataFrame, threshold: Fraction) ->
         "doc_id", "group", "size", F.explode("shingles").alias("shingle")
     )
     crossing = _spanning(uses, "shingle", "group").select("shingle")
-    counts = join_aggregate(uses, crossing, ["shingle"]).groupBy("doc_id", "size").count()
+    counts = _join_exploded(uses, crossing, "shingle").groupBy("doc_id", "size").count()
     enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
     return snapshot(counts.where(enough).select("doc_id"))
 
