@@ -78,6 +78,7 @@ def load_sites(
     database: str,
     sources: Mapping[str, str],
     queries: Mapping[str, str | None],
+    day: str = "{}",
 ) -> Iterator[Site]:
     """Yield the name and configuration of each deployment, with its destination in `database`.
 
@@ -89,20 +90,21 @@ def load_sites(
         database: The catalog database for the results.
         sources: For each `table_id`, the sessions' path, wildcard or catalog table.
         queries: For each `query_path`, the template's file, or None for the built-in report.
+        day: The day for which destinations are compared; by default their patterns are.
     """
 
     def configuration(site: Row) -> ReportConfig:
         if site.table_id not in sources or site.query_path not in queries:
             raise ValueError(f"{site.table_id} or {site.query_path} is unknown")
         if site.claims > 1:
-            raise ValueError(f"{site.pattern} is another site's destination too")
+            raise ValueError(f"{site.claimed} is another site's destination too")
         rules = TrafficRules(site.hostname, site.geonetworklocation)
         check_patterns(deployments.sparkSession, rules)
         table, template = f"{database}.{table_name(site.pattern)}", queries[site.query_path]
         return ReportConfig(sources[site.table_id], table, rules, site.total_days, template)
 
-    named = deployments.withColumn("pattern", destination())
-    for site in with_group_totals(named, ["pattern"], claims=F.count("*")).toLocalIterator():
+    named = deployments.withColumns({"pattern": destination(), "claimed": destination(day)})
+    for site in with_group_totals(named, ["claimed"], claims=F.count("*")).toLocalIterator():
         try:
             yield site.config_name, configuration(site)
         except ValueError as error:

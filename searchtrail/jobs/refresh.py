@@ -102,8 +102,8 @@ def backfill_days(
     if days_per_step < 1:
         raise ValueError("days_per_step must be at least 1")
     wanted = day_range(first, last)
-    finished = set() if rebuild else set(report_table(spark, config).days())
-    pending = [day for day in wanted if day not in finished]
+    finished = set(report_table(spark, config).days())
+    pending = [day for day in wanted if rebuild or day not in finished]
     sessions = source_sessions(spark, config)
     steps = [pending[at : at + days_per_step] for at in range(0, len(pending), days_per_step)]
     side_by_side(spark, lambda days: store_days(sessions, config, days), steps)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.analytics import audits
@@ -152,12 +152,14 @@ def replay_refresh_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sites(listed: DataFrame, folder: str, database: str) -> Iterator[deployments.Site]:
     sources = {name: shop.table_path(folder, table) for name, table in _SOURCES.items()}
-    return deployments.load_sites(listed, database, sources, _QUERIES)
+    day = shop.yesterday(listed.sparkSession)
+    return deployments.load_sites(listed, database, sources, _QUERIES, day)
 
 
 def refresh_all_configs(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the retained reports of every configured site; the totals per site and day."""
-    own_table = F.concat_ws("_", "config_name", "dest_table_id")
+    """Store the retained search reports of every site; the totals per site and day."""
+    is_shared = F.count("*").over(Window.partitionBy(deployments.destination())) > 1
+    own_table = F.concat_ws("_", F.when(is_shared, F.col("config_name")), "dest_table_id")
     listed = shop.table(spark, folder, "report_configs").withColumns(
         {"table_id": F.lit(_EXPORTS), "query_path": F.lit(_REPORT), "dest_table_id": own_table}
     )
