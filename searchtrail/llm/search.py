@@ -41,7 +41,7 @@ _SHARDS_PER_TASK = 16
 _PACKED = {"doc_ids": "<i8", "lengths": "<i4", "postings": "<u2", "frequencies": "<i4"}
 
 
-def build_index(documents: DataFrame, shard_postings: int = 1_500_000) -> DataFrame:
+def build_index(documents: DataFrame, shard_postings: int = 2_000_000) -> DataFrame:
     """Return the inverted index of `doc_id` and `text`, one row per shard, to be stored and reread.
 
     A null or empty text is a document without terms: it counts in the statistics and is never
@@ -149,39 +149,45 @@ def _parse_queries(batches: Batches) -> Batches:
 
 
 def _build_shards(shard_postings: int, batches: Batches) -> Batches:
-    parts: list[tuple[np.ndarray, ...]] = []
-    documents = postings = 0
+    """Every shard costs each query a lookup per term, so the last two are made equally large."""
+    most_documents = MOST_DOCUMENTS // 2
     short_batches = (
-        batch.slice(first, MOST_DOCUMENTS)
+        batch.slice(first, most_documents)
         for batch in batches
-        for first in range(0, len(batch), MOST_DOCUMENTS)
+        for first in range(0, len(batch), most_documents)
     )
+    full, filling, documents, postings = [], [], 0, 0
     for rows, texts in text_slices(short_batches, shard_postings // 2):
+        if postings >= shard_postings or documents + len(texts) > most_documents:
+            if full:
+                yield _shard_row(full)
+            full, filling, documents, postings = filling, [], 0, 0
         owners, terms, counts, lengths = term_counts(texts)
-        if postings >= shard_postings or documents + len(texts) > MOST_DOCUMENTS:
-            yield _shard_row(parts)
-            parts, documents, postings = [], 0, 0
-        places = (owners + documents).astype(np.uint16)
-        parts.append((rows["doc_id"].to_numpy(), lengths, terms, places, counts.astype(np.int32)))
+        distinct = np.bincount(owners, minlength=len(texts))
+        filling.append((np.array(rows["doc_id"]), lengths, distinct, terms, counts.astype("<i4")))
         documents, postings = documents + len(texts), postings + len(terms)
-    if parts:
-        yield _shard_row(parts)
+    rest = full + filling
+    middle = len(rest) // 2 if full else 0
+    yield from map(_shard_row, filter(None, (rest[:middle], rest[middle:])))
 
 
 def _shard_row(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    doc_ids, lengths, terms, postings, frequencies = map(np.concatenate, zip(*parts, strict=True))
+    """Invert slices of documents: their ids, lengths, term counts, terms and frequencies."""
+    doc_ids, lengths, distinct, terms, frequencies = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(terms, kind="stable")
-    firsts = np.flatnonzero(opens_run(terms[order]))
-    packed = doc_ids, lengths, postings[order], frequencies[order]
+    terms, frequencies = terms[order], frequencies[order]
+    postings = np.repeat(np.arange(len(doc_ids), dtype=np.uint16), distinct)[order]
+    firsts = np.flatnonzero(opens_run(terms))
+    packed = doc_ids, lengths, postings, frequencies
     return pa.record_batch(
         {
             "n_documents": [len(doc_ids)],
             "n_terms": [lengths.sum()],
-            "terms": [terms[order[firsts]]],
+            "terms": [terms[firsts]],
             "list_sizes": [np.diff(firsts, append=len(terms)).astype(np.int32)],
         }
         | {
-            name: [values.astype(kind).tobytes()]
+            name: [np.asarray(values, kind).tobytes()]
             for (name, kind), values in zip(_PACKED.items(), packed, strict=True)
         }
     )

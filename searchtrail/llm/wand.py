@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from searchtrail.llm.arrays import offsets_of, opens_run, ranges
 from searchtrail.llm.text import Texts, Words
@@ -34,7 +33,7 @@ _LONG_SHARE = 1 / 12
 # leave nearly every document a pivot.
 _UNREAD_SHARE = 0.3
 # These bound a task's memory: query-document pairs in a group, and pivots per query and step.
-_PAIRS_AT_ONCE = 500_000
+_PAIRS_AT_ONCE = 1_000_000
 _PIVOTS_AT_ONCE = 16
 
 
@@ -70,6 +69,17 @@ class Shard:
     frequencies: np.ndarray
 
 
+def _term_scores(
+    shard: Shard, idfs: np.ndarray, mean_length: float, k1: float, b: float
+) -> np.ndarray:
+    """The BM25 score of each posting, in units of `SCORE_UNIT` and at least one."""
+    scores = (k1 * (1 - b + b * shard.lengths / mean_length))[shard.postings]
+    scores += shard.frequencies
+    np.divide(shard.frequencies, scores, out=scores)
+    scores *= np.repeat(idfs * (k1 + 1) / SCORE_UNIT, shard.list_sizes)
+    return np.rint(scores, out=scores).astype(np.int32).clip(min=1)
+
+
 class Searcher:
     """A shard's lists for some terms, scored by BM25 with the statistics of the whole corpus.
 
@@ -95,34 +105,27 @@ class Searcher:
         self._width = -(-len(shard.doc_ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
         numbers = np.searchsorted(terms, shard.terms).clip(max=len(terms) - 1)
         wanted = terms[numbers] == shard.terms
-        long = shard.list_sizes >= _LONG_SHARE * self._width
-        norms = k1 * (1 - b + b * shard.lengths / mean_length)
-
-        def lists(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            sizes, entries = shard.list_sizes[chosen], np.repeat(chosen, shard.list_sizes)
-            documents, counts = shard.postings[entries], shard.frequencies[entries]
-            scores = np.repeat(idfs[numbers[chosen]] * (k1 + 1) / SCORE_UNIT, sizes)
-            scores *= counts / (counts + norms[documents])
-            return sizes, documents, np.rint(scores).clip(min=1).astype(np.int32)
-
-        sizes, documents, scores = lists(wanted & ~long)
-        entries = np.column_stack([documents, scores.astype(np.int64)])
-        list_bytes = np.zeros(len(terms), np.int64)
-        list_bytes[numbers[wanted & ~long]] = sizes * 2 * entries.itemsize
+        long = wanted & (shard.list_sizes >= _LONG_SHARE * self._width)
+        scores = _term_scores(shard, idfs[numbers], mean_length, k1, b)
+
+        short, offsets = wanted & ~long, offsets_of(shard.list_sizes)
+        entries = np.stack([shard.postings, scores], axis=1, dtype=np.int64)
+        bounds = zip(offsets[:-1][short], offsets[1:][short], strict=True)
         # As byte strings, a query's lists are joined by one copy each.
-        buffers = [None, pa.py_buffer(offsets_of(list_bytes)), pa.py_buffer(entries.ravel())]
-        self._short = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
+        self._short = np.full(len(terms), b"", object)
+        self._short[numbers[short]] = np.fromiter((entries[a:z].tobytes() for a, z in bounds), "O")
 
-        sizes, documents, scores = lists(wanted & long)
         self._long_numbers = np.full(len(terms), -1, np.int32)
-        self._long_numbers[numbers[wanted & long]] = np.arange(len(sizes))
-        self._by_document = np.zeros((self._width, len(sizes)), np.int32)
-        self._by_document[documents, np.repeat(np.arange(len(sizes)), sizes)] = scores
+        self._long_numbers[numbers[long]] = lists = np.arange(long.sum())
+        self._by_document = np.zeros((self._width, len(lists)), np.int32)
+        in_long = np.repeat(long, shard.list_sizes)
+        cells = shard.postings[in_long], np.repeat(lists, shard.list_sizes[long])
+        self._by_document[cells] = scores[in_long]
         self._long = np.ascontiguousarray(self._by_document.T, np.float32)
-        blocks = self._long.reshape(len(sizes), self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS)
+        blocks = self._long.reshape(len(lists), self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS)
         self._block_max = blocks.max(axis=2)
         self._upper_bounds = self._block_max.max(axis=1)
-        self._margin = 1 - 2 * (len(sizes) + 4) * np.finfo(np.float32).eps
+        self._margin = 1 - 2 * (len(lists) + 4) * np.finfo(np.float32).eps
 
     def improve(
         self, queries: Sequence[np.ndarray], best_scores: np.ndarray, best_ids: np.ndarray
@@ -144,8 +147,7 @@ class Searcher:
         """Each query's score for each document, from the short lists alone."""
         sums = np.zeros((len(queries), self._width), np.int64)
         for row, query in zip(sums, queries, strict=True):
-            lists = self._short.take(query)
-            entries = np.frombuffer(lists.buffers()[2], np.int64, lists.total_values_length // 8)
+            entries = np.frombuffer(b"".join(self._short[query].tolist()), np.int64)
             np.add.at(row, entries[::2], entries[1::2])
         return sums
 
@@ -178,9 +180,9 @@ class Searcher:
     def _thresholds(self, partial: np.ndarray, best_scores: np.ndarray) -> np.ndarray:
         """A score that k documents reach: in earlier shards, or else by their `partial` scores."""
         thresholds, k = best_scores[:, -1].astype(np.float32), best_scores.shape[1]
-        unknown = np.flatnonzero(thresholds == 0)
-        if k <= self._width:
-            thresholds[unknown] = np.partition(partial[unknown], -k)[:, -k]
+        if not thresholds.all() and k <= self._width // BLOCK_DOCUMENTS:
+            leaders = partial.reshape(len(partial), BLOCK_DOCUMENTS, -1).max(axis=1)
+            thresholds = np.maximum(thresholds, np.partition(leaders, -k)[:, -k])
         return thresholds.clip(min=1) * self._margin
 
     def _score_in_full(
@@ -204,9 +206,11 @@ class Searcher:
             scores[rows, places[now]] = short[rows, documents] + in_long
             ids[rows, places[now]] = self.doc_ids[documents]
 
-            scores, ids = np.hstack([best_scores, scores]), np.hstack([best_ids, ids])
+            rising = np.flatnonzero(scores.max(axis=1) >= best_scores[:, -1])
+            scores = np.hstack([best_scores[rising], scores[rising]])
+            ids = np.hstack([best_ids[rising], ids[rising]])
             best = np.lexsort((ids, -scores))[:, : best_scores.shape[1]]
-            best_scores[:] = np.take_along_axis(scores, best, axis=1)
-            best_ids[:] = np.take_along_axis(ids, best, axis=1)
+            best_scores[rising] = np.take_along_axis(scores, best, axis=1)
+            best_ids[rising] = np.take_along_axis(ids, best, axis=1)
             waiting = waiting[~now]
             waiting = waiting[limits[waiting] >= best_scores[queries[waiting], -1] * self._margin]
