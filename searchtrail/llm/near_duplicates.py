@@ -138,46 +138,57 @@ def _verified_roots(
     grouped = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("group")
     )
-    unsettled = snapshot(_in_mixed_buckets(grouped))
-    if not unsettled.isEmpty():
-        linkable = _linkable(unsettled, shingled, threshold)
-        unsettled = snapshot(_in_mixed_buckets(unsettled.join(linkable, "doc_id", "left_semi")))
+    unsettled = snapshot(_in_mixed_buckets(grouped.select("bucket", "group").distinct()))
+    if unsettled.isEmpty():
+        return roots
+    documents = _in_groups_of(grouped.select("doc_id", "group").distinct(), unsettled)
+    linkable = snapshot(_linkable(documents, shingled, threshold))
+    unsettled = snapshot(_in_mixed_buckets(_in_groups_of(unsettled, linkable)))
     if unsettled.isEmpty():
         return roots
     tile = "cluster", "low", "high"
-    tiles = spread(_tiles(unsettled, shingled, block_shingles), *tile).groupBy(*tile)
+    tiles = spread(_tiles(unsettled, linkable, shingled, block_shingles), *tile).groupBy(*tile)
     links = tiles.applyInArrow(lambda tile: tile_links(threshold, tile), LINKS)
     return connected_components(roots.union(snapshot(links)))
 
 
+def _with_sets(ids: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Add the set of its `doc_id` to each row of ids."""
+    return shingled.join(broadcast_if_small(ids), "doc_id")
+
+
 def _similar(pairs: DataFrame, shingled: DataFrame, threshold: Fraction) -> DataFrame:
     """Keep the pairs whose full sets reach the threshold."""
-    both = pairs.join(shingled, "doc_id").join(shingled.toDF("partner", "others"), "partner")
+    both = _with_sets(pairs, shingled).join(shingled.toDF("partner", "others"), "partner")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     top, bottom = threshold.as_integer_ratio()
     return both.where(common * (top + bottom) >= sizes * top).select("doc_id", "partner")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """Keep the members of buckets that hold several groups, and add the `least` of those."""
-    members = members.select("bucket", "doc_id", "group")
-    return join_aggregate(members, _spanning(members, "bucket", "group"), ["bucket"])
+def _in_mixed_buckets(groups: DataFrame) -> DataFrame:
+    """Keep each `bucket` and `group` where the bucket holds several, and add the `least` one."""
+    groups = groups.select("bucket", "group")
+    return join_aggregate(groups, _spanning(groups, "bucket", "group"), ["bucket"])
+
 
+def _in_groups_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_aggregate(rows, others.select("group").distinct(), ["group"])
 
-def _linkable(unsettled: DataFrame, shingled: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _linkable(documents: DataFrame, shingled: DataFrame, threshold: Fraction) -> DataFrame:
     """The documents of which other groups, taken together, hold enough shingles for a link."""
-    documents = unsettled.select("doc_id", "group").distinct().join(shingled, "doc_id")
-    uses = documents.withColumn("size", F.size("shingles").cast("long")).select(
-        "doc_id", "group", "size", F.explode("shingles").alias("shingle")
-    )
+    sized = _with_sets(documents, shingled).withColumn("size", F.size("shingles").cast("long"))
+    uses = sized.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
     crossing = _spanning(uses, "shingle", "group").select("shingle")
-    counts = _join_exploded(uses, crossing, "shingle").groupBy("doc_id", "size").count()
+    counts = _join_exploded(uses, crossing, "shingle").groupBy("doc_id", "group", "size").count()
     enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
-    return snapshot(counts.where(enough).select("doc_id"))
+    return counts.where(enough).select("doc_id", "group")
 
 
-def _tiles(unsettled: DataFrame, shingled: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(
+    unsettled: DataFrame, linkable: DataFrame, shingled: DataFrame, block_shingles: int
+) -> DataFrame:
     """Deal each cluster of groups that buckets connect into blocks, and pair the blocks.
 
     The cluster's largest group gets blocks of its own, which are not paired with each other. So a
@@ -185,14 +196,9 @@ def _tiles(unsettled: DataFrame, shingled: DataFrame, block_shingles: int) -> Da
     """
     clusters = connected_components(unsettled.select("group", "least")).toDF("group", "cluster")
     weight = F.greatest(F.size("shingles"), F.lit(_LEAST_SHINGLES))
-    documents = snapshot(
-        unsettled.select("doc_id", "group")
-        .distinct()
-        .join(clusters, "group", "left")
-        .withColumn("cluster", F.coalesce("cluster", "group"))
-        .join(shingled, "doc_id")
-        .withColumn("weight", weight)
-    )
+    clustered = _in_groups_of(linkable, unsettled).join(clusters, "group", "left")
+    clustered = clustered.withColumn("cluster", F.coalesce("cluster", "group"))
+    documents = snapshot(_with_sets(clustered, shingled).withColumn("weight", weight))
     groups = documents.groupBy("cluster", "group").agg(F.sum("weight").alias("weight"))
     layout = groups.groupBy("cluster").agg(
         F.max_by("group", F.struct("weight", "group")).alias("largest"),
