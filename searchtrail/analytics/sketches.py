@@ -13,6 +13,7 @@ from searchtrail.functions.hits import search_label
 from searchtrail.functions.text import slug
 from searchtrail.operators.enrich import keep_dated
 from searchtrail.sources.tables import DayTable
+from searchtrail.workspace import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -44,7 +45,9 @@ class SearcherSketches:
         """Replace the summary of each valid date in `records`, which must hold those days whole."""
         known = keep_dated(records.where(F.col("fullvisitorid").isNotNull()))
         days = known.groupBy(F.col("date").alias("report_day"))
-        self.table.overwrite(days.agg(_visitor_sketch().alias("sketch")))
+        summaries = materialize(days.agg(_visitor_sketch().alias("sketch")))
+        stored = [row.report_day for row in summaries.select("report_day").collect()]
+        self.table.replace_days(summaries, stored)
 
     def rolling(self, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
         """Per stored day, estimate the distinct searchers of each span of days that ends on it."""
