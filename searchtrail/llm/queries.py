@@ -13,6 +13,7 @@ from searchtrail.llm.near_duplicates import near_duplicate_groups
 from searchtrail.llm.packing import pack_documents
 from searchtrail.llm.quality import fit_quality_model, score_quality
 from searchtrail.llm.search import build_index, search
+from searchtrail.llm.shipping import small_batches
 from searchtrail.llm.substrings import remove_repeated_passages
 from searchtrail.llm.tokens import Tokenizer
 from searchtrail.llm.warc import read_warc, resolve_revisits, write_warc
@@ -38,7 +39,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     queries = documents.where(F.col("doc_id") % 20 == 0)
     queries = queries.select(F.col("doc_id").alias("query_id"), "text")
-    return search(snapshot(build_index(documents)), queries, k=10)
+    with small_batches(spark):
+        index = snapshot(build_index(documents))
+    return search(index, queries, k=10)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

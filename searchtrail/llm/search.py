@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.llm.arrays import nest, offsets_of, opens_run, unnest
 from searchtrail.llm.identity import unique_by_id
-from searchtrail.llm.shipping import received, shipped
+from searchtrail.llm.shipping import received, shipped, small_batches
 from searchtrail.llm.text import text_slices
 from searchtrail.llm.wand import MOST_DOCUMENTS, SCORE_UNIT, Searcher, Shard, term_counts
 from searchtrail.operators.ranking import top_per_group
@@ -92,7 +92,7 @@ def search(
 
     def search_block(block: int) -> DataFrame:
         chosen = parsed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        with shipped(spark, _QueryBlock.collect(chosen, weights)) as shared:
+        with shipped(spark, _QueryBlock.collect(chosen, weights)) as shared, small_batches(spark):
             found = index.coalesce(tasks).mapInArrow(
                 partial(_search_shards, shared, ranking), "query_id long, doc_id long, score double"
             )

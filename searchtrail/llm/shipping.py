@@ -1,4 +1,4 @@
-"""Broadcasting a block of bounded size for the length of one job."""
+"""Getting large values to the tasks of one job: as a bounded broadcast, or in small batches."""
 
 import pickle
 from collections.abc import Iterator
@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @contextmanager
 def shipped(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
@@ -25,3 +27,14 @@ def shipped(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
 def received(shared: Broadcast) -> Any:
     """Return, inside a task, the value that was `shipped`."""
     return pickle.loads(shared.value)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a few megabytes at a time inside the block. No result depends on this."""
+    usual = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
