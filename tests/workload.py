@@ -3,28 +3,33 @@
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _stages(spark: SparkSession) -> list[int]:
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measured"))
-    return [stage for job in jobs for stage in job.stageIds]
-
-
 @contextmanager
 def rows_handled(spark: SparkSession) -> Iterator[Counter]:
     """Count the rows that are `read`, `shuffled` and `written` inside the block."""
-    context, rows, earlier = spark.sparkContext, Counter(), _stages(spark)
-    context.setLocalProperty("spark.jobGroup.id", "measured")
+    context, rows, group = spark.sparkContext, Counter(), uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
     try:
         yield rows
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    for number in set(_stages(spark)).difference(earlier):
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    tasks = sum(store.job(job).numCompletedTasks() for job in jobs)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        try:
+            stage = store.lastStageAttempt(number)
+        except Py4JJavaError:
+            # A long application forgets its skipped stages first; they ran no task.
+            continue
+        tasks -= stage.numCompleteTasks()
         rows["read"] += stage.inputRecords()
         rows["shuffled"] += stage.shuffleWriteRecords()
         rows["written"] += stage.outputRecords()
+    assert tasks <= 0, "a stage that ran was not counted"
