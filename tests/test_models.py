@@ -103,7 +103,8 @@ def test_many_impressions_outweigh_the_prior(spark, tmp_path):
         F.lit(1).cast("long").alias("position"),
         (number % F.when(rare, 1_000).otherwise(5) == 0).alias("clicked"),
     )
-    scored = ClickModel.fit(impressions, str(tmp_path)).score(impressions.drop("clicked").distinct())
+    model = ClickModel.fit(impressions, str(tmp_path))
+    scored = model.score(impressions.drop("clicked").distinct())
     rates = {row.sku: row.probability for row in scored.collect()}
     assert rates == pytest.approx({"rare": 0.001, "popular": 0.2}, rel=0.05)
 
