@@ -5,8 +5,11 @@ Wherever two copies of a window start, some shift below the period puts both on
 So they share an anchor: `window - period + 1` words that begin at a cover position of each.
 
 1. Anchors are hashed at cover positions only, about a fifth of all words, and matched.
-2. Each shared anchor is extended to all full windows around it, and those are matched.
-3. A window goes wherever it is not in the first document that has it.
+2. Each shared anchor is extended over the full windows around it, in strides of several windows.
+   The words decide where a stride ends, so copies are cut alike and match stride by stride.
+3. Only strides that no earlier document holds are matched window by window. So a long passage
+   sends its windows once, however many copies it has.
+4. A window goes wherever it is not in the first document that has it.
 
 Matching never pairs occurrences. A task settles the repeats within each slice of its texts by
 itself and sends one occurrence per hash, so a passage in a third of the corpus is no hot key.
@@ -37,14 +40,17 @@ from searchtrail.llm.identity import unique_by_id
 from searchtrail.llm.text import Texts, Words, text_slices
 
 Batches = Iterator[pa.RecordBatch]
+# The rows of some spans, and their starts and stops within those rows.
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# A `run` packs a length above a 32-bit position. An open occurrence has length 0. Otherwise the row
-# stands for that many positions that are known to match, and its hash only spreads it over tasks.
+# A `run` of positions packs its length less one, its 32-bit start, and a last bit that marks it as
+# matched. Where a task sends a run that is marked already, the hash only spreads it over tasks.
 _OCCURRENCES = "hash long, check int, doc_id long, run long"
 _POSITION_BITS = 32
 _ADDED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 _SETTLING_BYTES = 4 << 20
 _SEARCHED_PERIODS = 32
+_MEAN_STRIDE_WINDOWS = 16
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -80,7 +86,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, period: int
     if not 1 <= period <= window:
         raise ValueError("the period must be between 1 and the window length")
     added = StructType.fromDDL(_ADDED)
-    # All three steps read this one shuffle. Its fixed order makes a retried task cut the same
+    # All four steps read this one shuffle. Its fixed order makes a retried task cut the same
     # slices, and so settle the same occurrences, as its first attempt.
     texts = (
         unique_by_id(documents.drop(*added.names))
@@ -88,32 +94,42 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, period: int
         .sortWithinPartitions("doc_id")
     )
     alike = Window.partitionBy("hash", "check")
+    is_shared = F.count("*").over(alike) > 1
+    is_later = F.min("doc_id").over(alike) < F.col("doc_id")
+    is_matched = F.col("run") % 2 == 1
 
     cover = np.isin(np.arange(period), difference_cover(period))
     anchors = texts.mapInArrow(partial(_anchors, window - period + 1, cover), _OCCURRENCES)
-    shared = _with_matches(texts, anchors, F.count("*").over(alike) > 1, "inner")
+    anchored = _with_runs(texts, _marked(anchors, is_shared).where(is_matched), "inner")
 
-    windows = shared.mapInArrow(partial(_extend, window, period), _OCCURRENCES)
-    repeated = _with_matches(texts, windows, F.min("doc_id").over(alike) < F.col("doc_id"), "left")
+    strides = anchored.mapInArrow(partial(_strides, window, period), _OCCURRENCES)
+    extended = _with_runs(texts, _marked(strides, is_later), "inner")
+
+    windows = extended.mapInArrow(partial(_windows, window), _OCCURRENCES)
+    repeated = _with_runs(texts, _marked(windows, is_later).where(is_matched), "left")
     return repeated.mapInArrow(partial(_cut, window), StructType([*texts.schema, *added]))
 
 
-def _with_matches(texts: DataFrame, occurrences: DataFrame, match: Column, how: str) -> DataFrame:
-    """Attach to each text the runs of its matching positions."""
-    runs = (
-        occurrences.withColumn("matched", match)
-        .where(F.col("matched") | (F.shiftright("run", _POSITION_BITS) > 0))
-        .groupBy("doc_id")
-        .agg(F.collect_list("run").alias("removed"))
-    )
-    return texts.join(runs.hint("merge"), "doc_id", how).select(texts["*"], "removed")
+def _marked(occurrences: DataFrame, match: Column) -> DataFrame:
+    return occurrences.select("doc_id", F.col("run").bitwiseOR(match.cast("long")).alias("run"))
+
+
+def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Attach to each text its runs, under a name that no other column has."""
+    lists = runs.groupBy("doc_id").agg(F.collect_list("run").alias("removed"))
+    return texts.join(lists.hint("merge"), "doc_id", how).select(texts["*"], "removed")
+
 
+def _packed(starts: np.ndarray, counts: np.ndarray, matched: bool) -> np.ndarray:
+    return 2 * ((counts - 1 << _POSITION_BITS) + starts) + matched
 
-def _matched_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unpack the runs of `_with_matches` into their rows, starts and stops."""
+
+def _runs(rows: pa.RecordBatch, matched: bool = True) -> Spans:
+    """Unpack either the matched or the other runs that `_with_runs` attached."""
     owners, packed = unnest(rows["removed"])
-    lengths, starts = np.divmod(packed, 1 << _POSITION_BITS)
-    return owners, starts, starts + np.maximum(lengths, 1)
+    chosen = packed % 2 == matched
+    further, starts = np.divmod(packed[chosen] // 2, 1 << _POSITION_BITS)
+    return owners[chosen], starts, starts + further + 1
 
 
 def _anchors(length: int, cover: np.ndarray, batches: Batches) -> Batches:
@@ -123,51 +139,78 @@ def _anchors(length: int, cover: np.ndarray, batches: Batches) -> Batches:
         starts = words.window_starts(length)[cover[positions % len(cover)]]
         hashes = sequence_hashes(words.hashes(), starts, length)
         order = np.argsort(hashes, kind="stable")
-        starts, hashes = starts[order], hashes[order]
-        first = opens_run(hashes)
-        alone = first & np.roll(first, -1)
+        first = opens_run(hashes[order])
+        sent, shared = np.sort(order[first]), order[~(first & np.roll(first, -1))]
         # Anchors that collide only cost an extension, so they need no second hash.
-        yield _open(rows, words, starts[first], hashes[first], np.zeros(first.sum(), np.int32))
-        yield _settled(rows, words, starts[~alone], gap=len(cover) - 1)
+        yield _open(rows, _spans(words, starts[sent]), hashes[sent], np.zeros(len(sent), np.int32))
+        yield _settled(rows, _spans(words, starts[shared]), gap=len(cover) - 1)
 
 
-def _extend(window: int, period: int, batches: Batches) -> Batches:
+def _strides(window: int, period: int, batches: Batches) -> Batches:
     for rows, texts in text_slices(batches, _SETTLING_BYTES):
         words = Words.of(texts)
-        owners, firsts, stops = _matched_runs(rows)
+        owners, firsts, stops = _runs(rows)
         owners, firsts, stops = merge_spans(owners, np.maximum(firsts - period + 1, 0), stops)
         stops = np.minimum(stops, words.counts[owners] - window + 1)
         starts = ranges(words.offsets[owners] + firsts, np.maximum(stops - firsts, 0))
         symbols = words.hashes()
-        hashes = sequence_hashes(symbols, starts, window)
-        # Rows come in order of id, so a stable sort puts a window's earliest document first.
-        order = np.argsort(hashes, kind="stable")
-        starts, hashes = starts[order], hashes[order]
-        checks = sequence_hashes(symbols, starts, window, seed=1).astype(np.int32)
-        first = opens_run(hashes, checks)
-        owners = words.text_of(starts)
-        later = owners != owners[first][np.cumsum(first) - 1]
-        yield _open(rows, words, starts[first], hashes[first], checks[first])
-        yield _settled(rows, words, starts[later], gap=0)
+        after_gap = opens_run(words.text_of(starts), starts - np.arange(len(starts)))
+        by_words = sequence_hashes(symbols, starts, window) % _MEAN_STRIDE_WINDOWS == 0
+        cuts = np.flatnonzero(after_gap | by_words)
+        counts = np.diff(cuts, append=len(starts))
+        yield from _earliest(rows, words, symbols, starts[cuts], counts, window)
 
 
-def _open(
-    rows: pa.RecordBatch, words: Words, starts: np.ndarray, hashes: np.ndarray, checks: np.ndarray
-) -> pa.RecordBatch:
+def _windows(window: int, batches: Batches) -> Batches:
+    for rows, texts in text_slices(batches, _SETTLING_BYTES):
+        words = Words.of(texts)
+        owners, firsts, stops = merge_spans(*_runs(rows, matched=False))
+        starts = ranges(words.offsets[owners] + firsts, stops - firsts)
+        yield from _earliest(rows, words, words.hashes(), starts, np.ones_like(starts), window)
+        yield _settled(rows, _runs(rows))
+
+
+def _earliest(
+    rows: pa.RecordBatch,
+    words: Words,
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray,
+    window: int,
+) -> Batches:
+    """Of equal runs of `counts` windows, send the first and settle those of later documents."""
+    lengths = counts + window - 1
+    hashes = sequence_hashes(symbols, starts, lengths)
+    checks = sequence_hashes(symbols, starts, lengths, seed=1).astype(np.int32)
+    # Rows come in order of id, so a stable sort puts a run's earliest document first.
+    order = np.argsort(hashes, kind="stable")
+    first, owners = opens_run(hashes[order], checks[order]), words.text_of(starts)[order]
+    later = order[owners != owners[first][np.cumsum(first) - 1]]
     # In text order, ids and positions compress better in the shuffle.
-    order = np.argsort(starts)
-    owners = words.text_of(starts[order])
-    ids, positions = rows["doc_id"].to_numpy()[owners], starts[order] - words.offsets[owners]
-    return _occurrences(hashes[order], checks[order], ids, positions)
+    sent = np.sort(order[first])
+    yield _open(rows, _spans(words, starts[sent], counts[sent]), hashes[sent], checks[sent])
+    yield _settled(rows, _spans(words, starts[later], counts[later]))
 
 
-def _settled(rows: pa.RecordBatch, words: Words, starts: np.ndarray, gap: int) -> pa.RecordBatch:
+def _spans(words: Words, starts: np.ndarray, counts: np.ndarray | int = 1) -> Spans:
     owners = words.text_of(starts)
     positions = starts - words.offsets[owners]
-    owners, firsts, stops = merge_spans(owners, positions, positions + 1, gap)
+    return owners, positions, positions + counts
+
+
+def _open(
+    rows: pa.RecordBatch, spans: Spans, hashes: np.ndarray, checks: np.ndarray
+) -> pa.RecordBatch:
+    owners, firsts, stops = spans
+    ids = rows["doc_id"].to_numpy()[owners]
+    return _occurrences(hashes, checks, ids, _packed(firsts, stops - firsts, matched=False))
+
+
+def _settled(rows: pa.RecordBatch, spans: Spans, gap: int = 0) -> pa.RecordBatch:
+    owners, firsts, stops = merge_spans(*spans, gap)
     ids = rows["doc_id"].to_numpy()[owners]
     salts = mix(ids.view(np.uint64) * GOLDEN + firsts.view(np.uint64))
-    runs = (stops - firsts << _POSITION_BITS) + firsts
+    runs = _packed(firsts, stops - firsts, matched=True)
     return _occurrences(salts, np.zeros(len(ids), np.int32), ids, runs)
 
 
@@ -198,11 +241,9 @@ def _cut(window: int, batches: Batches) -> Batches:
         )
 
 
-def _removed_spans(
-    rows: pa.RecordBatch, words: Words, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _removed_spans(rows: pa.RecordBatch, words: Words, window: int) -> Spans:
     """Cover the matched windows and their repeats in the same text, of which only one was sent."""
-    owners, firsts, stops = _matched_runs(rows)
+    owners, firsts, stops = _runs(rows)
     matched = ranges(words.offsets[owners] + firsts, stops - firsts)
     touched = np.unique(owners)
     starts = ranges(words.offsets[touched], words.counts[touched] - window + 1)

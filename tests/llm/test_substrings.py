@@ -7,7 +7,7 @@ import pytest
 from searchtrail.llm.substrings import difference_cover, remove_repeated_passages
 from tests.builders import frame
 from tests.compare import assert_rows
-from tests.llm.corpus import TEXTS, documents, words
+from tests.llm.corpus import TEXTS, documents, edited, words
 
 
 def kept_words(texts, window):
@@ -54,13 +54,23 @@ def test_a_window_is_found_at_every_shift_and_a_shorter_one_never(uncoalesced):
     assert_brute_force(uncoalesced, texts, 50, 31, partitions=4)
 
 
-@pytest.mark.parametrize(("window", "period"), [(9, 7), (7, 7)])
+@pytest.mark.parametrize(("window", "period"), [(9, 7), (7, 7), (1, 1)])
 def test_texts_of_few_words_match_brute_force(uncoalesced, window, period):
     draw = random.Random(window)
     texts = [words(n, draw.randrange(80), draw.choice([1, 2, 3, 4])) for n in range(150)]
     assert_brute_force(uncoalesced, texts, window, period, partitions=3)
 
 
+def test_edited_copies_and_excerpts_match_brute_force(uncoalesced):
+    draw, texts = random.Random(0), [words(n, 900) for n in range(3)]
+    for _ in range(150):
+        source = draw.choice(texts)
+        excerpt = source[draw.randrange(len(source) // 4 + 1) :][: draw.choice([70, 300, 900])]
+        texts.append(edited(excerpt, draw.randrange(4), draw) * draw.choice([1, 1, 2]))
+    draw.shuffle(texts)
+    assert_brute_force(uncoalesced, texts, 50, 31, partitions=4)
+
+
 def test_a_passage_in_most_documents_stays_in_the_first(spark):
     passage, long = words(0, 60), words(1, 200_000)
     texts = [words(n, n % 40) + passage * (1 + n % 2) for n in range(2, 900)] + [long, long[9:]]
