@@ -22,9 +22,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that the documents state, and drop the texts that resemble none.
 
     Those are the texts without letters and the ones that score no better than chance. A missing
-    `lang` is filled in. If no document states a language, nothing is known and nothing is kept.
+    `lang` is filled in. If no document states a language, every text with a letter is kept.
     """
     profiles = fit_language_profiles(docs)
+    if not profiles.prototypes.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_language(_beside_row(docs), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= profiles.chance_score)
     return _restored(identified.where(known), lang=F.coalesce("row.lang", "lang_pred"))

@@ -89,6 +89,13 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     assert docs.where(F.col("sequence_tokens") > F.col("sequence_length")).isEmpty()
 
 
+@pytest.mark.parametrize("stated", [None, "aa"])
+def test_texts_are_kept_where_no_language_can_be_learned(spark, stated):
+    rows = [(1, prose(1, 50), None), (2, "é", None), (3, "12 ?", stated), (4, None, stated)]
+    docs = frame(spark, rows, f"{TEXTS}, lang string")
+    assert_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), rows[:2])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, columns in {"documents": DOCUMENTS, "benchmark": "item_id int, text string"}.items():
         frame(spark, [], columns).write.parquet(f"{tmp_path}/{name}.parquet")
