@@ -11,10 +11,12 @@ Terms are case-folded runs of letters and digits, identified by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ INDEX = (
     "n_documents long, n_terms long, terms array<long>, list_sizes array<int>, "
     "doc_ids binary, lengths binary, postings binary, frequencies binary"
 )
+_QUERIES = "query_id long, fingerprint binary, terms array<long>"
 _SIZES = ("n_documents", "n_terms")
 # A task carries each query's k-th best score from shard to shard. Longer tasks would prune a little
 # more, but lose more work with an executor.
@@ -65,7 +68,8 @@ def search(
 
     A query is the set of all terms of its text, and a term's weight is
     ln(1 + (N - df + 0.5) / (df + 0.5)). Only documents that hold one of them are returned, so a
-    null or empty query has no rows. Query ids are treated like those of documents.
+    null or empty query has no rows. Queries with the same terms are searched once, and each gets
+    the results. Query ids are treated like those of documents.
 
     Args:
         index: A stored result of `build_index`. Those of disjoint documents may be united.
@@ -85,13 +89,15 @@ def search(
     shards, documents, terms = index.agg(F.count("*"), *map(F.sum, _SIZES)).first()
     weights = snapshot(_term_weights(index, documents or 0))
     texts = unique_by_id(queries.select("query_id", "text"), "query_id")
-    parsed = snapshot(texts.mapInArrow(_parse_queries, "query_id long, terms array<long>"))
-    blocks = ceil((parsed.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
+    parsed = snapshot(texts.mapInArrow(_parse_queries, _QUERIES))
+    first = F.min("query_id").alias("query_id"), F.first("terms").alias("terms")
+    distinct = snapshot(parsed.groupBy("fingerprint").agg(*first))
+    blocks = ceil((distinct.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
     tasks = max(spark.sparkContext.defaultParallelism, ceil(shards / _SHARDS_PER_TASK))
     ranking = _Ranking(k, k1, b, terms / documents if terms else 1.0)
 
     def search_block(block: int) -> DataFrame:
-        chosen = parsed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        chosen = distinct.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
         with shipped(spark, _QueryBlock.collect(chosen, weights)) as shared, small_batches(spark):
             found = index.coalesce(tasks).mapInArrow(
                 partial(_search_shards, shared, ranking), "query_id long, doc_id long, score double"
@@ -100,7 +106,8 @@ def search(
             return snapshot(top_per_group(found, ["query_id"], order, k, "rank"))
 
     results = reduce(DataFrame.union, map(search_block, range(blocks)))
-    return results.select("query_id", "rank", "doc_id", "score")
+    answers = results.join(distinct.drop("terms"), "query_id").drop("query_id")
+    return parsed.join(answers, "fingerprint").select("query_id", "rank", "doc_id", "score")
 
 
 def _term_weights(index: DataFrame, documents: int) -> DataFrame:
@@ -144,8 +151,11 @@ class _QueryBlock:
 def _parse_queries(batches: Batches) -> Batches:
     for rows, texts in text_slices(batches):
         owners, terms, _, _ = term_counts(texts)
-        lists = nest(terms, np.bincount(owners, minlength=len(texts)))
-        yield pa.record_batch({"query_id": rows["query_id"], "terms": lists})
+        counts = np.bincount(owners, minlength=len(texts))
+        digests = [xxhash.xxh3_128_digest(terms[a:z]) for a, z in pairwise(offsets_of(counts))]
+        yield pa.record_batch(
+            {"query_id": rows["query_id"], "fingerprint": digests, "terms": nest(terms, counts)}
+        )
 
 
 def _build_shards(shard_postings: int, batches: Batches) -> Batches:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from searchtrail.llm.search import _build_shards, _read_shards, build_index, search
+from searchtrail.llm.shipping import shipped
 from searchtrail.llm.wand import SCORE_UNIT, Searcher
 from searchtrail.workspace import snapshot
 from tests.builders import frame
@@ -53,6 +54,20 @@ def test_any_sharding_gives_the_exact_ranking(spark, k, shard_postings, block_te
     assert_rows(search(index, asked, k, block_terms=block_terms), brute_force(texts, queries, k))
 
 
+def test_queries_with_the_same_terms_are_searched_once(spark, monkeypatch):
+    def watched(session, block):
+        searched.extend(block.ids.tolist())
+        return shipped(session, block)
+
+    searched, texts = [], zipf_texts(50, 30)
+    monkeypatch.setattr("searchtrail.llm.search.shipped", watched)
+    queries = [["t1", "t7"], ["t7", "t1", "t7"], ["t7"]] * 100
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    found = search(snapshot(build_index(documents(spark, texts))), asked, k=3)
+    assert_rows(found, brute_force(texts, queries, 3))
+    assert sorted(searched) == [0, 2]
+
+
 def test_most_matching_documents_are_never_scored_in_full():
     texts = [" ".join(text) for text in zipf_texts(5_000, 60)]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
