@@ -72,7 +72,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     segment_bytes: int = 16_384,
     chunk_bytes: int = 4_096,
-    archive_bytes: int = 1 << 30,
+    archive_bytes: int = 128 << 20,
 ) -> None:
     """Store a record per page in `.warc.gz` files, each record a gzip member of its own.
 
@@ -89,7 +89,8 @@ def write_warc(
         min_revisit_bytes: Shorter payloads are always stored as responses.
         segment_bytes: A longer response is split into segments of this size.
         chunk_bytes: A longer payload is sent in HTTP chunks of this size.
-        archive_bytes: The most block bytes in one file, before compression.
+        archive_bytes: The most block bytes in one file, before compression. A reading task holds a
+            whole file, so this bounds its memory.
     """
     if min(segment_bytes, chunk_bytes) < 1:
         raise ValueError("segments and chunks need a positive size")
