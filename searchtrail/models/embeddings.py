@@ -5,11 +5,12 @@ that word2vec factorises implicitly (Levy and Goldberg, 2014), reduced by a spar
 projection. That takes only joins and sums, so no machine ever holds the vocabulary.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ from searchtrail.workspace import materialize, spread
 # The number of coordinates, each with a random sign, that one context is spread over.
 SPREAD = 8
 
-# A term is compared with this many terms on either side of it, in the order of their signatures.
-REACH = 48
-_SIGNATURE_BITS = 48
+# About this many terms lie on each side of a tile. That bounds its memory and changes no result.
+_TILE_SIDE = 2_048
+_TILE = ("context", "low", "high")
 
 
 def term_contexts(sessions: DataFrame, tracking: Tracking = STANDARD_TRACKING) -> DataFrame:
@@ -89,90 +90,87 @@ def term_vectors(weights: DataFrame, dimensions: int = 128) -> DataFrame:
     return sparse.where(F.col("norm") > 0).select("search", vector.alias("vector"))
 
 
-def nearest_terms(
-    weights: DataFrame,
-    vectors: DataFrame,
-    count: int = 5,
-    close: float = 0.9,
-    miss_rate: float = 0.01,
-) -> DataFrame:
+def nearest_terms(weights: DataFrame, vectors: DataFrame, count: int = 5) -> DataFrame:
     """Each term's `count` closest terms, as `synonym`, by the exact cosine of their vectors.
 
-    Terms without a common context are unrelated, so each context is searched on its own. Its terms
-    are sorted by the sides they take of random hyperplanes, which puts close vectors near each
-    other (Charikar, 2002), and each is compared with those within `REACH`. This is repeated with
-    new hyperplanes until a pair with the cosine `close` is missed at most at `miss_rate`.
+    Terms without a common context or a positive cosine are unrelated. Cosines have six decimals,
+    and equal ones go by name. Every pair within a context is compared, so the work grows with the
+    square of its size. To spread that over tasks, its terms are dealt into blocks, and each pair
+    of blocks is a tile. A term's closest overall are among its closest in their own tiles.
     """
-    same_side = 1 - math.acos(close) / math.pi
-    bits = F.greatest(F.ceil(F.log2(F.col("count") / REACH)), F.lit(0))
-    needed = F.ceil(math.log(miss_rate) / F.log1p(-F.pow(F.lit(same_side), "bits")))
     contexts = (
         weights.groupBy("context")
         .count()
         .where(F.col("count") > 1)
-        .withColumn("bits", bits)
-        # A context that lies wholly within reach cannot miss a pair.
-        .withColumn("sorts", F.coalesce(needed, F.lit(1)))
+        .select("context", F.ceil(F.col("count") / _TILE_SIDE).alias("blocks"))
     )
     members = (
         join_aggregate(weights, contexts, ["context"])
         .join(vectors, "search")
-        .withColumn("sort", F.explode(F.sequence(F.lit(1), "sorts")))
-        .select(F.xxhash64("context", "sort").alias("list"), "sort", "bits", "search", "vector")
-    )
-    ordered = spread(_signed(members), "list", "bucket").sortWithinPartitions(
-        "list", "signature", "search"
+        .withColumn("block", F.pmod(F.xxhash64("search"), F.col("blocks")))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .select(*_TILE, "block", "search", "vector")
     )
-    pairs = _closest_within_reach(ordered, count).groupBy("search", "synonym")
+    ordered = spread(members, *_TILE).sortWithinPartitions(*_TILE, "block", "search")
+    pairs = _closest_per_tile(ordered, count).groupBy("search", "synonym")
     pairs = pairs.agg(F.max("similarity").alias("similarity"))
     return top_per_group(pairs, ["search"], [F.desc("similarity"), "synonym"], count, "place")
 
 
-def _signed(members: DataFrame) -> DataFrame:
-    """Add each vector's `signature` under its sort's hyperplanes; its first bits are `bucket`."""
+def _closest_per_tile(ordered: DataFrame, count: int) -> DataFrame:
+    """Stream over sorted tiles, and pair each term with the `count` closest that it faces."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-            sorts, signatures = batch["sort"].to_numpy(), np.zeros(len(batch), np.int64)
-            for sort in np.unique(sorts):
-                planes = np.random.RandomState(sort).randn(matrix.shape[1], _SIGNATURE_BITS)
-                sides = matrix[sorts == sort] @ planes > 0
-                signatures[sorts == sort] = sides @ (1 << np.arange(_SIGNATURE_BITS))
-            buckets = signatures >> _SIGNATURE_BITS - batch["bits"].to_numpy()
-            kept = {name: batch[name] for name in ("list", "search", "vector")}
-            yield pa.record_batch(kept | {"signature": signatures, "bucket": buckets})
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _whole_tiles(batches):
+            blocks = tile["block"].to_numpy()
+            if tile["low"][0] == tile["high"][0]:
+                cosines = _cosines(tile, tile)
+                np.fill_diagonal(cosines, 0)
+                yield _closest(tile["search"], tile["search"], cosines, count)
+            elif cut := np.searchsorted(blocks, blocks[-1]):
+                low, high = tile[:cut], tile[cut:]
+                cosines = _cosines(low, high)
+                yield _closest(low["search"], high["search"], cosines, count)
+                yield _closest(high["search"], low["search"], cosines.T, count)
 
-    columns = "list long, search string, vector array<float>, signature long, bucket long"
-    return members.mapInArrow(sign, columns)
+    return ordered.mapInArrow(closest, "search string, synonym string, similarity double")
 
 
-def _closest_within_reach(ordered: DataFrame, count: int) -> DataFrame:
-    """Stream over sorted lists, and pair each term with the `count` closest of its neighbours."""
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted rows into one batch per tile."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        changes = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in _TILE]
+        starts = [0, *np.flatnonzero(np.any(changes, axis=0)) + 1]
+        yield from (rows[start:end] for start, end in pairwise(starts))
+        carried = [rows[starts[-1] :]]
+    yield from carried
 
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = []
-        for batch in batches:
-            rows = pa.concat_batches([*carried, batch])
-            carried = [rows[-REACH:]]
-            lists, terms = rows["list"].to_numpy(), rows["search"]
-            matrix = rows["vector"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
-            cosines = np.zeros((len(rows), 2 * REACH + 1))
-            for step in range(1, min(REACH + 1, len(rows))):
-                found = np.einsum("ij,ij->i", matrix[:-step], matrix[step:]).round(6)
-                found *= lists[:-step] == lists[step:]
-                cosines[:-step, REACH + step] = cosines[step:, REACH - step] = found
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-            own, rank = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-            yield pa.record_batch(
-                {
-                    "search": terms.take(own),
-                    "synonym": terms.take(own + best[own, rank] - REACH),
-                    "similarity": cosines[own, best[own, rank]],
-                }
-            )
 
-    return ordered.mapInArrow(closest, "search string, synonym string, similarity double")
+def _cosines(rows: pa.RecordBatch, columns: pa.RecordBatch) -> np.ndarray:
+    """The cosine of every pair, in whole millionths."""
+    left, right = (
+        side["vector"].flatten().to_numpy().reshape(len(side), -1).astype(np.float64)
+        for side in (rows, columns)
+    )
+    return np.rint(left @ right.T * 1e6).astype(np.int32)
+
+
+def _closest(terms: pa.Array, others: pa.Array, cosines: np.ndarray, count: int) -> pa.RecordBatch:
+    """Pair each term with its `count` closest `others`; of equally close ones, the first."""
+    order = cosines.astype(np.int64, order="C") * -len(others) + np.arange(len(others))
+    best = np.argpartition(order, min(count, len(others)) - 1, axis=1)[:, :count]
+    own, rank = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
+    other = best[own, rank]
+    return pa.record_batch(
+        {
+            "search": terms.take(own),
+            "synonym": others.take(other),
+            "similarity": cosines[own, other] / 1e6,
+        }
+    )
 
 
 def term_embeddings(

@@ -249,3 +249,31 @@ def test_near_neighbours_are_found_in_a_crowded_context(spark, shared_part):
     weights = vectors.select("search", F.lit("shared").alias("context"))
     nearest = nearest_terms(weights, vectors, count=1).collect()
     assert sum(int(row.search) ^ 1 == int(row.synonym) for row in nearest) > 9_700
+
+
+def test_nearest_terms_equal_those_of_comparing_every_related_pair(spark):
+    points = np.random.default_rng(1).normal(size=(4_600, 32))
+    # Equal vectors tie, and the names must decide between them.
+    points[::100] = points[0]
+    points[-1] = -points[-2]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    names = [f"{number:04}" for number in range(len(points))]
+    contexts = {"hot": (0, 4_500), "overlapping": (4_400, 4_597), "opposed": (4_598, 4_600)}
+    related = np.zeros((len(points), len(points)), bool)
+    for start, end in contexts.values():
+        related[start:end, start:end] = True
+    np.fill_diagonal(related, False)
+    cosines = (points.astype(float) @ points.astype(float).T).round(6) * related
+    expected = {
+        (names[own], names[other], place): cosines[own, other]
+        for own, best in enumerate(np.argsort(-cosines, axis=1, kind="stable")[:, :5])
+        for place, other in enumerate(best, 1)
+        if cosines[own, other] > 0
+    }
+
+    vectors = frame(spark, list(zip(names, points.tolist())), "search string, vector array<float>")
+    members = [(name, context) for context, (a, b) in contexts.items() for name in names[a:b]]
+    rows = nearest_terms(frame(spark, members, "search string, context string"), vectors).collect()
+    found = {(row.search, row.synonym, row.place): row.similarity for row in rows}
+    assert len(found.keys() & expected.keys()) == len(expected) == len(rows)
+    assert found == pytest.approx(expected)
