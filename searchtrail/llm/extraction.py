@@ -7,10 +7,12 @@ other parts of the article are admitted. See Sun, Song and Liao, "DOM Based Cont
 Text Density" (2011).
 
 Density cannot tell an article from a long comment or notice. So declared page furniture counts as
-link text and is never returned, and the heart is looked for where the page has its headline.
+link text and is never returned, and the heart is looked for where the page has its headline. An
+`<article>` is only a hint: parts inside it join more easily, and the text may go on after it.
 """
 
 from collections.abc import Iterator
+from itertools import takewhile
 from math import e, log
 
 import pyarrow as pa
@@ -91,6 +93,7 @@ class _Article(_Densities):
         self.heart = self.best[self._scope()]
         self.path = page.path_to_body(self.heart)
         self.threshold = min(self.density[element] for element in self.path)
+        self.declared = next((at for at in self.path if page.role(at) == "article"), 0)
 
     def _best_below(self) -> list[int]:
         """For each element, the container with the greatest density sum in its subtree."""
@@ -125,13 +128,19 @@ class _Article(_Densities):
     def elements(self) -> list[bool]:
         """Flag the elements whose own text belongs to the article."""
         page, on_path = self.page, set(self.path)
-        declared = [element for element in self.path if page.role(element) == "article"]
-        roots = set(declared[:1] or self._parts()) if self.prose[0] else set()
         kept = [False] * len(page.tags)
+        if not self.prose[0]:
+            return kept
+        roots = set(self._parts())
+        roots |= set(self._sequel(roots))
         for element in page.elements:
             if element in roots or kept[page.parents[element]]:
                 is_noise = element not in on_path and self._is_link_list(element)
                 kept[element] = not (is_noise or self.furniture[element])
+        # Text that lies directly in a declared article counts as one of its paragraphs.
+        for element in self.path:
+            if 0 < self.declared <= element:
+                kept[element] = not self.furniture[element]
         return kept
 
     def _parts(self) -> Iterator[int]:
@@ -145,6 +154,11 @@ class _Article(_Densities):
         yield self.heart
         for inner, outer in zip(self.path, self.path[1:], strict=False):
             beside = [child for child in self.children[outer] if child != inner]
+            if outer < self.declared and headlines[inner]:
+                # What precedes the headline, or has one of its own, is another text.
+                beside = [child for child in beside if child > inner and not headlines[child]]
+            elif 0 < self.declared <= outer:
+                yield from (child for child in beside if headlines[child] or self._is_text(child))
             is_open = is_open and not headlines[inner]
             headed = is_open and [child for child in beside if headlines[child] and child < inner]
             for child in beside:
@@ -156,12 +170,33 @@ class _Article(_Densities):
                     yield from (at for at in self.children[child] if tags[at] in HEADINGS)
             is_open = is_open and not any(self.shown[child] > self.prose[child] for child in beside)
 
+    def _sequel(self, parts: set[int]) -> Iterator[int]:
+        """Yield the paragraphs after the parts, if dense, up to a headline, footer or container."""
+        tags, blocks = self.page.tags, _PARTS - {"h1"}
+        for inner, outer in zip(self.path, self.path[1:], strict=False):
+            after = [at for at in self.children[outer] if at > inner and at not in parts]
+            after = [at for at in after if self.shown[at] or tags[at] == "footer"]
+            run = list(takewhile(lambda at: tags[at] in blocks and self.prose[at], after))
+            if any(map(self._is_dense, run)):
+                yield from run
+            if run != after:
+                return
+
+    def _is_text(self, element: int) -> bool:
+        """Whether an element is a block of text, or its greatest sum keeps the threshold."""
+        is_block = self.page.tags[element] in _PARTS or self.page.tags[element] == "table"
+        return is_block or self.sums[self.best[element]] >= self.threshold
+
+    def _is_dense(self, element: int) -> bool:
+        return self.density[element] >= max(self.threshold, self.density[self.heart] / 2)
+
     def _continues(self, element: int, under_headline: bool) -> bool:
         """Whether a subtree is built like the heart, or else keeps the threshold and is weighty."""
-        other = self.best[element]
+        other, is_dense = self.best[element], self._is_dense(element)
         if self._style(other) == self._style(self.heart):
-            return True
-        is_dense = self.density[element] >= max(self.threshold, self.density[self.heart] / 2)
+            # Teasers beside a declared article are built like it, but are thin and link away.
+            is_outside = self.page.parents[element] < self.declared
+            return is_dense or not (is_outside and self.shown[element] > self.prose[element])
         has_blocks = sum(self.prose[child] > 0 for child in self.children[other]) > 1
         is_heavy = 2 * self.sums[other] >= self.sums[self.heart]
         return is_dense and has_blocks and (under_headline or is_heavy)

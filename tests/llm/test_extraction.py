@@ -20,6 +20,13 @@ NOISE = prose(4, 25)
 COMMENTS = "".join(f'<div><a href="/u">Reader</a><p>{prose(n, 20)}</p></div>' for n in range(5, 9))
 
 
+def laid_out(layout):
+    """A page with the article's `headline`, `lead` and `rest` in their places, between menus."""
+    lead, rest = BODY.split("\n", 1)
+    content = layout.format(headline="<h1>Headline</h1>", lead=lead, rest=rest)
+    return f"{MENU}<div>{content}</div>{MENU}"
+
+
 @pytest.mark.parametrize(
     "html",
     [
@@ -45,6 +52,40 @@ def test_the_article_is_found_in_any_layout(html):
     assert main_text(html) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{headline}{lead}</article><div>{rest}</div>",
+        "<article>{headline}{lead}</article>{rest}",
+        '<article class="part">{headline}{lead}</article><article class="part">{rest}</article>',
+        "{headline}<article>{lead}{rest}</article>",
+        "<article><div>{headline}{lead}{rest}</div><div><div>Print</div></div></article>",
+    ],
+    ids=["container", "paragraphs", "split", "headline", "thin"],
+)
+def test_density_and_not_the_article_tag_bounds_the_text(layout):
+    assert main_text(laid_out(layout)) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><header>{headline}{lead}</header>{rest}</article>",
+        "<article>{headline}<div>{lead}</div><div>{rest}</div></article>",
+        "<article>{headline}" + PARAGRAPHS[0] + "<div>{rest}</div></article>",
+        "<div>{rest}</div><article>{headline}{lead}{rest}</article>",
+        "<article>{headline}{lead}{rest}</article><article><h1>Next</h1>{rest}</article>",
+        "<article>{headline}{lead}{rest}</article><h1>Next</h1>{rest}",
+        "<article>{headline}{lead}{rest}</article><footer>Imprint</footer>{lead}",
+        """<article class="post">{headline}{lead}{rest}</article>
+           <article class="post"><h2><a href="/next">The next story</a></h2>{lead}</article>""",
+    ],
+    ids=["header", "lead", "loose", "before", "next", "bare", "footer", "teaser"],
+)
+def test_the_article_tag_tells_its_parts_from_other_texts(layout):
+    assert main_text(laid_out(layout)) == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
