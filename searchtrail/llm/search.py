@@ -1,30 +1,32 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
-Shards are cut from the documents where they lie, so building the index shuffles no posting, and a
-frequent term is spread over all shards. Only the shards' vocabularies are added up, into the
-corpus-wide document frequencies that every shard then scores with. The best of each shard
-therefore merge into exactly the ranking of a single index.
+A shard holds whole documents, so a frequent term is spread over many shards. The texts are shuffled
+once, to bring those of like vocabulary and length together: a query has little to read in a shard
+of another language, and gets tight score bounds in the others. The shards' vocabularies are added
+up into the corpus-wide document frequencies that every shard then scores with. The best of each
+shard therefore merge into exactly the ranking of a single index.
 
 Terms are case-folded runs of letters and digits, identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm.arrays import nest, offsets_of, opens_run, unnest
 from searchtrail.llm.identity import unique_by_id
 from searchtrail.llm.shipping import received, shipped, small_batches
-from searchtrail.llm.text import text_slices
+from searchtrail.llm.text import Texts, per_text, text_slices
 from searchtrail.llm.wand import MOST_DOCUMENTS, SCORE_UNIT, Searcher, Shard, term_counts
 from searchtrail.operators.ranking import top_per_group
 from searchtrail.workspace import snapshot
@@ -36,10 +38,21 @@ INDEX = (
     "doc_ids binary, lengths binary, postings binary, frequencies binary"
 )
 _QUERIES = "query_id long, fingerprint binary, terms array<long>"
+_FOUND = "query_id long, doc_id long, score double"
 _SIZES = ("n_documents", "n_terms")
 # A task carries each query's k-th best score from shard to shard. Longer tasks would prune a little
 # more, but lose more work with an executor.
 _SHARDS_PER_TASK = 16
+# So many shards of one file, which are alike, are searched as one.
+_SHARDS_AT_ONCE = 2
+# This share of a large index is searched first, for a score that the other shards have to reach.
+_FIRST_SHARE = 1 / 8
+# Texts are dealt into ranges of a few shards: this many bytes for each posting of one shard. The
+# ranges are cut by a sample with so many texts for each.
+_RANGE_BYTES = 27
+_RANGE_SAMPLES = 64
+# A text's leading term is the most frequent one in so many of its first characters.
+_OPENING = 4_000
 # The element types of the packed columns.
 _PACKED = {"doc_ids": "<i8", "lengths": "<i4", "postings": "<u2", "frequencies": "<i4"}
 
@@ -53,7 +66,8 @@ def build_index(documents: DataFrame, shard_postings: int = 2_000_000) -> DataFr
     result.
     """
     texts = unique_by_id(documents.select("doc_id", "text"))
-    return texts.mapInArrow(partial(_build_shards, shard_postings), INDEX)
+    arranged = _alike_together(texts, shard_postings * _RANGE_BYTES)
+    return arranged.mapInArrow(partial(_build_shards, shard_postings), INDEX)
 
 
 def search(
@@ -93,23 +107,88 @@ def search(
     first = F.min("query_id").alias("query_id"), F.first("terms").alias("terms")
     distinct = snapshot(parsed.groupBy("fingerprint").agg(*first))
     blocks = ceil((distinct.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(shards / _SHARDS_PER_TASK))
     ranking = _Ranking(k, k1, b, terms / documents if terms else 1.0)
+    (opening, *later), order = _passes(index, shards), [F.desc("score"), "doc_id"]
 
-    def search_block(block: int) -> DataFrame:
-        chosen = distinct.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        with shipped(spark, _QueryBlock.collect(chosen, weights)) as shared, small_batches(spark):
-            found = index.coalesce(tasks).mapInArrow(
-                partial(_search_shards, shared, ranking), "query_id long, doc_id long, score double"
-            )
-            order = [F.desc("score"), "doc_id"]
+    def best_in(part: DataFrame, block: _QueryBlock, *earlier: DataFrame) -> DataFrame:
+        with shipped(spark, block) as shared, small_batches(spark):
+            found = part.mapInArrow(partial(_search_shards, shared, ranking), _FOUND)
+            found = reduce(DataFrame.union, earlier, found)
             return snapshot(top_per_group(found, ["query_id"], order, k, "rank"))
 
+    def search_block(number: int) -> DataFrame:
+        chosen = distinct.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number)
+        block = _QueryBlock.collect(chosen, weights)
+        best = best_in(opening, block)
+        for part in later:
+            best = best_in(part, block.above(best.where(F.col("rank") == k)), best.drop("rank"))
+        return best
+
     results = reduce(DataFrame.union, map(search_block, range(blocks)))
     answers = results.join(distinct.drop("terms"), "query_id").drop("query_id")
     return parsed.join(answers, "fingerprint").select("query_id", "rank", "doc_id", "score")
 
 
+def _alike_together(texts: DataFrame, range_bytes: int) -> DataFrame:
+    """Order texts by leading term, which mostly tells the language, and then by falling length.
+
+    Spark's own ranges hold equally many rows, which would overload the tasks of the long texts.
+    These hold about `range_bytes` each, and the id's hash spreads copies over as many as they need.
+    """
+    size, draw = F.coalesce(F.octet_length("text"), F.lit(0)), F.xxhash64("doc_id")
+    sample = texts.where(F.pmod(draw, F.lit(ceil(range_bytes / _RANGE_SAMPLES))) < size)
+    sample = snapshot(_with_place(sample, size).select("place"))
+    parts = max(1, ceil(sample.count() / _RANGE_SAMPLES))
+    cuts = sample.approxQuantile("place", [part / parts for part in range(parts)], 0.05 / parts)
+    passed = F.filter(F.lit(np.array(cuts, np.int64)), lambda cut: cut <= F.col("place"))
+    placed = _with_place(texts, size).select("doc_id", "text", "place")
+    dealt = placed.repartitionById(parts, F.greatest(F.size(passed) - 1, F.lit(0)))
+    return dealt.sortWithinPartitions("place").drop("place")
+
+
+def _with_place(texts: DataFrame, size: Column) -> DataFrame:
+    """Add the sort key `place`. Its 52 bits pass unchanged through the doubles of quantiles."""
+    opened = texts.withColumn("opening", F.substring("text", 1, _OPENING))
+    term = F.shiftrightunsigned(per_text(_leading_terms, "opening", "long"), 44)
+    shortness = 4095 - (F.log1p(size) * 128).cast("long")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 44)
+    return opened.withColumn("place", F.shiftleft(term, 32) + F.shiftleft(shortness, 20) + draw)
+
+
+def _leading_terms(slices: Iterator[Texts]) -> Iterator[pa.Array]:
+    for texts in slices:
+        owners, terms, counts, _ = term_counts(texts)
+        most, leading = np.zeros((2, len(texts)), np.int64)
+        np.maximum.at(most, owners, counts)
+        leads = np.flatnonzero(counts == most[owners])
+        leads = leads[opens_run(owners[leads])]
+        leading[owners[leads]] = terms[leads]
+        yield pa.array(leading)
+
+
+def _passes(index: DataFrame, shards: int) -> list[DataFrame]:
+    """Split the index into the parts that are searched one after the other, each dealt into tasks.
+
+    The shards with the fewest documents come first. Theirs are the longest, which match long
+    queries best. The others start from those scores, so they can go to shorter, more even tasks.
+    """
+    cores = index.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(part: DataFrame, count: int, least_tasks: int) -> DataFrame:
+        tasks = max(least_tasks, ceil(count / _SHARDS_PER_TASK))
+        return part.withColumn("file", F.input_file_name()).coalesce(tasks)
+
+    if shards > _SHARDS_PER_TASK:
+        (few,) = index.approxQuantile("n_documents", [_FIRST_SHARE], 0.01)
+        leads = F.col("n_documents") <= int(few)
+        if (leading := index.where(leads).count()) < shards:
+            return [
+                dealt(index.where(leads), leading, cores),
+                dealt(index.where(~leads), shards - leading, 4 * cores),
+            ]
+    return [dealt(index, shards, cores)]
+
+
 def _term_weights(index: DataFrame, documents: int) -> DataFrame:
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     holders = F.sum("list_sizes")
@@ -127,13 +206,17 @@ class _Ranking:
 
 @dataclass(frozen=True)
 class _QueryBlock:
-    """Queries as lists, cut by `offsets`, of `places` in their common sorted `terms`."""
+    """Queries as lists, cut by `offsets`, of `places` in their common sorted `terms`.
+
+    Only scores above a query's floor, in units of `SCORE_UNIT`, are of interest.
+    """
 
     ids: np.ndarray
     offsets: np.ndarray
     places: np.ndarray
     terms: np.ndarray
     idfs: np.ndarray
+    floors: np.ndarray
 
     @classmethod
     def collect(cls, queries: DataFrame, weights: DataFrame) -> "_QueryBlock":
@@ -145,7 +228,15 @@ class _QueryBlock:
         found = (places < len(terms)) & (np.append(terms, 0)[places] == hashes)
         offsets = offsets_of(np.bincount(owners[found], minlength=len(rows)))
         ids, idfs = rows["query_id"].to_numpy(), known["idf"].to_numpy()
-        return cls(ids, offsets, places[found], terms, idfs)
+        return cls(ids, offsets, places[found], terms, idfs, np.zeros(len(ids), np.int64))
+
+    def above(self, last_places: DataFrame) -> "_QueryBlock":
+        """Raise the floors to just below each query's k-th best score, which a tie can displace."""
+        rows, order = last_places.select("query_id", "score").toArrow(), np.argsort(self.ids)
+        queries = order[np.searchsorted(self.ids, rows["query_id"].to_numpy(), sorter=order)]
+        floors = self.floors.copy()
+        floors[queries] = rows["score"].to_numpy() / SCORE_UNIT - 1
+        return replace(self, floors=floors)
 
 
 def _parse_queries(batches: Batches) -> Batches:
@@ -214,16 +305,34 @@ def _read_shards(batches: Batches) -> Iterator[Shard]:
             yield Shard(**lists, **packed)
 
 
+def _neighbours(batches: Batches) -> Iterator[Iterator[Shard]]:
+    """Yield the runs of shards that are searched as one, each read only when it is reached."""
+
+    def numbered() -> Iterator[tuple[int, Shard]]:
+        run, last, sizes = 0, None, []
+        for batch in batches:
+            for file, shard in zip(batch["file"].to_pylist(), _read_shards([batch]), strict=True):
+                sizes.append(len(shard.doc_ids))
+                if file != last or len(sizes) > _SHARDS_AT_ONCE or sum(sizes) > MOST_DOCUMENTS // 2:
+                    run, last, sizes = run + 1, file, sizes[-1:]
+                yield run, shard
+
+    return (map(itemgetter(1), run) for _, run in groupby(numbered(), itemgetter(0)))
+
+
 def _search_shards(shared: Broadcast, ranking: _Ranking, batches: Batches) -> Batches:
+    # A reused worker still holds Arrow's memory from earlier jobs, which numpy cannot use.
+    pa.default_memory_pool().release_unused()
     block = received(shared)
     if not len(block.terms):
         return
     scores, ids = np.zeros((2, len(block.ids), ranking.k), np.int64)
+    scores += block.floors[:, None]
     queries = np.split(block.places, block.offsets[1:-1])
-    for shard in _read_shards(batches):
+    for shards in _neighbours(batches):
         weighting = block.terms, block.idfs, ranking.mean_length, ranking.k1, ranking.b
-        Searcher(shard, *weighting).improve(queries, scores, ids)
-    found = scores > 0
+        Searcher(shards, *weighting).improve(queries, scores, ids)
+    found = scores > block.floors[:, None]
     yield pa.record_batch(
         {
             "query_id": np.repeat(block.ids, found.sum(axis=1)),

@@ -1,40 +1,62 @@
-"""Block-max WAND over one shard of an inverted index.
+"""Block-max WAND over a few shards of an inverted index.
 
 The three steps of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011),
-are taken for all documents of the shard and a group of queries at once, on arrays, not cursors:
+are taken for all documents of the shards and a group of queries at once, on arrays, not cursors:
 
 1. Pivoting. Long lists whose upper bounds together stay below the k-th best score cannot lift a
    document over it by themselves, so they are not read. The pivots are the documents of the other
    lists that could reach that score with those upper bounds.
 2. The block-max test replaces each unread list's bound by its maximum in the pivot's block.
-3. The pivots that pass are scored in full, best bound first, while the k-th best score rises.
+3. The pivots that pass are scored in full, and raise the k-th best score for the next shards.
+
+Reading the lists is most of the work for long queries. So a query reads its long lists only as
+maxima of blocks, the larger the further its k-th best score lies above the shards' usual scores,
+and again in smaller blocks if too many pivots pass. Queries with about the same mean score
+form a group, which reads the lists it has in common by one matrix product.
 
 Term scores are whole multiples of `SCORE_UNIT`. Full scores are thus exact in any order, and equal
 documents tie exactly, whichever shards they are in. Bounds are floats, widened by their rounding.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from searchtrail.llm.arrays import offsets_of, opens_run, ranges
 from searchtrail.llm.text import Texts, Words
 
 SCORE_UNIT = 2.0**-20
 BLOCK_DOCUMENTS = 32
-# Documents are numbered within their shard in 16 bits.
+# Documents are numbered in 16 bits, within their shard and within the shards of a searcher.
 MOST_DOCUMENTS = 1 << 16
+# A posting's bound exceeds its score by at most this factor, since it lends 16 bits to that number.
+_BOUND_EXCESS = 1 + 2.0**-7
 
-# A list that holds this share of the shard is long, and is laid out for access by document.
-_LONG_SHARE = 1 / 12
+# What follows only divides the work, and changes no result.
+# A list that holds this share of the documents is long, and is laid out for access by document.
+_LONG_SHARE = 1 / 40
+# Adding one posting takes as long as so many cells of a long list's row, or of a matrix product.
+_ROW_CELLS, _PRODUCT_CELLS = 10, 160
+# A query's sum of block maxima grows about so much when blocks double. Its greatest score lies
+# about so many deviations above the mean.
+_BLOCK_GROWTH, _DEVIATIONS = 1.55, 3.2
 # Unread lists may make up this share of the k-th best score. All of it would be safe, but would
 # leave nearly every document a pivot.
 _UNREAD_SHARE = 0.3
-# These bound a task's memory: query-document pairs in a group, and pivots per query and step.
-_PAIRS_AT_ONCE = 1_000_000
-_PIVOTS_AT_ONCE = 16
+# With more pivots than this, reading again in smaller blocks is faster than scoring them.
+_MOST_PIVOTS = 48
+# These bound a task's memory. Lists beyond `_LONG_CELLS` count as short.
+_LONG_CELLS = 7_000_000
+_CELLS_AT_ONCE = 500_000
+_PAIRS_AT_ONCE = 3_000_000
+_QUERIES_AT_ONCE = 256
+_LISTS_AT_ONCE = 200_000
+_POSTINGS_AT_ONCE = 100_000
+_PIVOTS_AT_ONCE = 200_000
 
 
 def term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,11 +102,82 @@ def _term_scores(
     return np.rint(scores, out=scores).astype(np.int32).clip(min=1)
 
 
+def _bounds(scores: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Round scores up to the next floats whose low 16 bits are their `documents`."""
+    bits = scores.astype("<f4").view("<u4")
+    bits += documents - bits.astype(np.uint16)
+    return bits.view("<f4")
+
+
+def _strings(bounds: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """View lists as byte strings, which Arrow joins by one copy each."""
+    buffers = [None, pa.py_buffer(offsets * bounds.itemsize), pa.py_buffer(bounds)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _joined(strings: pa.Array, lists: np.ndarray) -> np.ndarray:
+    """The bounds in some lists, in memory that numpy can use again afterwards."""
+    taken = pc.take(strings, lists, memory_pool=pa.system_memory_pool())
+    return np.frombuffer(taken.buffers()[2], "<f4", taken.total_values_length // 4)
+
+
+def _add_rows(maxima: np.ndarray, lists: np.ndarray, cuts: np.ndarray, sums: np.ndarray) -> None:
+    """Add to each query's `sums` the `maxima` of its `lists`, which `cuts` divide."""
+    ones = np.ones(_CELLS_AT_ONCE // maxima.shape[1], np.float32)
+    for total, (start, stop) in zip(sums, pairwise(cuts.tolist()), strict=True):
+        for first in range(start, stop, len(ones)):
+            rows = maxima.take(lists[first : min(first + len(ones), stop)], axis=0)
+            total += np.dot(ones[: len(rows)], rows)
+
+
+def _merge(
+    queries: np.ndarray,
+    scores: np.ndarray,
+    ids: np.ndarray,
+    best_scores: np.ndarray,
+    best_ids: np.ndarray,
+) -> None:
+    """Merge scored documents into their queries' rows of the best, in place."""
+    rising = scores >= best_scores[queries, -1]
+    rows, k = np.unique(queries[rising]), best_scores.shape[1]
+    queries = np.concatenate([np.repeat(rows, k), queries[rising]])
+    scores = np.concatenate([best_scores[rows].ravel(), scores[rising]])
+    ids = np.concatenate([best_ids[rows].ravel(), ids[rising]])
+    order = np.lexsort((ids, -scores, queries))
+    best = order[np.searchsorted(queries[order], rows)[:, None] + np.arange(k)]
+    best_scores[rows], best_ids[rows] = scores[best], ids[best]
+
+
+@dataclass(frozen=True)
+class _ScoredShard:
+    """A shard's exact term scores, in lists cut by `offsets`, for `places` in the terms or -1."""
+
+    doc_ids: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+    postings: np.ndarray
+    scores: np.ndarray
+
+    def by_document(self, documents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the places and scores of the terms of each of the sorted, distinct `documents`."""
+        chosen = np.zeros(len(self.doc_ids), bool)
+        chosen[documents] = True
+        entries = np.flatnonzero(chosen.take(self.postings))
+        places = np.repeat(self.places, np.diff(self.offsets))[entries]
+        owners, scores = self.postings[entries], self.scores[entries]
+        order = np.argsort(owners, kind="stable")
+        places, scores = places[order], scores[order]
+        counts = np.bincount(owners, minlength=len(chosen))[documents]
+        for a, z in pairwise(offsets_of(counts).tolist()):
+            yield places[a:z], scores[a:z]
+
+
 class Searcher:
-    """A shard's lists for some terms, scored by BM25 with the statistics of the whole corpus.
+    """The lists for some terms, scored by BM25 with the statistics of the whole corpus.
 
     Args:
-        shard: The shard.
+        shard: A shard, or several with at most `MOST_DOCUMENTS` in all. Their lists are joined, so
+            that a query looks up each of its terms once.
         terms: The hashes of the terms that will be searched, sorted.
         idfs: Their inverse document frequencies.
         mean_length: The mean number of terms in a document.
@@ -94,123 +187,210 @@ class Searcher:
 
     def __init__(
         self,
-        shard: Shard,
+        shard: Shard | Iterable[Shard],
         terms: np.ndarray,
         idfs: np.ndarray,
         mean_length: float,
         k1: float,
         b: float,
     ) -> None:
-        self.doc_ids, self.scored_in_full = shard.doc_ids, 0
-        self._width = -(-len(shard.doc_ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
-        numbers = np.searchsorted(terms, shard.terms).clip(max=len(terms) - 1)
-        wanted = terms[numbers] == shard.terms
-        long = wanted & (shard.list_sizes >= _LONG_SHARE * self._width)
-        scores = _term_scores(shard, idfs[numbers], mean_length, k1, b)
-
-        short, offsets = wanted & ~long, offsets_of(shard.list_sizes)
-        entries = np.stack([shard.postings, scores], axis=1, dtype=np.int64)
-        bounds = zip(offsets[:-1][short], offsets[1:][short], strict=True)
-        # As byte strings, a query's lists are joined by one copy each.
-        self._short = np.full(len(terms), b"", object)
-        self._short[numbers[short]] = np.fromiter((entries[a:z].tobytes() for a, z in bounds), "O")
-
-        self._long_numbers = np.full(len(terms), -1, np.int32)
-        self._long_numbers[numbers[long]] = lists = np.arange(long.sum())
-        self._by_document = np.zeros((self._width, len(lists)), np.int32)
-        in_long = np.repeat(long, shard.list_sizes)
-        cells = shard.postings[in_long], np.repeat(lists, shard.list_sizes[long])
-        self._by_document[cells] = scores[in_long]
-        self._long = np.ascontiguousarray(self._by_document.T, np.float32)
-        blocks = self._long.reshape(len(lists), self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS)
-        self._block_max = blocks.max(axis=2)
+        self._shards, self.scored_in_full = [], 0
+        for part in [shard] if isinstance(shard, Shard) else shard:
+            places = np.searchsorted(terms, part.terms).clip(max=len(terms) - 1).astype(np.int32)
+            scores = _term_scores(part, idfs[places], mean_length, k1, b)
+            places[terms[places] != part.terms] = -1
+            lists = places, offsets_of(part.list_sizes), part.postings.copy(), scores
+            self._shards.append(_ScoredShard(part.doc_ids.copy(), *lists))
+        self.doc_ids = np.concatenate([part.doc_ids for part in self._shards])
+        self._firsts = offsets_of([len(part.doc_ids) for part in self._shards]).tolist()
+        self._width = -(-len(self.doc_ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
+        self._lay_out_long_lists(self._join_lists(len(terms)))
+
+    def _join_lists(self, terms: int) -> np.ndarray:
+        """Join the shards' lists, numbered by falling size, and return all their entries."""
+        places = np.concatenate([part.places for part in self._shards])
+        sizes = np.concatenate([np.diff(part.offsets) for part in self._shards])
+        wanted = np.flatnonzero(places >= 0)
+        totals = np.bincount(places[wanted], sizes[wanted], terms).astype(np.int32)
+        order = np.argsort(-totals)[: np.count_nonzero(totals)]
+        self._sizes, self._numbers = totals[order], np.full(terms + 1, -1, np.int32)
+        self._numbers[order] = np.arange(len(order))
+        parts = zip(self._shards, self._firsts, strict=False)
+        entries = np.concatenate([_bounds(part.scores, part.postings + n) for part, n in parts])
+        wanted = wanted[np.argsort(self._numbers[places[wanted]])]
+        entries = _joined(_strings(entries, offsets_of(sizes)), wanted)
+        self._lists = _strings(entries, offsets_of(self._sizes))
+        return entries
+
+    def _lay_out_long_lists(self, entries: np.ndarray) -> None:
+        long = min((self._sizes >= _LONG_SHARE * self._width).sum(), _LONG_CELLS // self._width)
+        self._long, documents = np.zeros((long, self._width), np.float32), entries.view("<u2")[::2]
+        for row, (a, z) in zip(self._long, pairwise(offsets_of(self._sizes[:long])), strict=True):
+            row[documents[a:z]] = entries[a:z]
+        self._block_max = self._maxima(BLOCK_DOCUMENTS)
         self._upper_bounds = self._block_max.max(axis=1)
-        self._margin = 1 - 2 * (len(lists) + 4) * np.finfo(np.float32).eps
+        self._means = np.append(self._long.mean(axis=1), np.float32(0))
+        self._usual_score = self._means.sum() * self._width / max(1, self._sizes[:long].sum())
+
+    def _maxima(self, block: int) -> np.ndarray:
+        """The long lists' maxima in blocks of so many documents, which lie at even strides."""
+        strides = self._long.reshape(len(self._long), block, self._width // block)
+        return strides.max(axis=1) if block > 1 else self._long
 
     def improve(
         self, queries: Sequence[np.ndarray], best_scores: np.ndarray, best_ids: np.ndarray
     ) -> None:
-        """Merge the shard's documents into each query's row of the best so far, in place.
+        """Merge the shards' documents into each query's row of the best so far, in place.
 
         A query lists places in the searcher's terms. The best are ordered by falling score and
-        rising id, and a free place has score 0.
+        rising id. A free place has score 0, or any other score that is too low to be of interest.
         """
-        pivot_cells = _PIVOTS_AT_ONCE * len(self._long)
-        step = max(1, _PAIRS_AT_ONCE // max(self._width, pivot_cells))
-        for first in range(0, len(queries), step):
-            group = slice(first, first + step)
-            short, long = self._read_short_lists(queries[group]), self._long_lists(queries[group])
-            pivots = self._pivots(short, long, best_scores[group])
-            self._score_in_full(*pivots, short, long, best_scores[group], best_ids[group])
-
-    def _read_short_lists(self, queries: Sequence[np.ndarray]) -> np.ndarray:
-        """Each query's score for each document, from the short lists alone."""
-        sums = np.zeros((len(queries), self._width), np.int64)
-        for row, query in zip(sums, queries, strict=True):
-            entries = np.frombuffer(b"".join(self._short[query].tolist()), np.int64)
-            np.add.at(row, entries[::2], entries[1::2])
-        return sums
-
-    def _long_lists(self, queries: Sequence[np.ndarray]) -> np.ndarray:
-        """Flag the long lists that each query has."""
-        flags = np.zeros((len(queries), len(self._long) + 1), bool)
-        for row, query in zip(flags, queries, strict=True):
-            row[self._long_numbers[query]] = True
-        return flags[:, :-1]
+        queries, means = self._lists_of(queries)
+        waiting, count = {}, 0
+        for query, pivots in self._candidates(queries, means, best_scores):
+            waiting[query], count = pivots, count + len(pivots)
+            if count >= _PIVOTS_AT_ONCE:
+                _merge(*self._score_in_full(queries, waiting), best_scores, best_ids)
+                waiting, count = {}, 0
+        if count:
+            _merge(*self._score_in_full(queries, waiting), best_scores, best_ids)
+
+    def _lists_of(self, queries: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Return each query's lists, and its mean score over all documents from the long ones."""
+        found, means = [], np.zeros(len(queries))
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            group = queries[first : first + _QUERIES_AT_ONCE]
+            lists = self._numbers.take(np.concatenate(group))
+            held = np.flatnonzero(lists >= 0)
+            lists, offsets = lists[held], np.searchsorted(held, offsets_of(list(map(len, group))))
+            found += [lists[a:z] for a, z in pairwise(offsets.tolist())]
+            filled, parts = np.flatnonzero(np.diff(offsets)), self._means.take(lists, mode="clip")
+            means[first + filled] = np.add.reduceat(parts, offsets[filled])
+        return found, means
+
+    def _candidates(
+        self, queries: list[np.ndarray], means: np.ndarray, best_scores: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield queries with their pivots, each from the largest blocks that leave it few."""
+        thresholds, k = best_scores[:, -1].clip(min=1), best_scores.shape[1]
+        order, top = np.argsort(means), BLOCK_DOCUMENTS.bit_length() - 1
+        counts = np.array(list(map(len, queries)))
+        lead = (thresholds - _DEVIATIONS * np.sqrt(thresholds * self._usual_score)) / (means + 1)
+        levels = np.searchsorted(_BLOCK_GROWTH ** np.arange(1, top + 1), lead)
+        spare = (thresholds - _BLOCK_GROWTH**top * means) * _UNREAD_SHARE
+        for level in range(top, -1, -1):
+            due, maxima = order[levels[order] == level], self._maxima(1 << level)
+            step = min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // maxima.shape[1])
+            loads = offsets_of(counts[due].clip(min=_LISTS_AT_ONCE // step))[:-1] // _LISTS_AT_ONCE
+            for group in np.split(due, np.flatnonzero(opens_run(loads)))[1:]:
+                lists = [queries[query] for query in group.tolist()]
+                for row, pivots in self._pivots(lists, thresholds[group], spare[group], maxima, k):
+                    if level and len(pivots) > _MOST_PIVOTS:
+                        levels[group[row]], spare[group[row]] = level // 2, 0
+                    else:
+                        yield group[row], pivots
 
     def _pivots(
-        self, short: np.ndarray, long: np.ndarray, best_scores: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the query, document and score bound of the pivots that pass the block-max test."""
-        partial = short.astype(np.float32)
-        bounds = np.cumsum(long * self._upper_bounds, axis=1)
-        unread = long & (bounds <= self._thresholds(partial, best_scores)[:, None] * _UNREAD_SHARE)
-        read = long & ~unread
-        needed = np.flatnonzero(read.any(axis=0))
-        partial += read[:, needed].astype(np.float32) @ self._long[needed]
-
-        thresholds = self._thresholds(partial, best_scores)
-        least = thresholds - unread @ self._upper_bounds
-        queries, pivots = np.divmod(np.flatnonzero(partial >= least[:, None]), self._width)
-        in_block = (unread.astype(np.float32) @ self._block_max)[queries, pivots // BLOCK_DOCUMENTS]
-        limits = partial[queries, pivots] + in_block
-        passing = limits >= thresholds[queries]
-        return queries[passing], pivots[passing], limits[passing]
-
-    def _thresholds(self, partial: np.ndarray, best_scores: np.ndarray) -> np.ndarray:
-        """A score that k documents reach: in earlier shards, or else by their `partial` scores."""
-        thresholds, k = best_scores[:, -1].astype(np.float32), best_scores.shape[1]
-        if not thresholds.all() and k <= self._width // BLOCK_DOCUMENTS:
-            leaders = partial.reshape(len(partial), BLOCK_DOCUMENTS, -1).max(axis=1)
-            thresholds = np.maximum(thresholds, np.partition(leaders, -k)[:, -k])
-        return thresholds.clip(min=1) * self._margin
+        self,
+        queries: list[np.ndarray],
+        thresholds: np.ndarray,
+        spare: np.ndarray,
+        maxima: np.ndarray,
+        k: int,
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each query of a group that has pivots, with those that pass the block-max test."""
+        counts, lists = np.array(list(map(len, queries))), np.concatenate(queries, dtype=np.intp)
+        is_long, offsets = lists < len(self._long), offsets_of(counts)
+        long = np.flatnonzero(is_long)
+        owners = np.repeat(np.arange(len(queries)), np.diff(np.searchsorted(long, offsets)))
+        skipped = self._unread(owners, lists[long], spare)
+        unknown = np.bincount(owners[skipped], self._upper_bounds[lists[long[skipped]]], len(spare))
+        unread, read = long[skipped], long[~skipped]
+
+        sums, common = self._read_common(owners[~skipped], lists[read], len(queries), maxima)
+        rest, by_posting = read[~common], ~is_long
+        by_posting[rest] = self._sizes[lists[rest]] * _ROW_CELLS < maxima.shape[1]
+        by_row, by_posting = rest[~by_posting[rest]], np.flatnonzero(by_posting)
+        _add_rows(maxima, lists[by_row], np.searchsorted(by_row, offsets), sums)
+        postings = self._read_postings(lists[by_posting], np.searchsorted(by_posting, offsets))
+
+        margins = 1 + 2 * (counts + 4) * float(np.finfo(np.float32).eps)
+        least, cuts = (thresholds / margins - unknown).tolist(), np.searchsorted(unread, offsets)
+        by_block = np.empty(self._width, np.float32).reshape(-1, maxima.shape[1])
+        partial = by_block.ravel()[: len(self.doc_ids)]
+        for row, (documents, bounds) in enumerate(postings):
+            by_block[:] = sums[row]
+            np.add.at(partial, documents.astype(np.intp), bounds)
+            if partial[partial.argmax()] >= least[row]:
+                pivots = np.flatnonzero(partial >= least[row])
+                limits = partial[pivots]
+                threshold = thresholds[row] / margins[row]
+                if len(by_block) == 1 and len(pivots) > k:
+                    # These bounds are tight, so k documents nearly reach the k-th greatest.
+                    reached = float(np.partition(limits, -k)[-k]) / _BOUND_EXCESS
+                    threshold = max(threshold, reached / margins[row] ** 2)
+                if unknown[row]:
+                    blocks = self._block_max[lists[unread[cuts[row] : cuts[row + 1]]]]
+                    limits += blocks.sum(axis=0)[pivots % blocks.shape[1]]
+                yield row, pivots[limits >= threshold]
+
+    def _unread(self, owners: np.ndarray, long: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """Flag each query's longest lists, as far as their upper bounds fit its `spare` score."""
+        order = np.flatnonzero((spare > 0)[owners])
+        order = order[np.argsort(owners[order] * len(self._long) + long[order])]
+        totals = offsets_of(self._upper_bounds[long[order]])
+        before = totals[np.searchsorted(owners[order], np.arange(len(spare)))]
+        unread = np.zeros(len(long), bool)
+        unread[order] = totals[1:] <= (before + spare)[owners[order]]
+        return unread
+
+    def _read_common(
+        self, owners: np.ndarray, long: np.ndarray, queries: int, maxima: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sum each query's `maxima` over the long lists that many have, and flag those lists."""
+        cost = self._sizes[: len(maxima)].clip(max=maxima.shape[1] / _ROW_CELLS) * _PRODUCT_CELLS
+        common = np.bincount(long, minlength=len(maxima)) * cost > queries * maxima.shape[1]
+        flags, shared = np.zeros((queries, common.sum()), np.float32), common[long]
+        flags[owners[shared], np.cumsum(common)[long[shared]] - 1] = 1
+        sums = np.empty((queries, maxima.shape[1]), np.float32)
+        step = max(1, _CELLS_AT_ONCE // max(1, flags.shape[1]))
+        for first in range(0, maxima.shape[1], step):
+            blocks = slice(first, first + step)
+            np.matmul(flags, maxima[common, blocks], out=sums[:, blocks])
+        return sums, shared
+
+    def _read_postings(
+        self, lists: np.ndarray, cuts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the documents and score bounds in each query's `lists`, which `cuts` divide."""
+        edges = offsets_of(self._sizes[lists])[cuts]
+        loads = np.flatnonzero(opens_run(edges[:-1] // _POSTINGS_AT_ONCE)).tolist()
+        for first, stop in pairwise([*loads, len(cuts) - 1]):
+            bounds = _joined(self._lists, lists[cuts[first] : cuts[stop]])
+            documents = bounds.view("<u2")[::2]
+            for a, z in pairwise((edges[first : stop + 1] - edges[first]).tolist()):
+                yield documents[a:z], bounds[a:z]
 
     def _score_in_full(
-        self,
-        queries: np.ndarray,
-        pivots: np.ndarray,
-        limits: np.ndarray,
-        short: np.ndarray,
-        long: np.ndarray,
-        best_scores: np.ndarray,
-        best_ids: np.ndarray,
-    ) -> None:
-        waiting = np.lexsort((-limits, queries))
-        while len(waiting):
-            places = ranges(0, np.bincount(queries[waiting]))
-            now = places < _PIVOTS_AT_ONCE
-            rows, documents = queries[waiting[now]], pivots[waiting[now]]
-            self.scored_in_full += len(rows)
-            scores, ids = np.zeros((2, len(short), _PIVOTS_AT_ONCE), np.int64)
-            in_long = (self._by_document[documents] * long[rows]).sum(axis=1)
-            scores[rows, places[now]] = short[rows, documents] + in_long
-            ids[rows, places[now]] = self.doc_ids[documents]
-
-            rising = np.flatnonzero(scores.max(axis=1) >= best_scores[:, -1])
-            scores = np.hstack([best_scores[rising], scores[rising]])
-            ids = np.hstack([best_ids[rising], ids[rising]])
-            best = np.lexsort((ids, -scores))[:, : best_scores.shape[1]]
-            best_scores[rising] = np.take_along_axis(scores, best, axis=1)
-            best_ids[rising] = np.take_along_axis(ids, best, axis=1)
-            waiting = waiting[~now]
-            waiting = waiting[limits[waiting] >= best_scores[queries[waiting], -1] * self._margin]
+        self, queries: list[np.ndarray], pivots: dict[int, np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the query, exact score and id of all `pivots`, one document after the other."""
+        documents = np.concatenate(list(pivots.values()))
+        owners = np.repeat(list(pivots), list(map(len, pivots.values())))[np.argsort(documents)]
+        documents, counts = np.unique(documents, return_counts=True)
+        self.scored_in_full += len(owners)
+        lists = [queries[owner] for owner in owners.tolist()]
+        starts, spans = offsets_of(list(map(len, lists))), pairwise(offsets_of(counts).tolist())
+        # The last cell takes the terms that no query has.
+        by_list, full = np.zeros(len(self._sizes) + 1, np.int64), np.zeros(len(owners), np.int64)
+        for part, (first, stop) in zip(self._shards, pairwise(self._firsts), strict=True):
+            own = documents[(documents >= first) & (documents < stop)] - first
+            for places, scores in part.by_document(own):
+                (a, z), held = next(spans), self._numbers.take(places).astype(np.intp)
+                by_list[held] = scores
+                for low in range(a, z, _QUERIES_AT_ONCE):
+                    group = slice(low, min(low + _QUERIES_AT_ONCE, z))
+                    matched = by_list.take(np.concatenate(lists[group]))
+                    full[group] = np.add.reduceat(matched, starts[group] - starts[low])
+                by_list[held] = 0
+        return owners, full, np.repeat(self.doc_ids[documents], counts)

@@ -3,14 +3,16 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from searchtrail.llm.search import _build_shards, _read_shards, build_index, search
 from searchtrail.llm.shipping import shipped
-from searchtrail.llm.wand import SCORE_UNIT, Searcher
+from searchtrail.llm.wand import SCORE_UNIT, Searcher, term_counts
 from searchtrail.workspace import snapshot
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -25,6 +27,14 @@ def zipf_texts(count, longest, seed=0):
     return [draw.choices(terms, weights, k=draw.randrange(longest)) for _ in range(count)]
 
 
+def two_languages(count, longest):
+    """Made-up texts, of which every second one has another vocabulary."""
+    return [
+        [f"{'ab'[number % 2]}{term}" for term in text + ["t1"] * 20]
+        for number, text in enumerate(zipf_texts(count, longest))
+    ]
+
+
 def brute_force(texts, queries, k, k1=1.2, b=0.75):
     counts = list(map(Counter, texts))
     holders = Counter(term for count in counts for term in count)
@@ -79,6 +89,57 @@ def test_most_matching_documents_are_never_scored_in_full():
     assert searcher.scored_in_full < shard.list_sizes.max() / 20
 
 
+def test_a_shard_holds_documents_of_one_vocabulary_and_like_length(spark):
+    index = build_index(documents(spark, two_languages(2_000, 200)), shard_postings=4_000)
+    shards = list(_read_shards(index.toArrow().to_batches()))
+    assert sorted(np.concatenate([shard.doc_ids for shard in shards])) == list(range(2_000))
+    assert sum(len(set(shard.doc_ids % 2)) > 1 for shard in shards) <= 1
+    assert np.median([np.ptp(shard.lengths) for shard in shards]) < 40
+
+
+def test_copies_are_indexed_by_many_tasks(spark):
+    index = build_index(documents(spark, [["red", "shoe"] * 30] * 2_000), shard_postings=2_000)
+    sizes = index.groupBy(F.spark_partition_id()).sum("n_documents").collect()
+    assert max(size for _, size in sizes) < 500
+
+
+def test_later_shards_start_from_the_scores_of_the_first(spark, monkeypatch):
+    def watched(session, block):
+        floors.append(block.floors)
+        return shipped(session, block)
+
+    floors, texts = [], two_languages(600, 100)
+    monkeypatch.setattr("searchtrail.llm.search.shipped", watched)
+    # These copies tie, and lie in the first shards as well as in later ones.
+    texts += [max(texts, key=len)] * 600
+    queries = [*texts[:20], texts[-1]]
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    found = search(snapshot(build_index(documents(spark, texts), 1_000)), asked, k=4)
+    assert_rows(found, brute_force(texts, queries, 4))
+    assert [bool(block.any()) for block in floors] == [False, True]
+
+
+@pytest.mark.parametrize(("k", "k1", "b"), [(1, 1.2, 0.75), (10, 1.2, 0.75), (3, 50, 1), (3, 0, 0)])
+def test_joined_shards_and_block_maxima_keep_the_exact_ranking(monkeypatch, k, k1, b):
+    monkeypatch.setattr("searchtrail.llm.wand._PIVOTS_AT_ONCE", 100)
+    texts = sorted(zipf_texts(300, 300) + zipf_texts(900, 12) * 2, key=len, reverse=True)
+    texts += [["other"]] * 50
+    queries = [*texts[:600:12], *zipf_texts(20, 5, seed=1)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": list(map(" ".join, texts))})
+    (whole,) = _read_shards(_build_shards(10**7, [batch]))
+    idfs = np.log1p((len(texts) - whole.list_sizes + 0.5) / (whole.list_sizes + 0.5))
+    hashes = [term_counts([" ".join(query).encode()])[1] for query in queries]
+    wanted = np.isin(whole.terms, np.concatenate(hashes))
+    places = [np.flatnonzero(np.isin(whole.terms[wanted], terms)) for terms in hashes]
+    weighting = whole.terms[wanted], idfs[wanted], whole.lengths.mean(), k1, b
+    scores, ids = np.zeros((2, len(queries), k), np.int64)
+    for first, stop in pairwise([0, 100, 200, 290, 1_000, 2_100, len(texts)]):
+        shards = _read_shards(_build_shards(2_000, [batch[first:stop]]))
+        Searcher(shards, *weighting).improve(places, scores, ids)
+    found = [(q, r + 1, ids[q, r], scores[q, r] * SCORE_UNIT) for q, r in np.argwhere(scores)]
+    assert found == list(brute_force(texts, queries, k, k1, b))
+
+
 def test_odd_rows(spark):
     rows = [(1, "Red, SHOE!"), (1, "Red, SHOE!"), (-2, "red shoe"), (3, None), (4, ""), (5, "?")]
     rows += [(None, "red"), (6, "hat " * 100_000 + "cap")]
